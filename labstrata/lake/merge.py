@@ -12,6 +12,7 @@ from labstrata.hospital import EXAMS, PATIENT_ATTRIBUTES, PATIENT_ID, PATIENTS
 from labstrata.lake.config import LakeConfig
 from labstrata.operators.joins import join_groups
 from labstrata.operators.shapes import greatest_per_key
+from labstrata.sources.scratch import materialize
 from labstrata.sources.stored import StoredTable
 from labstrata.specs import LOAD_DATE
 
@@ -56,13 +57,13 @@ def merge_results(exams: DataFrame, lake: LakeConfig) -> None:
     """
 
     def latest(stored: DataFrame, batch: DataFrame) -> DataFrame:
-        rows = stored.unionByName(batch).groupBy(*EXAMS.columns).agg(F.max(LOAD_DATE).alias(LOAD_DATE))
-        corrected = (
+        rows = stored.unionByName(batch)
+        resent = materialize(
             rows.groupBy(*RESULT_IDENTITY)
             .agg(F.min(LOAD_DATE).alias("first_load"), F.max(LOAD_DATE).alias("last_load"))
             .where(F.col("first_load") < F.col("last_load"))
         )
-        superseded = ~F.col(LOAD_DATE).eqNullSafe(F.col("last_load"))
-        return join_groups(rows, corrected, RESULT_IDENTITY, "left_anti", superseded)
+        superseded = F.col(LOAD_DATE) < F.col("last_load")
+        return join_groups(rows, resent, RESULT_IDENTITY, "left_anti", superseded).distinct()
 
     current_results(lake).merge(exams.select(*EXAMS.columns, LOAD_DATE), latest)

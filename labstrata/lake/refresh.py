@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from labstrata.lake.publish import service_rows, write_service
 from labstrata.sources.changes import apply_once, finish_changes
+from labstrata.sources.scratch import materialize
 from labstrata.sources.storage import Storage
 from labstrata.specs import LOAD_DATE, ServiceSpec
 
@@ -33,8 +34,10 @@ def refresh_service(
         missing = service_rows(facts, entities, spec)
     else:
         new = F.col(LOAD_DATE) > covered
+        # Once their true size is known, few new entities are broadcast and the old facts stay put.
+        new_entities = materialize(entities.where(new))
         missing = service_rows(facts.where(new), entities, spec).unionByName(
-            service_rows(facts.where(~new), entities.where(new), spec)
+            service_rows(facts.where(~new), new_entities, spec)
         )
 
     def write(staging: str) -> None:

@@ -24,7 +24,8 @@ def frequent_values(rows: DataFrame, columns: Sequence[str], min_share: float =
         F.count("*").alias("total_rows"),
         *(F.call_function("approx_top_k_accumulate", F.col(name), counters).alias(name) for name in columns),
     )
-    merged = per_task.agg(
+    # Unlike a global aggregate, a constant key gives an empty table no row, and so no empty summary.
+    merged = per_task.groupBy(F.lit(True)).agg(
         F.sum("total_rows").alias("total_rows"),
         *(F.call_function("approx_top_k_combine", F.col(name), counters).alias(name) for name in columns),
     )

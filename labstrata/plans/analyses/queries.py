@@ -12,7 +12,7 @@ from labstrata.clinical import (
     workload,
 )
 from labstrata.hospital import EXAMS
-from labstrata.plans.inputs import AS_OF, exams, new_lake, patients
+from labstrata.plans.inputs import AS_OF, exams, new_lake, patients, uncleaned_exams
 from labstrata.sources.tables import read_table, write_table
 
 
@@ -25,7 +25,7 @@ def typed_exam_results(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def blood_panel_wide(spark: SparkSession, data_dir: str) -> DataFrame:
     """Blood counts with one row per patient and day, and one column per analyte."""
-    return observations.blood_panels(exams(spark, data_dir))
+    return observations.blood_panels(uncleaned_exams(spark, data_dir))
 
 
 def qualitative_counts_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,27 +82,27 @@ def frequent_exam_sets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def analyte_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact distribution of the numeric results of every analyte and unit."""
-    return distributions.series_statistics(exams(spark, data_dir))
+    return distributions.series_statistics(uncleaned_exams(spark, data_dir))
 
 
 def approx_result_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate percentiles of each analyte per load, to watch for drifting instruments."""
-    return distributions.percentiles_per_load(exams(spark, data_dir))
+    return distributions.percentiles_per_load(uncleaned_exams(spark, data_dir))
 
 
 def out_of_range_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each analyte falls outside its stated normal range, per origin."""
-    return distributions.out_of_range_rates(exams(spark, data_dir))
+    return distributions.out_of_range_rates(uncleaned_exams(spark, data_dir))
 
 
 def trimmed_reference_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each analyte's normal range, estimated from routine results without their outliers."""
-    return distributions.normal_intervals(exams(spark, data_dir))
+    return distributions.normal_intervals(uncleaned_exams(spark, data_dir))
 
 
 def analyte_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The correlation across patients of every two numeric analytes."""
-    return distributions.series_correlations(exams(spark, data_dir))
+    return distributions.series_correlations(uncleaned_exams(spark, data_dir))
 
 
 def latest_results(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -112,7 +112,7 @@ def latest_results(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def result_jumps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The results that double or halve within a week, a sign of acute change or of an error."""
-    return timelines.result_jumps(exams(spark, data_dir))
+    return timelines.result_jumps(uncleaned_exams(spark, data_dir))
 
 
 def care_episodes(spark: SparkSession, data_dir: str) -> DataFrame:

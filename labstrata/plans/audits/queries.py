@@ -104,7 +104,7 @@ def arrival_lag_by_origin(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unit_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The analytes reported in several units, and whether their numbers differ in scale."""
-    return results.unit_conflicts(inputs.exams(spark, data_dir))
+    return results.unit_conflicts(inputs.uncleaned_exams(spark, data_dir))
 
 
 def linked_patient_ids(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from labstrata.hospital import EXAMS, PATIENTS, exams_by_patient
 from labstrata.lake.config import LakeConfig
 from labstrata.lake.normalize import curate
-from labstrata.operators.curation import valid_rows
+from labstrata.operators.curation import is_valid, valid_rows
 from labstrata.sources.scratch import new_folder
 from labstrata.sources.storage import Storage
 from labstrata.specs import TableSpec
@@ -55,6 +55,12 @@ def exams(spark: SparkSession, data_dir: str) -> DataFrame:
     return valid_rows(raw_exams(spark, data_dir), EXAMS)
 
 
+def uncleaned_exams(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The valid exam rows as loaded, which spares the cleaning where only numbers are read."""
+    rows = raw_exams(spark, data_dir)
+    return rows.where(is_valid(rows, EXAMS))
+
+
 def stage_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The recorded lines of all delivered files."""
     return table(spark, data_dir, "stage_lines")

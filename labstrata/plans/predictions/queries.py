@@ -10,7 +10,7 @@ from labstrata.models.lab_profiles import cluster_patients
 from labstrata.models.mixups import rank_collections
 from labstrata.models.virus_risk import train_and_score
 from labstrata.models.volume_forecast import forecast_volumes
-from labstrata.plans.inputs import AS_OF, exams, output_folder, patients
+from labstrata.plans.inputs import AS_OF, exams, output_folder, patients, uncleaned_exams
 
 HELD_OUT_FROM = date(2024, 7, 1)
 FORECAST_FROM = date(2024, 10, 7)
@@ -23,17 +23,18 @@ def predict_positive_from_blood_panel(spark: SparkSession, data_dir: str) -> Dat
 
 def cluster_patients_by_labs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group patients into five profiles by their blood counts."""
-    return cluster_patients(exams(spark, data_dir), output_folder(spark, "lab-profiles"))
+    return cluster_patients(uncleaned_exams(spark, data_dir), output_folder(spark, "lab-profiles"))
 
 
 def analyte_age_sex_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     """One linear model per analyte of how its results depend on age and sex."""
-    return age_sex_regression(patients(spark, data_dir), exams(spark, data_dir), AS_OF.year)
+    return age_sex_regression(patients(spark, data_dir), uncleaned_exams(spark, data_dir), AS_OF.year)
 
 
 def impute_missing_hemoglobin(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill in missing hemoglobin from the same day's hematocrit and erythrocytes."""
-    return impute_hemoglobin(exams(spark, data_dir), HELD_OUT_FROM, output_folder(spark, "hemoglobin"))
+    folder = output_folder(spark, "hemoglobin")
+    return impute_hemoglobin(uncleaned_exams(spark, data_dir), HELD_OUT_FROM, folder)
 
 
 def forecast_daily_volume(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,4 +44,4 @@ def forecast_daily_volume(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def detect_sample_mixups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank collections by how much better a stranger explains them than their patient does."""
-    return rank_collections(exams(spark, data_dir))
+    return rank_collections(uncleaned_exams(spark, data_dir))

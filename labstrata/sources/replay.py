@@ -12,6 +12,7 @@ from labstrata.concurrency import concurrently
 from labstrata.operators.shapes import stack
 from labstrata.sources.scratch import scratch_folder
 from labstrata.sources.storage import Storage, for_each, is_hidden
+from labstrata.sources.tables import write_as_laid_out
 from labstrata.specs import LOAD_DATE
 
 
@@ -79,11 +80,20 @@ def deliver_loads(inboxes: Mapping[str, DataFrame], batches: int) -> Iterator[da
     Yields the load date through which all tables have then been delivered.
     """
     tables = list(inboxes.values())
+    spark = tables[0].sparkSession
+    storage, waiting = Storage(spark), scratch_folder(spark)
     cutoffs = load_cutoffs(tables, batches)
-    pending = {inbox: split_loads(rows, cutoffs) for inbox, rows in inboxes.items()}
+    batch_of_row = sum((F.col(LOAD_DATE) > cutoff).cast("int") for cutoff in cutoffs)
+    concurrently(
+        spark,
+        [
+            partial(write_as_laid_out, rows.withColumn("batch", batch_of_row), f"{waiting}/{table}", ["batch"])
+            for table, rows in enumerate(tables)
+        ],
+    )
     for batch, cutoff in enumerate(cutoffs):
-        concurrently(
-            tables[0].sparkSession,
-            [partial(loads[batch].write.parquet, inbox, "append") for inbox, loads in pending.items()],
-        )
+        for table, inbox in enumerate(inboxes):
+            folder = f"{waiting}/{table}/batch={batch}"
+            moves = [(f"{folder}/{file}", f"{inbox}/{batch}-{file}") for file in storage.data_files(folder)]
+            for_each(lambda move: storage.move(*move), moves)
         yield cutoff

@@ -7,6 +7,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from labstrata.sources.storage import Storage
+from labstrata.sources.tables import PARQUET_OPTIONS
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -43,5 +44,5 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     path = f"{scratch_folder(spark)}/rows"
-    rows.write.parquet(path)
+    rows.write.options(**PARQUET_OPTIONS).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)

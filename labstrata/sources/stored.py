@@ -11,12 +11,14 @@ from pyspark.sql import functions as F
 from labstrata.operators.joins import join_groups
 from labstrata.operators.shapes import greatest_per_key, stack
 from labstrata.sources.changes import apply_once
-from labstrata.sources.scratch import materialize
 from labstrata.sources.storage import Storage
 from labstrata.sources.tables import has_table, read_table, write_table
 
 SHARD = "shard"
 
+# Takes the stored rows that a batch could affect, and the batch.
+Combine = Callable[[DataFrame, DataFrame], DataFrame]
+
 
 @dataclass(frozen=True)
 class StoredTable:
@@ -38,68 +40,51 @@ class StoredTable:
         """The current rows."""
         return read_table(spark, self.path).drop(SHARD)
 
-    def append_new(self, batch: DataFrame, key: Sequence[str], name: str | None = None) -> None:
-        """Add the rows whose key isn't stored yet; null equals null."""
-
-        def change() -> tuple[DataFrame, list[str]]:
-            if not has_table(batch.sparkSession, self.path):
-                return batch, []
-            incoming, stored, _ = self._overlap(batch)
-            return join_groups(incoming, stored.select(*key), key, "left_anti"), []
-
-        self._update(batch.sparkSession, name, change)
-
-    def merge(
-        self,
-        batch: DataFrame,
-        resolve: Callable[[DataFrame, DataFrame], DataFrame],
-        name: str | None = None,
-    ) -> None:
+    def merge(self, batch: DataFrame, resolve: Combine, name: str | None = None) -> None:
         """Replace the stored rows that the batch could affect by `resolve(stored, batch)`."""
+        self._update(batch, resolve, name, replace=True)
 
-        def change() -> tuple[DataFrame, list[str]]:
-            if not has_table(batch.sparkSession, self.path):
-                return resolve(batch.where(F.lit(False)), batch), []
-            incoming, stored, prefixes = self._overlap(batch)
-            files = Storage(batch.sparkSession).data_files(self.path)
-            return resolve(stored, incoming), [file for file in files if file.startswith(prefixes)]
+    def extend(self, batch: DataFrame, choose: Combine, name: str | None = None) -> None:
+        """Add the rows of `choose(stored, batch)`, rewriting nothing."""
+        self._update(batch, choose, name, replace=False)
 
-        self._update(batch.sparkSession, name, change)
+    def append_new(self, batch: DataFrame, key: Sequence[str], name: str | None = None) -> None:
+        """Add the rows whose key isn't stored yet; null equals null."""
+        self.extend(batch, lambda stored, new: join_groups(new, stored.select(*key), key, "left_anti"), name)
 
     def upsert(self, batch: DataFrame, key: Sequence[str], name: str | None = None) -> None:
         """Add the batch's rows, one per key, in place of the stored rows with the same key."""
         values = [column for column in batch.columns if column not in key]
 
-        def newest(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-            both = stack(rows.withColumn("_new", F.lit(rows is incoming)) for rows in (stored, incoming))
+        def newest(stored: DataFrame, new: DataFrame) -> DataFrame:
+            both = stack([stored, new.withColumn("_new", F.lit(True))])
             return greatest_per_key(both, key, ["_new", *values]).select(*batch.columns)
 
         self.merge(batch, newest, name)
 
-    def _overlap(self, batch: DataFrame) -> tuple[DataFrame, DataFrame, tuple[str, ...]]:
-        """The batch, the stored rows that may share keys with it, and the folders that hold them."""
-        stored = read_table(batch.sparkSession, self.path)
-        if self.shard is None:
-            return batch, stored, ("",)
-        batch = materialize(batch)
-        shards = [row[0] for row in batch.select(self.shard()).distinct().collect()]
-        folders = tuple(f"{SHARD}={shard}/" for shard in shards)
-        return batch, stored.where(F.col(SHARD).isin(shards)).drop(SHARD), folders
-
-    def _update(
-        self,
-        spark: SparkSession,
-        name: str | None,
-        change: Callable[[], tuple[DataFrame, list[str]]],
-    ) -> None:
+    def _update(self, batch: DataFrame, combine: Combine, name: str | None, replace: bool) -> None:
+        spark = batch.sparkSession
         folder, table = posixpath.split(self.path)
 
         def write(staging: str) -> list[str]:
-            rows, replaced = change()
+            stored, prefixes = self._affected(batch)
+            rows = combine(stored, batch)
             if self.shard is None:
                 write_table(rows, f"{staging}/{table}")
             else:
                 write_table(rows.withColumn(SHARD, self.shard()), f"{staging}/{table}", [SHARD])
-            return [f"{table}/{file}" for file in replaced]
+            files = Storage(spark).data_files(self.path) if replace else []
+            return [f"{table}/{file}" for file in files if file.startswith(prefixes)]
 
         apply_once(spark, folder, f"{table}-{name or uuid.uuid4().hex}", write)
+
+    def _affected(self, batch: DataFrame) -> tuple[DataFrame, tuple[str, ...]]:
+        """The stored rows that may share keys with the batch, and how their files' paths start."""
+        if not has_table(batch.sparkSession, self.path):
+            return batch.where(F.lit(False)), ()
+        stored = read_table(batch.sparkSession, self.path)
+        if self.shard is None:
+            return stored, ("",)
+        shards = [row[0] for row in batch.select(self.shard()).distinct().collect()]
+        folders = tuple(f"{SHARD}={shard}/" for shard in shards)
+        return stored.where(F.col(SHARD).isin(shards)).drop(SHARD), folders

@@ -13,6 +13,14 @@ from labstrata.sources.storage import Storage, is_hidden
 
 SCHEMA_NOTE = "_schema.json"
 
+# Lab rows compress to a few bytes, so a row group of the default size would hold over ten million
+# of them, all of which one task would have to read.
+PARQUET_OPTIONS = {
+    "compression": "snappy",
+    "parquet.block.row.count.limit": 250_000,
+    "mapreduce.fileoutputcommitter.marksuccessfuljobs": True,
+}
+
 # Spark's streaming sink lists its finished files here, and readers see only those.
 STREAM_LOG = "_spark_metadata"
 
@@ -51,12 +59,7 @@ def write_as_laid_out(
     rows: DataFrame, path: str, partition_by: Sequence[str] = (), **options: object
 ) -> None:
     """Replace a table without moving rows between tasks. The options go to Spark's writer."""
-    (
-        rows.write.partitionBy(*partition_by)
-        .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        .options(compression="snappy", **options)
-        .parquet(path, mode="overwrite")
-    )
+    rows.write.partitionBy(*partition_by).options(**PARQUET_OPTIONS, **options).parquet(path, "overwrite")
     Storage(rows.sparkSession).write_note(f"{path}/{SCHEMA_NOTE}", rows.schema.jsonValue())
 
 

@@ -34,17 +34,18 @@ class Inbox:
         Watermarks move only with rows, so without this a quiet or finished feed would keep its
         last weeks open for ever.
         """
-        tick = spark.range(1, numPartitions=1).select(F.lit(day).alias("day"))
+        tick = spark.range(1, numPartitions=1).select(F.lit(day).alias("complete_through"))
         tick.write.parquet(self._clock, mode="append")
 
+    def ticks(self, spark: SparkSession) -> DataFrame:
+        """The stream of days, `complete_through`, to which the clock was advanced."""
+        return _watch(spark, self._clock, StructType().add("complete_through", DateType()))
+
     def with_watermark(self, rows: DataFrame, event_time: str, delay_days: int) -> DataFrame:
         """The rows under a watermark that follows both their event time and the inbox's clock."""
-        ticks = _watch(rows.sparkSession, self._clock, StructType().add("day", DateType())).select(
-            utc_midnight(F.col("day")).alias(event_time), F.lit(True).alias("is_tick")
+        ticks = self.ticks(rows.sparkSession).select(
+            utc_midnight(F.col("complete_through")).alias(event_time), F.lit(True).alias("is_tick")
         )
-        # Ticks bring nulls, and the schema of saved state must not depend on whether a batch has one.
-        strict = [field.name for field in rows.schema if not field.nullable]
-        rows = rows.withColumns({name: F.when(F.isnotnull(event_time), F.col(name)) for name in strict})
         # No filter is pushed through an observation, so the ticks do reach the watermark.
         return (
             stack([rows, ticks])

@@ -60,8 +60,17 @@ def first_arrivals(lake: LakeConfig) -> StoredTable:
 def deduplicate_exams(spark: SparkSession, inbox: Inbox, lake: LakeConfig) -> None:
     """Append each distinct valid exam once, with its first load. Loads must arrive in order."""
 
+    def unseen(stored: DataFrame, batch: DataFrame) -> DataFrame:
+        """One aggregation drops the repeats within the batch and those of stored rows together."""
+        return (
+            stack([batch, stored.withColumn("seen", F.lit(True))])
+            .groupBy(*EXAMS.columns)
+            .agg(F.min(LOAD_DATE).alias(LOAD_DATE), F.bool_or("seen").alias("seen"))
+            .where(F.col("seen").isNull())
+            .drop("seen")
+        )
+
     def store(exams: DataFrame, name: str) -> None:
-        firsts = exams.groupBy(*EXAMS.columns).agg(F.min(LOAD_DATE).alias(LOAD_DATE))
-        first_arrivals(lake).append_new(firsts, EXAMS.columns, name)
+        first_arrivals(lake).extend(exams, unseen, name)
 
     handle_batches(valid_rows(inbox.stream(spark, EXAMS), EXAMS), lake, "deduplicate", store)

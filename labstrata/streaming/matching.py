@@ -1,60 +1,101 @@
-"""Matching exams with patient records that arrive shortly before or after them."""
+"""Matching exams with patient records that arrive shortly before or after them.
 
-from pyspark.sql import SparkSession
+Weeks of whole exam rows have to wait for their patients. A stream-stream join would put each of
+them into the state store and take it out again, and all rows of a catch-all id into one partition.
+Here they wait in two Parquet tables instead, and each batch is settled by one salted batch join.
+"""
+
+from datetime import date, timedelta
+from functools import partial
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from labstrata.functions.dates import utc_day, utc_midnight
 from labstrata.hospital import EXAMS, PATIENT_ID, PATIENTS
 from labstrata.lake.config import LakeConfig
 from labstrata.operators.curation import valid_rows
+from labstrata.operators.joins import join_skewed
+from labstrata.operators.shapes import stack
+from labstrata.sources.changes import apply_once
+from labstrata.sources.scratch import materialize
+from labstrata.sources.storage import Storage
+from labstrata.sources.tables import has_table, read_table, write_tables
 from labstrata.specs import LOAD_DATE
 from labstrata.streaming.inbox import Inbox
-from labstrata.streaming.runner import append_to_table
+from labstrata.streaming.runner import handle_batches
 
 MATCHES = "exam_patient_matches"
+WAITING_EXAMS = "exam_patient_matches_waiting_exams"
+WAITING_PATIENTS = "exam_patient_matches_waiting_patients"
 
-EXAM_COLUMNS = (PATIENT_ID, "dt_coleta", "de_exame", "de_analito", "de_resultado")
+EXAM_COLUMNS = (PATIENT_ID, "dt_coleta", "de_exame", "de_analito", "de_resultado", "exam_load")
+PATIENT_COLUMNS = (PATIENT_ID, "patient_load", "cd_uf")
 
+_FRONTIER_NOTE = f"{MATCHES}/_frontiers.json"
+_BEFORE_ANY_LOAD = date(1000, 1, 1)
 
-def match_exams(
-    spark: SparkSession, inbox: Inbox, lake: LakeConfig, max_days_apart: int = 14, salts: int = 16
-) -> None:
+
+def match_exams(spark: SparkSession, inbox: Inbox, lake: LakeConfig, max_days_apart: int = 14) -> None:
     """Append each exam with every row of its patient that was loaded at most so many days away.
 
-    An exam without one is appended with null patient columns once no match can come any more.
-    Both tables must arrive in load order, though neither need keep pace with the other. Rows wait
-    in the join's state only while they can still match. A patient's exams are spread over `salts`
-    state keys, so a catch-all id isn't one task's work; that number is fixed by the first run.
+    A pair is appended as soon as both rows are there. An exam without any is appended with null
+    patient columns once no match can come any more. Both tables must arrive in load order, though
+    neither need keep pace with the other, and a load may be split over batches.
     """
-    loaded = utc_midnight(F.col(LOAD_DATE))
-    exams = valid_rows(inbox.stream(spark, EXAMS), EXAMS).select(
-        *EXAM_COLUMNS,
-        loaded.alias("exam_time"),
-        F.pmod(F.hash(*EXAM_COLUMNS), F.lit(salts)).alias("salt"),
-    )
-    patients = valid_rows(inbox.stream(spark, PATIENTS), PATIENTS).select(
-        F.col(PATIENT_ID).alias("patient"),
-        "cd_uf",
-        loaded.alias("patient_time"),
-        F.explode(F.sequence(F.lit(0), F.lit(salts - 1))).alias("patient_salt"),
-    )
-    # The extra half day absorbs clock changes in the session's time zone.
-    reach = F.expr(f"INTERVAL '{24 * max_days_apart + 12} hours'")
-    match = (
-        (F.col(PATIENT_ID) == F.col("patient"))
-        & (F.col("salt") == F.col("patient_salt"))
-        & (F.col("patient_time") >= F.col("exam_time") - reach)
-        & (F.col("patient_time") <= F.col("exam_time") + reach)
-    )
-    # A day's delay lets the rest of the newest load come in a later batch.
-    matches = (
-        inbox.with_watermark(exams, "exam_time", delay_days=1)
-        .join(inbox.with_watermark(patients, "patient_time", delay_days=1), match, "left")
-        .select(
-            *EXAM_COLUMNS,
-            utc_day(F.col("exam_time")).alias("exam_load"),
-            utc_day(F.col("patient_time")).alias("patient_load"),
-            "cd_uf",
-        )
+    exams = valid_rows(inbox.stream(spark, EXAMS), EXAMS).withColumnRenamed(LOAD_DATE, "exam_load")
+    patients = valid_rows(inbox.stream(spark, PATIENTS), PATIENTS).withColumnRenamed(LOAD_DATE, "patient_load")
+    arrivals = stack([exams.select(*EXAM_COLUMNS), patients.select(*PATIENT_COLUMNS), inbox.ticks(spark)])
+
+    def store(batch: DataFrame, name: str) -> None:
+        settle = partial(_settle, batch, lake.service, timedelta(max_days_apart))
+        apply_once(batch.sparkSession, lake.service, name, settle)
+
+    handle_batches(arrivals, lake, MATCHES, store)
+
+
+def _settle(batch: DataFrame, service: str, reach: timedelta, staging: str) -> list[str]:
+    """Stage the batch's output and the rows that go on waiting; returns the files they replace."""
+    storage = Storage(batch.sparkSession)
+    batch = materialize(batch)
+    frontiers = _frontiers(batch, storage.read_note(f"{service}/{_FRONTIER_NOTE}"))
+    exam_frontier, patient_frontier = frontiers
+    exams = _with_waiting(batch.dropna(subset="exam_load").select(*EXAM_COLUMNS), f"{service}/{WAITING_EXAMS}")
+    patients = batch.dropna(subset="patient_load").select(*PATIENT_COLUMNS)
+    patients = materialize(_with_waiting(patients, f"{service}/{WAITING_PATIENTS}"))
+
+    exam_load, patient_load = F.col("exam_load"), F.col("patient_load")
+    near = F.abs(F.datediff(exam_load, patient_load)) <= reach.days
+    exam_waits = exam_load >= patient_frontier - reach
+    # A patient row stays as long as any exam, waiting or yet to come, can be near it.
+    patient_waits = patient_load >= min(exam_frontier, patient_frontier - reach) - reach
+    is_due = F.when(patient_load.isNull(), ~exam_waits).otherwise(F.col("new") | F.col("new_patient"))
+    pairs = join_skewed(exams, patients.withColumnRenamed("new", "new_patient"), [PATIENT_ID], "left", near)
+    write_tables(
+        {
+            f"{staging}/{MATCHES}": pairs.where(is_due).drop("new", "new_patient"),
+            f"{staging}/{WAITING_EXAMS}": exams.where(exam_waits).drop("new"),
+            f"{staging}/{WAITING_PATIENTS}": patients.where(patient_waits).drop("new"),
+        }
     )
-    append_to_table(matches, inbox, lake, MATCHES, lake.service_table(MATCHES))
+    storage.write_note(f"{staging}/{_FRONTIER_NOTE}", [day.isoformat() for day in frontiers])
+    return [
+        f"{table}/{file}"
+        for table in (WAITING_EXAMS, WAITING_PATIENTS)
+        for file in storage.data_files(f"{service}/{table}")
+    ]
+
+
+def _frontiers(batch: DataFrame, earlier: list[str] | None) -> list[date]:
+    """For exams and for patients, the earliest load of which rows may still come."""
+    after_tick = F.date_add(F.max("complete_through"), 1)
+    newest = batch.agg(*(F.greatest(F.max(load), after_tick) for load in ("exam_load", "patient_load"))).first()
+    known = [date.fromisoformat(day) for day in earlier] if earlier else [_BEFORE_ANY_LOAD] * 2
+    return [max(old, new or old) for old, new in zip(known, newest)]
+
+
+def _with_waiting(arrivals: DataFrame, path: str) -> DataFrame:
+    """The arrivals and the rows that were waiting, told apart by `new`."""
+    rows = arrivals.withColumn("new", F.lit(True))
+    if not has_table(rows.sparkSession, path):
+        return rows
+    return rows.unionByName(read_table(rows.sparkSession, path).withColumn("new", F.lit(False)))
