@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from labstrata.clinical.observations import SERIES, measured
-from labstrata.functions.numbers import exact_mean, range_high, range_low
+from labstrata.functions.numbers import exact_mean, parse_range
 from labstrata.hospital import PATIENT_ID
 from labstrata.operators.joins import join_groups
 from labstrata.operators.moments import correlation_matrix, describe_values
@@ -46,13 +46,14 @@ def percentiles_per_load(exams: DataFrame) -> DataFrame:
 
 def out_of_range_rates(exams: DataFrame) -> DataFrame:
     """Per origin and analyte, how often a value lies outside the normal range stated with it."""
-    normal_range, value = F.col("de_valor_referencia"), F.col("value")
+    low, high = parse_range(F.col("de_valor_referencia"))
+    value = F.col("value")
     side = F.when(value < F.col("low"), -1).when(value > F.col("high"), 1).otherwise(0)
     # Rows without a range are counted as nothing; a filter would parse each range a second time.
     judged = F.when(F.coalesce("low", "high").isNotNull(), side)
     return (
         measured(exams)
-        .withColumns({"low": range_low(normal_range), "high": range_high(normal_range)})
+        .withColumns({"low": low, "high": high})
         .groupBy("de_origem", "de_analito")
         .agg(
             F.count(judged).alias("judged_rows"),

@@ -1,12 +1,12 @@
 """The readings of valid exams that all analyses share: days, values, tests and blood counts."""
 
-from collections.abc import Iterable
+from collections.abc import Collection
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from labstrata.functions.dates import parse_day
-from labstrata.functions.numbers import exact_mean, parse_limit, parse_number, range_high, range_low
+from labstrata.functions.numbers import exact_mean, parse_limit, parse_number, parse_range
 from labstrata.functions.text import is_qualitative
 from labstrata.hospital import EXAMS, PATIENT_ID
 from labstrata.operators.shapes import where_parsed
@@ -62,12 +62,12 @@ def virus_tests(exams: DataFrame) -> DataFrame:
     return where_parsed(exams.where(F.col("de_analito") == VIRUS_TEST), positive=is_positive_test())
 
 
-def blood_values(exams: DataFrame, columns: Iterable[str] = BLOOD_COUNT) -> DataFrame:
+def blood_values(exams: DataFrame, columns: Collection[str] = BLOOD_COUNT) -> DataFrame:
     """The measured exams of the given blood-count columns."""
     return measured(exams.where(F.col("de_analito").isin([BLOOD_COUNT[name] for name in columns])))
 
 
-def blood_means(columns: Iterable[str] = BLOOD_COUNT) -> list[Column]:
+def blood_means(columns: Collection[str] = BLOOD_COUNT) -> list[Column]:
     """Aggregates of measured exams: the mean value for each of the given blood-count columns."""
     return [
         exact_mean(F.when(F.col("de_analito") == BLOOD_COUNT[name], F.col("value"))).alias(name)
@@ -75,7 +75,7 @@ def blood_means(columns: Iterable[str] = BLOOD_COUNT) -> list[Column]:
     ]
 
 
-def blood_panels(exams: DataFrame, columns: Iterable[str] = BLOOD_COUNT) -> DataFrame:
+def blood_panels(exams: DataFrame, columns: Collection[str] = BLOOD_COUNT) -> DataFrame:
     """One row per patient and day, with the mean of each blood-count analyte."""
     return (
         dated(blood_values(exams, columns))
@@ -87,6 +87,7 @@ def blood_panels(exams: DataFrame, columns: Iterable[str] = BLOOD_COUNT) -> Data
 def typed_results(exams: DataFrame) -> DataFrame:
     """Every exam with its date, result and normal range as typed columns; null where malformed."""
     result, number, limit = F.col("de_resultado"), F.col("number"), F.col("limit")
+    low, high = parse_range(F.col("de_valor_referencia"))
     kind = (
         F.when(number.isNotNull(), "number")
         .when(limit.isNotNull(), F.when(result.startswith("<"), "below_limit").otherwise("above_limit"))
@@ -98,6 +99,6 @@ def typed_results(exams: DataFrame) -> DataFrame:
         parse_day(F.col("dt_coleta")).alias(DAY),
         kind.alias("result_kind"),
         F.coalesce(number, limit).alias("result_value"),
-        range_low(F.col("de_valor_referencia")).alias("ref_low"),
-        range_high(F.col("de_valor_referencia")).alias("ref_high"),
+        low.alias("ref_low"),
+        high.alias("ref_high"),
     )

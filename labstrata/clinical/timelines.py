@@ -9,22 +9,19 @@ from pyspark.sql import functions as F
 
 from labstrata.clinical.observations import DAY, SERIES, dated, measured
 from labstrata.hospital import PATIENT_ID
+from labstrata.operators.winners import greatest_per_key
 from labstrata.specs import LOAD_DATE
 
 
 def latest_results(exams: DataFrame) -> DataFrame:
     """Each patient's last result for each analyte; on one day, the one loaded last."""
-    return (
-        dated(exams.dropna(subset="de_analito"))
-        .groupBy(PATIENT_ID, "de_analito")
-        .agg(
-            F.max(F.struct(DAY, LOAD_DATE, "de_resultado", "de_unidade")).alias("latest"),
-            F.min(DAY).alias("first_collected_on"),
-            F.count("*").alias("result_count"),
-        )
-        .select(PATIENT_ID, "de_analito", "latest.*", "first_collected_on", "result_count")
-        .drop(LOAD_DATE)
-    )
+    return greatest_per_key(
+        dated(exams.dropna(subset="de_analito")),
+        [PATIENT_ID, "de_analito"],
+        [DAY, LOAD_DATE, "de_resultado", "de_unidade"],
+        F.min(DAY).alias("first_collected_on"),
+        F.count("*").alias("result_count"),
+    ).drop(LOAD_DATE)
 
 
 def result_jumps(exams: DataFrame, factor: float = 2.0, within_days: int = 7) -> DataFrame:

@@ -65,12 +65,10 @@ def frequent_exam_sets(exams: DataFrame, min_support: Fraction = Fraction(1, 50)
     Exams that are too rare on their own go before a visit's exams are gathered, so even a
     catch-all id has small baskets.
     """
-    orders = materialize(
-        dated(exams.select(PATIENT_ID, "dt_coleta", "de_exame").distinct()).drop("dt_coleta").distinct()
-    )
+    orders = materialize(dated(exams).select(PATIENT_ID, DAY, "de_exame").distinct())
     visits = orders.select(PATIENT_ID, DAY).distinct().count()
     enough = ceil(visits * min_support)
-    common = orders.groupBy("de_exame").count().where(F.col("count") >= enough)
+    common = materialize(orders.groupBy("de_exame").count().where(F.col("count") >= enough))
     baskets = materialize(
         join_groups(orders, common, ["de_exame"], "left_semi")
         .groupBy(PATIENT_ID, DAY)

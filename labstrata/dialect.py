@@ -9,7 +9,7 @@ from collections.abc import Iterable
 
 SEPARATOR = "|"
 EXTENSION = ".csv"
-BYTE_ORDER_MARK = "﻿"
+BYTE_ORDER_MARK = "\ufeff"
 
 # SENDER_Table.csv or SENDER_Table_anything.csv, outside any subfolder; the group is the table.
 ROUTED_NAME = r"[^/_]*_([^/_]+)(?:_[^/]*)?\.csv"

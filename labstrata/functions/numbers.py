@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from labstrata.functions.text import WHITE_SPACE, captured
+from labstrata.functions.text import WHITE_SPACE, captured, matches
 
 # A measured value: up to nine digits, then up to six decimals after a point or a comma.
 NUMBER = r"-?[0-9]{1,9}(?:[.,][0-9]{1,6})?"
@@ -12,31 +12,29 @@ NUMBER = r"-?[0-9]{1,9}(?:[.,][0-9]{1,6})?"
 MILLION = 1_000_000
 
 
-def _number_in(text: Column, pattern: str) -> Column:
-    return F.replace(captured(text, pattern), F.lit(","), F.lit(".")).cast("double")
+def _value_of(number: Column) -> Column:
+    return F.replace(number, F.lit(","), F.lit(".")).cast("double")
 
 
 def parse_number(result: Column) -> Column:
     """The value of a result like `13,4`, else null. The result need not be cleaned first."""
-    return _number_in(result, f"[{WHITE_SPACE}]*+({NUMBER})[{WHITE_SPACE}]*+")
+    padded = captured(result, f"[{WHITE_SPACE}]*+({NUMBER})[{WHITE_SPACE}]*+")
+    return _value_of(F.when(matches(result, NUMBER), result).otherwise(padded))
 
 
 def parse_limit(result: Column) -> Column:
     """The detection limit in a cleaned result like `<0,3` or `> 6000`, else null."""
-    return _number_in(result, f"[<>] ?({NUMBER})")
+    signed = result.startswith("<") | result.startswith(">")
+    return _value_of(F.when(signed, captured(result, f"[<>] ?({NUMBER})")))
 
 
-def range_low(normal_range: Column) -> Column:
-    """The lower end of a range written `L a H` or `> L`, else null."""
-    return F.coalesce(
-        _number_in(normal_range, f"({NUMBER}) a {NUMBER}"),
-        _number_in(normal_range, f"> ({NUMBER})"),
-    )
-
-
-def range_high(normal_range: Column) -> Column:
-    """The upper end of a range written `L a H` or `< H`, else null."""
-    return _number_in(normal_range, f"(?:{NUMBER} a|<) ({NUMBER})")
+def parse_range(normal_range: Column) -> tuple[Column, Column]:
+    """The lower and upper end of a range written `L a H`, `> L` or `< H`; null where it has none."""
+    malformed = ~matches(normal_range, f"(?:{NUMBER} a|[<>]) {NUMBER}")
+    first, last = (F.substring_index(normal_range, " ", end) for end in (1, -1))
+    low = F.when(malformed, None).when(first == ">", last).when(first != "<", first)
+    high = F.when(malformed, None).when(first != ">", last)
+    return _value_of(low), _value_of(high)
 
 
 def age_in(year: int, birth_year: Column) -> Column:

@@ -36,16 +36,19 @@ def is_filled(text: Column) -> Column:
 
 def has_words(text: Column) -> Column:
     """Whether the text holds anything but white space. Never null itself."""
-    return text.isNotNull() & text.rlike(f"[^{WHITE_SPACE}]")
+    starts_visibly = (text >= "!") & (text < "~")
+    return text.isNotNull() & (starts_visibly | text.rlike(f"[^{WHITE_SPACE}]"))
 
 
 def clean_text(text: Column) -> Column:
     """Lower-case the text, turn each run of white space into one space, and trim.
 
     Empty text gives null while white space alone gives empty text, so rejected rows still show
-    which of the two was delivered.
+    which of the two was delivered. Most results are bare figures, and passing those through
+    halves the cost.
     """
-    return F.when(text != "", F.trim(F.regexp_replace(F.lower(text), f"[{WHITE_SPACE}]+", " ")))
+    tidied = F.trim(F.regexp_replace(F.lower(text), f"[{WHITE_SPACE}]+", " "))
+    return F.when(matches(text, "[0-9,.]++"), text).when(text != "", tidied)
 
 
 def mask_placeholder(text: Column, placeholder: str, mask: str) -> Column:

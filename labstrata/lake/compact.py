@@ -3,64 +3,72 @@
 import posixpath
 import uuid
 from collections.abc import Sequence
+from math import ceil
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from labstrata.operators.joins import join_groups
-from labstrata.sources.changes import apply_once
+from labstrata.sources.changes import apply_once, finish_changes
 from labstrata.sources.scratch import materialize
+from labstrata.sources.storage import Storage
 from labstrata.sources.tables import read_table, write_as_laid_out
 
 MAX_FILE_ROWS = 1_000_000
 
+# New files are planned to be this full, which leaves room for chance on both sides.
+TARGET_FILL = 0.75
+
+# A full file is put together from this many runs of neighbouring rows, which compress well.
+RUNS_PER_FILE = 2_000
+
 
 def compact(
     spark: SparkSession, path: str, partition_by: Sequence[str], max_file_rows: int = MAX_FILE_ROWS
-) -> None:
+) -> DataFrame:
     """Leave no file over `max_file_rows`, and no more files than half-full ones would make.
 
     Files that are at least half full stay untouched, and so do partitions that wouldn't gain, so
     the cost follows what was appended since the last compaction. Rows are dealt to the new files
     by their old position, which is even also among copies and the same when a task is retried.
+
+    Returns the number of files that each partition had, as `files_before`.
     """
     folder, table = posixpath.split(path)
+    finish_changes(Storage(spark), folder)
+    stored = read_table(spark, path)
+    run = F.floor(F.col("_metadata.row_index") / ceil(max_file_rows / RUNS_PER_FILE))
+    rows = stored.select("*", F.col("_metadata.file_path").alias("_file"), run.alias("_run"))
+    files = materialize(rows.groupBy(*partition_by, "_file").agg(F.count("*").alias("_rows")))
 
     def write(staging: str) -> list[str]:
-        stored = read_table(spark, path)
-        rows = stored.select(
-            "*",
-            F.col("_metadata.file_path").alias("_file"),
-            F.xxhash64("_metadata.file_path", "_metadata.row_index").alias("_draw"),
-        )
-        plan = materialize(_files_to_rewrite(rows, partition_by, max_file_rows))
+        plan = materialize(_files_to_rewrite(files, partition_by, max_file_rows))
         replaced = [unquote(row[0]).split("/") for row in plan.select("_file").collect()]
         if replaced:
-            dealt = join_groups(rows, plan, ["_file"]).withColumn("_slot", F.pmod("_draw", "_slots"))
-            packed = dealt.repartition(*partition_by, "_slot").to(stored.schema)
+            slot = F.pmod(F.xxhash64("_file", "_run"), "_slots")
+            packed = join_groups(rows, plan, ["_file"]).repartition(*partition_by, slot).to(stored.schema)
             write_as_laid_out(packed, f"{staging}/{table}", partition_by, maxRecordsPerFile=max_file_rows)
         return ["/".join([table, *file[-len(partition_by) - 1 :]]) for file in replaced]
 
     apply_once(spark, folder, f"compact-{uuid.uuid4().hex}", write)
+    return files.groupBy(*partition_by).agg(F.count("*").alias("files_before"))
 
 
 def file_counts(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
     """The number of data `files` in each partition of a table that was just opened."""
-    return rows.groupBy(*partition_by).agg(F.count_distinct("_metadata.file_path").alias("files"))
+    return rows.groupBy(*partition_by).agg(F.count_distinct("_metadata.file_name").alias("files"))
 
 
-def _files_to_rewrite(rows: DataFrame, partition_by: Sequence[str], max_file_rows: int) -> DataFrame:
+def _files_to_rewrite(files: DataFrame, partition_by: Sequence[str], max_file_rows: int) -> DataFrame:
     """Each ill-sized file worth rewriting, with the number of files its partition's will become."""
-    size = F.col("count")
+    size = F.col("_rows")
     partition = Window.partitionBy(*partition_by)
-    slots = F.ceil(F.sum(size).over(partition) / (0.75 * max_file_rows))
+    slots = F.ceil(F.sum(size).over(partition) / (TARGET_FILL * max_file_rows))
     gains = (F.count("*").over(partition) > slots) | (F.max(size).over(partition) > max_file_rows)
     return (
-        rows.groupBy(*partition_by, "_file")
-        .count()
-        .where(~size.between(max_file_rows / 2, max_file_rows))
-        .select("_file", slots.alias("_slots"), gains.alias("gains"))
-        .where("gains")
-        .drop("gains")
+        files.where(~size.between(max_file_rows / 2, max_file_rows))
+        .select("_file", slots.alias("_slots"), gains.alias("_gains"))
+        .where("_gains")
+        .drop("_gains")
     )

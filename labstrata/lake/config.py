@@ -61,9 +61,13 @@ class LakeConfig:
         """The folder of a raw table."""
         return f"{self.raw}/{folder_name(table)}"
 
+    def curated_folder(self, table: str) -> str:
+        """The folder that holds the zones of a curated table."""
+        return f"{self.curated}/{folder_name(table)}"
+
     def curated_table(self, table: str, zone: str = HOT) -> str:
         """The folder of one zone of a curated table."""
-        return f"{self.curated}/{folder_name(table)}/{zone}"
+        return f"{self.curated_folder(table)}/{zone}"
 
     def service_table(self, table: str) -> str:
         """The folder of a service table or extract."""

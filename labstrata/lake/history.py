@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from labstrata.hospital import PATIENT_ATTRIBUTES, PATIENT_ID
 from labstrata.operators.joins import join_skewed
-from labstrata.operators.shapes import greatest_per_key
+from labstrata.operators.winners import greatest_per_key
 from labstrata.sources.scratch import materialize
 from labstrata.specs import LOAD_DATE
 

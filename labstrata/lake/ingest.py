@@ -10,6 +10,7 @@ from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
 from functools import partial
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -101,7 +102,7 @@ def ingest_archives(
 ) -> IngestReport:
     """Load the CSV members of all complete archives, and keep the uploads in history.
 
-    Each archive is inflated once, into blocks of lines on shared storage, from which the tables
+    The archives are inflated into blocks of lines on shared storage, from which the tables
     are parsed in parallel. Broken archives and members that give no table are listed under
     `problems` in the control folder. History holds the uploads byte for byte as a table, because
     their names repeat and there may be millions of them.
@@ -137,21 +138,23 @@ def ingest_archives(
 
 
 def raw_status(spark: SparkSession, lake: LakeConfig) -> DataFrame:
-    """Per raw table: when and from how many files it was loaded, and how many rows it holds."""
+    """Per raw table: its rows and, if it is a snapshot, when and from how many files it was loaded."""
     storage = Storage(spark)
 
-    def status(path: str) -> DataFrame:
-        note = storage.read_note(f"{path}/{LOAD_NOTE}")
-        return read_table(spark, path).select(
-            F.lit(note["table"]).alias("table_name"),
-            F.lit(date.fromisoformat(note["loaded_on"])).alias("loaded_on"),
-            F.lit(note["file_count"]).cast("bigint").alias("file_count"),
+    def status(rows: DataFrame, note: Mapping[str, object]) -> DataFrame:
+        return rows.select(
+            F.lit(note.get("table")).cast("string").alias("table_name"),
+            F.lit(note.get("loaded_on")).cast("date").alias("loaded_on"),
+            F.lit(note.get("file_count")).cast("bigint").alias("file_count"),
             F.count("*").alias("row_count"),
         )
 
-    if tables := list_tables(spark, lake.raw):
-        return stack(status(f"{lake.raw}/{folder}") for folder in tables)
-    return spark.createDataFrame([], "table_name string, loaded_on date, file_count long, row_count long")
+    statuses = [status(spark.range(0), {}).where(F.lit(False))]
+    for folder in list_tables(spark, lake.raw):
+        path = f"{lake.raw}/{folder}"
+        note = storage.read_note(f"{path}/{LOAD_NOTE}") or {"table": unquote(folder)}
+        statuses.append(status(read_table(spark, path), note))
+    return stack(statuses)
 
 
 def _text_columns(spec: TableSpec | None, delivered: Iterable[str]) -> list[str]:

@@ -4,21 +4,23 @@ Both merges keep whatever is greatest by a fixed order, so the outcome depends n
 loads are batched, nor on the order of the batches, nor on a batch coming twice.
 """
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from labstrata.functions.dates import parse_day
 from labstrata.hospital import EXAMS, PATIENT_ATTRIBUTES, PATIENT_ID, PATIENTS
 from labstrata.lake.config import LakeConfig
-from labstrata.operators.joins import join_groups
-from labstrata.operators.shapes import greatest_per_key
-from labstrata.sources.scratch import materialize
+from labstrata.operators.winners import greatest_per_key, latest_versions
 from labstrata.sources.stored import StoredTable
 from labstrata.specs import LOAD_DATE
 
 # What makes two delivered rows the same measurement, so that the later one corrects the earlier.
 RESULT_IDENTITY = (PATIENT_ID, "dt_coleta", "de_origem", "de_exame", "de_analito")
 
+FIRST_SHARD, LAST_SHARD = date(2000, 1, 1), date(2100, 1, 1)
+
 
 def current_patients(lake: LakeConfig) -> StoredTable:
     """The table that `merge_patients` keeps."""
@@ -31,8 +33,12 @@ def current_results(lake: LakeConfig) -> StoredTable:
 
 
 def collection_month() -> Column:
-    """The shard of an exam. Corrections keep their date, so a load touches only recent months."""
-    return F.coalesce(parse_day(F.col("dt_coleta")).cast("string").substr(1, 7), F.lit("undated"))
+    """The shard of an exam. Corrections keep their date, so a load touches only recent months.
+
+    Undated exams and those of other centuries gather in the two outermost shards.
+    """
+    month = F.trunc(parse_day(F.col("dt_coleta")), "month")
+    return F.least(F.greatest(month, F.lit(FIRST_SHARD)), F.lit(LAST_SHARD))
 
 
 def merge_patients(patients: DataFrame, lake: LakeConfig) -> None:
@@ -57,13 +63,6 @@ def merge_results(exams: DataFrame, lake: LakeConfig) -> None:
     """
 
     def latest(stored: DataFrame, batch: DataFrame) -> DataFrame:
-        rows = stored.unionByName(batch)
-        resent = materialize(
-            rows.groupBy(*RESULT_IDENTITY)
-            .agg(F.min(LOAD_DATE).alias("first_load"), F.max(LOAD_DATE).alias("last_load"))
-            .where(F.col("first_load") < F.col("last_load"))
-        )
-        superseded = F.col(LOAD_DATE) < F.col("last_load")
-        return join_groups(rows, resent, RESULT_IDENTITY, "left_anti", superseded).distinct()
+        return latest_versions(stored.unionByName(batch), RESULT_IDENTITY, LOAD_DATE).distinct()
 
     current_results(lake).merge(exams.select(*EXAMS.columns, LOAD_DATE), latest)

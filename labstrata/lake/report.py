@@ -1,5 +1,7 @@
 """The report job: how many worded results each analyte has in an extract."""
 
+from math import ceil
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -29,3 +31,13 @@ def ranked_counts(rows: DataFrame, category: str) -> DataFrame:
         .select("record_count", (ahead + 1).cast("int").alias("count_rank"))
     )
     return join_groups(counts, ranks, ["record_count"]).orderBy(falling, category)
+
+
+def bar_chart(counts: DataFrame, bars: int, width: int = 60) -> str:
+    """The first so many of the ranked counts as a chart for the terminal."""
+    top = counts.take(bars)
+    labels = max((len(label) for label, *_ in top), default=0)
+    return "\n".join(
+        f"{label:<{labels}} {'#' * ceil(width * count / top[0].record_count)} {count}"
+        for label, count, _ in top
+    )

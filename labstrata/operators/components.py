@@ -5,7 +5,7 @@ Bögeholz, Brand and Todor, "In-database connected component analysis", ICDE 202
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from labstrata.operators.joins import join_groups
@@ -50,9 +50,15 @@ def _proper(edges: DataFrame) -> DataFrame:
 
 
 def _representatives(edges: DataFrame, seed: int) -> DataFrame:
-    ends = [F.struct(F.xxhash64(F.lit(seed), end).alias("draw"), F.col(end).alias("node")) for end in "ab"]
+    """The first pass prefers the least node, which closes each star of `links_by_shared_key` at once."""
+
+    def drawn(end: str) -> Column:
+        draw = F.xxhash64(F.lit(seed), end) if seed else F.lit(0)
+        return F.struct(draw.alias("draw"), F.col(end).alias("node"))
+
     return (
-        edges.select(F.least(*ends).alias("lowest"), F.explode(F.array("a", "b")).alias("node"))
+        edges.withColumn("lowest", F.least(drawn("a"), drawn("b")))
+        .withColumn("node", F.explode(F.array("a", "b")))
         .groupBy("node")
         .agg(F.min("lowest")["node"].alias("component"))
     )

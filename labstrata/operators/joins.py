@@ -7,11 +7,11 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# A key is hot from this share of the rows on, so at most a thousand keys can be.
-HOT_SHARE = 0.001
-SAMPLE_FRACTION = 0.01
-MIN_SAMPLED_ROWS = 10
-SALTS_PER_PARTITION = 4
+from labstrata.operators.skew import is_hot_key, shuffle_slots
+
+# Unpacked, a broadcast may be this many times the threshold that applies to its files.
+MAX_UNPACKING_FACTOR = 16
+BYTES_PER_FIELD = 16
 
 
 def join_skewed(
@@ -23,8 +23,8 @@ def join_skewed(
 ) -> DataFrame:
     """Inner or left equi-join in which a few keys may own much of `facts`.
 
-    Entities within the session's broadcast threshold are broadcast, and the facts don't move.
-    Beyond it, the facts of hot keys are spread over many salts, and only those keys' entities are
+    Entities that are measured to be small enough are broadcast, and the facts don't move.
+    Otherwise the facts of hot keys are spread over many salts, and only those keys' entities are
     copied to each salt. Finding the hot keys reads `facts` once more, so pass a scan rather than
     the result of a shuffle. Which keys are found changes the speed, never the rows.
     """
@@ -32,15 +32,13 @@ def join_skewed(
         raise ValueError(f"Copied entities would repeat in a {how} join")
     if fits_broadcast(entities):
         return _join(facts, F.broadcast(entities), on, how, condition)
-    key = F.xxhash64(*(F.col(name).cast("string") for name in on))
-    is_hot = key.isin(hot_values(facts, key))
-    salts = SALTS_PER_PARTITION * int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    # The salt depends only on the row, so a retried task sends each row where it went before.
-    # Exact copies of one row share their salt and are left to adaptive skew splitting.
-    own_salt = F.when(is_hot, F.pmod(F.hash("*"), F.lit(salts))).otherwise(0)
+    is_hot, salts = is_hot_key(facts, on), shuffle_slots(facts)
+    # The partition's number spreads exact copies too. Unlike a random salt, it lets a retried task
+    # send each row where it went before.
+    own_salt = F.when(is_hot, F.pmod(F.hash(F.spark_partition_id(), "*"), F.lit(salts))).otherwise(0)
     every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))
     facts, entities = facts.withColumn("_salt", own_salt), entities.withColumn("_salt", every_salt)
-    return _join(facts, entities, [*on, "_salt"], how, condition).drop("_salt")
+    return _join(facts, entities.hint("merge"), [*on, "_salt"], how, condition).drop("_salt")
 
 
 def join_groups(
@@ -59,23 +57,17 @@ def join_groups(
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether the optimizer's size for the rows is within the session's broadcast threshold."""
-    threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= threshold
-
+    """Whether the rows are within the session's broadcast threshold, and small when unpacked too.
 
-def hot_values(rows: DataFrame, value: Column) -> list:
-    """The values that hold at least HOT_SHARE of a sample of the rows."""
-    largest = (
-        rows.select(value.alias("value"))
-        .sample(SAMPLE_FRACTION, seed=0)
-        .rollup("value")
-        .agg(F.count("*").alias("rows"), F.grouping("value").alias("is_total"))
-        .orderBy(F.desc("rows"))
-        .take(int(1 / HOT_SHARE) + 1)
-    )
-    enough = max(MIN_SAMPLED_ROWS, HOT_SHARE * largest[0].rows) if largest else 0
-    return [group.value for group in largest if group.rows >= enough and not group.is_total]
+    The optimizer knows only the size of compressed files, and a few megabytes of repeated rows can
+    unpack to gigabytes. So rows that look small, and are thus cheap to read, are also measured.
+    """
+    threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    if int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) > threshold:
+        return False
+    texts = (F.coalesce(F.octet_length(rows[at].cast("string")), F.lit(0)) for at in range(len(rows.columns)))
+    unpacked = rows.agg(F.sum(sum(length + BYTES_PER_FIELD for length in texts))).first()[0]
+    return (unpacked or 0) <= MAX_UNPACKING_FACTOR * threshold
 
 
 def _join(

@@ -34,13 +34,3 @@ def where_parsed(rows: DataFrame, **parsed: Column) -> DataFrame:
     """
     once = F.inline(F.array(F.struct(*(value.alias(name) for name, value in parsed.items()))))
     return rows.select("*", once).dropna(subset=list(parsed))
-
-
-def greatest_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Per key, the `order` columns of the row in which they are greatest, compared in turn.
-
-    Nulls are lowest. As an aggregate, this shrinks a hot key before the shuffle, which a window
-    over the key wouldn't.
-    """
-    winners = rows.groupBy(*key).agg(F.max(F.struct(*order)).alias("winner"))
-    return winners.select(*key, "winner.*")

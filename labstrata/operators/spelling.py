@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from labstrata.functions.hashing import fingerprint
 from labstrata.operators.components import links_by_shared_key
 
 
@@ -14,11 +15,11 @@ def one_edit_links(texts: DataFrame) -> DataFrame:
     gap. Cuts are shuffled as 128-bit hashes, so a long text costs rows, not rows times its length.
     """
     text, at, gap = F.col("node"), F.col("at"), F.col("gap")
-    head, tail = F.left(text, at), F.substr(text, at + gap + 1)
+    cut = fingerprint(F.left(text, at), F.substr(text, at + gap + 1))
     cuts = (
         texts.withColumn("at", F.explode(F.sequence(F.lit(0), F.length(text))))
         .withColumn("gap", F.explode(F.lit([0, 1])))
         .where(at + gap <= F.length(text))
-        .select(text, F.struct(*(F.xxhash64(F.lit(seed), at, head, tail) for seed in range(2))).alias("cut"))
+        .withColumns(cut)
     )
-    return links_by_shared_key(cuts, ["cut"])
+    return links_by_shared_key(cuts.select(text, *cut), list(cut))

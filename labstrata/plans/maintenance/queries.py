@@ -1,24 +1,26 @@
 """Merges, refreshes, compaction and history, run over the loads of the input tables."""
 
-from collections.abc import Callable
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from labstrata.hospital import PATIENT_ID, PATIENTS
+from labstrata.hospital import EXAMS, PATIENT_ID, PATIENTS, TABLES
 from labstrata.lake.compact import compact, file_counts
-from labstrata.lake.config import LakeConfig
 from labstrata.lake.history import patient_versions, with_patient_as_of
 from labstrata.lake.merge import current_patients, current_results, merge_patients, merge_results
 from labstrata.lake.publish import service_rows
 from labstrata.lake.refresh import refresh_service
+from labstrata.operators.curation import valid_rows
 from labstrata.operators.joins import join_groups
 from labstrata.plans import inputs
 from labstrata.plans.inputs import BATCHES, SERVICE
 from labstrata.sources.replay import load_cutoffs, split_loads
-from labstrata.sources.scratch import materialize
 from labstrata.sources.tables import append_table, read_table, write_table
+from labstrata.specs import TableSpec
+
+# The first batch of a merge creates its table, and the second both inserts and updates.
+MERGE_BATCHES = 2
 
 # The service table is first published up to the first date, and then refreshed to each other.
 REFRESH_DATES = (date(2024, 10, 7), date(2024, 10, 14))
@@ -26,19 +28,26 @@ REFRESH_DATES = (date(2024, 10, 7), date(2024, 10, 14))
 
 def upsert_patients(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the patient loads batch by batch, and return the one current row of each patient."""
-    return current_patients(_merged(inputs.patients(spark, data_dir), merge_patients)).read(spark)
+    lake = inputs.new_lake(spark)
+    for batch in _valid_batches(spark, data_dir, PATIENTS, MERGE_BATCHES):
+        merge_patients(batch, lake)
+    return current_patients(lake).read(spark)
 
 
 def merge_exam_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the exam loads batch by batch, so that resent results replace earlier ones."""
-    return current_results(_merged(inputs.exams(spark, data_dir), merge_results)).read(spark)
+    lake = inputs.new_lake(spark)
+    for batch in _valid_batches(spark, data_dir, EXAMS, MERGE_BATCHES):
+        merge_results(batch, lake)
+    return current_results(lake).read(spark)
 
 
 def service_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the service table up to a date, and add the later loads in two increments."""
     lake = inputs.new_lake(spark)
     exams, patients = inputs.exams(spark, data_dir), inputs.patients(spark, data_dir)
-    for through in (*REFRESH_DATES, *load_cutoffs([exams, patients], batches=1)):
+    [last_load] = load_cutoffs([inputs.table(spark, data_dir, name) for name in TABLES], batches=1)
+    for through in (*REFRESH_DATES, last_load):
         refresh_service(exams, patients, SERVICE, lake.service, through)
     return read_table(spark, lake.service_table(SERVICE.name))
 
@@ -46,11 +55,10 @@ def service_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame
 def compact_service_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Grow the service table batch by batch, compact it, and measure each partition."""
     path, area = inputs.new_lake(spark).service_table(SERVICE.name), SERVICE.partition_by
-    exams, patients = inputs.exams(spark, data_dir), inputs.patients(spark, data_dir)
-    for number, batch in enumerate(split_loads(exams, load_cutoffs([exams], BATCHES))):
+    patients = inputs.patients(spark, data_dir)
+    for number, batch in enumerate(_valid_batches(spark, data_dir, EXAMS, BATCHES)):
         append_table(service_rows(batch, patients, SERVICE), path, f"batch-{number}", area)
-    before = materialize(file_counts(read_table(spark, path), area).withColumnRenamed("files", "files_before"))
-    compact(spark, path, area)
+    before = compact(spark, path, area)
     compacted = read_table(spark, path)
     after = file_counts(compacted, area).withColumnRenamed("files", "files_after")
     sizes = compacted.groupBy(*area).agg(
@@ -71,8 +79,6 @@ def exams_with_patient_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_patient_as_of(inputs.exams(spark, data_dir), inputs.patients(spark, data_dir))
 
 
-def _merged(rows: DataFrame, merge: Callable[[DataFrame, LakeConfig], None]) -> LakeConfig:
-    lake = inputs.new_lake(rows.sparkSession)
-    for batch in split_loads(rows, load_cutoffs([rows], BATCHES)):
-        merge(batch, lake)
-    return lake
+def _valid_batches(spark: SparkSession, data_dir: str, spec: TableSpec, batches: int) -> list[DataFrame]:
+    raw = inputs.table(spark, data_dir, spec.name)
+    return split_loads(valid_rows(raw, spec), load_cutoffs([raw], batches))

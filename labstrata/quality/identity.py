@@ -3,13 +3,18 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from labstrata.functions.hashing import fingerprint
 from labstrata.functions.text import is_filled, loose_form
 from labstrata.hospital import PATIENT_ID
 from labstrata.operators.components import connected_components, links_by_shared_key
-from labstrata.operators.joins import join_groups
+from labstrata.operators.joins import join_groups, join_skewed
 from labstrata.operators.spelling import one_edit_links
 from labstrata.sources.scratch import materialize
 
+# A panel is the set of results that one exam gave for one id (`node`) on one date.
+PANEL = ("node", "dt_coleta", "de_exame")
+RESULT = ("de_analito", "de_resultado")
+
 
 def linked_patient_ids(exams: DataFrame, min_panel_size: int = 6) -> DataFrame:
     """The ids of valid exams that belong to a person with several ids.
@@ -18,8 +23,10 @@ def linked_patient_ids(exams: DataFrame, min_panel_size: int = 6) -> DataFrame:
     same panel of results on the same date. A person is named by the least of their ids.
     """
     exams = exams.where(F.trim(PATIENT_ID) != "").withColumnRenamed(PATIENT_ID, "node")
-    spellings = exams.select("node").distinct().withColumn("form", loose_form(F.col("node")))
-    panels = _panel_digests(exams).where(F.col("size") >= min_panel_size)
+    spellings = materialize(exams.select("node").distinct()).withColumn("form", loose_form(F.col("node")))
+    results = exams.dropna(subset="de_analito").select(*PANEL, *RESULT)
+    candidates = materialize(_lookalike_panels(results, min_panel_size))
+    panels = _panel_digests(join_skewed(results, candidates, PANEL)).where(F.col("size") >= min_panel_size)
     links = links_by_shared_key(spellings, ["form"]).unionByName(
         links_by_shared_key(panels, ["dt_coleta", "de_exame", "size", "digest"])
     )
@@ -52,14 +59,23 @@ def analyte_spellings(raw_exams: DataFrame, min_length: int = 6) -> DataFrame:
     return join_groups(grouped, groups, ["component"]).drop("node", "component")
 
 
-def _panel_digests(exams: DataFrame) -> DataFrame:
-    """The size and an order-free 128-bit digest of each panel, which is never gathered in one row."""
-    panel, pair = ("node", "dt_coleta", "de_exame"), ("de_analito", "de_resultado")
-    halves = (F.bit_xor(F.xxhash64(F.lit(seed), *pair)) for seed in range(2))
-    return (
-        exams.dropna(subset="de_analito")
-        .select(*panel, *pair)
-        .distinct()
-        .groupBy(*panel)
-        .agg(F.count("*").alias("size"), F.struct(*halves).alias("digest"))
+def _lookalike_panels(results: DataFrame, min_size: int) -> DataFrame:
+    """The panels that may be large enough and equal to another; all that are, and a few more.
+
+    Equal panels have the same least and greatest hash. Repeated rows change neither, so tasks
+    reduce each panel to one row without the shuffle of all results that a distinct would take.
+    """
+    draw = F.xxhash64("dt_coleta", "de_exame", *RESULT)
+    outlines = materialize(
+        results.groupBy(*PANEL)
+        .agg(F.xxhash64(F.min(draw), F.max(draw)).alias("outline"), F.count("*").alias("rows"))
+        .where(F.col("rows") >= min_size)
     )
+    shared = outlines.groupBy("outline").count().where(F.col("count") > 1)
+    return join_groups(outlines, shared, ["outline"], "left_semi").select(*PANEL)
+
+
+def _panel_digests(results: DataFrame) -> DataFrame:
+    """The size and an order-free 128-bit digest of each panel, which is never gathered in one row."""
+    digest = F.struct(*map(F.bit_xor, fingerprint(*RESULT).values()))
+    return results.distinct().groupBy(*PANEL).agg(F.count("*").alias("size"), digest.alias("digest"))

@@ -84,13 +84,14 @@ def deliver_loads(inboxes: Mapping[str, DataFrame], batches: int) -> Iterator[da
     storage, waiting = Storage(spark), scratch_folder(spark)
     cutoffs = load_cutoffs(tables, batches)
     batch_of_row = sum((F.col(LOAD_DATE) > cutoff).cast("int") for cutoff in cutoffs)
-    concurrently(
-        spark,
-        [
-            partial(write_as_laid_out, rows.withColumn("batch", batch_of_row), f"{waiting}/{table}", ["batch"])
-            for table, rows in enumerate(tables)
-        ],
-    )
+
+    def lay_out(table: int) -> None:
+        write_as_laid_out(tables[table].withColumn("batch", batch_of_row), f"{waiting}/{table}", ["batch"])
+        # A table without rows arrives as one empty file, so that the jobs still create their outputs.
+        if not storage.listing(f"{waiting}/{table}").folders:
+            write_as_laid_out(tables[table], f"{waiting}/{table}/batch=0")
+
+    concurrently(spark, [partial(lay_out, table) for table in range(len(tables))])
     for batch, cutoff in enumerate(cutoffs):
         for table, inbox in enumerate(inboxes):
             folder = f"{waiting}/{table}/batch={batch}"

@@ -5,13 +5,18 @@ import re
 from collections import defaultdict
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
+from datetime import date
 from urllib.parse import quote, unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from labstrata import dialect
+from labstrata.functions.text import captured
+from labstrata.operators.joins import join_groups
 from labstrata.operators.shapes import stack
+from labstrata.sources.scratch import materialize
 from labstrata.sources.storage import Storage, for_each
 from labstrata.specs import LOAD_DATE
 
@@ -78,6 +83,32 @@ def read_files(spark: SparkSession, files: Sequence[StageFile], load_date: Colum
     )
 
 
+def read_lines(spark: SparkSession, files: Sequence[StageFile], delivered_on: date) -> DataFrame:
+    """Every line of the files: `file_name`, `delivered_on`, `line_no` from 1, and `line_text`.
+
+    This is the form that the delivery audits take. A large file is read in many splits; each
+    numbers its own lines, and only the splits' line counts are added up per file.
+    """
+    stored_name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
+    lines = materialize(
+        spark.read.text([file.path for file in files]).select(
+            stored_name.alias("stored_name"),
+            F.col("_metadata.file_block_start").alias("split"),
+            F.monotonically_increasing_id().alias("serial"),
+            F.col("value").alias("line_text"),
+        )
+    )
+    lines_so_far = F.sum(F.count("*")).over(Window.partitionBy("stored_name").orderBy("split"))
+    shifts = lines.groupBy("stored_name", "split").agg((lines_so_far - F.max("serial")).alias("shift"))
+    alias = captured(F.col("stored_name"), f"{_ALIAS_PREFIX}(.+)")
+    return join_groups(lines, materialize(shifts), ["stored_name", "split"]).select(
+        F.coalesce(F.try_url_decode(alias), "stored_name").alias("file_name"),
+        F.lit(delivered_on).alias("delivered_on"),
+        (F.col("serial") + F.col("shift")).alias("line_no"),
+        "line_text",
+    )
+
+
 def move_to_history(spark: SparkSession, files: Iterable[StageFile], folder: str) -> None:
     """Move files into a history folder, replacing those of the same name."""
     storage = Storage(spark)

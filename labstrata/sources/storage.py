@@ -5,6 +5,7 @@ Only names, headers and small notes pass through here; table contents never do.
 
 import json
 import posixpath
+import re
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -17,6 +18,9 @@ Result = TypeVar("Result")
 
 MAX_CONCURRENT_REQUESTS = 16
 
+# The scheme and host of a URI; empty for a plain path.
+_FILE_SYSTEM_PREFIX = re.compile(r"(?:[^:/]+:)?(?://[^/]*)?")
+
 
 class Listing(NamedTuple):
     """The names in a folder, sorted."""
@@ -40,19 +44,19 @@ class Storage:
     """The session's Hadoop file systems, addressed by path or URI."""
 
     def __init__(self, spark: SparkSession):
-        self._java = spark._jvm.java
-        self._hadoop = spark._jvm.org.apache.hadoop.fs
-        self._path = self._hadoop.Path
+        self._jvm = spark._jvm
+        self._path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
         self._new_array = spark.sparkContext._gateway.new_array
         self._settings = spark._jsparkSession.sessionState().newHadoopConf()
+        self._systems: dict[str, Any] = {}
 
     def _resolve(self, path: str) -> tuple[Any, Any]:
-        location = self._path(path)
-        system = location.getFileSystem(self._settings)
-        # The local checksum layer litters folders with side files and rejects names with colons.
-        if system.getUri().getScheme() == "file":
-            system = system.getRawFileSystem()
-        return system, location
+        location, root = self._path(path), _FILE_SYSTEM_PREFIX.match(path)[0]
+        if root not in self._systems:
+            system = location.getFileSystem(self._settings)
+            # The local checksum layer litters folders with side files and rejects names with colons.
+            self._systems[root] = system.getRawFileSystem() if _is_local(system) else system
+        return self._systems[root], location
 
     def _array(self, kind: Any, values: Sequence[Any]) -> Any:
         array = self._new_array(kind, len(values))
@@ -105,10 +109,10 @@ class Storage:
         system, old = self._resolve(source)
         new = self._path(target)
         system.mkdirs(new.getParent())
-        if system.getUri().getScheme() != "file" and system.exists(new):
-            option = self._hadoop.Options.Rename
-            context = self._hadoop.FileContext.getFileContext(system.getUri(), self._settings)
-            context.rename(old, new, self._array(option, [option.OVERWRITE]))
+        if system.exists(new) and not _is_local(system):
+            hadoop = self._jvm.org.apache.hadoop.fs
+            overwrite = self._array(hadoop.Options.Rename, [hadoop.Options.Rename.OVERWRITE])
+            hadoop.FileContext.getFileContext(system.getUri(), self._settings).rename(old, new, overwrite)
         elif not system.rename(old, new):
             raise OSError(f"Could not move {source} to {target}")
 
@@ -122,7 +126,7 @@ class Storage:
         system, joined = self._resolve(parts[0])
         if len(parts) > 1:
             # HDFS appends to the file it is given, while the local file system writes it anew.
-            if system.getUri().getScheme() == "file":
+            if _is_local(system):
                 joined = joined.suffix(".joined")
             else:
                 parts = parts[1:]
@@ -133,8 +137,8 @@ class Storage:
     def open_lines(self, path: str) -> Iterator[Iterator[str]]:
         """The lines of a UTF-8 file, read only as far as they are asked for."""
         system, location = self._resolve(path)
-        decoded = self._java.io.InputStreamReader(system.open(location), "UTF-8")
-        reader = self._java.io.BufferedReader(decoded)
+        io = self._jvm.java.io
+        reader = io.BufferedReader(io.InputStreamReader(system.open(location), "UTF-8"))
         try:
             yield iter(reader.readLine, None)
         finally:
@@ -172,3 +176,7 @@ class Storage:
             raise FileExistsError(path)
         system.mkdirs(location)
         system.deleteOnExit(location)
+
+
+def _is_local(system: Any) -> bool:
+    return system.getUri().getScheme() == "file"

@@ -8,8 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from labstrata.operators.joins import join_groups
-from labstrata.operators.shapes import greatest_per_key, stack
+from labstrata.operators.winners import without_known
 from labstrata.sources.changes import apply_once
 from labstrata.sources.storage import Storage
 from labstrata.sources.tables import has_table, read_table, write_table
@@ -28,8 +27,8 @@ class StoredTable:
 
     Attributes:
         path: the table's folder.
-        shard: builds a short label, made of letters, digits and dashes, that depends only on a
-            row's key and has few values. The table is partitioned by it, and an update reads and
+        shard: builds a date or whole number that depends only on a row's key, is never null and
+            has a bounded number of values. The table is partitioned by it, and an update reads and
             rewrites only the shards that its batch touches.
     """
 
@@ -44,23 +43,13 @@ class StoredTable:
         """Replace the stored rows that the batch could affect by `resolve(stored, batch)`."""
         self._update(batch, resolve, name, replace=True)
 
-    def extend(self, batch: DataFrame, choose: Combine, name: str | None = None) -> None:
-        """Add the rows of `choose(stored, batch)`, rewriting nothing."""
-        self._update(batch, choose, name, replace=False)
-
-    def append_new(self, batch: DataFrame, key: Sequence[str], name: str | None = None) -> None:
-        """Add the rows whose key isn't stored yet; null equals null."""
-        self.extend(batch, lambda stored, new: join_groups(new, stored.select(*key), key, "left_anti"), name)
-
     def upsert(self, batch: DataFrame, key: Sequence[str], name: str | None = None) -> None:
         """Add the batch's rows, one per key, in place of the stored rows with the same key."""
-        values = [column for column in batch.columns if column not in key]
+        self.merge(batch, lambda stored, new: without_known(stored, new, key).unionByName(new), name)
 
-        def newest(stored: DataFrame, new: DataFrame) -> DataFrame:
-            both = stack([stored, new.withColumn("_new", F.lit(True))])
-            return greatest_per_key(both, key, ["_new", *values]).select(*batch.columns)
-
-        self.merge(batch, newest, name)
+    def append_new(self, batch: DataFrame, key: Sequence[str], name: str | None = None) -> None:
+        """Add the batch's rows, one per key, whose key isn't stored yet. Nothing is rewritten."""
+        self._update(batch, lambda stored, new: without_known(new, stored, key), name, replace=False)
 
     def _update(self, batch: DataFrame, combine: Combine, name: str | None, replace: bool) -> None:
         spark = batch.sparkSession

@@ -26,6 +26,8 @@ from labstrata.sources.tables import has_table, read_table, write_table
 from labstrata.specs import TableSpec
 from labstrata.streaming.runner import handle_batches
 
+MAX_FILES_PER_BATCH = 10_000
+
 _DAY = "[0-9]{4}-[0-9]{2}-[0-9]{2}"
 
 
@@ -45,7 +47,7 @@ def ingest_arrivals(spark: SparkSession, lake: LakeConfig, specs: Mapping[str, T
     paths = (
         spark.readStream.format("binaryFile")
         .schema("path string, modificationTime timestamp, length bigint, content binary")
-        .options(recursiveFileLookup=True, maxFileAge="36500d")
+        .options(recursiveFileLookup=True, maxFileAge="36500d", maxFilesPerTrigger=MAX_FILES_PER_BATCH)
         .load(lake.stage)
         .select("path")
         .where(F.col("path").rlike(delivered))

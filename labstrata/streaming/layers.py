@@ -7,16 +7,15 @@ a state store would have to hold a second copy of the whole table and could neve
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from labstrata.concurrency import concurrently
 from labstrata.hospital import EXAMS
 from labstrata.lake.config import HOT, REJECTED, LakeConfig
 from labstrata.lake.merge import collection_month
 from labstrata.lake.publish import service_rows, write_service
 from labstrata.operators.curation import rejected_rows, valid_rows
-from labstrata.operators.shapes import stack
+from labstrata.operators.winners import without_known
 from labstrata.sources.changes import apply_once
 from labstrata.sources.stored import StoredTable
-from labstrata.sources.tables import append_table, read_table
+from labstrata.sources.tables import has_table, read_table, write_tables
 from labstrata.specs import LOAD_DATE, ServiceSpec, TableSpec
 from labstrata.streaming.inbox import Inbox
 from labstrata.streaming.runner import handle_batches
@@ -24,17 +23,14 @@ from labstrata.streaming.runner import handle_batches
 
 def curate_arrivals(spark: SparkSession, inbox: Inbox, lake: LakeConfig, spec: TableSpec) -> None:
     """Append a table's valid rows to its hot zone, and rejected rows not seen before to the other."""
-    hot = lake.curated_table(spec.name, HOT)
-    rejected = StoredTable(lake.curated_table(spec.name, REJECTED))
+    folder = lake.curated_folder(spec.name)
 
     def store(batch: DataFrame, name: str) -> None:
-        concurrently(
-            batch.sparkSession,
-            [
-                lambda: append_table(valid_rows(batch, spec), hot, name),
-                lambda: rejected.append_new(rejected_rows(batch, spec), batch.columns, name),
-            ],
-        )
+        def write(staging: str) -> None:
+            rejected = _not_yet_stored(rejected_rows(batch, spec), f"{folder}/{REJECTED}")
+            write_tables({f"{staging}/{HOT}": valid_rows(batch, spec), f"{staging}/{REJECTED}": rejected})
+
+        apply_once(batch.sparkSession, folder, name, write)
 
     handle_batches(inbox.stream(spark, spec), lake, f"curate-{spec.name}", store)
 
@@ -42,15 +38,14 @@ def curate_arrivals(spark: SparkSession, inbox: Inbox, lake: LakeConfig, spec: T
 def publish_arrivals(spark: SparkSession, inbox: Inbox, lake: LakeConfig, spec: ServiceSpec) -> None:
     """Join arriving facts with the curated entities, and append to the table and its extracts."""
 
-    def store(facts: DataFrame, name: str) -> None:
+    def store(batch: DataFrame, name: str) -> None:
         def write(staging: str) -> None:
-            entities = read_table(facts.sparkSession, lake.curated_table(spec.entities.name))
-            write_service(service_rows(facts, entities, spec), spec, staging)
+            entities = read_table(batch.sparkSession, lake.curated_table(spec.entities.name))
+            write_service(service_rows(valid_rows(batch, spec.facts), entities, spec), spec, staging)
 
-        apply_once(facts.sparkSession, lake.service, name, write)
+        apply_once(batch.sparkSession, lake.service, name, write)
 
-    arrivals = valid_rows(inbox.stream(spark, spec.facts), spec.facts)
-    handle_batches(arrivals, lake, f"publish-{spec.name}", store)
+    handle_batches(inbox.stream(spark, spec.facts), lake, f"publish-{spec.name}", store)
 
 
 def first_arrivals(lake: LakeConfig) -> StoredTable:
@@ -61,17 +56,14 @@ def first_arrivals(lake: LakeConfig) -> StoredTable:
 def deduplicate_exams(spark: SparkSession, inbox: Inbox, lake: LakeConfig) -> None:
     """Append each distinct valid exam once, with its first load. Loads must arrive in order."""
 
-    def unseen(stored: DataFrame, batch: DataFrame) -> DataFrame:
-        """One aggregation drops the repeats within the batch and those of stored rows together."""
-        return (
-            stack([batch, stored.withColumn("seen", F.lit(True))])
-            .groupBy(*EXAMS.columns)
-            .agg(F.min(LOAD_DATE).alias(LOAD_DATE), F.bool_or("seen").alias("seen"))
-            .where(F.col("seen").isNull())
-            .drop("seen")
-        )
+    def store(batch: DataFrame, name: str) -> None:
+        firsts = valid_rows(batch, EXAMS).groupBy(*EXAMS.columns).agg(F.min(LOAD_DATE).alias(LOAD_DATE))
+        first_arrivals(lake).append_new(firsts, EXAMS.columns, name)
+
+    handle_batches(inbox.stream(spark, EXAMS), lake, "deduplicate", store)
 
-    def store(exams: DataFrame, name: str) -> None:
-        first_arrivals(lake).extend(exams, unseen, name)
 
-    handle_batches(valid_rows(inbox.stream(spark, EXAMS), EXAMS), lake, "deduplicate", store)
+def _not_yet_stored(rows: DataFrame, path: str) -> DataFrame:
+    if not has_table(rows.sparkSession, path):
+        return rows
+    return without_known(rows, read_table(rows.sparkSession, path), rows.columns)

@@ -12,7 +12,7 @@ from labstrata.sources.stored import StoredTable
 from labstrata.sources.tables import read_table
 from labstrata.specs import LOAD_DATE
 from labstrata.streaming.inbox import Inbox
-from labstrata.streaming.runner import append_to_table, handle_batches, handle_updates
+from labstrata.streaming.runner import append_to_service, handle_batches, handle_updates
 
 QUALITATIVE_COUNTS = "qualitative_counts"
 WEEKLY_VOLUME = "weekly_volume"
@@ -70,8 +70,7 @@ def count_weekly_volume(
         .agg(F.sum("count").alias("results"), F.count("*").alias("patients"))
         .select("de_origem", utc_day(F.col("window.start")).alias("week_start"), "results", "patients")
     )
-    for table, rows in {UNTIMELY_EXAMS: exams.where(~on_time), WEEKLY_VOLUME: weeks}.items():
-        append_to_table(rows, inbox, lake, table, lake.service_table(table))
+    append_to_service({WEEKLY_VOLUME: weeks, UNTIMELY_EXAMS: exams.where(~on_time)}, inbox, lake)
 
 
 def track_test_status(spark: SparkSession, inbox: Inbox, lake: LakeConfig) -> None:

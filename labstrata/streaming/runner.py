@@ -1,7 +1,7 @@
 """Running a streaming query over all that has arrived, with its progress saved in the lake."""
 
 from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
@@ -29,7 +29,7 @@ def handle_batches(rows: DataFrame, lake: LakeConfig, job: str, handle: BatchHan
 
     The name holds the query's id, so a job that starts afresh isn't taken for a replay.
     """
-    _drain(rows.sparkSession, _for_each_batch(rows, lake, job, handle), lake, job, {})
+    _drain(rows.sparkSession, lake, {job: _for_each_batch(rows, lake, job, handle)}, {})
 
 
 def handle_updates(rows: DataFrame, inbox: Inbox, lake: LakeConfig, job: str, handle: BatchHandler) -> None:
@@ -40,14 +40,17 @@ def handle_updates(rows: DataFrame, inbox: Inbox, lake: LakeConfig, job: str, ha
     """
     writer = _for_each_batch(rows, lake, job, lambda batch, name: handle(materialize(batch), name))
     spark = rows.sparkSession
-    _drain(spark, writer.outputMode("update"), lake, job, _state_settings(spark, inbox))
+    _drain(spark, lake, {job: writer.outputMode("update")}, _state_settings(spark, inbox))
 
 
-def append_to_table(rows: DataFrame, inbox: Inbox, lake: LakeConfig, job: str, path: str) -> None:
-    """Append a stream's final rows to a Parquet table, each exactly once."""
-    spark = rows.sparkSession
-    writer = rows.writeStream.format("parquet").option("path", path)
-    _drain(spark, writer, lake, job, _state_settings(spark, inbox))
+def append_to_service(streams: Mapping[str, DataFrame], inbox: Inbox, lake: LakeConfig) -> None:
+    """Append each stream's final rows to the service table of its name, each exactly once."""
+    spark = next(iter(streams.values())).sparkSession
+    writers = {
+        table: rows.writeStream.format("parquet").option("path", lake.service_table(table))
+        for table, rows in streams.items()
+    }
+    _drain(spark, lake, writers, _state_settings(spark, inbox))
 
 
 def progress_folder(lake: LakeConfig, job: str) -> str:
@@ -64,19 +67,25 @@ def _for_each_batch(rows: DataFrame, lake: LakeConfig, job: str, handle: BatchHa
 
 
 def _drain(
-    spark: SparkSession, writer: DataStreamWriter, lake: LakeConfig, job: str, settings: Mapping[str, str]
+    spark: SparkSession, lake: LakeConfig, jobs: Mapping[str, DataStreamWriter], settings: Mapping[str, str]
 ) -> None:
-    with _session_settings(spark, settings):
-        query = writer.trigger(availableNow=True).start(checkpointLocation=progress_folder(lake, job))
-    try:
-        query.awaitTermination()
-    finally:
-        query.stop()
+    """Run the jobs side by side. None is left running, even if another fails."""
+    with ExitStack() as stops:
+        queries = []
+        with _session_settings(spark, settings):
+            for job, writer in jobs.items():
+                query = writer.trigger(availableNow=True).start(checkpointLocation=progress_folder(lake, job))
+                stops.callback(query.stop)
+                queries.append(query)
+        for query in queries:
+            query.awaitTermination()
 
 
 def _state_settings(spark: SparkSession, inbox: Inbox) -> dict[str, str]:
-    """State partitions can't adapt later and each costs files in every batch, so their number is
-    taken from the cluster and the backlog when the job first starts."""
+    """The state store, and a number of state partitions that fits the cluster and the backlog.
+
+    That number is fixed when a job first starts, and each partition costs files in every batch.
+    """
     for_backlog = Storage(spark).size(inbox.root) // BACKLOG_BYTES_PER_STATE_PARTITION
     partitions = max(spark.sparkContext.defaultParallelism, for_backlog)
     settings = {name: spark.conf.get(name, value) for name, value in STATE_STORE_DEFAULTS.items()}
