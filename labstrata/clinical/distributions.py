@@ -2,7 +2,7 @@
 
 from fractions import Fraction
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from labstrata.clinical.observations import SERIES, measured
@@ -18,6 +18,9 @@ from labstrata.specs import LOAD_DATE
 # An estimated percentile is off by at most one in this many positions.
 PERCENTILE_ACCURACY = 1000
 
+# By the usual rule of thumb, a population stability index above this marks a major shift.
+MAX_STABILITY_INDEX = 0.25
+
 
 def series_statistics(exams: DataFrame) -> DataFrame:
     """Exact size, extremes, mean, spread and quartiles of each series."""
@@ -44,6 +47,38 @@ def percentiles_per_load(exams: DataFrame) -> DataFrame:
     )
 
 
+def drift_per_load(exams: DataFrame, bins: int = 5, min_values: int = 100) -> DataFrame:
+    """How far each load's values of a series are distributed unlike those of all its loads.
+
+    `stability_index` is the population stability index over the series' quantile bins. Chance alone
+    gives about (bins - 1) / n, so only loads with at least `min_values` can raise an `alert`.
+    """
+    counts = materialize(value_counts(measured(exams), [LOAD_DATE, *SERIES]))
+    overall = counts.groupBy(*SERIES, "value").agg(F.sum("weight").alias("weight"))
+    cuts = F.array(*(quantile(Fraction(cut, bins)) for cut in range(1, bins)))
+    edges = materialize(ranked_values(overall, SERIES).groupBy(*SERIES).agg(cuts.alias("edges")))
+    binned = join_groups(counts, edges, SERIES).withColumn(
+        "bin", F.size(F.filter("edges", lambda edge: edge < F.col("value")))
+    )
+    sizes = [F.sum(F.when(F.col("bin") == number, F.col("weight")).otherwise(0)) for number in range(bins)]
+    series = Window.partitionBy(*SERIES)
+
+    def term(number: int) -> Column:
+        """Half a value is added to each bin, so that an empty one has a logarithm."""
+        size = F.col("sizes")[number]
+        found = (size + 0.5) / (F.col("value_count") + bins / 2)
+        usual = (F.sum(size).over(series) + 0.5) / (F.sum("value_count").over(series) + bins / 2)
+        return (found - usual) * F.log(found / usual)
+
+    drifted = (F.col("stability_index") > MAX_STABILITY_INDEX) & (F.col("value_count") >= min_values)
+    return (
+        binned.groupBy(LOAD_DATE, *SERIES)
+        .agg(F.sum("weight").alias("value_count"), F.array(*sizes).alias("sizes"))
+        .select(LOAD_DATE, *SERIES, "value_count", sum(map(term, range(bins))).alias("stability_index"))
+        .withColumn("alert", drifted)
+    )
+
+
 def out_of_range_rates(exams: DataFrame) -> DataFrame:
     """Per origin and analyte, how often a value lies outside the normal range stated with it."""
     low, high = parse_range(F.col("de_valor_referencia"))

@@ -1,6 +1,6 @@
 """Who tests positive for the virus, and what follows."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from labstrata.clinical.observations import DAY, SERIES, dated, measured, virus_tests
@@ -12,6 +12,11 @@ from labstrata.operators.joins import join_groups, join_skewed
 from labstrata.operators.ranking import MEDIAN, quantile, ranked_values
 from labstrata.sources.scratch import materialize
 
+# The analyte of the antibody test, and its two conclusive results after cleaning.
+ANTIBODY_TEST = "COVID-19 IgG"
+REACTIVE = "reagente"
+NOT_REACTIVE = "não reagente"
+
 
 def weekly_by_state(patients: DataFrame, exams: DataFrame) -> DataFrame:
     """Per state and week, the tested patients and the share of them with a positive test."""
@@ -65,14 +70,51 @@ def days_to_negative(exams: DataFrame) -> DataFrame:
     )
 
 
+def clearance_curve(exams: DataFrame) -> DataFrame:
+    """The Kaplan-Meier share of patients still positive after each number of days, by month of onset.
+
+    Patients who never had a negative test count as positive until their last test and are then
+    `censored`. A plain average over those who cleared would make recovery look too fast.
+    """
+    month, days, cleared = Window.partitionBy("onset_month"), F.col("follow_up_days"), F.col("cleared")
+    return (
+        days_to_negative(exams)
+        .groupBy(F.trunc("first_positive", "month").alias("onset_month"), days)
+        .agg(F.count_if(cleared).alias("cleared"), F.count_if(~cleared).alias("censored"))
+        .withColumn("at_risk", F.sum(cleared + F.col("censored")).over(month.orderBy(days.desc())))
+        .withColumn("still_positive", F.product(1 - cleared / F.col("at_risk")).over(month.orderBy(days)))
+    )
+
+
+def antibody_response(exams: DataFrame) -> DataFrame:
+    """The share of patients with antibodies, by week since their first positive virus test.
+
+    Patients who were never positive form the row with a null `week_offset`, which shows how many
+    infections the virus tests missed.
+    """
+    result = F.col("de_resultado")
+    days = (
+        dated(exams.where((F.col("de_analito") == ANTIBODY_TEST) & result.isin(REACTIVE, NOT_REACTIVE)))
+        .groupBy(PATIENT_ID, DAY)
+        .agg(F.bool_or(result == REACTIVE).alias("reactive"))
+    )
+    return (
+        days.join(_onsets(exams), PATIENT_ID, "left")
+        .groupBy(PATIENT_ID, _weeks_since_onset().alias("week_offset"))
+        .agg(F.bool_or("reactive").alias("reactive"))
+        .groupBy("week_offset")
+        .agg(F.count("*").alias("tested"), F.count_if("reactive").alias("reactive"))
+        .withColumn("reactive_share", F.col("reactive") / F.col("tested"))
+    )
+
+
 def labs_around_onset(exams: DataFrame, first_week: int = -2, last_week: int = 3) -> DataFrame:
     """Each series' median in the weeks around patients' first positive test, which opens week 0."""
-    onsets = dated(virus_tests(exams).where("positive")).groupBy(PATIENT_ID).agg(F.min(DAY).alias("onset"))
     results = exams.select(PATIENT_ID, "dt_coleta", "de_resultado", *SERIES)
     group = (*SERIES, "week_offset")
     counts = (
-        measured(dated(join_skewed(results, materialize(onsets), [PATIENT_ID])))
-        .withColumn("week_offset", F.floor(F.datediff(DAY, "onset") / 7).cast("int"))
+        measured(dated(join_skewed(results, materialize(_onsets(exams)), [PATIENT_ID])))
+        .withColumn("week_offset", _weeks_since_onset())
         .where(F.col("week_offset").between(first_week, last_week))
         .groupBy(*group, PATIENT_ID, "value")
         .count()
@@ -85,6 +127,14 @@ def labs_around_onset(exams: DataFrame, first_week: int = -2, last_week: int = 3
     return join_groups(sizes, medians, group)
 
 
+def _onsets(exams: DataFrame) -> DataFrame:
+    return dated(virus_tests(exams).where("positive")).groupBy(PATIENT_ID).agg(F.min(DAY).alias("onset"))
+
+
+def _weeks_since_onset() -> Column:
+    return F.floor(F.datediff(DAY, "onset") / 7).cast("int")
+
+
 def _positivity(groups: DataFrame, tests: DataFrame) -> DataFrame:
     """Counts by all other columns of both sides. Each has one row per patient and group by the
     time of the join, so plain counts are distinct counts."""

@@ -36,6 +36,27 @@ def volume_trend(exams: DataFrame) -> DataFrame:
     )
 
 
+def repeat_orders(exams: DataFrame, within_days: int = 2) -> DataFrame:
+    """Per exam, how many of its orders came within a few days of the patient's previous one.
+
+    An order is one patient's exam on one day. Early repeats are where a lab looks for needless work.
+    """
+    gap = F.datediff(DAY, F.lag(DAY).over(Window.partitionBy(PATIENT_ID, "de_exame").orderBy(DAY)))
+    return (
+        dated(exams)
+        .select(PATIENT_ID, "de_exame", DAY)
+        .distinct()
+        .withColumn("gap", gap)
+        .groupBy("de_exame")
+        .agg(
+            F.count_if(F.col("gap").isNull()).alias("patients"),
+            F.count("*").alias("orders"),
+            F.count_if(F.col("gap") <= within_days).alias("early_repeats"),
+        )
+        .withColumn("early_repeat_share", F.col("early_repeats") / F.col("orders"))
+    )
+
+
 def monthly_summaries(exams: DataFrame) -> DataFrame:
     """Per origin and month, the number of `results` and a HyperLogLog `sketch` of the patients."""
     return (

@@ -47,5 +47,7 @@ def without_known(rows: DataFrame, known: DataFrame, key: Sequence[str]) -> Data
     broadcast, as they can take far more room than the compressed files that they come from.
     """
     digest = fingerprint(*key)
-    seen = known.withColumns(digest).select(*digest).hint("merge")
-    return rows.withColumns(digest).join(seen, list(digest), "left_anti").drop(*digest)
+    seen = known.withColumns(digest).select(*digest, F.lit(True).alias("_seen")).hint("merge")
+    # An anti join would be pushed below the aggregate that made the rows unique, to the hot copies.
+    marked = rows.withColumns(digest).join(seen, list(digest), "left")
+    return marked.where(F.col("_seen").isNull()).drop(*digest, "_seen")

@@ -1,4 +1,4 @@
-WITH onsets AS (
+WITH infections AS (
     SELECT *, min(collected_on) FILTER (positive) OVER (PARTITION BY id_paciente) AS first_positive
     FROM test_days
 ),
@@ -7,7 +7,7 @@ clearances AS (
         *,
         min(collected_on) FILTER (NOT positive AND collected_on > first_positive)
             OVER (PARTITION BY id_paciente) AS first_negative
-    FROM onsets
+    FROM infections
     WHERE first_positive IS NOT NULL
 )
 SELECT

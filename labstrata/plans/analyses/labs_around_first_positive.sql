@@ -6,7 +6,6 @@ SELECT
     count(DISTINCT id_paciente) AS patients,
     list(value ORDER BY value)[(count(*) + 1) // 2] AS median_value
 FROM measurements
-JOIN (SELECT id_paciente, min(collected_on) AS onset FROM test_days WHERE positive GROUP BY ALL)
-    USING (id_paciente)
+JOIN onsets USING (id_paciente)
 WHERE collected_on - onset BETWEEN -14 AND 27
 GROUP BY de_analito, de_unidade, week_offset

@@ -58,6 +58,16 @@ def days_to_negative(spark: SparkSession, data_dir: str) -> DataFrame:
     return positivity.days_to_negative(exams(spark, data_dir))
 
 
+def clearance_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of patients still positive on each day after their first positive test."""
+    return positivity.clearance_curve(exams(spark, data_dir))
+
+
+def antibody_response(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of patients with antibodies in each week around their first positive virus test."""
+    return positivity.antibody_response(exams(spark, data_dir))
+
+
 def labs_around_first_positive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each analyte's median, week by week around patients' first positive virus test."""
     return positivity.labs_around_onset(exams(spark, data_dir))
@@ -68,6 +78,11 @@ def daily_volume_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return workload.volume_trend(exams(spark, data_dir))
 
 
+def early_repeat_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each exam is ordered again for the same patient within two days."""
+    return workload.repeat_orders(exams(spark, data_dir))
+
+
 def approx_distinct_patients(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a summary per origin and month, and estimate distinct patients from those alone."""
     path = new_lake(spark).service_table("monthly_summaries")
@@ -90,6 +105,11 @@ def approx_result_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return distributions.percentiles_per_load(uncleaned_exams(spark, data_dir))
 
 
+def analyte_drift_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flag the loads in which an analyte's values are distributed unlike its usual ones."""
+    return distributions.drift_per_load(uncleaned_exams(spark, data_dir))
+
+
 def out_of_range_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each analyte falls outside its stated normal range, per origin."""
     return distributions.out_of_range_rates(uncleaned_exams(spark, data_dir))

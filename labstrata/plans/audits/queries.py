@@ -9,10 +9,16 @@ from labstrata.operators.sketches import frequent_values
 from labstrata.plans import inputs, outputs
 from labstrata.quality import deliveries, identity, keys, privacy, results, rows, sample
 from labstrata.quality.formats import expected_formats
+from labstrata.sources.stage import claim_files, read_lines
 from labstrata.sources.tables import read_table, write_table
 from labstrata.specs import TableSpec
 
 
+def stage_files_as_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read the files of a stage folder as numbered lines, the form that the delivery audits take."""
+    return read_lines(spark, claim_files(spark, inputs.staged_lake(spark, data_dir).stage), inputs.AS_OF)
+
+
 def stage_file_routing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which delivered files load into which table, which are ignored, and where each is kept."""
     return deliveries.file_routing(inputs.stage_lines(spark, data_dir))
@@ -77,6 +83,11 @@ def orphan_exams(spark: SparkSession, data_dir: str) -> DataFrame:
     return keys.orphan_exams(*_raw_tables(spark, data_dir))
 
 
+def reattach_orphan_exams(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The exams that the service join drops over the spelling of an id, with their patient's id."""
+    return identity.reattached_exams(inputs.patients(spark, data_dir), inputs.exams(spark, data_dir))
+
+
 def patients_without_exams(spark: SparkSession, data_dir: str) -> DataFrame:
     """The valid patients who never reach the service table for want of a valid exam."""
     return keys.patients_without_exams(*_raw_tables(spark, data_dir))
@@ -127,6 +138,13 @@ def small_anonymity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return privacy.small_groups(inputs.patients(spark, data_dir))
 
 
+def publish_anonymous_patients(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish each patient with just so much withheld that at least five patients look the same."""
+    path = inputs.new_lake(spark).service_table("anonymous_patients")
+    write_table(privacy.anonymous_patients(inputs.patients(spark, data_dir)), path)
+    return read_table(spark, path)
+
+
 def stratified_review_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """A repeatable random tenth of each state's patients, for a manual audit."""
     return sample.audit_sample(inputs.patients(spark, data_dir))

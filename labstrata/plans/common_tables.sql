@@ -79,6 +79,7 @@ test_days AS (
     WHERE positive IS NOT NULL
     GROUP BY ALL
 ),
+onsets AS (SELECT id_paciente, min(collected_on) AS onset FROM test_days WHERE positive GROUP BY ALL),
 pairs AS (
     SELECT
         e.*,

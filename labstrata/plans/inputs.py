@@ -11,11 +11,14 @@ import logging
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from labstrata.hospital import EXAMS, PATIENTS, exams_by_patient
 from labstrata.lake.config import LakeConfig
 from labstrata.lake.normalize import curate
 from labstrata.operators.curation import is_valid, valid_rows
+from labstrata.quality.deliveries import latest_deliveries
+from labstrata.sources.replay import restore_files
 from labstrata.sources.scratch import new_folder
 from labstrata.sources.storage import Storage
 from labstrata.specs import TableSpec
@@ -83,6 +86,13 @@ def new_lake(spark: SparkSession) -> LakeConfig:
     return LakeConfig.under(output_folder(spark, "lake"))
 
 
+def staged_lake(spark: SparkSession, data_dir: str) -> LakeConfig:
+    """A new lake whose stage folder holds the last delivery of each recorded file."""
+    lake = new_lake(spark)
+    restore_files(latest_deliveries(stage_lines(spark, data_dir)), F.col("file_name"), lake.stage)
+    return lake
+
+
 def curated_lake(spark: SparkSession, data_dir: str, *specs: TableSpec) -> LakeConfig:
     """A new lake in which the given input tables are already curated."""
     lake = new_lake(spark)

@@ -15,8 +15,7 @@ from labstrata.lake.run import run_from_archives, run_from_stage
 from labstrata.operators.shapes import conform, stack
 from labstrata.plans import inputs, outputs
 from labstrata.plans.inputs import AS_OF, SERVICE
-from labstrata.quality.deliveries import latest_deliveries
-from labstrata.sources.replay import deliver_files, restore_files
+from labstrata.sources.replay import deliver_files
 from labstrata.sources.scratch import materialize
 from labstrata.sources.stage import claim_files, move_to_history
 from labstrata.sources.tables import read_table, write_tables
@@ -50,7 +49,7 @@ def lake_run_from_archives(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lake_run_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stop a run from stage files with one table curated, restart it, and return the report."""
-    lake = _lake_with_latest_files(spark, data_dir)
+    lake = inputs.staged_lake(spark, data_dir)
     run_from_stage(spark, lake, AS_OF, strict=False, stop_after=f"normalize {EXAMS.name}")
     run_from_stage(spark, lake, AS_OF, strict=False)
     return report(spark, lake.service).drop("count_rank")
@@ -65,7 +64,7 @@ def ingest_archives_to_raw(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_stage_to_raw(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load a stage folder that holds each file's last delivery, and return the raw tables."""
-    lake = _lake_with_latest_files(spark, data_dir)
+    lake = inputs.staged_lake(spark, data_dir)
     ingest_stage(spark, lake, AS_OF)
     return outputs.raw_layer(spark, lake)
 
@@ -132,12 +131,6 @@ def report_qualitative_by_analyte(spark: SparkSession, data_dir: str) -> DataFra
     return report(spark, _lake_with_extract(spark, data_dir).service)
 
 
-def _lake_with_latest_files(spark: SparkSession, data_dir: str) -> LakeConfig:
-    lake = inputs.new_lake(spark)
-    restore_files(latest_deliveries(inputs.stage_lines(spark, data_dir)), F.col("file_name"), lake.stage)
-    return lake
-
-
 def _lake_with_extract(spark: SparkSession, data_dir: str) -> LakeConfig:
     lake = inputs.new_lake(spark)
     rows = service_rows(inputs.exams(spark, data_dir), inputs.patients(spark, data_dir), SERVICE)

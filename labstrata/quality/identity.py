@@ -37,6 +37,29 @@ def linked_patient_ids(exams: DataFrame, min_panel_size: int = 6) -> DataFrame:
     )
 
 
+def reattached_exams(patients: DataFrame, exams: DataFrame) -> DataFrame:
+    """The valid exams that miss their patient only by the case or outer spaces of their id.
+
+    They get the patient's id, ready for the service join, and keep their own as `delivered_id`. An
+    id that could be any of several patients' is left alone.
+    """
+    form = loose_form(F.col(PATIENT_ID))
+    unambiguous = (
+        patients.select(PATIENT_ID)
+        .distinct()
+        .groupBy(form.alias("form"))
+        .agg(F.min(PATIENT_ID).alias("patient"), F.count("*").alias("spellings"))
+        .where((F.col("spellings") == 1) & (F.col("form") != ""))
+    )
+    delivered = exams.select(PATIENT_ID).distinct().withColumn("form", form)
+    repairs = delivered.join(unambiguous, "form").where(F.col(PATIENT_ID) != F.col("patient"))
+    return join_skewed(exams, materialize(repairs.select(PATIENT_ID, "patient")), [PATIENT_ID]).select(
+        F.col("patient").alias(PATIENT_ID),
+        F.col(PATIENT_ID).alias("delivered_id"),
+        *exams.drop(PATIENT_ID).columns,
+    )
+
+
 def analyte_spellings(raw_exams: DataFrame, min_length: int = 6) -> DataFrame:
     """Each analyte name with the commonest name of its group of spellings.
 

@@ -1,11 +1,18 @@
-"""How well valid, masked patients are protected from being recognised."""
+"""How well valid, masked patients are protected from being recognised, and how to improve it."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from labstrata.functions.text import empty_to_null
+from labstrata.functions.text import captured, empty_to_null
 from labstrata.hospital import HIDDEN, PATIENT_ATTRIBUTES, PATIENT_ID, WITHHELD_YEAR
 from labstrata.operators.joins import join_groups
+from labstrata.operators.shapes import stack
+from labstrata.operators.winners import greatest_per_key
+from labstrata.sources.scratch import materialize
+from labstrata.specs import LOAD_DATE
+
+# What a patient gives up, step by step, until enough others look the same.
+WITHHOLDING_STEPS = ("nothing", "postcode", "town", "exact_year", "state", "everything")
 
 
 def masking_coverage(patients: DataFrame) -> DataFrame:
@@ -38,3 +45,49 @@ def small_groups(patients: DataFrame, min_patients: int = 5) -> DataFrame:
     small = groups.where(F.col("patients") < min_patients)
     small = join_groups(small, *sizes("without_postcode", "cd_cepreduzido"))
     return join_groups(small, *sizes("without_town", "cd_cepreduzido", "cd_municipio"))
+
+
+def anonymous_patients(patients: DataFrame, min_patients: int = 5) -> DataFrame:
+    """Each patient's latest row, coarsened just until at least so many patients share it.
+
+    `withheld` names the last of the WITHHOLDING_STEPS that was needed. Only patients who are still
+    too rare take the next step, so everyone in a group shows exactly the same values. The steps
+    work on the groups' counts, and patients are joined to the outcome once.
+    """
+    latest = materialize(greatest_per_key(patients, [PATIENT_ID], [LOAD_DATE, *PATIENT_ATTRIBUTES]))
+    group, size, last = ["step", *PATIENT_ATTRIBUTES], F.col("size"), len(WITHHOLDING_STEPS) - 1
+    too_rare, large_enough = latest.withColumn("size", F.lit(1)), []
+    for step in range(last):
+        sizes = _coarsened(too_rare, F.lit(step)).groupBy(*group).agg(F.sum(size).alias("size"))
+        large_enough.append(sizes.where(size >= min_patients))
+        too_rare = sizes.where(size < min_patients)
+    choices = _coarsened(latest, F.explode(F.sequence(F.lit(0), F.lit(last))))
+    choices = join_groups(choices, materialize(stack(large_enough)), group, "left")
+    return (
+        choices.where(size.isNotNull() | (F.col("step") == last))
+        .groupBy(PATIENT_ID)
+        .agg(F.min(F.struct(*group)).alias("finest"))
+        .select(PATIENT_ID, "finest.*")
+        .withColumn("withheld", F.lit(list(WITHHOLDING_STEPS))[F.col("step")])
+        .drop("step")
+    )
+
+
+def _coarsened(rows: DataFrame, step: Column) -> DataFrame:
+    """The rows with their `step`, and null for what it withholds. The year 1971 becomes `197x`."""
+
+    def until(withheld: str, value: Column) -> Column:
+        return F.when(F.col("step") < WITHHOLDING_STEPS.index(withheld), value)
+
+    year = F.col("aa_nascimento")
+    decade = F.concat(captured(year, "([0-9]{3})[0-9x]"), F.lit("x"))
+    return rows.withColumn("step", step).withColumns(
+        {
+            "cd_cepreduzido": until("postcode", F.col("cd_cepreduzido")),
+            "cd_municipio": until("town", F.col("cd_municipio")),
+            "aa_nascimento": until("exact_year", year).otherwise(until("everything", decade)),
+            "cd_uf": until("state", F.col("cd_uf")),
+            "cd_pais": until("everything", F.col("cd_pais")),
+            "ic_sexo": until("everything", F.col("ic_sexo")),
+        }
+    )

@@ -17,6 +17,7 @@ SCHEMA_NOTE = "_schema.json"
 # of them, all of which one task would have to read.
 PARQUET_OPTIONS = {
     "compression": "snappy",
+    "partitionOverwriteMode": "static",
     "parquet.block.row.count.limit": 250_000,
     "mapreduce.fileoutputcommitter.marksuccessfuljobs": True,
 }

@@ -94,3 +94,8 @@ def file_names(folder):
 def plan_of(rows):
     """The physical plan as text; final if the rows have been collected."""
     return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+def fail(*arguments, **options):
+    """Stands in for a step at which the job is stopped."""
+    raise InterruptedError("stopped by the test")

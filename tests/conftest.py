@@ -12,8 +12,14 @@ pytest.register_assert_rewrite("tests.comparison")
 
 
 @pytest.fixture(scope="session")
-def spark():
-    return local_session(cores=4)
+def spark(tmp_path_factory):
+    settings = {
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+        "spark.driver.memory": "4g",
+        "spark.sql.shuffle.partitions": "4",
+        "spark.default.parallelism": "2",
+    }
+    return local_session(settings=settings)
 
 
 @pytest.fixture(scope="session")

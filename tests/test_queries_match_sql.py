@@ -1,4 +1,10 @@
-"""Every query that has a SQL statement returns exactly what the statement does."""
+"""Every query that has a SQL statement returns exactly what the statement does.
+
+On tables this small a query mostly waits for Spark to plan and schedule, so the selected cases run
+side by side, each in a session of its own, and every test reports the outcome of its case.
+"""
+
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -10,25 +16,50 @@ from tests.comparison import assert_matches_sql
 
 STATEMENTS = statements()
 
+# The awkward tables also take the paths of tables too large to broadcast, and in a time zone in
+# which some days have no midnight.
+SETTINGS = {
+    "awkward": {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.session.timeZone": "America/Santiago"}
+}
+
 ROWS_WITHOUT_INPUT = {"normalize_raw_layer": 4, "raw_column_profile": 15}
-NEED_A_CSV_FILE = {"lake_run_from_archives", "lake_run_restart", "ingest_archives_to_raw", "ingest_stage_to_raw"}
+NEED_A_CSV_FILE = {
+    "lake_run_from_archives",
+    "lake_run_restart",
+    "ingest_archives_to_raw",
+    "ingest_stage_to_raw",
+}
+
+CASES = [
+    *((tables, name) for tables in ("medium", "awkward") for name in STATEMENTS),
+    *(("empty", name) for name in QUERIES),
+]
+
 
+def check(spark, tables, data_dir, name):
+    for setting, value in SETTINGS.get(tables, {}).items():
+        spark.conf.set(setting, value)
+    if tables != "empty":
+        assert_matches_sql(QUERIES[name](spark, data_dir), STATEMENTS[name], data_dir)
+    elif name in NEED_A_CSV_FILE:
+        with pytest.raises((NoInputError, JobFailedError), match="no CSV file"):
+            QUERIES[name](spark, data_dir)
+    else:
+        assert len(QUERIES[name](spark, data_dir).collect()) == ROWS_WITHOUT_INPUT.get(name, 0)
 
-@pytest.mark.parametrize("name", STATEMENTS)
-def test_on_realistic_tables(spark, medium_dir, name):
-    assert_matches_sql(QUERIES[name](spark, medium_dir), STATEMENTS[name], medium_dir)
 
+@pytest.fixture(scope="module")
+def outcomes(request, spark):
+    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(6)
 
-@pytest.mark.parametrize("name", STATEMENTS)
-def test_on_awkward_tables_without_broadcasts_and_far_from_utc(spark, awkward_dir, no_broadcast, configure, name):
-    configure("spark.sql.session.timeZone", "America/Santiago")
-    assert_matches_sql(QUERIES[name](spark, awkward_dir), STATEMENTS[name], awkward_dir)
+    def start(tables, name):
+        return pool.submit(check, spark.newSession(), tables, request.getfixturevalue(f"{tables}_dir"), name)
 
+    yield {(case["tables"], case["name"]): start(**case) for case in selected}
+    pool.shutdown(cancel_futures=True)
 
-@pytest.mark.parametrize("name", QUERIES)
-def test_on_empty_tables(spark, empty_dir, name):
-    if name in NEED_A_CSV_FILE:
-        with pytest.raises((NoInputError, JobFailedError), match="no CSV file"):
-            QUERIES[name](spark, empty_dir)
-    else:
-        assert len(QUERIES[name](spark, empty_dir).collect()) == ROWS_WITHOUT_INPUT.get(name, 0)
+
+@pytest.mark.parametrize(("tables", "name"), CASES)
+def test_query(outcomes, tables, name):
+    outcomes[tables, name].result()
