@@ -11,8 +11,10 @@ _PLANS = Path(__file__).parent
 
 def statements() -> dict[str, str]:
     """A complete statement per query name, over views that are named like the input tables."""
-    common = (_PLANS / "common_tables.sql").read_text(encoding="utf-8")
-    return {
-        file.stem: f"{common}SELECT * FROM (\n{file.read_text(encoding='utf-8')})"
-        for file in sorted(_PLANS.glob("*/*.sql"))
-    }
+    return {file.stem: with_common_tables(file.read_text("utf-8")) for file in sorted(_PLANS.glob("*/*.sql"))}
+
+
+def with_common_tables(query: str) -> str:
+    """The query, preceded by the definitions that all statements share, such as `valid_exams`."""
+    common = (_PLANS / "common_tables.sql").read_text("utf-8")
+    return f"{common}SELECT * FROM (\n{query})"

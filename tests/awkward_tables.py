@@ -17,7 +17,7 @@ FIRST_DAY = date(2024, 6, 3)
 IDS = [f"{number:032x}" for number in range(0xA0, 0xF0)]
 CATCH_ALL = IDS[0]
 
-ODD_IDS = [" ", "  ", IDS[1].upper(), f" {IDS[2]} ", f"{IDS[3]}\n", f"\t{IDS[4]}", "unknown", "😀", "�"]
+ODD_IDS = [" ", "  ", IDS[1].upper(), f" {IDS[2]} ", f"{IDS[3]}\n", f"\t{IDS[4]}", "unknown", "😀", "\ufffd"]
 
 ODD_PATIENT_VALUES = {
     "id_paciente": ODD_IDS[:4],
@@ -25,7 +25,7 @@ ODD_PATIENT_VALUES = {
     "aa_nascimento": ["AAAA", " 1971 ", "1971.0", "1971.5", "71", "2042", "1904", "1905", "2024", "n/d", "-5"],
     "cd_pais": ["br", " ", "01", "a=b"],
     "cd_uf": ["sp", "SP ", "07", "SP/RJ", "100%", "%41", "null", ".", "_x", "a:b*", "2024-01-01"],
-    "cd_municipio": ["MMMM", "MMMMMM", "xMMMMyMMMM", "mmmm", "HIDEN", " ", "😀", "�"],
+    "cd_municipio": ["MMMM", "MMMMMM", "xMMMMyMMMM", "mmmm", "HIDEN", " ", "😀", "\ufffd"],
     "cd_cepreduzido": ["CCCC", "CCCCCCCC", "cccc", "1234", "12345\n"],
 }
 
@@ -42,7 +42,7 @@ ODD_EXAM_VALUES = {
         "Sódio", "Sodio", "Sódios", "Glicos😀", "COVID-19 PCR ",
     ],
     "de_resultado": [
-        " ", "\t\n", "\xa0 \x1c\x85", "​", " 12,5 ", "12\n", "-0", "0", "-1,2", "1.234,5", "2e3", "NaN",
+        " ", "\t\n", "\xa0 \x1c\x85", "\u200b", " 12,5 ", "12\n", "-0", "0", "-1,2", "1.234,5", "2e3", "NaN",
         "1234567890", "1,1234567", "٤٢", "<0,3", ">  6000", "< -1", "<", "NÃO\xa0DETECTADO\x1f", "Não detectado",
         "Ausência", "++", "2+", "negativo.", "~", "Palavra " * 2500,
     ],
@@ -67,9 +67,9 @@ RECORDS = [
 
 FILES = {
     "A_Exames_1.csv": [EXAM_HEADER, *RECORDS],
-    "A_EXAMES.csv": ["﻿" + EXAM_HEADER, *RECORDS],
+    "A_EXAMES.csv": ["\ufeff" + EXAM_HEADER, *RECORDS],
     "A_exames_lote final.v2.csv": ["", "  ", EXAM_HEADER.replace("DE_UNIDADE", '"CD_UNIDADE"'), *RECORDS],
-    "A_Exames_late mark.csv": [" ", "﻿" + EXAM_HEADER, RECORDS[0]],
+    "A_Exames_late mark.csv": [" ", "\ufeff" + EXAM_HEADER, RECORDS[0]],
     "B_Exames_2.csv": ["DE_RESULTADO|NU_LOTE|a.b `c`||ID_PACIENTE|id_paciente|DT_CARGA", "r|1|2|3|first|second|x"],
     "_Exames_hidden.csv": [EXAM_HEADER, RECORDS[0]],
     ".A_Exames_dot.csv": [EXAM_HEADER, RECORDS[0]],

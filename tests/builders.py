@@ -59,6 +59,11 @@ def frame(spark, **columns):
     return spark.createDataFrame(pa.table(columns))
 
 
+def rows_frame(spark, rows, names):
+    """A DataFrame from tuples, with the column names separated by spaces."""
+    return frame(spark, **dict(zip(names.split(), map(list, zip(*rows)))))
+
+
 def bag(rows, *columns):
     """The rows, or just these columns of them, as a multiset of tuples."""
     table = (rows.select(*columns) if columns else rows).toArrow()

@@ -7,6 +7,8 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from labstrata.plans.sql import with_common_tables
+
 
 def database(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-memory database with a view of each table in a data folder."""
@@ -17,6 +19,11 @@ def database(data_dir: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def select(data_dir: str, query: str) -> list[tuple]:
+    """The rows of a query, which may use the statements' common tables."""
+    return database(data_dir).sql(with_common_tables(query)).fetchall()
+
+
 def assert_matches_sql(actual: DataFrame, statement: str, data_dir: str) -> None:
     """The same column names, types and rows, in any order of rows."""
     found, expected = actual.toArrow(), database(data_dir).sql(statement).to_arrow_table()

@@ -58,7 +58,7 @@ def records(data_dir):
                 continue
             lines = [line.removesuffix("\r") for line in content.decode().split("\n")]
             header, *body = [line for line in lines if line.strip(" ")] or [""]
-            columns = fields(header.removeprefix("﻿").lower())
+            columns = fields(header.removeprefix("\ufeff").lower())
             stamp = {"table_name": name[:-4].split("_")[1].lower(), "dt_carga": AS_OF}
             for line in body:
                 first_wins = reversed(list(zip(columns, fields(line))))

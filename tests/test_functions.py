@@ -55,7 +55,7 @@ def test_qualitative_results_hold_only_letters_signs_and_white_space(evaluate):
 
 def test_qualitative_results_are_judged_as_a_whole(evaluate):
     expected = dict.fromkeys(["não detectado", "++", "neg\n", "palavra " * 5000], True)
-    expected |= dict.fromkeys(["", "ausência", "2+", "não", "a\n1", "a" * 40000 + "."], False)
+    expected |= dict.fromkeys(["", "ausência", "2+", "na\u0303o", "a\n1", "a" * 40000 + "."], False)
     assert evaluate(is_qualitative, expected) == expected
 
 
@@ -65,7 +65,7 @@ def test_masking_replaces_every_placeholder_from_the_left(evaluate):
 
 
 def test_accents_fold_whether_composed_or_not(evaluate):
-    assert set(evaluate(fold_accents, ["não", "não", "nao​"]).values()) == {"nao"}
+    assert set(evaluate(fold_accents, ["não", "na\u0303o", "nao\u200b"]).values()) == {"nao"}
 
 
 def test_every_real_day_and_no_other_is_parsed(evaluate):
@@ -142,5 +142,5 @@ def test_fields_split_outside_quotes_only(evaluate):
 
 
 def test_headers_give_unique_lower_case_names():
-    assert dialect.take_header(["﻿", "  ", 'ID|"Na|me"||id\r\n', "1"]) == ("id", "na|me", "_c2", "id_c3")
+    assert dialect.take_header(["\ufeff", "  ", 'ID|"Na|me"||id\r\n', "1"]) == ("id", "na|me", "_c2", "id_c3")
     assert dialect.take_header(["", " "]) == ()

@@ -12,7 +12,7 @@ from labstrata.sources.replay import restore_files
 from labstrata.sources.stage import claim_files, read_lines
 from labstrata.sources.storage import Storage
 from labstrata.sources.tables import list_tables, read_table
-from tests.builders import LOADED, bag, fail, file_names, frame, put_files
+from tests.builders import LOADED, bag, fail, file_names, frame, put_files, rows_frame
 
 
 def raw(spark, lake, table, *columns):
@@ -21,7 +21,7 @@ def raw(spark, lake, table, *columns):
 
 def test_files_of_one_table_are_matched_by_header_and_stamped(spark, lake):
     files = {
-        "A_Pacientes_1.csv": ["﻿ID_PACIENTE|CD_UF", "a|07", "", "b", 'c|"S|P"|surplus'],
+        "A_Pacientes_1.csv": ["\ufeffID_PACIENTE|CD_UF", "a|07", "", "b", 'c|"S|P"|surplus'],
         "B_PACIENTES.csv": ["cd_uf|Nu_Lote|id_paciente", '""|9|d'],
     }
     put_files(lake.stage, files)
@@ -91,7 +91,7 @@ def test_lines_survive_the_round_trip_through_files(spark, lake, configure, monk
     configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
     sizes = {"big.csv": 2000, "_a+b 100%25:*.csv": 3, "blank.txt": 1}
     rows = [(name, at + 1, f"ã|{at}" * (at % 3)) for name, size in sizes.items() for at in range(size)]
-    lines = frame(spark, **dict(zip(["file_name", "line_no", "line_text"], map(list, zip(*rows[::-1])))))
+    lines = rows_frame(spark, reversed(rows), "file_name line_no line_text")
     restore_files(lines, F.col("file_name"), lake.stage)
     configure("spark.sql.files.maxPartitionBytes", "2048")
     assert bag(read_lines(spark, claim_files(spark, lake.stage), LOADED), *lines.columns) == bag(lines)
