@@ -21,7 +21,7 @@ from labstrata.plans.catalog import QUERIES
 from labstrata.quality import deliveries
 from labstrata.sources.archives import read_archives
 from labstrata.sources.stage import claim_files, read_lines
-from labstrata.streaming.ingest import ingest_arrivals
+from labstrata.streaming.run import run_incrementally
 
 log = logging.getLogger(__name__)
 
@@ -60,9 +60,9 @@ def _ingest(options: argparse.Namespace) -> None:
 
 
 def _append(options: argparse.Namespace) -> None:
-    """Add the new files in the stage's yyyy-MM-dd subfolders to the raw tables, each once."""
+    """Add the new files in the stage's yyyy-MM-dd subfolders to all layers, each once."""
     lake = _lake(options)
-    ingest_arrivals(_session(options), lake)
+    run_incrementally(_session(options), lake, options.date.year)
 
 
 def _normalize(options: argparse.Namespace) -> None:
@@ -130,7 +130,7 @@ def _parser() -> argparse.ArgumentParser:
     run = add("run", _run, lake, dated, archives)
     run.add_argument("--start-over", action="store_true", help="abandon an unfinished run")
     add("ingest", _ingest, lake, dated, archives)
-    add("append", _append, lake)
+    add("append", _append, lake, dated)
     add("normalize", _normalize, lake)
     add("publish", _publish, lake, dated)
     add("check", _check, lake, dated, shown)

@@ -132,8 +132,8 @@ def series_correlations(exams: DataFrame, min_patients: int = 30) -> DataFrame:
         .where(F.col("count") >= min_patients)
         .select(*SERIES, F.monotonically_increasing_id().alias("variable"))
     )
-    matrix = correlation_matrix(join_groups(levels, numbered, SERIES).withColumnRenamed(PATIENT_ID, "subject"))
-    matrix = matrix.where(F.col("subjects") >= min_patients)
+    cells = join_groups(levels, numbered, SERIES).withColumnRenamed(PATIENT_ID, "subject")
+    matrix = correlation_matrix(cells, numbered.count()).where(F.col("subjects") >= min_patients)
     for end in ("a", "b"):
         matrix = matrix.join(numbered.select("variable", F.struct(*SERIES)).toDF(end, f"series_{end}"), end)
     first, second = F.least("series_a", "series_b"), F.greatest("series_a", "series_b")

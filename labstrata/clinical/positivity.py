@@ -1,5 +1,7 @@
 """Who tests positive for the virus, and what follows."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -20,9 +22,9 @@ NOT_REACTIVE = "não reagente"
 
 def weekly_by_state(patients: DataFrame, exams: DataFrame) -> DataFrame:
     """Per state and week, the tested patients and the share of them with a positive test."""
-    weeks = dated(virus_tests(exams)).select(PATIENT_ID, week_start(F.col(DAY)).alias("week_start"), "positive")
-    states = patients.select(PATIENT_ID, "cd_pais", empty_to_null(F.col("cd_uf")).alias("cd_uf"))
-    return _positivity(states, weeks)
+    tests = dated(virus_tests(exams)).withColumn("week_start", week_start(F.col(DAY)))
+    patients = patients.withColumn("cd_uf", empty_to_null(F.col("cd_uf")))
+    return _positivity(patients, ["cd_pais", "cd_uf"], tests, ["week_start"])
 
 
 def by_age_and_sex(patients: DataFrame, exams: DataFrame, year: int) -> DataFrame:
@@ -36,7 +38,7 @@ def by_age_and_sex(patients: DataFrame, exams: DataFrame, year: int) -> DataFram
         F.when((age >= 0) & (age < MAX_AGE), F.floor(age / 10) * 10).cast("int").alias("age_band"),
         F.when(sex.isin(*SEXES), sex).alias("ic_sexo"),
     )
-    return _positivity(groups, virus_tests(exams).select(PATIENT_ID, "positive"))
+    return _positivity(groups, ["age_band", "ic_sexo"], virus_tests(exams), [])
 
 
 def days_to_negative(exams: DataFrame) -> DataFrame:
@@ -135,13 +137,19 @@ def _weeks_since_onset() -> Column:
     return F.floor(F.datediff(DAY, "onset") / 7).cast("int")
 
 
-def _positivity(groups: DataFrame, tests: DataFrame) -> DataFrame:
-    """Counts by all other columns of both sides. Each has one row per patient and group by the
-    time of the join, so plain counts are distinct counts."""
-    outcomes = tests.groupBy(*tests.drop("positive").columns).agg(F.bool_or("positive").alias("positive"))
-    joined = groups.distinct().join(outcomes, PATIENT_ID)
+def _positivity(
+    patients: DataFrame, group: Sequence[str], tests: DataFrame, period: Sequence[str]
+) -> DataFrame:
+    """The tested and positive patients of each group in each period.
+
+    Each side has a patient only once per group or period when they meet, so plain counts are
+    distinct counts.
+    """
+    members = patients.select(PATIENT_ID, *group).distinct()
+    outcomes = tests.groupBy(PATIENT_ID, *period).agg(F.bool_or("positive").alias("positive"))
     return (
-        joined.groupBy(*joined.drop(PATIENT_ID, "positive").columns)
+        members.join(outcomes, PATIENT_ID)
+        .groupBy(*group, *period)
         .agg(F.count("*").alias("tested"), F.count_if("positive").alias("positive"))
         .withColumn("positivity", F.col("positive") / F.col("tested"))
     )

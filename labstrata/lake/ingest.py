@@ -107,34 +107,28 @@ def ingest_archives(
     `problems` in the control folder. History holds the uploads byte for byte as a table, because
     their names repeat and there may be millions of them.
     """
-    blocks = materialize(unpack_archives(archives))
-    layouts = (
-        blocks.groupBy("table_name", "columns", F.col("problem").isNotNull().alias("broken"))
-        .agg(F.count_distinct(F.struct("archive_id", "file_name")).alias("files"))
-        .collect()
-    )
-    files, columns = Counter(), defaultdict(set)
-    for layout in layouts:
-        if not layout.broken:
-            files[layout.table_name] += layout.files
-            columns[layout.table_name].update(layout.columns)
-    unroutable = files.pop(None, 0)
-    broken = sum(layout.files for layout in layouts if layout.broken)
-    if broken or unroutable:
-        path = _write_problems(blocks, lake, load_date)
-        log.warning("%d broken archives and %d CSV names without a table: see %s", broken, unroutable, path)
-    if not files and not unroutable:
+    blocks = materialize(unpack_archives(archives).hint("rebalance"))
+    report, columns = _take_stock(blocks)
+    if report.broken_archives or report.unroutable_files:
+        log.warning(
+            "%d broken archives and %d CSV names without a table: see %s",
+            report.broken_archives,
+            report.unroutable_files,
+            _write_problems(blocks, lake, load_date),
+        )
+    if not report.file_counts and not report.unroutable_files:
         raise NoInputError("There is no CSV file in any complete archive")
 
     def load(table: str) -> None:
         names = _text_columns(specs.get(table), columns[table])
-        rows = parse_blocks(blocks.where(F.col("table_name") == table), names)
-        _write_snapshot(rows.withColumn(LOAD_DATE, F.lit(load_date)), lake, table, load_date, files[table])
+        records = parse_blocks(blocks.where(F.col("table_name") == table), names)
+        rows = records.withColumn(LOAD_DATE, F.lit(load_date))
+        _write_snapshot(rows, lake, table, load_date, report.file_counts[table])
 
     history = StoredTable(f"{lake.history_folder(load_date)}/archives")
     keep = partial(history.append_new, archives, ["archive_id"])
-    concurrently(archives.sparkSession, [keep, *(partial(load, table) for table in files)])
-    return IngestReport(dict(files), unroutable, broken)
+    concurrently(archives.sparkSession, [keep, *(partial(load, table) for table in report.file_counts)])
+    return report
 
 
 def raw_status(spark: SparkSession, lake: LakeConfig) -> DataFrame:
@@ -157,6 +151,22 @@ def raw_status(spark: SparkSession, lake: LakeConfig) -> DataFrame:
     return stack(statuses)
 
 
+def _take_stock(blocks: DataFrame) -> tuple[IngestReport, Mapping[str, set[str]]]:
+    """What the archives hold, and each table's delivered columns, from one row per distinct header."""
+    layouts = blocks.groupBy("table_name", "columns", F.col("problem").isNotNull().alias("broken")).agg(
+        F.count_distinct(F.struct("archive_id", "file_name")).alias("files")
+    )
+    files, columns, broken = Counter(), defaultdict(set), 0
+    for layout in layouts.collect():
+        if layout.broken:
+            broken += layout.files
+        else:
+            files[layout.table_name] += layout.files
+            columns[layout.table_name].update(layout.columns)
+    unroutable = files.pop(None, 0)
+    return IngestReport(dict(files), unroutable, broken), columns
+
+
 def _text_columns(spec: TableSpec | None, delivered: Iterable[str]) -> list[str]:
     """The declared columns, then any others that were delivered."""
     declared = spec.columns if spec else ()

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from labstrata.lake.publish import service_rows, write_service
+from labstrata.operators.shapes import conform, stack
 from labstrata.sources.changes import apply_once, finish_changes
 from labstrata.sources.scratch import materialize
 from labstrata.sources.storage import Storage
@@ -20,9 +21,9 @@ def refresh_service(
 ) -> None:
     """Extend a service table and its extracts to all valid rows loaded up to a date.
 
-    The pairs that are missing are those of new facts with all entities, and of old facts with new
-    entities. They land in the table and its extracts in one change, together with the date that
-    the table now covers, so a repeated or overlapping refresh adds nothing twice.
+    The loads up to that date must be complete. The missing rows land in the table and its extracts
+    in one change, together with the date that the table now covers, so a repeated or overlapping
+    refresh adds nothing twice.
     """
     spark = facts.sparkSession
     covered = loaded_through(spark, spec, service)
@@ -34,10 +35,8 @@ def refresh_service(
         missing = service_rows(facts, entities, spec)
     else:
         new = F.col(LOAD_DATE) > covered
-        # Once their true size is known, few new entities are broadcast and the old facts stay put.
-        new_entities = materialize(entities.where(new))
-        missing = service_rows(facts.where(new), entities, spec).unionByName(
-            service_rows(facts.where(~new), new_entities, spec)
+        missing = added_service_rows(
+            facts.where(~new), facts.where(new), entities.where(~new), entities.where(new), spec
         )
 
     def write(staging: str) -> None:
@@ -47,6 +46,24 @@ def refresh_service(
     apply_once(spark, service, f"refresh-{through}-{uuid.uuid4().hex}", write)
 
 
+def added_service_rows(
+    old_facts: DataFrame,
+    new_facts: DataFrame,
+    old_entities: DataFrame,
+    new_entities: DataFrame,
+    spec: ServiceSpec,
+) -> DataFrame:
+    """The pairs that new rows add: new facts with all entities, and old facts with new entities."""
+    # Once their true size is known, few new entities are broadcast and the old facts stay put.
+    new_entities = materialize(new_entities)
+    return stack(
+        [
+            service_rows(new_facts, stack([new_entities, old_entities]), spec),
+            service_rows(conform(old_facts, new_facts.columns), new_entities, spec),
+        ]
+    )
+
+
 def loaded_through(spark: SparkSession, spec: ServiceSpec, service: str) -> date | None:
     """The last load date that a refreshed service table covers, or None if there is no table."""
     storage = Storage(spark)

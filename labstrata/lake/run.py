@@ -32,11 +32,11 @@ def run_from_archives(
     run again. Unless `strict`, a raw table without rules is left uncurated instead of failing.
     """
     spark = archives.sparkSession
-    with _job("ingest"):
+    with reported_job("ingest"):
         report = ingest_archives(archives, lake, load_date)
-    with _job("normalize"):
+    with reported_job("normalize"):
         curate_tables(spark, lake, find_raw_tables(spark, lake, TABLES, strict))
-    with _job("publish"):
+    with reported_job("publish"):
         publish(spark, lake, exams_by_patient(load_date.year))
     return report
 
@@ -66,7 +66,7 @@ def run_from_stage(
     ran = []
     for name, step in _steps(spark, lake, files, date.fromisoformat(journal["load_date"]), strict):
         if name not in journal["done"]:
-            with _job(name):
+            with reported_job(name):
                 step()
             ran.append(name)
             journal["done"].append(name)
@@ -85,7 +85,7 @@ def _steps(
 
     yield "load", partial(load_files, spark, files, lake, load_date)
     yield "archive", archive
-    with _job("find tables"):
+    with reported_job("find tables"):
         specs = find_raw_tables(spark, lake, TABLES, strict)
     for spec in specs:
         yield f"normalize {spec.name}", partial(curate_tables, spark, lake, [spec])
@@ -93,7 +93,8 @@ def _steps(
 
 
 @contextmanager
-def _job(name: str) -> Iterator[None]:
+def reported_job(name: str) -> Iterator[None]:
+    """Log a job's start, and raise its failure under its name."""
     log.info("Job '%s' starts", name)
     try:
         yield

@@ -29,9 +29,11 @@ def rank_collections(exams: DataFrame, min_analytes: int = 3, min_series_days: i
     a typing error or a real change, whereas a swapped sample is off in many. Above 0, a stranger
     explains the collection better than its patient does.
     """
+    results = materialize(_with_own_history(exams))
     evidence = F.col("evidence")
     collections = materialize(
-        _weigh_results(_against_own_history(exams), min_series_days)
+        join_groups(results, materialize(_population(results, min_series_days)), SERIES)
+        .withColumn("evidence", _stranger_log_odds())
         .groupBy(PATIENT_ID, DAY)
         .agg(
             F.round(F.sum(evidence) - F.max(evidence), 6).alias("score"),
@@ -48,48 +50,57 @@ def rank_collections(exams: DataFrame, min_analytes: int = 3, min_series_days: i
     return ranked.select(F.col("position").alias("suspicion_rank"), *collections.columns)
 
 
-def _against_own_history(exams: DataFrame) -> DataFrame:
+def _with_own_history(exams: DataFrame) -> DataFrame:
     """Each day's `level`, on a log-like scale, with the mean and scatter of the patient's others."""
     history = Window.partitionBy(PATIENT_ID, *SERIES)
-    level, others = F.col("level"), F.col("other_days")
-    days = F.count("*").over(history)
-    offset = level - F.avg(level).over(history)
+    level, mean, others = F.col("level"), F.col("mean"), F.col("other_days")
+    other_mean = mean - (level - mean) / others
+    other_squares = F.col("variance") * (others + 1) - (level - mean) * (level - other_mean)
     return (
         dated(measured(exams))
         .groupBy(PATIENT_ID, *SERIES, DAY)
         .agg(F.asinh(exact_mean(F.col("value"))).alias("level"))
-        .withColumns(
-            {"other_days": days - 1, "offset": offset, "squares": F.var_pop(level).over(history) * days}
+        .select(
+            "*",
+            (F.count("*").over(history) - 1).alias("other_days"),
+            F.avg(level).over(history).alias("mean"),
+            F.var_pop(level).over(history).alias("variance"),
         )
         .where(others > 0)
-        .withColumn("widening", 1 + 1 / others)
-        .withColumn("miss", F.col("offset") * F.col("widening"))
-        .withColumn("other_squares", F.greatest(F.col("squares") - F.col("offset") * F.col("miss"), F.lit(0)))
-        .drop("offset", "squares")
+        .withColumns({"other_mean": other_mean, "other_squares": F.greatest(other_squares, F.lit(0))})
+        .drop("mean", "variance")
     )
 
 
-def _weigh_results(results: DataFrame, min_series_days: int) -> DataFrame:
-    """Add each result's `evidence`, using robust spreads between and within patients."""
-    results = materialize(results)
+def _population(results: DataFrame, min_series_days: int) -> DataFrame:
+    """Per series: the `centre` of all levels, and robust spreads `overall` and `within` a patient."""
     quartiles = F.percentile_approx("level", [0.25, 0.5, 0.75])
-    usual_miss = F.percentile_approx(F.abs("miss") / F.sqrt("widening"), 0.5)
-    spreads = (
+    miss = F.abs(F.col("level") - F.col("other_mean")) / F.sqrt(1 + 1 / F.col("other_days"))
+    return (
         results.groupBy(*SERIES)
         .agg(
             quartiles[1].alias("centre"),
             ((quartiles[2] - quartiles[0]) / (2 * QUARTILE_DEVIATIONS)).alias("overall"),
-            (usual_miss / QUARTILE_DEVIATIONS).alias("within"),
+            (F.percentile_approx(miss, 0.5) / QUARTILE_DEVIATIONS).alias("within"),
             F.count("*").alias("days"),
         )
         .where((F.col("days") >= min_series_days) & (F.least("overall", "within") > 1e-9))
     )
-    own_variance = (PRIOR_DAYS * F.col("within") ** 2 + F.col("other_squares")) / (
-        PRIOR_DAYS + F.col("other_days") - 1
-    )
-    as_stranger = _log_density(F.col("level") - F.col("centre"), F.col("overall"))
-    as_patient = _log_density(F.col("miss"), F.sqrt(own_variance * F.col("widening")))
-    return join_groups(results, spreads, SERIES).withColumn("evidence", as_stranger - as_patient)
+
+
+def _stranger_log_odds() -> Column:
+    """How much likelier a level is for anyone than for its patient, as a logarithm.
+
+    The patient's own mean is trusted as far as people differ in the series and the history is long;
+    for the rest, the population's centre is expected.
+    """
+    level, centre, days = F.col("level"), F.col("centre"), F.col("other_days")
+    between = F.greatest(F.col("overall") ** 2 - F.col("within") ** 2, F.lit(0))
+    daily = (PRIOR_DAYS * F.col("within") ** 2 + F.col("other_squares")) / (PRIOR_DAYS + days - 1)
+    trust = between / (between + daily / days)
+    expected = centre + trust * (F.col("other_mean") - centre)
+    as_patient = _log_density(level - expected, F.sqrt(daily * (1 + trust / days)))
+    return _log_density(level - centre, F.col("overall")) - as_patient
 
 
 def _log_density(offset: Column, scale: Column) -> Column:

@@ -1,14 +1,15 @@
 """Means, spreads and correlations."""
 
 from collections.abc import Sequence
+from math import ceil
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from labstrata.operators.joins import join_groups
 
-# A subject's variables are paired in tiles of at most this many by this many.
-TILE_SIZE = 64
+# A correlation matrix is summed up in tiles of about this many by this many variables.
+TILE_SIZE = 512
 
 
 def describe_values(counts: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -33,33 +34,28 @@ def describe_values(counts: DataFrame, by: Sequence[str]) -> DataFrame:
     )
 
 
-def correlation_matrix(levels: DataFrame, tile_size: int = TILE_SIZE) -> DataFrame:
+def correlation_matrix(levels: DataFrame, variables: int, tile_size: int = TILE_SIZE) -> DataFrame:
     """Pearson correlations of a sparse matrix given as (`subject`, `variable`, `level`) rows.
 
     Returns variables `a` < `b`, the `subjects` that have both, and the `correlation` over just
     those, which is null if either level is constant among them. This is a tiled sparse matrix
-    product: only cells that occur together are multiplied, the products go straight into partial
-    sums, and the tiles of a subject with very many variables are spread over tasks.
+    product: only cells that occur together are multiplied, and the products go straight into partial
+    sums without being stored or shuffled. The number of `variables` decides on the tiles, so no
+    row grows beyond two of their sides however many variables one subject has.
     """
-    place = F.row_number().over(Window.partitionBy("subject").orderBy("variable")) - 1
-    blocks = (
-        levels.withColumn("block", F.floor(place / tile_size))
-        .groupBy("subject", "block")
-        .agg(F.collect_list(F.struct("variable", "level")).alias("cells"))
-    )
-    later = blocks.where(F.col("block") > 0).toDF("subject", "later_block", "later_cells")
-    off_diagonal = (
-        blocks.join(later, "subject")
-        .where(F.col("block") < F.col("later_block"))
-        .repartition("subject", "block", "later_block")
-        .select("cells", "later_cells")
-    )
-    tiles = blocks.select("cells", F.col("cells").alias("later_cells")).unionByName(off_diagonal)
+    block_count = max(ceil(variables / tile_size), 1)
+    block = F.pmod(F.hash("variable"), F.lit(block_count)).alias("block")
+    cells = F.collect_list(F.struct("variable", "level")).alias("cells")
+    blocks = levels.groupBy("subject", block).agg(cells).drop("block")
+    if block_count == 1:
+        tiles = blocks.withColumn("other_cells", F.col("cells"))
+    else:
+        tiles = blocks.join(blocks.toDF("subject", "other_cells"), "subject").hint("rebalance")
     varies = (F.min("x") < F.max("x")) & (F.min("y") < F.max("y"))
     pearson = F.try_divide(F.covar_pop("x", "y"), F.stddev_pop("x") * F.stddev_pop("y"))
     return (
-        tiles.select(F.inline("cells").alias("a", "x"), "later_cells")
-        .select("a", "x", F.inline("later_cells").alias("b", "y"))
+        tiles.select(F.inline("cells").alias("a", "x"), "other_cells")
+        .select("a", "x", F.inline("other_cells").alias("b", "y"))
         .where(F.col("a") < F.col("b"))
         .groupBy("a", "b")
         .agg(F.count("*").alias("subjects"), F.when(varies, pearson).alias("correlation"))

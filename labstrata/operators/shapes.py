@@ -12,18 +12,15 @@ def stack(tables: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), tables)
 
 
-def conform(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Exactly these columns, with null text for those that the rows lack.
-
-    Names are taken literally, since delivered headers may hold dots and backticks.
-    """
+def quoted(name: str) -> str:
+    """A column name that Spark takes literally; delivered headers may hold dots and backticks."""
+    return "`" + name.replace("`", "``") + "`"
 
-    def column(name: str) -> Column:
-        if name in rows.columns:
-            return F.col("`" + name.replace("`", "``") + "`")
-        return F.lit(None).cast("string").alias(name)
 
-    return rows.select(*map(column, columns))
+def conform(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Exactly these columns, with null text for those that the rows lack."""
+    present, absent = set(rows.columns), F.lit(None).cast("string")
+    return rows.select(*(quoted(name) if name in present else absent.alias(name) for name in columns))
 
 
 def where_parsed(rows: DataFrame, **parsed: Column) -> DataFrame:

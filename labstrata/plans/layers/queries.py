@@ -12,7 +12,7 @@ from labstrata.lake.normalize import normalize, read_zones
 from labstrata.lake.publish import publish, service_rows, write_extract
 from labstrata.lake.report import report
 from labstrata.lake.run import run_from_archives, run_from_stage
-from labstrata.operators.shapes import conform, stack
+from labstrata.operators.shapes import stack
 from labstrata.plans import inputs, outputs
 from labstrata.plans.inputs import AS_OF, SERVICE
 from labstrata.sources.replay import deliver_files
@@ -42,9 +42,7 @@ def lake_run_from_archives(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take the uploaded archives through all layers, and return the service table."""
     lake = inputs.new_lake(spark)
     run_from_archives(inputs.source_zips(spark, data_dir), lake, AS_OF, strict=False)
-    patient_columns = ["ic_sexo", "cd_pais", "cd_uf", "cd_municipio", "cd_cepreduzido", "vl_idade"]
-    published = read_table(spark, lake.service_table(SERVICE.name))
-    return conform(published, [PATIENT_ID, *outputs.DELIVERED_EXAM_COLUMNS, *patient_columns])
+    return outputs.delivered_service(spark, lake)
 
 
 def lake_run_restart(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,9 +5,10 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from labstrata.hospital import PATIENTS, TABLES
+from labstrata.hospital import PATIENT_ID, PATIENTS, TABLES
 from labstrata.lake.config import LakeConfig
 from labstrata.operators.shapes import conform, stack
+from labstrata.plans.inputs import SERVICE
 from labstrata.sources.tables import list_tables, read_table
 from labstrata.specs import LOAD_DATE
 
@@ -40,3 +41,10 @@ def raw_layer(spark: SparkSession, lake: LakeConfig) -> DataFrame:
             for name in TABLES
         }
     )
+
+
+def delivered_service(spark: SparkSession, lake: LakeConfig) -> DataFrame:
+    """The service table of a lake that was loaded from files, without any unlisted columns."""
+    patient_columns = ["ic_sexo", "cd_pais", "cd_uf", "cd_municipio", "cd_cepreduzido", "vl_idade"]
+    published = read_table(spark, lake.service_table(SERVICE.name))
+    return conform(published, [PATIENT_ID, *DELIVERED_EXAM_COLUMNS, *patient_columns])

@@ -15,7 +15,7 @@ from labstrata.hospital import EXAMS, PATIENTS
 from labstrata.lake.config import LakeConfig
 from labstrata.lake.normalize import read_zones
 from labstrata.plans import inputs, outputs
-from labstrata.plans.inputs import BATCHES, SERVICE
+from labstrata.plans.inputs import AS_OF, BATCHES, SERVICE
 from labstrata.sources.replay import deliver_files, deliver_loads
 from labstrata.sources.scratch import scratch_folder
 from labstrata.sources.tables import read_table
@@ -23,6 +23,7 @@ from labstrata.specs import TableSpec
 from labstrata.streaming import layers, matching, monitors
 from labstrata.streaming.inbox import Inbox
 from labstrata.streaming.ingest import ingest_arrivals
+from labstrata.streaming.run import run_incrementally
 
 # After the last load the clock moves on by this much, which is longer than any job waits.
 QUIET_PERIOD = timedelta(days=60)
@@ -33,13 +34,17 @@ Job = Callable[[SparkSession, Inbox, LakeConfig], None]
 def stream_ingest_stage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the delivered files as they arrive, each exactly once, and return the raw tables."""
     lake = inputs.new_lake(spark)
-    deliveries = deliver_files(inputs.stage_lines(spark, data_dir), lake.stage)
-    for days in (1, 2, None):
-        if list(islice(deliveries, days)):
-            ingest_arrivals(spark, lake)
+    _replay_files(spark, data_dir, lake, ingest_arrivals)
     return outputs.raw_layer(spark, lake)
 
 
+def stream_lake_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Take the delivered files through all layers as they arrive, and return the service table."""
+    lake = inputs.new_lake(spark)
+    _replay_files(spark, data_dir, lake, partial(run_incrementally, year=AS_OF.year))
+    return outputs.delivered_service(spark, lake)
+
+
 def stream_curate_exams(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean and check arriving exams, and return the hot and rejected tables."""
     lake = inputs.new_lake(spark)
@@ -96,3 +101,13 @@ def _replay(spark: SparkSession, data_dir: str, lake: LakeConfig, job: Job, *spe
         if batch == BATCHES:
             inbox.advance_clock(spark, through + QUIET_PERIOD)
         job(spark, inbox, lake)
+
+
+def _replay_files(
+    spark: SparkSession, data_dir: str, lake: LakeConfig, job: Callable[[SparkSession, LakeConfig], None]
+) -> None:
+    """Run the job after the first delivery, after the next two, and after all the rest."""
+    deliveries = deliver_files(inputs.stage_lines(spark, data_dir), lake.stage)
+    for days in (1, 2, None):
+        if list(islice(deliveries, days)):
+            job(spark, lake)

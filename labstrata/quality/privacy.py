@@ -3,9 +3,10 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from labstrata.functions.hashing import fingerprint
 from labstrata.functions.text import captured, empty_to_null
 from labstrata.hospital import HIDDEN, PATIENT_ATTRIBUTES, PATIENT_ID, WITHHELD_YEAR
-from labstrata.operators.joins import join_groups
+from labstrata.operators.joins import join_groups, join_skewed
 from labstrata.operators.shapes import stack
 from labstrata.operators.winners import greatest_per_key
 from labstrata.sources.scratch import materialize
@@ -61,8 +62,13 @@ def anonymous_patients(patients: DataFrame, min_patients: int = 5) -> DataFrame:
         sizes = _coarsened(too_rare, F.lit(step)).groupBy(*group).agg(F.sum(size).alias("size"))
         large_enough.append(sizes.where(size >= min_patients))
         too_rare = sizes.where(size < min_patients)
-    choices = _coarsened(latest, F.explode(F.sequence(F.lit(0), F.lit(last))))
-    choices = join_groups(choices, materialize(stack(large_enough)), group, "left")
+    digest = fingerprint(*group)
+    choices = join_skewed(
+        _coarsened(latest, F.explode(F.sequence(F.lit(0), F.lit(last)))).withColumns(digest),
+        materialize(stack(large_enough).withColumns(digest).select(*digest, "size")),
+        list(digest),
+        "left",
+    )
     return (
         choices.where(size.isNotNull() | (F.col("step") == last))
         .groupBy(PATIENT_ID)

@@ -14,7 +14,8 @@ from labstrata.specs import LOAD_DATE, TableSpec
 def reject_reasons(rows: DataFrame, spec: TableSpec) -> DataFrame:
     """How often each combination of required fields is missing, and in which loads.
 
-    Valid rows are counted as one more combination, so one scan also gives the table's size.
+    Valid rows are counted as one more combination, so one scan also gives the table's size. The
+    window over all combinations is bounded by the number of required fields.
     """
     return (
         rows.groupBy(missing_fields(rows, spec).alias("missing_fields"))
@@ -37,14 +38,18 @@ def reject_reasons(rows: DataFrame, spec: TableSpec) -> DataFrame:
 def load_quality(
     rows: DataFrame, spec: TableSpec, baseline_loads: int = 4, alert_factor: float = 2.0
 ) -> DataFrame:
-    """Each load's share of failing rows, with an alert if it is far above the preceding loads'."""
+    """Each load's share of failing rows, with an alert if it is far above the preceding loads'.
+
+    The window holds one row per load.
+    """
     preceding = Window.orderBy(LOAD_DATE).rowsBetween(-baseline_loads, -1)
+    baseline = F.sum("failed_rows").over(preceding) / F.sum("row_count").over(preceding)
     worse = F.col("fail_rate") > alert_factor * F.col("baseline_rate")
     return (
         rows.groupBy(LOAD_DATE)
         .agg(F.count("*").alias("row_count"), F.count_if(~is_valid(rows, spec)).alias("failed_rows"))
         .withColumn("fail_rate", F.col("failed_rows") / F.col("row_count"))
-        .withColumn("baseline_rate", F.sum("failed_rows").over(preceding) / F.sum("row_count").over(preceding))
+        .withColumn("baseline_rate", baseline)
         .withColumn("alert", F.coalesce(worse, F.lit(False)))
     )
 

@@ -11,8 +11,9 @@ def local_session(cores: int = 8, settings: Mapping[str, str] | None = None) ->
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.shuffle.partitions": str(cores),
-        # Lets a file of a few megabytes be read by several tasks.
+        # These let a few megabytes of lab rows be read, and written, by several tasks.
         "spark.sql.files.openCostInBytes": "512k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8m",
     }
     builder = SparkSession.builder.master(f"local[{cores}]").appName("labstrata")
     spark = builder.config(map=defaults | dict(settings or {})).getOrCreate()

@@ -15,7 +15,6 @@ One job at a time may change a table.
 
 from collections.abc import Callable, Iterable
 
-from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 from labstrata.sources.storage import Storage, for_each, is_hidden
@@ -76,7 +75,7 @@ def _move_remaining(storage: Storage, files: list[str], source: str, target: str
         try:
             if storage.exists(path):
                 storage.move(path, f"{target}/{file}")
-        except (OSError, Py4JJavaError):
+        except OSError:
             if storage.exists(path):
                 raise
 

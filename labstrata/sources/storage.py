@@ -8,9 +8,10 @@ import posixpath
 import re
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from typing import Any, NamedTuple, TypeVar
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 Item = TypeVar("Item")
@@ -55,7 +56,8 @@ class Storage:
         if root not in self._systems:
             system = location.getFileSystem(self._settings)
             # The local checksum layer litters folders with side files and rejects names with colons.
-            self._systems[root] = system.getRawFileSystem() if _is_local(system) else system
+            is_local = system.getUri().getScheme() == "file"
+            self._systems[root] = system.getRawFileSystem() if is_local else system
         return self._systems[root], location
 
     def _array(self, kind: Any, values: Sequence[Any]) -> Any:
@@ -109,12 +111,16 @@ class Storage:
         system, old = self._resolve(source)
         new = self._path(target)
         system.mkdirs(new.getParent())
-        if system.exists(new) and not _is_local(system):
-            hadoop = self._jvm.org.apache.hadoop.fs
-            overwrite = self._array(hadoop.Options.Rename, [hadoop.Options.Rename.OVERWRITE])
+        with suppress(Py4JJavaError):
+            if system.rename(old, new):
+                return
+        # Most file systems replace a file only on request. Any other failure is raised here.
+        hadoop = self._jvm.org.apache.hadoop.fs
+        overwrite = self._array(hadoop.Options.Rename, [hadoop.Options.Rename.OVERWRITE])
+        try:
             hadoop.FileContext.getFileContext(system.getUri(), self._settings).rename(old, new, overwrite)
-        elif not system.rename(old, new):
-            raise OSError(f"Could not move {source} to {target}")
+        except Py4JJavaError as error:
+            raise OSError(f"Could not move {source} to {target}") from error
 
     def can_concatenate(self, path: str) -> bool:
         """Whether the path's file system can join files by itself, as HDFS and local disks can."""
@@ -123,15 +129,13 @@ class Storage:
 
     def concatenate(self, parts: Sequence[str], target: str) -> None:
         """Join files of one folder, in order, into the target."""
-        system, joined = self._resolve(parts[0])
+        joined = parts[0]
         if len(parts) > 1:
-            # HDFS appends to the file it is given, while the local file system writes it anew.
-            if _is_local(system):
-                joined = joined.suffix(".joined")
-            else:
-                parts = parts[1:]
-            system.concat(joined, self._array(self._path, [self._path(part) for part in parts]))
-        self.move(joined.toString(), target)
+            joined += ".joined"
+            self.touch(joined)
+            system, location = self._resolve(joined)
+            system.concat(location, self._array(self._path, [self._path(part) for part in parts]))
+        self.move(joined, target)
 
     @contextmanager
     def open_lines(self, path: str) -> Iterator[Iterator[str]]:
@@ -176,7 +180,3 @@ class Storage:
             raise FileExistsError(path)
         system.mkdirs(location)
         system.deleteOnExit(location)
-
-
-def _is_local(system: Any) -> bool:
-    return system.getUri().getScheme() == "file"

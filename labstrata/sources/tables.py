@@ -60,8 +60,11 @@ def write_as_laid_out(
     rows: DataFrame, path: str, partition_by: Sequence[str] = (), **options: object
 ) -> None:
     """Replace a table without moving rows between tasks. The options go to Spark's writer."""
+    storage = Storage(rows.sparkSession)
+    # A change that was left unfinished must not add its files to the new table later.
+    finish_changes(storage, posixpath.dirname(path))
     rows.write.partitionBy(*partition_by).options(**PARQUET_OPTIONS, **options).parquet(path, "overwrite")
-    Storage(rows.sparkSession).write_note(f"{path}/{SCHEMA_NOTE}", rows.schema.jsonValue())
+    storage.write_note(f"{path}/{SCHEMA_NOTE}", rows.schema.jsonValue())
 
 
 def has_table(spark: SparkSession, path: str) -> bool:
@@ -84,13 +87,18 @@ def read_table(spark: SparkSession, path: str) -> DataFrame:
         if storage.exists(path):
             raise IncompleteTableError(f"The table at {path} was not written completely")
         raise FileNotFoundError(f"There is no table at {path}")
-    note = storage.read_note(f"{path}/{SCHEMA_NOTE}")
-    if note is None:
+    schema = noted_schema(storage, path)
+    if schema is None:
         return spark.read.parquet(path)
-    schema = StructType.fromJson(note).toNullable()
     return spark.read.schema(schema).parquet(path).to(schema)
 
 
+def noted_schema(storage: Storage, path: str) -> StructType | None:
+    """The schema that a table was last written with, or None if another tool wrote it."""
+    note = storage.read_note(f"{path}/{SCHEMA_NOTE}")
+    return None if note is None else StructType.fromJson(note).toNullable()
+
+
 def list_tables(spark: SparkSession, layer: str) -> list[str]:
     """The table folders of a layer."""
     return [name for name in Storage(spark).listing(layer).folders if not is_hidden(name)]

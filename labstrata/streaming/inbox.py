@@ -8,14 +8,22 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StringType, StructField, StructType
 
 from labstrata.functions.dates import utc_midnight
+from labstrata.operators import curation
 from labstrata.operators.shapes import stack
 from labstrata.sources.storage import Storage
+from labstrata.sources.tables import noted_schema
 from labstrata.specs import LOAD_DATE, TableSpec
 
+# A file keeps the time at which its sender wrote it, so none may be ignored for its age.
+ANY_FILE_AGE = "36500d"
+
 
 @dataclass(frozen=True)
 class Inbox:
-    """One subfolder per raw table, to which loads are added as Parquet files, and a clock."""
+    """One subfolder per raw table, to which loads are added as Parquet files, and a clock.
+
+    A raw layer that is only ever appended to, as by `ingest_arrivals`, is such a folder.
+    """
 
     root: str
 
@@ -24,9 +32,14 @@ class Inbox:
         return f"{self.root}/{spec.name}"
 
     def stream(self, spark: SparkSession, spec: TableSpec) -> DataFrame:
-        """A table's arriving rows, with its declared columns and the load date."""
-        fields = [StructField(name, StringType()) for name in spec.columns]
-        return _watch(spark, self.folder(spec), StructType(fields).add(LOAD_DATE, DateType()))
+        """A table's arriving rows: its declared columns and load date, and any others it has gained."""
+        declared = StructType([StructField(name, StringType()) for name in spec.columns])
+        schema = noted_schema(Storage(spark), self.folder(spec)) or declared.add(LOAD_DATE, DateType())
+        return _watch(spark, self.folder(spec), schema)
+
+    def valid_rows(self, spark: SparkSession, spec: TableSpec) -> DataFrame:
+        """A table's arriving rows that pass its rules, cleaned."""
+        return curation.valid_rows(self.stream(spark, spec), spec)
 
     def advance_clock(self, spark: SparkSession, day: date) -> None:
         """Declare that all loads up to a day have arrived.
@@ -57,9 +70,9 @@ class Inbox:
 
     @property
     def _clock(self) -> str:
-        return f"{self.root}/load_clock"
+        return f"{self.root}/_control/load_clock"
 
 
 def _watch(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
     Storage(spark).make_folder(folder)
-    return spark.readStream.schema(schema).parquet(folder)
+    return spark.readStream.schema(schema).option("maxFileAge", ANY_FILE_AGE).parquet(folder)

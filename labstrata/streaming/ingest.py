@@ -24,6 +24,7 @@ from labstrata.sources.stage import StageFile, claim_files, move_to_history
 from labstrata.sources.storage import Storage
 from labstrata.sources.tables import has_table, read_table, write_table
 from labstrata.specs import TableSpec
+from labstrata.streaming.inbox import ANY_FILE_AGE
 from labstrata.streaming.runner import handle_batches
 
 MAX_FILES_PER_BATCH = 10_000
@@ -43,11 +44,10 @@ def ingest_arrivals(spark: SparkSession, lake: LakeConfig, specs: Mapping[str, T
         if re.fullmatch(_DAY, folder):
             claim_files(spark, f"{lake.stage}/{folder}")
     delivered = rf"\A\Q{storage.qualified(lake.stage)}\E/{_DAY}/[^/]+\z"
-    # A file keeps the time at which its sender wrote it, so none may be ignored for its age.
     paths = (
         spark.readStream.format("binaryFile")
         .schema("path string, modificationTime timestamp, length bigint, content binary")
-        .options(recursiveFileLookup=True, maxFileAge="36500d", maxFilesPerTrigger=MAX_FILES_PER_BATCH)
+        .options(recursiveFileLookup=True, maxFileAge=ANY_FILE_AGE, maxFilesPerTrigger=MAX_FILES_PER_BATCH)
         .load(lake.stage)
         .select("path")
         .where(F.col("path").rlike(delivered))

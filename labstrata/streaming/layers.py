@@ -11,7 +11,9 @@ from labstrata.hospital import EXAMS
 from labstrata.lake.config import HOT, REJECTED, LakeConfig
 from labstrata.lake.merge import collection_month
 from labstrata.lake.publish import service_rows, write_service
+from labstrata.lake.refresh import added_service_rows
 from labstrata.operators.curation import rejected_rows, valid_rows
+from labstrata.operators.shapes import conform, quoted, stack
 from labstrata.operators.winners import without_known
 from labstrata.sources.changes import apply_once
 from labstrata.sources.stored import StoredTable
@@ -23,14 +25,9 @@ from labstrata.streaming.runner import handle_batches
 
 def curate_arrivals(spark: SparkSession, inbox: Inbox, lake: LakeConfig, spec: TableSpec) -> None:
     """Append a table's valid rows to its hot zone, and rejected rows not seen before to the other."""
-    folder = lake.curated_folder(spec.name)
 
     def store(batch: DataFrame, name: str) -> None:
-        def write(staging: str) -> None:
-            rejected = _not_yet_stored(rejected_rows(batch, spec), f"{folder}/{REJECTED}")
-            write_tables({f"{staging}/{HOT}": valid_rows(batch, spec), f"{staging}/{REJECTED}": rejected})
-
-        apply_once(batch.sparkSession, folder, name, write)
+        _append_curated(batch, name, lake, spec)
 
     handle_batches(inbox.stream(spark, spec), lake, f"curate-{spec.name}", store)
 
@@ -48,6 +45,35 @@ def publish_arrivals(spark: SparkSession, inbox: Inbox, lake: LakeConfig, spec:
     handle_batches(inbox.stream(spark, spec.facts), lake, f"publish-{spec.name}", store)
 
 
+def curate_and_publish_arrivals(
+    spark: SparkSession, inbox: Inbox, lake: LakeConfig, spec: ServiceSpec
+) -> None:
+    """Keep both layers equal to a full rebuild, whichever of a fact and its entity arrives first.
+
+    A batch is published before it is curated. The hot zones then hold exactly the earlier batches
+    when it is joined with them, also if it is replayed after a stop.
+    """
+    tables = (spec.facts, spec.entities)
+
+    def store(batch: DataFrame, name: str) -> None:
+        raw = {table.name: batch.dropna(subset=table.name).select(f"{table.name}.*") for table in tables}
+
+        def old_and_new(table: TableSpec) -> tuple[DataFrame, DataFrame]:
+            new = valid_rows(raw[table.name], table)
+            return _stored_like(new, lake.curated_table(table.name)), new
+
+        def write(staging: str) -> None:
+            rows = added_service_rows(*old_and_new(spec.facts), *old_and_new(spec.entities), spec)
+            write_service(rows, spec, staging)
+
+        apply_once(batch.sparkSession, lake.service, name, write)
+        for table in tables:
+            _append_curated(raw[table.name], name, lake, table)
+
+    arrivals = stack(inbox.stream(spark, table).select(F.struct("*").alias(table.name)) for table in tables)
+    handle_batches(arrivals, lake, f"curate-and-publish-{spec.name}", store)
+
+
 def first_arrivals(lake: LakeConfig) -> StoredTable:
     """The table that `deduplicate_exams` keeps."""
     return StoredTable(lake.curated_table(EXAMS.name, "first_arrivals"), shard=collection_month)
@@ -63,7 +89,18 @@ def deduplicate_exams(spark: SparkSession, inbox: Inbox, lake: LakeConfig) -> No
     handle_batches(inbox.stream(spark, EXAMS), lake, "deduplicate", store)
 
 
-def _not_yet_stored(rows: DataFrame, path: str) -> DataFrame:
-    if not has_table(rows.sparkSession, path):
-        return rows
-    return without_known(rows, read_table(rows.sparkSession, path), rows.columns)
+def _append_curated(batch: DataFrame, name: str, lake: LakeConfig, spec: TableSpec) -> None:
+    def write(staging: str) -> None:
+        rejected = rejected_rows(batch, spec)
+        known = _stored_like(rejected, lake.curated_table(spec.name, REJECTED))
+        unseen = without_known(rejected, known, [quoted(column) for column in rejected.columns])
+        write_tables({f"{staging}/{HOT}": valid_rows(batch, spec), f"{staging}/{REJECTED}": unseen})
+
+    apply_once(batch.sparkSession, lake.curated_folder(spec.name), name, write)
+
+
+def _stored_like(batch: DataFrame, path: str) -> DataFrame:
+    """A table's rows in the columns of a batch, which may have gained some; none at first."""
+    if not has_table(batch.sparkSession, path):
+        return batch.where(F.lit(False))
+    return conform(read_table(batch.sparkSession, path), batch.columns)

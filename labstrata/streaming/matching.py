@@ -5,6 +5,7 @@ them into the state store and take it out again, and all rows of a catch-all id
 Here they wait in two Parquet tables instead, and each batch is settled by one salted batch join.
 """
 
+from dataclasses import astuple, dataclass
 from datetime import date, timedelta
 from functools import partial
 
@@ -13,7 +14,6 @@ from pyspark.sql import functions as F
 
 from labstrata.hospital import EXAMS, PATIENT_ID, PATIENTS
 from labstrata.lake.config import LakeConfig
-from labstrata.operators.curation import valid_rows
 from labstrata.operators.joins import join_skewed
 from labstrata.operators.shapes import stack
 from labstrata.sources.changes import apply_once
@@ -31,8 +31,22 @@ WAITING_PATIENTS = "exam_patient_matches_waiting_patients"
 EXAM_COLUMNS = (PATIENT_ID, "dt_coleta", "de_exame", "de_analito", "de_resultado", "exam_load")
 PATIENT_COLUMNS = (PATIENT_ID, "patient_load", "cd_uf")
 
-_FRONTIER_NOTE = f"{MATCHES}/_frontiers.json"
-_BEFORE_ANY_LOAD = date(1000, 1, 1)
+_PROGRESS_NOTE = f"{MATCHES}/_progress.json"
+_BEFORE_ANY_LOAD = date(1600, 1, 1)
+
+
+@dataclass(frozen=True)
+class _Progress:
+    """For each of the two streams, the earliest load of which rows may still come."""
+
+    exams: date = _BEFORE_ANY_LOAD
+    patients: date = _BEFORE_ANY_LOAD
+
+    def after(self, batch: DataFrame) -> "_Progress":
+        by_clock = F.date_add(F.max("complete_through"), 1)
+        exams = F.greatest(F.lit(self.exams), F.max("exam_load"), by_clock)
+        patients = F.greatest(F.lit(self.patients), F.max("patient_load"), by_clock)
+        return _Progress(*batch.agg(exams, patients).first())
 
 
 def match_exams(spark: SparkSession, inbox: Inbox, lake: LakeConfig, max_days_apart: int = 14) -> None:
@@ -42,42 +56,32 @@ def match_exams(spark: SparkSession, inbox: Inbox, lake: LakeConfig, max_days_ap
     patient columns once no match can come any more. Both tables must arrive in load order, though
     neither need keep pace with the other, and a load may be split over batches.
     """
-    exams = valid_rows(inbox.stream(spark, EXAMS), EXAMS).withColumnRenamed(LOAD_DATE, "exam_load")
-    patients = valid_rows(inbox.stream(spark, PATIENTS), PATIENTS).withColumnRenamed(LOAD_DATE, "patient_load")
+    exams = inbox.valid_rows(spark, EXAMS).withColumnRenamed(LOAD_DATE, "exam_load")
+    patients = inbox.valid_rows(spark, PATIENTS).withColumnRenamed(LOAD_DATE, "patient_load")
     arrivals = stack([exams.select(*EXAM_COLUMNS), patients.select(*PATIENT_COLUMNS), inbox.ticks(spark)])
 
     def store(batch: DataFrame, name: str) -> None:
-        settle = partial(_settle, batch, lake.service, timedelta(max_days_apart))
-        apply_once(batch.sparkSession, lake.service, name, settle)
+        write = partial(_stage_batch, batch, lake.service, timedelta(max_days_apart))
+        apply_once(batch.sparkSession, lake.service, name, write)
 
     handle_batches(arrivals, lake, MATCHES, store)
 
 
-def _settle(batch: DataFrame, service: str, reach: timedelta, staging: str) -> list[str]:
-    """Stage the batch's output and the rows that go on waiting; returns the files they replace."""
+def _stage_batch(batch: DataFrame, service: str, reach: timedelta, staging: str) -> list[str]:
+    """Write the batch's output and the rows that go on waiting; returns the files they replace."""
     storage = Storage(batch.sparkSession)
     batch = materialize(batch)
-    frontiers = _frontiers(batch, storage.read_note(f"{service}/{_FRONTIER_NOTE}"))
-    exam_frontier, patient_frontier = frontiers
-    exams = _with_waiting(batch.dropna(subset="exam_load").select(*EXAM_COLUMNS), f"{service}/{WAITING_EXAMS}")
-    patients = batch.dropna(subset="patient_load").select(*PATIENT_COLUMNS)
-    patients = materialize(_with_waiting(patients, f"{service}/{WAITING_PATIENTS}"))
+    saved = storage.read_note(f"{service}/{_PROGRESS_NOTE}") or []
+    progress = _Progress(*map(date.fromisoformat, saved)).after(batch)
 
-    exam_load, patient_load = F.col("exam_load"), F.col("patient_load")
-    near = F.abs(F.datediff(exam_load, patient_load)) <= reach.days
-    exam_waits = exam_load >= patient_frontier - reach
-    # A patient row stays as long as any exam, waiting or yet to come, can be near it.
-    patient_waits = patient_load >= min(exam_frontier, patient_frontier - reach) - reach
-    is_due = F.when(patient_load.isNull(), ~exam_waits).otherwise(F.col("new") | F.col("new_patient"))
-    pairs = join_skewed(exams, patients.withColumnRenamed("new", "new_patient"), [PATIENT_ID], "left", near)
-    write_tables(
-        {
-            f"{staging}/{MATCHES}": pairs.where(is_due).drop("new", "new_patient"),
-            f"{staging}/{WAITING_EXAMS}": exams.where(exam_waits).drop("new"),
-            f"{staging}/{WAITING_PATIENTS}": patients.where(patient_waits).drop("new"),
-        }
-    )
-    storage.write_note(f"{staging}/{_FRONTIER_NOTE}", [day.isoformat() for day in frontiers])
+    new_exams = batch.dropna(subset="exam_load").select(*EXAM_COLUMNS)
+    new_patients = batch.dropna(subset="patient_load").select(*PATIENT_COLUMNS)
+    exams = _with_waiting(new_exams, f"{service}/{WAITING_EXAMS}", "new_exam")
+    patients = materialize(_with_waiting(new_patients, f"{service}/{WAITING_PATIENTS}", "new_patient"))
+
+    tables = _settle(exams, patients, progress, reach)
+    write_tables({f"{staging}/{table}": rows for table, rows in tables.items()})
+    storage.write_note(f"{staging}/{_PROGRESS_NOTE}", [day.isoformat() for day in astuple(progress)])
     return [
         f"{table}/{file}"
         for table in (WAITING_EXAMS, WAITING_PATIENTS)
@@ -85,17 +89,29 @@ def _settle(batch: DataFrame, service: str, reach: timedelta, staging: str) -> l
     ]
 
 
-def _frontiers(batch: DataFrame, earlier: list[str] | None) -> list[date]:
-    """For exams and for patients, the earliest load of which rows may still come."""
-    after_tick = F.date_add(F.max("complete_through"), 1)
-    newest = batch.agg(*(F.greatest(F.max(load), after_tick) for load in ("exam_load", "patient_load"))).first()
-    known = [date.fromisoformat(day) for day in earlier] if earlier else [_BEFORE_ANY_LOAD] * 2
-    return [max(old, new or old) for old, new in zip(known, newest)]
-
+def _settle(
+    exams: DataFrame, patients: DataFrame, progress: _Progress, reach: timedelta
+) -> dict[str, DataFrame]:
+    """The rows to append to the matches, and the new content of the two waiting tables."""
+    exam_load, patient_load = F.col("exam_load"), F.col("patient_load")
+    oldest_waiting_exam = progress.patients - reach
+    exam_waits = exam_load >= oldest_waiting_exam
+    # A patient row stays as long as any exam, waiting or yet to come, can be near it.
+    patient_waits = patient_load >= min(oldest_waiting_exam, progress.exams) - reach
 
-def _with_waiting(arrivals: DataFrame, path: str) -> DataFrame:
-    """The arrivals and the rows that were waiting, told apart by `new`."""
-    rows = arrivals.withColumn("new", F.lit(True))
+    near = F.abs(F.datediff(exam_load, patient_load)) <= reach.days
+    pairs = join_skewed(exams, patients, [PATIENT_ID], "left", near)
+    is_due = F.when(patient_load.isNull(), ~exam_waits).otherwise(F.col("new_exam") | F.col("new_patient"))
+    return {
+        MATCHES: pairs.where(is_due).drop("new_exam", "new_patient"),
+        WAITING_EXAMS: exams.where(exam_waits).drop("new_exam"),
+        WAITING_PATIENTS: patients.where(patient_waits).drop("new_patient"),
+    }
+
+
+def _with_waiting(arrivals: DataFrame, path: str, is_new: str) -> DataFrame:
+    """The arrivals and the rows that were waiting, told apart by a flag of the given name."""
+    rows = arrivals.withColumn(is_new, F.lit(True))
     if not has_table(rows.sparkSession, path):
         return rows
-    return rows.unionByName(read_table(rows.sparkSession, path).withColumn("new", F.lit(False)))
+    return rows.unionByName(read_table(rows.sparkSession, path).withColumn(is_new, F.lit(False)))

@@ -7,7 +7,6 @@ from labstrata.clinical.observations import DAY, dated, qualitative, virus_tests
 from labstrata.functions.dates import parse_day, utc_day, utc_midnight
 from labstrata.hospital import EXAMS, PATIENT_ID, PATIENTS, STATE_EXTRACT
 from labstrata.lake.config import LakeConfig
-from labstrata.operators.curation import valid_rows
 from labstrata.sources.stored import StoredTable
 from labstrata.sources.tables import read_table
 from labstrata.specs import LOAD_DATE
@@ -45,7 +44,7 @@ def count_qualitative(spark: SparkSession, inbox: Inbox, lake: LakeConfig) -> No
         )
         StoredTable(lake.service_table(QUALITATIVE_COUNTS)).merge(counts, add, name)
 
-    handle_batches(qualitative(_valid_exams(spark, inbox)), lake, QUALITATIVE_COUNTS, store)
+    handle_batches(qualitative(inbox.valid_rows(spark, EXAMS)), lake, QUALITATIVE_COUNTS, store)
 
 
 def count_weekly_volume(
@@ -57,7 +56,7 @@ def count_weekly_volume(
     are set aside before the watermark, so a date in the far future can't close weeks early and no
     timely row is ever dropped. Counting per patient first makes the distinct count exact.
     """
-    exams = _valid_exams(spark, inbox)
+    exams = inbox.valid_rows(spark, EXAMS)
     day = parse_day(F.col("dt_coleta"))
     on_time = F.coalesce(F.datediff(LOAD_DATE, day).between(0, max_lag_days), F.lit(False))
     timely = exams.where(on_time).select("de_origem", PATIENT_ID, utc_midnight(day).alias("collected"))
@@ -80,7 +79,7 @@ def track_test_status(spark: SparkSession, inbox: Inbox, lake: LakeConfig) -> No
     The calendar bounds it, and tasks reduce their rows to such sets before the shuffle.
     """
     days = (
-        dated(virus_tests(_valid_exams(spark, inbox)))
+        dated(virus_tests(inbox.valid_rows(spark, EXAMS)))
         .groupBy(PATIENT_ID)
         .agg(
             F.collect_set(DAY).alias("days"),
@@ -116,7 +115,3 @@ def _status(patients: DataFrame) -> DataFrame:
             (F.size("run_starts") - 1).cast("bigint").alias("status_changes"),
         )
     )
-
-
-def _valid_exams(spark: SparkSession, inbox: Inbox) -> DataFrame:
-    return valid_rows(inbox.stream(spark, EXAMS), EXAMS)

@@ -22,7 +22,9 @@ ODD_IDS = [" ", "  ", IDS[1].upper(), f" {IDS[2]} ", f"{IDS[3]}\n", f"\t{IDS[4]}
 ODD_PATIENT_VALUES = {
     "id_paciente": ODD_IDS[:4],
     "ic_sexo": ["f", "F\n", "X"],
-    "aa_nascimento": ["AAAA", " 1971 ", "1971.0", "1971.5", "71", "2042", "1904", "1905", "2024", "n/d", "-5"],
+    "aa_nascimento": [
+        "AAAA", " 1971 ", "1971.0", "1971.5", "71", "2042", "1904", "1905", "2024", "n/d", "-5",
+    ],
     "cd_pais": ["br", " ", "01", "a=b"],
     "cd_uf": ["sp", "SP ", "07", "SP/RJ", "100%", "%41", "null", ".", "_x", "a:b*", "2024-01-01"],
     "cd_municipio": ["MMMM", "MMMMMM", "xMMMMyMMMM", "mmmm", "HIDEN", " ", "😀", "\ufffd"],
@@ -32,22 +34,25 @@ ODD_PATIENT_VALUES = {
 ODD_EXAM_VALUES = {
     "id_paciente": ODD_IDS,
     "dt_coleta": [
-        "31/02/2024", "29/02/2024", "2023-02-29", "1/7/2024", "01/07/2024\n", " 2024-07-01", "2024-07-01 08:15",
-        "01/07/2042", "1969-12-31", "10/10/1582", "00/00/0000", "0000-01-01", "٠١/٠٧/٢٠٢٤", " ",
+        "31/02/2024", "29/02/2024", "2023-02-29", "1/7/2024", "01/07/2024\n", " 2024-07-01",
+        "2024-07-01 08:15", "01/07/2042", "1969-12-31", "10/10/1582", "00/00/0000", "0000-01-01",
+        "٠١/٠٧/٢٠٢٤", " ",
     ],
     "de_origem": [" ", "ward", "😀"],
     "de_exame": [" ", "Rare"],
     "de_analito": [
-        " ", "hemoglobina", " Hemoglobina ", "Hemoglobna", "Hemoglbna", "Hemglbna", "Hematocrito", "Hemogolbina",
-        "Sódio", "Sodio", "Sódios", "Glicos😀", "COVID-19 PCR ",
+        " ", "hemoglobina", " Hemoglobina ", "Hemoglobna", "Hemoglbna", "Hemglbna", "Hematocrito",
+        "Hemogolbina", "Sódio", "Sodio", "Sódios", "Glicos😀", "COVID-19 PCR ",
     ],
     "de_resultado": [
-        " ", "\t\n", "\xa0 \x1c\x85", "\u200b", " 12,5 ", "12\n", "-0", "0", "-1,2", "1.234,5", "2e3", "NaN",
-        "1234567890", "1,1234567", "٤٢", "<0,3", ">  6000", "< -1", "<", "NÃO\xa0DETECTADO\x1f", "Não detectado",
-        "Ausência", "++", "2+", "negativo.", "~", "Palavra " * 2500,
+        " ", "\t\n", "\xa0 \x1c\x85", "\u200b", " 12,5 ", "12\n", "-0", "0", "-1,2", "1.234,5", "2e3",
+        "NaN", "1234567890", "1,1234567", "٤٢", "<0,3", ">  6000", "< -1", "<", "NÃO\xa0DETECTADO\x1f",
+        "Não detectado", "Ausência", "++", "2+", "negativo.", "~", "Palavra " * 2500,
     ],
     "de_unidade": ["mmol/L", " "],
-    "de_valor_referencia": ["< 47", "> 38", "5 a 1", "-2,5 a 2.5", "1 a 2\n", "<47", "1 a", "> 1 a 2", "Negativo"],
+    "de_valor_referencia": [
+        "< 47", "> 38", "5 a 1", "-2,5 a 2.5", "1 a 2\n", "<47", "1 a", "> 1 a 2", "Negativo",
+    ],
 }
 
 RECORDS = [
@@ -70,14 +75,25 @@ FILES = {
     "A_EXAMES.csv": ["\ufeff" + EXAM_HEADER, *RECORDS],
     "A_exames_lote final.v2.csv": ["", "  ", EXAM_HEADER.replace("DE_UNIDADE", '"CD_UNIDADE"'), *RECORDS],
     "A_Exames_late mark.csv": [" ", "\ufeff" + EXAM_HEADER, RECORDS[0]],
-    "B_Exames_2.csv": ["DE_RESULTADO|NU_LOTE|a.b `c`||ID_PACIENTE|id_paciente|DT_CARGA", "r|1|2|3|first|second|x"],
+    "B_Exames_2.csv": [
+        "DE_RESULTADO|NU_LOTE|a.b `c`||ID_PACIENTE|id_paciente|DT_CARGA",
+        "r|1|2|3|first|second|x",
+    ],
     "_Exames_hidden.csv": [EXAM_HEADER, RECORDS[0]],
     ".A_Exames_dot.csv": [EXAM_HEADER, RECORDS[0]],
     "A_Exames_[1] {a,b} *?:\\.csv": [EXAM_HEADER, RECORDS[0]],
     "A_Exames_100%20 #+.csv": [EXAM_HEADER, RECORDS[0]],
     "A_Exames_blank.csv": ["", " "],
-    "A_Pacientes_1.csv": [PATIENT_HEADER, "p1|F|1980|BR|SP|MMMM|CCCC", "p1|F|AAAA|BR|SP|X|", "p3|M||BR|SP|X|1"],
-    "B_Pacientes_1.csv": ["cd_uf|nu_lote|cd_municipio|cd_pais|aa_nascimento|id_paciente", "07|9|X|BR| 1971 |p2"],
+    "A_Pacientes_1.csv": [
+        PATIENT_HEADER,
+        "p1|F|1980|BR|SP|MMMM|CCCC",
+        "p1|F|AAAA|BR|SP|X|",
+        "p3|M||BR|SP|X|1",
+    ],
+    "B_Pacientes_1.csv": [
+        "cd_uf|nu_lote|cd_municipio|cd_pais|aa_nascimento|id_paciente",
+        "07|9|X|BR| 1971 |p2",
+    ],
     "C_Pacientes_1.csv": [PATIENT_HEADER],
     "A_Outros_1.csv": ["a|b", "1|2"],
     "A_.._1.csv": ["a", "1"],
@@ -105,13 +121,17 @@ def write(folder, empty=False):
     return str(folder)
 
 
+def _resent(row, days_later):
+    return row | {"dt_carga": row["dt_carga"] + timedelta(days_later)}
+
+
 def _spoilt(chance, rows, odd_values):
     """The rows with some values replaced, and some rows repeated or sent again, in no order."""
     for row in rows:
         for column, values in odd_values.items():
             if chance.random() < 0.06:
                 row[column] = chance.choice([None, "", *values])
-    resent = [row | {"dt_carga": row["dt_carga"] + timedelta(chance.choice([0, 14, 15]))} for row in rows[::7]]
+    resent = [_resent(row, chance.choice([0, 14, 15])) for row in rows[::7]]
     return chance.sample(rows + resent, len(rows) + len(resent))
 
 
@@ -150,15 +170,16 @@ def _exams(chance):
         rows += panel
         if visit < 12:
             copies += [row | {"id_paciente": f"chain {visit + step}"} for row in panel for step in (0, 1)]
-    corrections = [row | {"de_resultado": "5", "dt_carga": row["dt_carga"] + timedelta(7)} for row in rows[::97]]
+    corrections = [_resent(row, 7) | {"de_resultado": "5"} for row in rows[::97]]
     return _spoilt(chance, rows, ODD_EXAM_VALUES) + copies + corrections
 
 
 def _stage_lines(chance):
+    revised = [EXAM_HEADER, *RECORDS[2:], RECORDS[3]]
     deliveries = {
         date(2024, 1, 1): {"readme.txt": ["nothing to load"]},
         date(2024, 2, 5): FILES,
-        date(2024, 3, 4): {"A_Exames_1.csv": [EXAM_HEADER, *RECORDS[2:], RECORDS[3]], "readme.txt": ["other"]},
+        date(2024, 3, 4): {"A_Exames_1.csv": revised, "readme.txt": ["other"]},
         date(2024, 4, 1): {"A_Exames_1.csv": FILES["A_Exames_1.csv"], "C_Pacientes_1.csv": [PATIENT_HEADER]},
         date(2024, 5, 6): {"A_Exames_blank.csv": [" "]},
     }
@@ -173,9 +194,11 @@ def _stage_lines(chance):
 
 def _source_zips():
     whole = zipped([("old/", ""), *((name, "\n".join(lines)) for name, lines in FILES.items())])
-    windows = zipped([("A_Exames_1.csv", "\r\n".join(FILES["A_Exames_1.csv"]) + "\r\n"), ("A_Exames_2.csv", "")])
-    stored = zipped([("A_Exames_1.csv", f"{EXAM_HEADER}\n{RECORDS[0]}"), ("b.txt", "intact")], zipfile.ZIP_STORED)
-    contents = [whole, b"", windows, whole[:-30], whole, stored.replace(b"intact", b"broken"), b"", zipped([])]
+    crlf_text = "".join(f"{line}\r\n" for line in FILES["A_Exames_1.csv"])
+    windows = zipped([("A_Exames_1.csv", crlf_text), ("A_Exames_2.csv", "")])
+    members = [("A_Exames_1.csv", f"{EXAM_HEADER}\n{RECORDS[0]}"), ("b.txt", "intact")]
+    damaged = zipped(members, zipfile.ZIP_STORED).replace(b"intact", b"broken")
+    contents = [whole, b"", windows, whole[:-30], whole, damaged, b"", zipped([])]
     return pa.table(
         {
             "archive_id": list(range(len(contents), 0, -1)),

@@ -10,16 +10,22 @@ from tests import awkward_tables
 
 pytest.register_assert_rewrite("tests.comparison")
 
+# The tests run thousands of tiny jobs, so compiling code takes longer than running it.
+SMALL_JOB_SETTINGS = {
+    "spark.driver.memory": "4g",
+    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+    "spark.sql.codegen.cache.maxEntries": "5000",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.shuffle.partitions": "4",
+    "spark.default.parallelism": "2",
+}
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    settings = {
-        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
-        "spark.driver.memory": "4g",
-        "spark.sql.shuffle.partitions": "4",
-        "spark.default.parallelism": "2",
-    }
-    return local_session(settings=settings)
+    shared = str(tmp_path_factory.mktemp("shared"))
+    return local_session(settings=SMALL_JOB_SETTINGS | {"spark.checkpoint.dir": shared})
 
 
 @pytest.fixture(scope="session")

@@ -103,8 +103,8 @@ def test_problems_are_listed_and_a_second_load_changes_nothing(spark, lake):
         report = ingest_archives(archives, lake, LOADED)
     assert report == IngestReport({"t": 2}, unroutable_files=2, broken_archives=1)
     assert bag(read_table(spark, lake.raw_table("t"))) == {("1", LOADED): 2}
-    problems = read_table(spark, f"{lake.control}/problems/20240304")
-    assert set(bag(problems, "archive_id", "file_name")) == {(1, "nameless.csv"), (2, None), (3, "nameless.csv")}
+    problems = bag(read_table(spark, f"{lake.control}/problems/20240304"), "archive_id", "file_name")
+    assert set(problems) == {(1, "nameless.csv"), (2, None), (3, "nameless.csv")}
     assert bag(read_table(spark, f"{lake.history_folder(LOADED)}/archives")) == bag(archives)
 
 

@@ -42,7 +42,8 @@ def test_summaries_stay_small_and_count_a_returning_patient_once(spark):
 
 def test_percentiles_are_within_one_percent_of_their_position(spark, data_dir):
     exact = select(
-        data_dir, "SELECT dt_carga, de_analito, de_unidade, list_sort(list(value)) FROM measurements GROUP BY ALL"
+        data_dir,
+        "SELECT dt_carga, de_analito, de_unidade, list_sort(list(value)) FROM measurements GROUP BY ALL",
     )
     found = {row[:3]: row[3:] for row in bag(approx_result_quantiles(spark, data_dir))}
     assert len(found) == len(exact)

@@ -5,6 +5,7 @@ The malformed values here are made up for the tests.
 
 import re
 from datetime import date, timedelta
+from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
@@ -15,7 +16,7 @@ from labstrata.functions.dates import parse_day, utc_day, utc_midnight, week_sta
 from labstrata.functions.hashing import fingerprint
 from labstrata.functions.numbers import age_in, exact_mean, parse_limit, parse_number, parse_range
 from labstrata.functions.text import clean_text, fold_accents, has_words, is_qualitative, mask_placeholder
-from tests.builders import frame
+from tests.builders import frame, rows_frame
 
 # All white space lies in this range, and no letter that is newer than Java's Unicode tables.
 CHARACTERS = [chr(point) for point in range(0x3100) if not 0x1C80 <= point < 0x1CC0 and point != 0x2C2F]
@@ -78,8 +79,8 @@ def test_every_real_day_and_no_other_is_parsed(evaluate):
         for day in range(33)
         for text in (f"{day:02}/{month:02}/{year}", f"{year}-{month:02}-{day:02}")
     }
-    malformed = ["04/06/202", "1/7/2024", "2024-7-1", "2024", " 2024-07-01", "2024-07-01\n", "2024-07-01 8:15"]
-    expected |= dict.fromkeys([None, "", "0000-01-01", *malformed])
+    expected |= dict.fromkeys([None, "", "0000-01-01", "04/06/202", "1/7/2024", "2024-7-1", "2024"])
+    expected |= dict.fromkeys([" 2024-07-01", "2024-07-01\n", "2024-07-01 8:15"])
     assert evaluate(parse_day, expected) == expected
 
 
@@ -121,8 +122,8 @@ def test_means_do_not_depend_on_partitioning(spark):
 
 
 def test_fingerprints_tell_nulls_and_boundaries_apart(spark):
-    keys = frame(spark, a=[None, "x", "", "x", None, "", "xy", "x"], b=["x", None, "x", "", None, "", "", "y"])
-    assert keys.select(*fingerprint("a", "b").values()).distinct().count() == 8
+    keys = rows_frame(spark, product([None, "", "x", "xx"], repeat=2), "a b")
+    assert keys.select(*fingerprint("a", "b").values()).distinct().count() == 16
 
 
 def test_file_names_are_routed_alike_in_python_and_in_spark(evaluate):

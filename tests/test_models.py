@@ -30,8 +30,8 @@ def means(columns):
 
 
 def daily_means(data_dir, columns):
-    rows = select(data_dir, f"SELECT id_paciente, collected_on, {means(columns)} FROM dated_exams GROUP BY ALL")
-    return pd.DataFrame(rows, columns=[*PATIENT_DAY, *columns])
+    query = f"SELECT id_paciente, collected_on, {means(columns)} FROM dated_exams GROUP BY ALL"
+    return pd.DataFrame(select(data_dir, query), columns=[*PATIENT_DAY, *columns])
 
 
 def roc_auc(labels, scores):
@@ -46,7 +46,8 @@ def before(exams, day):
 def test_virus_risk_scores_every_tested_day_with_a_predictor(spark, awkward_dir):
     scored = queries.predict_positive_from_blood_panel(spark, awkward_dir)
     expected = f"""
-        SELECT id_paciente, collected_on, if(collected_on < '{HELD_OUT_FROM}', 'train', 'test') AS split, label
+        SELECT
+            id_paciente, collected_on, if(collected_on < '{HELD_OUT_FROM}', 'train', 'test') AS split, label
         FROM (
             SELECT id_paciente, collected_on, bool_or(positive)::INTEGER AS label, {means(PREDICTORS)}
             FROM dated_exams GROUP BY ALL
@@ -151,9 +152,11 @@ def test_forecasts_beat_repeating_the_last_week_without_seeing_the_future(spark,
         """SELECT de_origem, isodow(collected_on), count(DISTINCT id_paciente) FROM dated_exams
         WHERE collected_on BETWEEN '2024-09-30' AND '2024-10-06' GROUP BY ALL""",
     )
-    repeated, rows = {row[:2]: row[2] for row in last_week}, bag(forecasts)
-    error = sum(abs(forecast - actual) for _, _, actual, forecast in rows)
-    baseline = sum(abs(repeated.get((origin, day.isoweekday()), 0) - actual) for origin, day, actual, _ in rows)
+    repeated = {(origin, weekday): patients for origin, weekday, patients in last_week}
+    error = baseline = 0
+    for origin, day, actual, forecast in bag(forecasts):
+        error += abs(forecast - actual)
+        baseline += abs(repeated.get((origin, day.isoweekday()), 0) - actual)
     reported = json.loads((tmp_path / "metrics.json").read_text())
     assert (reported["forecast_error"], reported["repeated_week_error"]) == pytest.approx((error, baseline))
     assert error < baseline

@@ -102,7 +102,7 @@ def test_the_spread_of_large_close_values_is_not_lost(spark):
 def test_correlations_use_just_the_subjects_that_have_both_levels(spark, chance):
     subjects = [{name: chance.random() for name in chance.sample(range(7), 5)} | {7: 0.1} for _ in range(60)]
     cells = [(subject, *cell) for subject, levels in enumerate(subjects) for cell in levels.items()]
-    matrix = correlation_matrix(rows_frame(spark, cells, "subject variable level"), tile_size=2)
+    matrix = correlation_matrix(rows_frame(spark, cells, "subject variable level"), 8, tile_size=2)
     expected = {}
     for a, b in combinations(range(8), 2):
         both = [(levels[a], levels[b]) for levels in subjects if a in levels and b in levels]

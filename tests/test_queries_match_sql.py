@@ -18,16 +18,18 @@ STATEMENTS = statements()
 
 # The awkward tables also take the paths of tables too large to broadcast, and in a time zone in
 # which some days have no midnight.
-SETTINGS = {
-    "awkward": {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.session.timeZone": "America/Santiago"}
+AWKWARD_SETTINGS = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.session.timeZone": "America/Santiago",
 }
 
 ROWS_WITHOUT_INPUT = {"normalize_raw_layer": 4, "raw_column_profile": 15}
-NEED_A_CSV_FILE = {
-    "lake_run_from_archives",
-    "lake_run_restart",
-    "ingest_archives_to_raw",
-    "ingest_stage_to_raw",
+ERRORS_WITHOUT_INPUT = {
+    "lake_run_from_archives": (JobFailedError, "no CSV file"),
+    "lake_run_restart": (JobFailedError, "no CSV file"),
+    "ingest_archives_to_raw": (NoInputError, "no CSV file"),
+    "ingest_stage_to_raw": (NoInputError, "no CSV file"),
+    "stream_lake_run": (FileNotFoundError, "no table"),
 }
 
 CASES = [
@@ -37,12 +39,14 @@ CASES = [
 
 
 def check(spark, tables, data_dir, name):
-    for setting, value in SETTINGS.get(tables, {}).items():
-        spark.conf.set(setting, value)
+    if tables == "awkward":
+        for setting, value in AWKWARD_SETTINGS.items():
+            spark.conf.set(setting, value)
     if tables != "empty":
         assert_matches_sql(QUERIES[name](spark, data_dir), STATEMENTS[name], data_dir)
-    elif name in NEED_A_CSV_FILE:
-        with pytest.raises((NoInputError, JobFailedError), match="no CSV file"):
+    elif name in ERRORS_WITHOUT_INPUT:
+        error, message = ERRORS_WITHOUT_INPUT[name]
+        with pytest.raises(error, match=message):
             QUERIES[name](spark, data_dir)
     else:
         assert len(QUERIES[name](spark, data_dir).collect()) == ROWS_WITHOUT_INPUT.get(name, 0)

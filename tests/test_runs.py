@@ -54,6 +54,16 @@ def test_a_run_resumes_after_every_step_with_its_own_files_and_date(spark, lake)
     assert run_from_stage(spark, lake, LOADED, stop_after="load") == ["load"]
 
 
+def test_a_lake_may_lie_on_another_hadoop_file_system(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("fs.viewfs.mounttable.cluster.link./data", tmp_path.as_uri())
+    lake = LakeConfig.under("viewfs://cluster/data")
+    for _ in range(2):
+        put_files(tmp_path / "stage", DELIVERY)
+        assert run_from_stage(session, lake, LOADED) == STEPS
+    assert_delivery_is_published(session, lake)
+
+
 def test_a_failed_job_is_reported_stops_the_later_ones_and_is_run_again(spark, lake, monkeypatch, caplog):
     put_files(lake.stage, DELIVERY)
     with monkeypatch.context() as patch, pytest.raises(JobFailedError, match="normalize exames"):
@@ -85,8 +95,10 @@ def test_command_line_runs_the_jobs_one_by_one(spark, lake, tmp_path, capsys):
     for command in (["ingest", *when], ["normalize"], ["publish", *when]):
         assert main([*command, *where]) == 0
     assert_delivery_is_published(spark, lake)
+    assert main(["check", *where]) == 0
     assert main(["query", "reject_reasons", lake.raw, "--output", str(tmp_path / "reasons")]) == 0
-    assert pq.read_table(tmp_path / "reasons")["missing_fields"].to_pylist() == ["de_origem,de_exame,de_resultado"]
+    [reason] = pq.read_table(tmp_path / "reasons").to_pylist()
+    assert reason["missing_fields"] == "de_origem,de_exame,de_resultado"
 
 
 def test_command_line_fails_with_an_exit_code(spark, tmp_path, caplog):

@@ -10,16 +10,21 @@ import pytest
 
 from labstrata.hospital import EXAMS, PATIENTS, STATE_EXTRACT, exams_by_patient
 from labstrata.lake.normalize import curate, read_zones
+from labstrata.lake.run import JobFailedError
 from labstrata.sources.tables import read_table
 from labstrata.streaming import layers, matching, monitors
 from labstrata.streaming.inbox import Inbox
 from labstrata.streaming.ingest import ingest_arrivals
+from labstrata.streaming.run import run_incrementally
 from tests.builders import (
+    EXAM_HEADER,
     EXAM_SCHEMA,
     LOADED,
+    PATIENT_HEADER,
     PATIENT_SCHEMA,
     bag,
     exam,
+    fail,
     file_names,
     patient,
     patients_frame,
@@ -76,6 +81,30 @@ def test_each_delivered_file_is_loaded_once_and_archived_by_its_day(spark, lake)
     assert file_names(lake.history_folder(day(7))) == ["A_t.csv"]
 
 
+def test_an_incremental_run_meets_late_patients_and_new_columns_after_a_stop(spark, lake, monkeypatch):
+    def result(patient_id):
+        return f"{patient_id}|01/03/2024|WARD|Urina|Cor|Turvo||"
+
+    first = {
+        "A_Exames.csv": [EXAM_HEADER, result("prompt"), result("late"), "short"],
+        "A_Pacientes.csv": [PATIENT_HEADER, "prompt|F|1980|BR|SP|X|"],
+    }
+    second = {
+        "B_Exames.csv": [f"{EXAM_HEADER}|NU.LOTE", result("prompt") + "|7", result("late") + "|7", "short"],
+        "B_Pacientes.csv": [PATIENT_HEADER, "late|F|1980|BR|SP|X|"],
+    }
+    put_files(f"{lake.stage}/2024-03-04", first)
+    run_incrementally(spark, lake, 2024)
+    put_files(f"{lake.stage}/2024-03-04", second)
+    with monkeypatch.context() as patch, pytest.raises(JobFailedError):
+        patch.setattr(layers, "write_tables", fail)
+        run_incrementally(spark, lake, 2024)
+    run_incrementally(spark, lake, 2024)
+    expected = {(patient_id, lot): 1 for patient_id in ("prompt", "late") for lot in (None, "7")}
+    assert served(spark, lake, STATE_EXTRACT.name, "id_paciente", "`nu.lote`") == expected
+    assert bag(read_zones(spark, lake, EXAMS.name), "zone") == {("hot",): 4, ("rejected",): 1}
+
+
 def test_curation_keeps_valid_repeats_and_rejects_each_row_once(spark, inbox, lake, deliver):
     deliver([exam(), exam(None)])
     layers.curate_arrivals(spark, inbox, lake, EXAMS)
@@ -114,6 +143,7 @@ def test_exams_wait_for_their_patients_until_none_can_come(spark, inbox, lake, d
         return served(spark, lake, matching.MATCHES, "id_paciente", "patient_load")
 
     deliver([exam("early"), exam("in time"), exam("too late"), exam("ahead", dt_carga=day(70))])
+    assert matched() == {}
     deliver([patient("early", dt_carga=day(-14))], PATIENTS)
     expected = {("early", day(-14)): 1}
     assert matched() == expected
