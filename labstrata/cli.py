@@ -47,7 +47,7 @@ def _run(options: argparse.Namespace) -> None:
     if options.archives:
         run_from_archives(read_archives(spark, options.archives), lake, options.date)
     else:
-        run_from_stage(spark, lake, options.date, resume=not options.start_over)
+        run_from_stage(spark, lake, options.date, resume=not options.start_over, stop_after=options.stop_after)
 
 
 def _ingest(options: argparse.Namespace) -> None:
@@ -129,6 +129,7 @@ def _parser() -> argparse.ArgumentParser:
 
     run = add("run", _run, lake, dated, archives)
     run.add_argument("--start-over", action="store_true", help="abandon an unfinished run")
+    run.add_argument("--stop-after", metavar="STEP", help="such as 'load' or 'normalize exames'")
     add("ingest", _ingest, lake, dated, archives)
     add("append", _append, lake, dated)
     add("normalize", _normalize, lake)

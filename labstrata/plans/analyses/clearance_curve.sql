@@ -19,5 +19,7 @@ steps AS (
     JOIN follow_ups AS f USING (onset_month)
     GROUP BY ALL
 )
-SELECT *, product(1 - cleared / at_risk) OVER (PARTITION BY onset_month ORDER BY follow_up_days) AS still_positive
+SELECT
+    *,
+    product(1 - cleared / at_risk) OVER (PARTITION BY onset_month ORDER BY follow_up_days) AS still_positive
 FROM steps

@@ -1,6 +1,7 @@
 WITH RECURSIVE
 ordered AS (
-    SELECT DISTINCT id_paciente, collected_on, de_exame, count(DISTINCT (id_paciente, collected_on)) OVER () AS total
+    SELECT DISTINCT
+        id_paciente, collected_on, de_exame, count(DISTINCT (id_paciente, collected_on)) OVER () AS total
     FROM dated_exams
 ),
 contained (id_paciente, collected_on, exam_set, total) AS (

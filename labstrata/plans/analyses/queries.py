@@ -17,124 +17,218 @@ from labstrata.sources.tables import read_table, write_table
 
 
 def typed_exam_results(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write and return the valid exams with typed dates, results and normal ranges."""
+    """Write and return the valid exams with typed dates, results and normal ranges.
+
+    `result_kind` tells numbers, detection limits, worded results and others apart. Malformed text
+    gives null and never an error, and the original columns stay beside the typed ones.
+    """
     path = new_lake(spark).curated_table(EXAMS.name, "typed")
     write_table(observations.typed_results(exams(spark, data_dir)), path)
     return read_table(spark, path)
 
 
 def blood_panel_wide(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Blood counts with one row per patient and day, and one column per analyte."""
+    """Blood counts with one row per patient and day, and one column per analyte.
+
+    This is the shape that models and charts need. A column holds the day's mean, or null if the
+    analyte wasn't measured.
+    """
     return observations.blood_panels(uncleaned_exams(spark, data_dir))
 
 
 def qualitative_counts_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each analyte's worded results per state, with country and overall totals."""
+    """Each analyte's worded results per state, with country and overall totals.
+
+    `area_level` tells a total from an unknown state. `record_count` counts service rows and adds up
+    across levels, while `patients` counts each id once per row.
+    """
     return qualitative.counts_by_area(patients(spark, data_dir), exams(spark, data_dir))
 
 
 def top_results_per_analyte(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The three most frequent worded results of every analyte."""
+    """The three most frequent worded results of every analyte.
+
+    `share` is of all the analyte's worded results, so it also shows how much the three leave out.
+    """
     return qualitative.top_results(exams(spark, data_dir))
 
 
 def harmonize_result_terms(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every free-text result with a standard meaning, such as positive or not done."""
+    """Every free-text result with a standard meaning, such as positive or not done.
+
+    Senders write `detectado`, `reagente` or `++` for the same thing. One row per analyte and text
+    gives its `meaning` and the rule that it was `matched_by`, to be joined back to the exams.
+    """
     return terms.term_mapping(exams(spark, data_dir))
 
 
 def weekly_positivity_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The weekly share of tested patients with a positive virus test, per state."""
+    """The weekly share of tested patients with a positive virus test, per state.
+
+    Patients are counted and not tests, so retesting doesn't distort the curve. Weeks start on
+    Monday, and inconclusive tests are left out.
+    """
     return positivity.weekly_by_state(patients(spark, data_dir), exams(spark, data_dir))
 
 
 def positivity_by_age_and_sex(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The share of tested patients who were ever positive, by age band and sex."""
+    """The share of tested patients who were ever positive, by age band and sex.
+
+    Bands are ten years wide. Patients with a withheld or impossible birth year, or an unknown sex,
+    form null groups.
+    """
     return positivity.by_age_and_sex(patients(spark, data_dir), exams(spark, data_dir), AS_OF.year)
 
 
 def days_to_negative(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each positive patient, the time from the first positive test to the next negative."""
+    """For each positive patient, the time from the first positive test to the next negative.
+
+    Patients who never `cleared` are followed to their last test instead. `positive_again` marks a
+    relapse or a second infection.
+    """
     return positivity.days_to_negative(exams(spark, data_dir))
 
 
 def clearance_curve(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The share of patients still positive on each day after their first positive test."""
+    """The share of patients still positive on each day after their first positive test.
+
+    One row per month of onset and day of follow-up, as a guide to how long to isolate and when to
+    retest.
+    """
     return positivity.clearance_curve(exams(spark, data_dir))
 
 
 def antibody_response(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The share of patients with antibodies in each week around their first positive virus test."""
+    """The share of patients with antibodies in each week around their first positive virus test.
+
+    This shows from when on an antibody test can confirm an infection.
+    """
     return positivity.antibody_response(exams(spark, data_dir))
 
 
 def labs_around_first_positive(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each analyte's median, week by week around patients' first positive virus test."""
+    """Each analyte's median, week by week around patients' first positive virus test.
+
+    The weeks run from two before the test to the fourth after it, and show which values an
+    infection moves and how soon they return.
+    """
     return positivity.labs_around_onset(exams(spark, data_dir))
 
 
 def daily_volume_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each origin's daily workload, with a seven-day average and a running total."""
+    """Each origin's daily workload, with a seven-day average and a running total.
+
+    One row per origin and day with results. The average is over calendar days, so quiet days lower
+    it.
+    """
     return workload.volume_trend(exams(spark, data_dir))
 
 
 def early_repeat_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How often each exam is ordered again for the same patient within two days."""
+    """How often each exam is ordered again for the same patient within two days.
+
+    Few results change that fast, so a high share points to work that a lab could save.
+    """
     return workload.repeat_orders(exams(spark, data_dir))
 
 
 def approx_distinct_patients(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store a summary per origin and month, and estimate distinct patients from those alone."""
+    """Store a summary per origin and month, and estimate distinct patients from those alone.
+
+    Distinct counts can't be added up, but these summaries can, so new totals never reread the
+    exams. `group_level` says what a row covers; `results` is exact, and `patients` within a few
+    percent.
+    """
     path = new_lake(spark).service_table("monthly_summaries")
     write_table(workload.monthly_summaries(exams(spark, data_dir)), path)
     return workload.combine_summaries(read_table(spark, path))
 
 
 def frequent_exam_sets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The sets of exams that are ordered together in at least 2% of all visits."""
+    """The sets of exams that are ordered together in at least 2% of all visits.
+
+    A visit is one patient's day. Frequent sets are candidates for standard order panels; their
+    counts are exact.
+    """
     return workload.frequent_exam_sets(exams(spark, data_dir))
 
 
 def analyte_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The exact distribution of the numeric results of every analyte and unit."""
+    """The exact distribution of the numeric results of every analyte and unit.
+
+    Gives the size, extremes, mean and sample standard deviation, and quartiles that are real values
+    and not interpolated. Detection limits such as `<0,3` are not values.
+    """
     return distributions.series_statistics(uncleaned_exams(spark, data_dir))
 
 
 def approx_result_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Approximate percentiles of each analyte per load, to watch for drifting instruments."""
+    """Approximate percentiles of each analyte per load, to watch for drifting instruments.
+
+    One row per load, analyte and unit, with the 5th, 50th and 95th percentile from a single pass.
+    """
     return distributions.percentiles_per_load(uncleaned_exams(spark, data_dir))
 
 
 def analyte_drift_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flag the loads in which an analyte's values are distributed unlike its usual ones."""
+    """Flag the loads in which an analyte's values are distributed unlike its usual ones.
+
+    A recalibrated instrument or a wrong unit shifts a whole load. One row per load, analyte and
+    unit gives the size of the shift and whether it calls for a look.
+    """
     return distributions.drift_per_load(uncleaned_exams(spark, data_dir))
 
 
 def out_of_range_rates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How often each analyte falls outside its stated normal range, per origin."""
+    """How often each analyte falls outside its stated normal range, per origin.
+
+    Each value is judged by the range delivered with it, whose ends count as inside. An origin that
+    stands out has sicker patients or wrong ranges.
+    """
     return distributions.out_of_range_rates(uncleaned_exams(spark, data_dir))
 
 
 def trimmed_reference_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each analyte's normal range, estimated from routine results without their outliers."""
+    """Each analyte's normal range, estimated from routine results without their outliers.
+
+    Values over three standard deviations from the mean are removed until none is left, and the
+    central 95% of the rest is the range. It takes 120 values, and can be held against the stated
+    one.
+    """
     return distributions.normal_intervals(uncleaned_exams(spark, data_dir))
 
 
 def analyte_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The correlation across patients of every two numeric analytes."""
+    """The correlation across patients of every two numeric analytes.
+
+    Each patient counts once, with their mean levels, so frequent testers don't dominate. A pair
+    needs 30 patients who have both.
+    """
     return distributions.series_correlations(uncleaned_exams(spark, data_dir))
 
 
 def latest_results(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each patient's most recent result for every analyte."""
+    """Each patient's most recent result for every analyte.
+
+    This is the view of a patient's chart. Recency goes by the collection day and then by the load,
+    and each row also says since when and how often the analyte was measured.
+    """
     return timelines.latest_results(exams(spark, data_dir))
 
 
 def result_jumps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The results that double or halve within a week, a sign of acute change or of an error."""
+    """The results that double or halve within a week, a sign of acute change or of an error.
+
+    A patient's highest value of a day is compared with that of their previous day for the same
+    analyte and unit, and both are returned.
+    """
     return timelines.result_jumps(uncleaned_exams(spark, data_dir))
 
 
 def care_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each patient's episodes of care, separated by more than two weeks without tests."""
+    """Each patient's episodes of care, separated by more than two weeks without tests.
+
+    The lake knows no admissions, so episodes stand in for them. Each has its first and last day,
+    and its numbers of days, results and origins.
+    """
     return timelines.care_episodes(exams(spark, data_dir))

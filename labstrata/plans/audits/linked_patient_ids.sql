@@ -2,7 +2,11 @@ WITH RECURSIVE
 named_exams AS (SELECT * FROM valid_exams WHERE trim(id_paciente, ' ') <> ''),
 ids AS (SELECT DISTINCT id_paciente AS id, lower(trim(id_paciente, ' ')) AS form FROM named_exams),
 panels AS (
-    SELECT id_paciente AS id, dt_coleta, de_exame, list_sort(list(DISTINCT [de_analito, de_resultado])) AS panel
+    SELECT
+        id_paciente AS id,
+        dt_coleta,
+        de_exame,
+        list_sort(list(DISTINCT [de_analito, de_resultado])) AS panel
     FROM named_exams
     WHERE de_analito IS NOT NULL
     GROUP BY ALL

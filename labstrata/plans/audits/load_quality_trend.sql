@@ -1,5 +1,9 @@
 WITH loads AS (
-    SELECT 'pacientes' AS table_name, dt_carga, count(*) AS row_count, count(*) FILTER (NOT valid) AS failed_rows
+    SELECT
+        'pacientes' AS table_name,
+        dt_carga,
+        count(*) AS row_count,
+        count(*) FILTER (NOT valid) AS failed_rows
     FROM checked_patients
     GROUP BY dt_carga
     UNION ALL

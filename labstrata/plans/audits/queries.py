@@ -15,138 +15,239 @@ from labstrata.specs import TableSpec
 
 
 def stage_files_as_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read the files of a stage folder as numbered lines, the form that the delivery audits take."""
+    """Read the files of a stage folder as numbered lines, the form that the delivery audits take.
+
+    The folder holds the last delivery of each recorded file, so the lines of its top-level files
+    come back as they went in, less a leading byte-order mark.
+    """
     return read_lines(spark, claim_files(spark, inputs.staged_lake(spark, data_dir).stage), inputs.AS_OF)
 
 
 def stage_file_routing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which delivered files load into which table, which are ignored, and where each is kept."""
+    """Which delivered files load into which table, which are ignored, and where each is kept.
+
+    A misnamed file is otherwise passed over with little notice. One row per name and delivery day
+    gives the `action`, the table, the history folder, and the file's records and bytes.
+    """
     return deliveries.file_routing(inputs.stage_lines(spark, data_dir))
 
 
 def archive_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What each upload holds, whether it is broken, and whether it was uploaded before."""
+    """What each upload holds, whether it is broken, and whether it was uploaded before.
+
+    A repeated upload would load its rows twice, and a cut-off one none. `repeat_of` is the first
+    upload with the same bytes; broken archives have no member counts.
+    """
     return deliveries.archive_inventory(inputs.source_zips(spark, data_dir))
 
 
 def stage_header_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The missing, extra and reordered columns in each delivered file's header."""
+    """The missing, extra and reordered columns in each delivered file's header.
+
+    Columns are matched by name, so a sender who renames one silently fills it with nulls. One row
+    per delivered patients or exams file lists the differences from its table.
+    """
     return deliveries.header_drift(inputs.stage_lines(spark, data_dir), TABLES)
 
 
 def stage_malformed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Quarantine and return the lines that a lenient load would pad, cut or take for data."""
+    """Quarantine and return the lines that a lenient load would pad, cut or take for data.
+
+    Each comes with its file, line number, `problem`, and the numbers of fields expected and found,
+    which is what a sender needs to fix it.
+    """
     path = f"{inputs.new_lake(spark).control}/quarantine"
     write_table(deliveries.malformed_lines(inputs.stage_lines(spark, data_dir)), path)
     return read_table(spark, path)
 
 
 def redelivered_file_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What changed each time that a file name was delivered again."""
+    """What changed each time that a file name was delivered again.
+
+    Lines are compared with the previous delivery regardless of their order, and counted as kept,
+    added or removed. An `unchanged` delivery need not have been loaded.
+    """
     return deliveries.redelivery_changes(inputs.stage_lines(spark, data_dir))
 
 
 def reject_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which combinations of required fields are missing in each table, and how often."""
+    """Which combinations of required fields are missing in each table, and how often.
+
+    This tells what to ask senders for first. `share` is of all the table's raw rows, and the first
+    and last load show whether the problem is over.
+    """
     return _per_table(spark, data_dir, rows.reject_reasons)
 
 
 def load_quality_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each load's share of failing rows, with an alert if it is over twice the recent share."""
+    """Each load's share of failing rows, with an alert if it is over twice the recent share.
+
+    The baseline pools the table's four preceding loads, so a faulty export stands out on the day it
+    arrives.
+    """
     return _per_table(spark, data_dir, rows.load_quality)
 
 
 def raw_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Nulls, distinct values, longest and commonest value of every raw text column."""
+    """Nulls, distinct values, longest and commonest value of every raw text column.
+
+    The figures are exact and of the uncleaned values, as a basis for writing quality rules.
+    """
     return _per_table(spark, data_dir, lambda raw, spec: rows.column_profile(raw, spec.columns))
 
 
 def format_violations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The malformed ids, dates and codes that the required-field rules let through."""
+    """The malformed ids, dates and codes that the required-field rules let through.
+
+    One row per table, column and offending value gives its rows and first load. A collection date
+    after its own load counts as malformed too.
+    """
     formats = expected_formats(inputs.AS_OF.year)
     return _per_table(spark, data_dir, lambda raw, spec: rows.format_violations(raw, formats[spec.name]))
 
 
 def approx_frequent_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The values that fill 1% or more of an exam column, such as catch-all patient ids."""
+    """The values that fill 1% or more of an exam column, such as catch-all patient ids.
+
+    Such values skew joins and statistics. They are found from small summaries, so `estimated_rows`
+    may be off by a thousandth of `total_rows`.
+    """
     columns = [PATIENT_ID, "de_origem", "de_exame", "de_analito", "de_resultado"]
     return frequent_values(inputs.raw_exams(spark, data_dir), columns)
 
 
 def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Account for every exam row of each load across the raw, curated and service layers."""
+    """Account for every exam row of each load across the raw, curated and service layers.
+
+    Each raw row has failed, is unmatched or is matched. `service_rows` and `extract_rows` say how
+    many rows the matched ones become, so any other difference between the layers is a loss.
+    """
     return keys.layer_reconciliation(*_raw_tables(spark, data_dir))
 
 
 def orphan_exams(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ids whose valid exams the service join drops, and why."""
+    """The ids whose valid exams the service join drops, and why.
+
+    The patient was rejected, or has the same id in another case or padding, or was never delivered;
+    each needs a different remedy.
+    """
     return keys.orphan_exams(*_raw_tables(spark, data_dir))
 
 
 def reattach_orphan_exams(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The exams that the service join drops over the spelling of an id, with their patient's id."""
+    """The exams that the service join drops over the spelling of an id, with their patient's id.
+
+    Joining them with the patients gives the service rows that are missing for that reason.
+    `delivered_id` keeps what the sender wrote.
+    """
     return identity.reattached_exams(inputs.patients(spark, data_dir), inputs.exams(spark, data_dir))
 
 
 def patients_without_exams(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The valid patients who never reach the service table for want of a valid exam."""
+    """The valid patients who never reach the service table for want of a valid exam.
+
+    `failed_exam_rows` tells those whose exams were all rejected from those for whom none came.
+    """
     return keys.patients_without_exams(*_raw_tables(spark, data_dir))
 
 
 def patient_key_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The repeated patient ids, and the surplus service rows that each causes."""
+    """The repeated patient ids, and the surplus service rows that each causes.
+
+    The service join repeats an exam for every row of its patient. `versions` and `states` tell
+    plain repeats from real changes.
+    """
     return keys.key_fanout(*_raw_tables(spark, data_dir))
 
 
 def rejected_patient_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which rejected patients a later load fixed, and which are still missing."""
+    """Which rejected patients a later load fixed, and which are still missing.
+
+    An id is `open` without any valid row, `recovered` if its first valid row came after its first
+    rejected one, and otherwise `already_valid`.
+    """
     return keys.rejected_recovery(inputs.raw_patients(spark, data_dir))
 
 
 def result_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The worded results, the spellings that cleaning merges, and which count as qualitative."""
+    """The worded results, the spellings that cleaning merges, and which count as qualitative.
+
+    One row per cleaned result without digits. Those that are not `qualitative`, such as `ausência`,
+    are the ones that the report misses.
+    """
     return results.result_vocabulary(inputs.raw_exams(spark, data_dir))
 
 
 def arrival_lag_by_origin(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How late each origin's results reach the lake."""
+    """How late each origin's results reach the lake.
+
+    The lag is the days from collection to load, and over seven is late. Its exact median, 95th
+    percentile and maximum say how long recent figures must be taken as incomplete.
+    """
     return results.arrival_lag(inputs.exams(spark, data_dir))
 
 
 def unit_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The analytes reported in several units, and whether their numbers differ in scale."""
+    """The analytes reported in several units, and whether their numbers differ in scale.
+
+    A `scale_ratio` far from 1, between a unit's median and that of the analyte's commonest unit,
+    means that their values must not be pooled.
+    """
     return results.unit_conflicts(inputs.uncleaned_exams(spark, data_dir))
 
 
 def linked_patient_ids(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ids that belong to one person, by spelling or by chains of identical panels."""
+    """The ids that belong to one person, by spelling or by chains of identical panels.
+
+    Such a person is counted several times in every statistic. One row per linked id names the
+    person by their least id. Panels need six results, as smaller ones are equal by chance.
+    """
     return identity.linked_patient_ids(inputs.exams(spark, data_dir))
 
 
 def analyte_spelling_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each analyte name with the standard spelling proposed for it."""
+    """Each analyte name with the standard spelling proposed for it.
+
+    A misspelt name splits an analyte's results. Names that chains of single edits connect form a
+    group, whose commonest name is the standard.
+    """
     return identity.analyte_spellings(inputs.raw_exams(spark, data_dir))
 
 
 def masking_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per state, how much of the patients' town, postcode and birth year is withheld."""
+    """Per state, how much of the patients' town, postcode and birth year is withheld.
+
+    Analyses by place or age cover only the rest, so this shows where they are biased.
+    """
     return privacy.masking_coverage(inputs.patients(spark, data_dir))
 
 
 def small_anonymity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The combinations of sex, birth year and place that single out fewer than five patients."""
+    """The combinations of sex, birth year and place that single out fewer than five patients.
+
+    Those patients could be recognised in published data. Each combination comes with the size that
+    it would have without the postcode, and without the town too.
+    """
     return privacy.small_groups(inputs.patients(spark, data_dir))
 
 
 def publish_anonymous_patients(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish each patient with just so much withheld that at least five patients look the same."""
+    """Publish each patient with just so much withheld that at least five patients look the same.
+
+    Postcode, town, exact birth year and state are given up in that order; a patient who is still
+    too rare shows no attribute at all.
+    """
     path = inputs.new_lake(spark).service_table("anonymous_patients")
     write_table(privacy.anonymous_patients(inputs.patients(spark, data_dir)), path)
     return read_table(spark, path)
 
 
 def stratified_review_sample(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A repeatable random tenth of each state's patients, for a manual audit."""
+    """A repeatable random tenth of each state's patients, for a manual audit.
+
+    Every valid patient is returned with whether they are `sampled`. The tenth is rounded up, so
+    even the smallest state is audited.
+    """
     return sample.audit_sample(inputs.patients(spark, data_dir))
 
 

@@ -39,14 +39,23 @@ ORDERS_BY_CUSTOMER = ServiceSpec(
 
 
 def lake_run_from_archives(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Take the uploaded archives through all layers, and return the service table."""
+    """Take the uploaded archives through all layers, and return the service table.
+
+    This is the lake's main run: ingest, normalize and publish, each reading what the one before
+    wrote. A row is a valid exam with a valid row of its patient. Raw tables without rules are
+    loaded but not curated, so that one stray file doesn't hold up the rest.
+    """
     lake = inputs.new_lake(spark)
     run_from_archives(inputs.source_zips(spark, data_dir), lake, AS_OF, strict=False)
     return outputs.delivered_service(spark, lake)
 
 
 def lake_run_restart(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stop a run from stage files with one table curated, restart it, and return the report."""
+    """Stop a run from stage files with one table curated, restart it, and return the report.
+
+    By the time of the stop the files have left the stage, so the restart can only succeed from the
+    run's journal. The counts per analyte are those of an uninterrupted run.
+    """
     lake = inputs.staged_lake(spark, data_dir)
     run_from_stage(spark, lake, AS_OF, strict=False, stop_after=f"normalize {EXAMS.name}")
     run_from_stage(spark, lake, AS_OF, strict=False)
@@ -54,21 +63,33 @@ def lake_run_restart(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingest_archives_to_raw(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the CSV members of the uploaded archives, and return the raw tables."""
+    """Load the CSV members of the uploaded archives, and return the raw tables.
+
+    A row is one delivered record, as text and with its `table_name`; a column that its file lacks
+    is null. Broken archives are reported and give no rows, while repeated uploads load again.
+    """
     lake = inputs.new_lake(spark)
     ingest_archives(inputs.source_zips(spark, data_dir), lake, AS_OF)
     return outputs.raw_layer(spark, lake)
 
 
 def ingest_stage_to_raw(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load a stage folder that holds each file's last delivery, and return the raw tables."""
+    """Load a stage folder that holds each file's last delivery, and return the raw tables.
+
+    The recorded lines are first laid out as real files. Loading is lenient, so that nothing
+    delivered is lost: short lines are padded, long ones cut, and repeated headers kept as records.
+    """
     lake = inputs.staged_lake(spark, data_dir)
     ingest_stage(spark, lake, AS_OF)
     return outputs.raw_layer(spark, lake)
 
 
 def raw_snapshot_reload(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load each delivery on its own day, and return what the raw layer holds after each."""
+    """Load each delivery on its own day, and return what the raw layer holds after each.
+
+    One row per `run_date` and raw table shows which load the table is a snapshot of, from how many
+    files, and with how many rows. A table for which no file came keeps its older snapshot.
+    """
     lake = inputs.new_lake(spark)
     states = [raw_status(spark, lake).select(F.lit(None).cast("date").alias("run_date"), "*")]
     for day, folder in deliver_files(inputs.stage_lines(spark, data_dir), lake.stage):
@@ -82,7 +103,11 @@ def raw_snapshot_reload(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def normalize_raw_layer(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Curate every table found in a raw layer, and measure each written zone."""
+    """Curate every table found in a raw layer, and measure each written zone.
+
+    One row per table and zone gives its rows, distinct patient ids and latest load, as a receipt
+    for the job.
+    """
     lake = inputs.new_lake(spark)
     write_tables({lake.raw_table(name): inputs.table(spark, data_dir, name) for name in TABLES})
     normalize(spark, lake)
@@ -100,32 +125,56 @@ def normalize_raw_layer(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def curate_patients(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Mask the patients' placeholders, and return the written hot and rejected rows."""
+    """Mask the patients' placeholders, and return the written hot and rejected rows.
+
+    A patient is `hot` with an id, birth year, country and town. Hot rows keep their repeats, and
+    each rejected row is quarantined once.
+    """
     return read_zones(spark, inputs.curated_lake(spark, data_dir, PATIENTS), PATIENTS.name)
 
 
 def curate_exams(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean the exams' results, and return the written hot and rejected rows."""
+    """Clean the exams' results, and return the written hot and rejected rows.
+
+    Results are lower-cased and their white space is tidied, so that equal words compare equal. An
+    exam is `hot` with an id, date, origin, exam name and result; each other row is quarantined
+    once.
+    """
     return read_zones(spark, inputs.curated_lake(spark, data_dir, EXAMS), EXAMS.name)
 
 
 def publish_exams_by_patient(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Curate both tables, and publish each exam with its patient by country and state."""
+    """Curate both tables, and publish each exam with its patient by country and state.
+
+    Analysts get sex, place and age beside every result without joining. Exams without a valid
+    patient drop out, and a patient with several rows multiplies their exams.
+    """
     return _curate_and_publish(spark, data_dir, SERVICE)
 
 
 def publish_declared_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the same jobs on typed `orders` and `customer` tables, from declarations alone."""
+    """Run the same jobs on typed `orders` and `customer` tables, from declarations alone.
+
+    Returns each valid order with its valid customer. No code is specific to the pair, and numbers
+    keep their types, also as partition values.
+    """
     return _curate_and_publish(spark, data_dir, ORDERS_BY_CUSTOMER)
 
 
 def publish_state_extract(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish only the one-state extract that analysts read, and return it."""
+    """Publish only the one-state extract that analysts read, and return it.
+
+    It holds the service rows whose state is exactly `SP`, unpartitioned, so that tools that don't
+    understand partition folders see every column.
+    """
     return read_table(spark, _lake_with_extract(spark, data_dir).service_table(STATE_EXTRACT.name))
 
 
 def report_qualitative_by_analyte(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count each analyte's worded results in the published extract, most frequent first."""
+    """Count each analyte's worded results in the published extract, most frequent first.
+
+    This shows which analytes are reported in words rather than numbers. Equal counts share a rank.
+    """
     return report(spark, _lake_with_extract(spark, data_dir).service)
 
 

@@ -27,7 +27,11 @@ REFRESH_DATES = (date(2024, 10, 7), date(2024, 10, 14))
 
 
 def upsert_patients(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the patient loads batch by batch, and return the one current row of each patient."""
+    """Merge the patient loads batch by batch, and return the one current row of each patient.
+
+    Joining with this table multiplies no exams. The whole valid row of the latest load wins, and an
+    invalid later row changes nothing.
+    """
     lake = inputs.new_lake(spark)
     for batch in _valid_batches(spark, data_dir, PATIENTS, MERGE_BATCHES):
         merge_patients(batch, lake)
@@ -35,7 +39,11 @@ def upsert_patients(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def merge_exam_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the exam loads batch by batch, so that resent results replace earlier ones."""
+    """Merge the exam loads batch by batch, so that resent results replace earlier ones.
+
+    A measurement is identified by patient, date, origin, exam and analyte. The returned table has
+    the distinct rows of each measurement's latest load.
+    """
     lake = inputs.new_lake(spark)
     for batch in _valid_batches(spark, data_dir, EXAMS, MERGE_BATCHES):
         merge_results(batch, lake)
@@ -43,7 +51,11 @@ def merge_exam_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def service_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the service table up to a date, and add the later loads in two increments."""
+    """Publish the service table up to a date, and add the later loads in two increments.
+
+    The final table equals a full rebuild, also for patients who arrive after their exams, but only
+    the missing rows were written.
+    """
     lake = inputs.new_lake(spark)
     exams, patients = inputs.exams(spark, data_dir), inputs.patients(spark, data_dir)
     [last_load] = load_cutoffs([inputs.table(spark, data_dir, name) for name in TABLES], batches=1)
@@ -53,7 +65,11 @@ def service_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def compact_service_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Grow the service table batch by batch, compact it, and measure each partition."""
+    """Grow the service table batch by batch, compact it, and measure each partition.
+
+    Every append leaves a small file in each partition, which slows readers down. One row per
+    country and state gives its rows and patients, and its files before and after.
+    """
     path, area = inputs.new_lake(spark).service_table(SERVICE.name), SERVICE.partition_by
     patients = inputs.patients(spark, data_dir)
     for number, batch in enumerate(_valid_batches(spark, data_dir, EXAMS, BATCHES)):
@@ -68,14 +84,22 @@ def compact_service_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def patient_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write and return each patient's versions with their periods of validity."""
+    """Write and return each patient's versions with their periods of validity.
+
+    A version lasts from the load that brought its attributes until the load that changed any of
+    them. A patient's periods neither overlap nor leave gaps.
+    """
     path = inputs.new_lake(spark).curated_table(PATIENTS.name, "history")
     write_table(patient_versions(inputs.patients(spark, data_dir)), path)
     return read_table(spark, path)
 
 
 def exams_with_patient_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each valid exam with its patient's state as known when the exam was loaded."""
+    """Each valid exam with its patient's state as known when the exam was loaded.
+
+    Unlike the service join, this neither drops nor multiplies exams, and a later change of address
+    doesn't rewrite the past. The patient's columns are null if they were not yet known.
+    """
     return with_patient_as_of(inputs.exams(spark, data_dir), inputs.patients(spark, data_dir))
 
 

@@ -18,7 +18,8 @@ WITH moments AS (
         AND value IS NOT NULL
         AND de_analito IS NOT NULL
     GROUP BY ALL
-    HAVING count(DISTINCT vl_idade) FILTER (male = 1) >= 10 AND count(DISTINCT vl_idade) FILTER (male = 0) >= 10
+    HAVING count(DISTINCT vl_idade) FILTER (male = 1) >= 10
+        AND count(DISTINCT vl_idade) FILTER (male = 0) >= 10
 ),
 solved AS (
     SELECT

@@ -17,31 +17,54 @@ FORECAST_FROM = date(2024, 10, 7)
 
 
 def predict_positive_from_blood_panel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score each tested day's chance of a positive virus test from its blood count."""
+    """Score each tested day's chance of a positive virus test from its blood count.
+
+    A blood count is ready sooner than the test. The model learns on the days before HELD_OUT_FROM,
+    and is stored with its ROC AUC on the later ones.
+    """
     return train_and_score(exams(spark, data_dir), HELD_OUT_FROM, output_folder(spark, "virus-risk"))
 
 
 def cluster_patients_by_labs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group patients into five profiles by their blood counts."""
+    """Group patients into five profiles by their blood counts.
+
+    One row per patient with mean hemoglobin, hematocrit, leukocytes and neutrophils. The scaling
+    and centres are stored, so that new patients can be assigned to the same profiles.
+    """
     return cluster_patients(uncleaned_exams(spark, data_dir), output_folder(spark, "lab-profiles"))
 
 
 def analyte_age_sex_regression(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One linear model per analyte of how its results depend on age and sex."""
+    """One linear model per analyte of how its results depend on age and sex.
+
+    `per_year` and `male_effect` show which analytes need normal ranges by age or sex.
+    """
     return age_sex_regression(patients(spark, data_dir), uncleaned_exams(spark, data_dir), AS_OF.year)
 
 
 def impute_missing_hemoglobin(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fill in missing hemoglobin from the same day's hematocrit and erythrocytes."""
+    """Fill in missing hemoglobin from the same day's hematocrit and erythrocytes.
+
+    Every day gets an `estimate`, so that it can be checked against the `observed` values; `filled`
+    prefers the observation. The model learns on the days before HELD_OUT_FROM and is stored.
+    """
     folder = output_folder(spark, "hemoglobin")
     return impute_hemoglobin(uncleaned_exams(spark, data_dir), HELD_OUT_FROM, folder)
 
 
 def forecast_daily_volume(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Forecast each origin's daily patients for two weeks, beside what really came."""
+    """Forecast each origin's daily patients for two weeks, beside what really came.
+
+    Meant for planning staff and supplies. Only days before FORECAST_FROM are learned from, and the
+    error is stored beside that of repeating the last week.
+    """
     return forecast_volumes(exams(spark, data_dir), FORECAST_FROM, output_folder(spark, "forecast"))
 
 
 def detect_sample_mixups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank collections by how much better a stranger explains them than their patient does."""
+    """Rank collections by how much better a stranger explains them than their patient does.
+
+    One row per patient and day that has a history to compare with. The top ranks are worth checking
+    for a swapped tube, though an acute illness can look the same.
+    """
     return rank_collections(uncleaned_exams(spark, data_dir))

@@ -32,63 +32,98 @@ Job = Callable[[SparkSession, Inbox, LakeConfig], None]
 
 
 def stream_ingest_stage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the delivered files as they arrive, each exactly once, and return the raw tables."""
+    """Load the delivered files as they arrive, each exactly once, and return the raw tables.
+
+    Unlike a snapshot, the tables keep every delivery, dated by its day; a name that comes again is
+    a new file.
+    """
     lake = inputs.new_lake(spark)
     _replay_files(spark, data_dir, lake, ingest_arrivals)
     return outputs.raw_layer(spark, lake)
 
 
 def stream_lake_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Take the delivered files through all layers as they arrive, and return the service table."""
+    """Take the delivered files through all layers as they arrive, and return the service table.
+
+    This is the incremental counterpart of the main run. Its result equals a rebuild from all
+    deliveries.
+    """
     lake = inputs.new_lake(spark)
     _replay_files(spark, data_dir, lake, partial(run_incrementally, year=AS_OF.year))
     return outputs.delivered_service(spark, lake)
 
 
 def stream_curate_exams(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean and check arriving exams, and return the hot and rejected tables."""
+    """Clean and check arriving exams, and return the hot and rejected tables.
+
+    The tables equal those of `curate_exams`: a rejected row is kept once, even if its copies come
+    in different batches.
+    """
     lake = inputs.new_lake(spark)
     _replay(spark, data_dir, lake, partial(layers.curate_arrivals, spec=EXAMS), EXAMS)
     return read_zones(spark, lake, EXAMS.name)
 
 
 def stream_publish_service(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Join arriving exams with the stored patients, and return the service table."""
+    """Join arriving exams with the stored patients, and return the service table.
+
+    The table and its extract grow together, and end up equal to those of the batch job.
+    """
     lake = inputs.curated_lake(spark, data_dir, PATIENTS)
     _replay(spark, data_dir, lake, partial(layers.publish_arrivals, spec=SERVICE), EXAMS)
     return read_table(spark, lake.service_table(SERVICE.name))
 
 
 def stream_dedupe_exams(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pass on only the first arrival of each valid exam, and return the stored table."""
+    """Pass on only the first arrival of each valid exam, and return the stored table.
+
+    Senders repeat and resend rows, which would inflate every count. A corrected result is a new
+    row, and a repeat is recognised however much later it comes.
+    """
     lake = inputs.new_lake(spark)
     _replay(spark, data_dir, lake, layers.deduplicate_exams, EXAMS)
     return layers.first_arrivals(lake).read(spark)
 
 
 def stream_exam_patient_match(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Match exams with patient rows that arrive up to two weeks apart, keeping unmatched exams."""
+    """Match exams with patient rows that arrive up to two weeks apart, keeping unmatched exams.
+
+    A row is a pair with both load dates, or an exam whose patient didn't come in time, with null
+    for the patient's.
+    """
     lake = inputs.new_lake(spark)
     _replay(spark, data_dir, lake, matching.match_exams, EXAMS, PATIENTS)
     return read_table(spark, lake.service_table(matching.MATCHES))
 
 
 def stream_qualitative_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep the one-state count of worded results per analyte current, and return the last."""
+    """Keep the one-state count of worded results per analyte current, and return the last.
+
+    This is the report without its rebuild: each batch adds to the stored counts, and `last_load`
+    says how fresh each is.
+    """
     lake = inputs.curated_lake(spark, data_dir, PATIENTS)
     _replay(spark, data_dir, lake, monitors.count_qualitative, EXAMS)
     return read_table(spark, lake.service_table(monitors.QUALITATIVE_COUNTS))
 
 
 def stream_weekly_volume(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count timely results per origin and collection week, setting the others aside."""
+    """Count timely results per origin and collection week, setting the others aside.
+
+    A result is timely if it is loaded within 28 days of its collection. That lets a week be closed
+    and published once, with exact numbers of results and patients.
+    """
     lake = inputs.new_lake(spark)
     _replay(spark, data_dir, lake, monitors.count_weekly_volume, EXAMS)
     return read_table(spark, lake.service_table(monitors.WEEKLY_VOLUME))
 
 
 def stream_patient_test_status(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep each patient's virus-test status current as tests arrive late and out of order."""
+    """Keep each patient's virus-test status current as tests arrive late and out of order.
+
+    One row per tested patient gives the outcome of their last test day, since when it has held, and
+    how often it changed. A day with any positive test is positive.
+    """
     lake = inputs.new_lake(spark)
     _replay(spark, data_dir, lake, monitors.track_test_status, EXAMS)
     return read_table(spark, lake.service_table(monitors.TEST_STATUS))

@@ -5,5 +5,7 @@ SELECT
     max(collected_on) AS last_tested,
     count(*) AS test_days,
     count(*) FILTER (positive <> previous) AS status_changes
-FROM (SELECT *, lag(positive) OVER (PARTITION BY id_paciente ORDER BY collected_on) AS previous FROM test_days)
+FROM (
+    SELECT *, lag(positive) OVER (PARTITION BY id_paciente ORDER BY collected_on) AS previous FROM test_days
+)
 GROUP BY ALL

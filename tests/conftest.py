@@ -23,9 +23,8 @@ SMALL_JOB_SETTINGS = {
 
 
 @pytest.fixture(scope="session")
-def spark(tmp_path_factory):
-    shared = str(tmp_path_factory.mktemp("shared"))
-    return local_session(settings=SMALL_JOB_SETTINGS | {"spark.checkpoint.dir": shared})
+def spark():
+    return local_session(settings=SMALL_JOB_SETTINGS)
 
 
 @pytest.fixture(scope="session")

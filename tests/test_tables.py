@@ -1,8 +1,8 @@
 """Stored tables stay whole whenever a job stops, and scratch space is shared."""
 
 from itertools import count
-from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
@@ -78,16 +78,19 @@ def test_only_new_keys_are_appended_and_null_is_a_key(spark, path):
     assert bag(table.read(spark)) == {("a", 1): 1, (None, 1): 1, ("", 2): 1}
 
 
-def test_intermediate_rows_are_written_to_the_checkpoint_folder(spark):
+def test_intermediate_rows_are_written_to_the_shared_folder(spark):
     files = materialize(spark.range(3)).inputFiles()
-    folder = Path(spark.conf.get("spark.checkpoint.dir")).as_uri()
-    assert files and all(file.startswith(folder) for file in files)
+    folder = urlparse(shared_folder(spark)).path
+    assert files and all(urlparse(file).path.startswith(folder) for file in files)
 
 
-def test_a_cluster_must_name_its_checkpoint_folder():
+def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    session = SimpleNamespace(conf={}, sparkContext=context)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
-        shared_folder(SimpleNamespace(conf={}, sparkContext=context))
+        shared_folder(session)
+    session.conf["spark.checkpoint.dir"] = "hdfs:///scratch/"
+    assert shared_folder(session) == "hdfs:///scratch"
 
 
 def test_concurrent_actions_all_finish_before_a_failure_is_raised(spark):
