@@ -47,7 +47,8 @@ def _run(options: argparse.Namespace) -> None:
     if options.archives:
         run_from_archives(read_archives(spark, options.archives), lake, options.date)
     else:
-        run_from_stage(spark, lake, options.date, resume=not options.start_over, stop_after=options.stop_after)
+        resume = not options.start_over
+        run_from_stage(spark, lake, options.date, resume=resume, stop_after=options.stop_after)
 
 
 def _ingest(options: argparse.Namespace) -> None:

@@ -49,5 +49,5 @@ def millionths(value: Column) -> Column:
 
 
 def exact_mean(value: Column) -> Column:
-    """The mean of parsed values; equal means come out equal however the rows are partitioned."""
+    """The mean of parsed values, which partitioning can't change while they sum to under 9e9."""
     return F.avg(millionths(value)) / MILLION

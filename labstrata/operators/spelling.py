@@ -5,21 +5,38 @@ from pyspark.sql import functions as F
 
 from labstrata.functions.hashing import fingerprint
 from labstrata.operators.components import links_by_shared_key
+from labstrata.operators.joins import join_groups
+from labstrata.sources.scratch import materialize
 
 
 def one_edit_links(texts: DataFrame) -> DataFrame:
-    """Edges that connect the texts (`node`) that one insertion, deletion or replacement separates.
+    """Edges that connect the nodes whose texts one insertion, deletion or replacement separates.
 
-    Each text is cut at every position into a head and a tail, once around a character and once
-    between two. Two texts share a cut exactly if they differ in nothing but what stands in its
-    gap. Cuts are shuffled as 128-bit hashes, so a long text costs rows, not rows times its length.
+    `texts` has a short `node` for each distinct `text`. A text is cut at every position into a head
+    and a tail, once around a character and once between two. Two texts share a cut exactly if they
+    differ in nothing but what stands in its gap. Only the cuts' fingerprints are shuffled.
     """
-    text, at, gap = F.col("node"), F.col("at"), F.col("gap")
-    cut = fingerprint(F.left(text, at), F.substr(text, at + gap + 1))
+    text, at, gap = F.col("text"), F.col("at"), F.col("gap")
+    cut = fingerprint("head", "tail")
     cuts = (
-        texts.withColumn("at", F.explode(F.sequence(F.lit(0), F.length(text))))
+        _with_lookalike(texts)
+        .withColumn("at", F.explode(F.sequence(F.lit(0), F.length(text))))
         .withColumn("gap", F.explode(F.lit([0, 1])))
-        .where(at + gap <= F.length(text))
+        .withColumns({"head": F.left(text, at), "tail": F.substr(text, at + gap + 1)})
         .withColumns(cut)
     )
-    return links_by_shared_key(cuts.select(text, *cut), list(cut))
+    return links_by_shared_key(materialize(cuts.select("node", *cut)), list(cut))
+
+
+def _with_lookalike(texts: DataFrame) -> DataFrame:
+    """The texts that share their first or last half with another of about the same length.
+
+    One edit leaves one of the halves intact, so no other text needs to be cut, at a cost that grows
+    with the square of its length.
+    """
+    shorter = F.explode(F.array(F.length("text") - 1, F.length("text")))
+    half = (F.col("shorter") / 2).cast("int")
+    ends = F.array(*(F.xxhash64("shorter", end("text", half)) for end in (F.left, F.right)))
+    halves = texts.withColumn("shorter", shorter).select("node", F.explode(ends).alias("half"))
+    shared = halves.distinct().groupBy("half").count().where(F.col("count") > 1)
+    return texts.join(join_groups(halves, shared, ["half"], "left_semi"), "node", "left_semi")

@@ -1,6 +1,9 @@
 """Removing outliers from each group again and again until none is left."""
 
+from bisect import bisect_left, bisect_right
 from collections.abc import Sequence
+from itertools import accumulate
+from math import isqrt
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -46,33 +49,31 @@ def _within(counts: DataFrame, bounds: DataFrame, by: Sequence[str]) -> DataFram
 
 
 def _bounds_per_task(counts: DataFrame, by: Sequence[str], deviations: int) -> DataFrame:
-    """What is left is always a run of the sorted values, so two ends move inwards."""
+    """What is left is always a run of the sorted values, so a pass only moves its two ends.
+
+    The arithmetic is in whole millionths, which decides exactly about a value right on a limit.
+    """
 
     def bounds(group: pa.Table) -> pa.Table:
         group = group.sort_by("value")
         values, weights = group["value"].to_pylist(), group["weight"].to_pylist()
-        # Whole numbers decide exactly about a value that lies right on a limit.
         scaled = [round(value * MILLION) for value in values]
-        low, high, passes = 0, len(values), 0
-        n = total = squares = 0
-        changed, sign = range(low, high), 1
-        while changed:
-            for index in changed:
-                n += sign * weights[index]
-                total += sign * weights[index] * scaled[index]
-                squares += sign * weights[index] * scaled[index] ** 2
-            limit = deviations**2 * n * (n * squares - total**2)
-            changed, sign = [], -1
-            while (n * scaled[low] - total) ** 2 * (n - 1) > limit:
-                changed.append(low)
-                low += 1
-            while (n * scaled[high - 1] - total) ** 2 * (n - 1) > limit:
-                high -= 1
-                changed.append(high)
-            passes += bool(changed)
-        result = group.select(list(by)).slice(0, 1)
-        result = result.append_column("low", [[values[low]]]).append_column("high", [[values[high - 1]]])
-        return result.append_column("passes", pa.array([passes], pa.int32()))
+        running_sums = [
+            list(accumulate((weight * value**power for value, weight in zip(scaled, weights)), initial=0))
+            for power in range(3)
+        ]
+        start, end, passes = 0, len(values), 0
+        while True:
+            n, total, squares = (sums[end] - sums[start] for sums in running_sums)
+            # Like the total, this is n times what it stands for: the allowed distance from the mean.
+            reach = isqrt(deviations**2 * n * (n * squares - total**2) // max(n - 1, 1))
+            least, greatest = -((reach - total) // n), (total + reach) // n
+            kept = bisect_left(scaled, least, start, end), bisect_right(scaled, greatest, start, end)
+            if kept == (start, end):
+                break
+            (start, end), passes = kept, passes + 1
+        outcome = {"low": [values[start]], "high": [values[end - 1]], "passes": pa.array([passes], "int32")}
+        return pa.table({name: group[name][:1] for name in by} | outcome)
 
     return counts.groupBy(*by).applyInArrow(bounds, _unbounded(counts, by).schema.toNullable())
 

@@ -70,16 +70,17 @@ def analyte_spellings(raw_exams: DataFrame, min_length: int = 6) -> DataFrame:
         raw_exams.where(is_filled(F.col("de_analito")))
         .groupBy("de_analito")
         .agg(F.count("*").alias("row_count"))
-        .withColumn("node", loose_form(F.col("de_analito")))
+        .withColumn("text", loose_form(F.col("de_analito")))
+        .withColumn("node", F.sha2("text", 256))
     )
-    forms = names.select("node").where(F.length("node") >= min_length).distinct()
+    forms = names.select("node", "text").where(F.length("text") >= min_length).distinct()
     grouped = join_groups(names, connected_components(one_edit_links(forms)), ["node"], "left")
     grouped = grouped.withColumn("component", F.coalesce("component", "node"))
     commonest = F.min(F.struct(-F.col("row_count"), "de_analito"))["de_analito"]
     groups = grouped.groupBy("component").agg(
         commonest.alias("standard_name"), F.count("*").alias("group_size")
     )
-    return join_groups(grouped, groups, ["component"]).drop("node", "component")
+    return join_groups(grouped, groups, ["component"]).drop("node", "text", "component")
 
 
 def _lookalike_panels(results: DataFrame, min_size: int) -> DataFrame:

@@ -13,13 +13,15 @@ from labstrata.sources.storage import Storage, is_hidden
 
 SCHEMA_NOTE = "_schema.json"
 
-# Lab rows compress to a few bytes, so a row group of the default size would hold over ten million
-# of them, all of which one task would have to read.
 PARQUET_OPTIONS = {
     "compression": "snappy",
     "partitionOverwriteMode": "static",
-    "parquet.block.row.count.limit": 250_000,
     "mapreduce.fileoutputcommitter.marksuccessfuljobs": True,
+    # Lab rows compress to a few bytes, so a row group of the default size would hold over ten
+    # million of them, all of which one task would have to read.
+    "parquet.block.row.count.limit": 250_000,
+    # A row may also be a whole archive, so the writer mustn't wait for a hundred to check its size.
+    "parquet.page.size.row.check.min": 1,
 }
 
 # Spark's streaming sink lists its finished files here, and readers see only those.

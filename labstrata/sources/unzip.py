@@ -8,8 +8,10 @@ import pyarrow as pa
 
 from labstrata import dialect
 
-# Members are handed on in blocks of whole lines, so none is ever held in memory unpacked.
-BLOCK_SIZE = 1 << 20
+# Members are handed on in blocks of whole lines, so none is ever held in memory unpacked. The blocks
+# are small because Spark reads rows back by the thousand, whatever their size.
+BLOCK_SIZE = 16 << 10
+BATCH_SIZE = 1 << 20
 
 SUMMARY = pa.schema(
     {
@@ -51,7 +53,7 @@ def unpack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for block in _blocks(archive) if archive else [{"text": ""}]:
                 rows.append(labels | block)
                 held += len(block["text"]) + 1
-                if held >= BLOCK_SIZE:
+                if held >= BATCH_SIZE:
                     yield pa.RecordBatch.from_pylist(rows, BLOCK)
                     rows, held = [], 0
     yield pa.RecordBatch.from_pylist(rows, BLOCK)
@@ -75,7 +77,7 @@ def _verified(content: bytes) -> zipfile.ZipFile:
     archive = zipfile.ZipFile(io.BytesIO(content))
     for member in archive.infolist():
         with archive.open(member) as stream:
-            while stream.read(BLOCK_SIZE):
+            while stream.read(BATCH_SIZE):
                 pass
     return archive
 

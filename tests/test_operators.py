@@ -115,6 +115,7 @@ def test_outliers_are_trimmed_alike_in_one_task_and_in_many(spark, chance, max_v
     groups = {
         "tailed": [round(chance.gauss(10, 1), 1) for _ in range(200)] + [18.0, -40.0, 900.0],
         "equal": [0.1] * 50,
+        "on the limit": [-3.0, 3.0] + [0.0] * 17,
         None: [1.0] * 30 + [2.0],
     }
     expected = Counter()
@@ -151,7 +152,14 @@ def test_texts_are_linked_exactly_if_one_edit_connects_them(spark, chance):
     texts = sorted({"".join(chance.choices("abç😀", k=chance.randint(4, 6))) for _ in range(150)}, key=len)
     expected = groups_by_brute_force(pair for pair in combinations(texts, 2) if one_edit_apart(*pair))
     assert len(expected) > 5
-    assert groups_by_brute_force(bag(one_edit_links(frame(spark, node=texts)))) == expected
+    assert groups_by_brute_force(bag(one_edit_links(frame(spark, node=texts, text=texts)))) == expected
+
+
+def test_long_texts_are_compared_to_their_last_character(spark, chance):
+    text, *unrelated = ("".join(chance.choices("abç", k=5000)) for _ in range(50))
+    texts = [text, text + "x", text[:-2] + "yy", *unrelated]
+    links = one_edit_links(rows_frame(spark, enumerate(texts), "node text"))
+    assert groups_by_brute_force(bag(links)) == {frozenset({0, 1})}
 
 
 def test_a_sample_has_its_exact_size_and_depends_only_on_the_seed(spark):
