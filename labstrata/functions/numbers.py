@@ -51,3 +51,8 @@ def millionths(value: Column) -> Column:
 def exact_mean(value: Column) -> Column:
     """The mean of parsed values, which partitioning can't change while they sum to under 9e9."""
     return F.avg(millionths(value)) / MILLION
+
+
+def signed_log(value: Column) -> Column:
+    """A logarithmic scale that also takes zero and negative values, and is always finite."""
+    return F.signum(value) * F.log1p(F.abs(value))

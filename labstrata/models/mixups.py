@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from labstrata.clinical.observations import DAY, SERIES, dated, measured
-from labstrata.functions.numbers import exact_mean
+from labstrata.functions.numbers import exact_mean, signed_log
 from labstrata.hospital import PATIENT_ID
 from labstrata.operators.joins import join_groups
 from labstrata.operators.ranking import magnitude_slice, with_positions
@@ -59,7 +59,7 @@ def _with_own_history(exams: DataFrame) -> DataFrame:
     return (
         dated(measured(exams))
         .groupBy(PATIENT_ID, *SERIES, DAY)
-        .agg(F.asinh(exact_mean(F.col("value"))).alias("level"))
+        .agg(signed_log(exact_mean(F.col("value"))).alias("level"))
         .select(
             "*",
             (F.count("*").over(history) - 1).alias("other_days"),

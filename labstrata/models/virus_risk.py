@@ -19,7 +19,7 @@ from labstrata.clinical.observations import (
     dated,
     is_positive_test,
 )
-from labstrata.functions.numbers import parse_number
+from labstrata.functions.numbers import parse_number, signed_log
 from labstrata.hospital import PATIENT_ID
 from labstrata.models.store import StoredModel, save_metrics
 from labstrata.sources.scratch import materialize
@@ -111,8 +111,8 @@ def roc_auc(scored: DataFrame) -> float | None:
 
 
 def _features(ranges: dict[str, list[float]]) -> list[Column]:
-    """A missing value counts as the median. Unlike a logarithm, asinh also takes a count of 0."""
+    """A missing value counts as the median."""
     return [
-        F.asinh(F.least(F.lit(high), F.greatest(F.lit(low), F.coalesce(name, F.lit(median)))))
+        signed_log(F.least(F.lit(high), F.greatest(F.lit(low), F.coalesce(name, F.lit(median)))))
         for name, (low, median, high) in ranges.items()
     ]

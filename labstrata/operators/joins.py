@@ -7,7 +7,8 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from labstrata.operators.skew import is_hot_key, shuffle_slots
+from labstrata.operators.shapes import quoted
+from labstrata.operators.skew import HotKeys
 
 # Unpacked, a broadcast may be this many times the threshold that applies to its files.
 MAX_UNPACKING_FACTOR = 16
@@ -21,24 +22,28 @@ def join_skewed(
     how: str = "inner",
     condition: Column | None = None,
 ) -> DataFrame:
-    """Inner or left equi-join in which a few keys may own much of `facts`.
+    """Inner or left equi-join, on text or integer keys of which a few may own much of a side.
 
     Entities that are measured to be small enough are broadcast, and the facts don't move.
-    Otherwise the facts of hot keys are spread over many salts, and only those keys' entities are
-    copied to each salt. Finding the hot keys reads `facts` once more, so pass a scan rather than
-    the result of a shuffle. Which keys are found changes the speed, never the rows.
+    Otherwise the rows of a side's hot keys are spread over salts, and only those keys' partners are
+    copied to each salt. A left join spreads only the facts, as copies of them would stay unmatched.
+
+    Finding the hot keys reads each side once more, so pass scans rather than results of shuffles.
     """
     if how not in ("inner", "left"):
         raise ValueError(f"Copied entities would repeat in a {how} join")
     if fits_broadcast(entities):
         return _join(facts, F.broadcast(entities), on, how, condition)
-    is_hot, salts = is_hot_key(facts, on), shuffle_slots(facts)
-    # The partition's number spreads exact copies too. Unlike a random salt, it lets a retried task
-    # send each row where it went before.
-    own_salt = F.when(is_hot, F.pmod(F.hash(F.spark_partition_id(), "*"), F.lit(salts))).otherwise(0)
-    every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))
-    facts, entities = facts.withColumn("_salt", own_salt), entities.withColumn("_salt", every_salt)
-    return _join(facts, entities.hint("merge"), [*on, "_salt"], how, condition).drop("_salt")
+    hot_facts = HotKeys.of(facts, on)
+    hot_entities = HotKeys.of(entities, on) if how == "inner" else HotKeys(on, {})
+    salts = []
+    if hot_facts.salts:
+        salts.append("_fact_salt")
+        facts, entities = hot_facts.spread(facts, salts[-1]), hot_facts.copy(entities, salts[-1])
+    if hot_entities.salts:
+        salts.append("_entity_salt")
+        facts, entities = hot_entities.copy(facts, salts[-1]), hot_entities.spread(entities, salts[-1])
+    return _join(facts, entities.hint("merge"), [*on, *salts], how, condition).drop(*salts)
 
 
 def join_groups(
@@ -65,8 +70,8 @@ def fits_broadcast(rows: DataFrame) -> bool:
     threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
     if int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) > threshold:
         return False
-    texts = (F.coalesce(F.octet_length(rows[at].cast("string")), F.lit(0)) for at in range(len(rows.columns)))
-    unpacked = rows.agg(F.sum(sum(length + BYTES_PER_FIELD for length in texts))).first()[0]
+    lengths = (F.zeroifnull(F.octet_length(F.col(quoted(name)).cast("string"))) for name in rows.columns)
+    unpacked = rows.agg(F.sum(sum(length + BYTES_PER_FIELD for length in lengths))).first()[0]
     return (unpacked or 0) <= MAX_UNPACKING_FACTOR * threshold
 
 

@@ -15,11 +15,12 @@ TILE_SIZE = 512
 def describe_values(counts: DataFrame, by: Sequence[str]) -> DataFrame:
     """Number, extremes, mean and sample standard deviation of each group of value counts.
 
-    Deviations are taken from the mean in a second step, since a sum of squares would lose the
-    spread of large values that lie close together.
+    Values have at most six decimals and are summed exactly. Deviations are taken from the mean in a
+    second step, since a sum of squares would lose the spread of large values that lie close together.
     """
     value, weight = F.col("value"), F.col("weight")
-    mean = F.greatest(F.min(value), F.least(F.max(value), F.sum(weight * value) / F.sum(weight)))
+    total = F.sum(weight * value.cast("decimal(17, 6)")).cast("double")
+    mean = F.greatest(F.min(value), F.least(F.max(value), total / F.sum(weight)))
     squares = F.sum(weight * (value - F.col("mean")) ** 2)
     return (
         join_groups(counts, counts.groupBy(*by).agg(mean.alias("mean")), by)

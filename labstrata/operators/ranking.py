@@ -6,6 +6,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from labstrata.functions.numbers import signed_log
 from labstrata.operators.joins import join_groups
 
 MEDIAN = Fraction(1, 2)
@@ -50,7 +51,7 @@ def with_positions(
 
 def magnitude_slice(value: Column) -> Column:
     """A `coarse` order for numbers of any scale."""
-    return F.floor(F.signum(value) * F.log1p(F.abs(value)) * SLICES_PER_E_FOLD)
+    return F.floor(signed_log(value) * SLICES_PER_E_FOLD)
 
 
 def value_counts(rows: DataFrame, by: Sequence[str]) -> DataFrame:

@@ -1,7 +1,10 @@
-"""Finding the keys that would overload the task they are shuffled to."""
+"""Finding the keys that would overload the task they are shuffled to, and spreading them."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
+from math import ceil
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -9,32 +12,60 @@ SAMPLE_FRACTION = 0.01
 MIN_SAMPLED_ROWS = 10
 
 # A key is hot if it would fill more than one of this many slots of an average shuffle partition.
-SLOTS_PER_PARTITION = 4
+SLOTS_PER_PARTITION = 16
 
 
-def shuffle_slots(rows: DataFrame) -> int:
-    """The number of even shares in a shuffle, which also bounds the number of hot keys."""
-    return SLOTS_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+@dataclass(frozen=True)
+class HotKeys:
+    """The keys that are hot in one side of a join.
 
+    Attributes:
+        key: the join columns.
+        salts: for the hash of each hot key, the number of slots that it fills. There are no more
+            hot keys than slots, however large the table is.
+    """
 
-def is_hot_key(rows: DataFrame, key: Sequence[str]) -> Column:
-    """A test for the keys that are hot in a sample of the rows. Never null.
+    key: Sequence[str]
+    salts: dict[int, int]
 
-    This runs a job that reads the key columns, so pass a scan rather than the result of a shuffle.
-    Callers must give the same result whichever keys pass the test; it only decides their speed.
-    """
-    slots = shuffle_slots(rows)
-    # As text, a key hashes alike in a table that holds it in a wider type.
-    digest = F.xxhash64(*(F.col(name).cast("string") for name in key))
-    largest = (
-        rows.sample(SAMPLE_FRACTION, seed=0)
-        .select(digest.alias("digest"))
-        .rollup("digest")
-        .agg(F.count("*").alias("rows"))
-        .orderBy(F.desc("rows"))
-        .take(slots + 1)
-    )
-    total = largest[0].rows if largest else 0
-    enough = max(MIN_SAMPLED_ROWS, total / slots)
-    hot = [group.digest for group in largest if group.digest is not None and group.rows >= enough]
-    return digest.isin(hot) if hot else F.lit(False)
+    @classmethod
+    def of(cls, rows: DataFrame, key: Sequence[str]) -> "HotKeys":
+        """Find them in a sample. A key that is missed makes a join slower, but never wrong."""
+        slots = SLOTS_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        largest = (
+            rows.sample(SAMPLE_FRACTION, seed=0)
+            .select(_key_hash(key).alias("hash"))
+            .rollup("hash")
+            .count()
+            .orderBy(F.desc("count"))
+            .take(slots + 1)
+        )
+        sizes = dict(largest)
+        slot_size = max(sizes.pop(None, 0) / slots, MIN_SAMPLED_ROWS)
+        salts = {hashed: ceil(size / slot_size) for hashed, size in sizes.items() if size > slot_size}
+        return cls(key, salts)
+
+    def spread(self, rows: DataFrame, name: str) -> DataFrame:
+        """Give each row one of its key's salts, in a column of the given name.
+
+        The partition's number spreads exact copies too. Unlike a random salt, it lets a retried
+        task send each row where it went before.
+        """
+        salt = F.pmod(F.hash(F.spark_partition_id(), "*"), "_salts")
+        return self._with_salt(rows, name, F.coalesce(salt, F.lit(0)))
+
+    def copy(self, rows: DataFrame, name: str) -> DataFrame:
+        """Repeat each row of the other side for every salt of its key."""
+        last = F.coalesce("_salts", F.lit(1)) - 1
+        return self._with_salt(rows, name, F.explode(F.sequence(F.lit(0), last)))
+
+    def _with_salt(self, rows: DataFrame, name: str, salt: Column) -> DataFrame:
+        table = pa.table({"_hash": list(self.salts), "_salts": list(self.salts.values())})
+        hot = F.broadcast(rows.sparkSession.createDataFrame(table))
+        marked = rows.join(hot, _key_hash(self.key) == F.col("_hash"), "left")
+        return marked.withColumn(name, salt).drop("_hash", "_salts")
+
+
+def _key_hash(key: Sequence[str]) -> Column:
+    """As text, a key hashes alike in a table that holds it in a wider integer type."""
+    return F.xxhash64(*(F.col(name).cast("string") for name in key))

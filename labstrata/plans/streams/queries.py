@@ -28,6 +28,8 @@ from labstrata.streaming.run import run_incrementally
 # After the last load the clock moves on by this much, which is longer than any job waits.
 QUIET_PERIOD = timedelta(days=60)
 
+DELIVERIES_BEFORE_STOP = 3
+
 Job = Callable[[SparkSession, Inbox, LakeConfig], None]
 
 
@@ -141,8 +143,8 @@ def _replay(spark: SparkSession, data_dir: str, lake: LakeConfig, job: Job, *spe
 def _replay_files(
     spark: SparkSession, data_dir: str, lake: LakeConfig, job: Callable[[SparkSession, LakeConfig], None]
 ) -> None:
-    """Run the job after the first delivery, after the next two, and after all the rest."""
+    """Run the job after the first few deliveries, and resume it after all the rest."""
     deliveries = deliver_files(inputs.stage_lines(spark, data_dir), lake.stage)
-    for days in (1, 2, None):
+    for days in (DELIVERIES_BEFORE_STOP, None):
         if list(islice(deliveries, days)):
             job(spark, lake)

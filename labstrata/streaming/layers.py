@@ -4,9 +4,12 @@ What these jobs remember is the stored table itself. Repeats may come any number
 a state store would have to hold a second copy of the whole table and could never let go of it.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from labstrata.concurrency import concurrently
 from labstrata.hospital import EXAMS
 from labstrata.lake.config import HOT, REJECTED, LakeConfig
 from labstrata.lake.merge import collection_month
@@ -67,8 +70,8 @@ def curate_and_publish_arrivals(
             write_service(rows, spec, staging)
 
         apply_once(batch.sparkSession, lake.service, name, write)
-        for table in tables:
-            _append_curated(raw[table.name], name, lake, table)
+        appends = [partial(_append_curated, raw[table.name], name, lake, table) for table in tables]
+        concurrently(batch.sparkSession, appends)
 
     arrivals = stack(inbox.stream(spark, table).select(F.struct("*").alias(table.name)) for table in tables)
     handle_batches(arrivals, lake, f"curate-and-publish-{spec.name}", store)

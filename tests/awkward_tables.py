@@ -91,7 +91,7 @@ FILES = {
         "p3|M||BR|SP|X|1",
     ],
     "B_Pacientes_1.csv": [
-        "cd_uf|nu_lote|cd_municipio|cd_pais|aa_nascimento|id_paciente",
+        "cd_uf|nu.lote|cd_municipio|cd_pais|aa_nascimento|id_paciente",
         "07|9|X|BR| 1971 |p2",
     ],
     "C_Pacientes_1.csv": [PATIENT_HEADER],
@@ -171,7 +171,12 @@ def _exams(chance):
         if visit < 12:
             copies += [row | {"id_paciente": f"chain {visit + step}"} for row in panel for step in (0, 1)]
     corrections = [_resent(row, 7) | {"de_resultado": "5"} for row in rows[::97]]
-    return _spoilt(chance, rows, ODD_EXAM_VALUES) + copies + corrections
+    extremes = [
+        exam(f"extreme {number}", de_analito=analyte, de_resultado=result)
+        for number, value in enumerate(["999999999,999999", "-999999999"] * 4)
+        for analyte, result in [("Plaquetas", value), ("COVID-19 PCR", "Detectado")]
+    ]
+    return _spoilt(chance, rows, ODD_EXAM_VALUES) + copies + corrections + extremes
 
 
 def _stage_lines(chance):

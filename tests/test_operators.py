@@ -1,12 +1,14 @@
 """The general operators, against brute force on small random inputs with one dominant key."""
 
 import random
+import re
 import statistics
 from collections import Counter, defaultdict
 from fractions import Fraction
 from itertools import combinations, product
 from math import ceil
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -45,20 +47,29 @@ def groups_by_brute_force(edges):
 
 @pytest.mark.parametrize("how", ["inner", "left"])
 def test_a_salted_join_gives_the_rows_of_a_plain_one(spark, no_broadcast, chance, how):
-    keys = [chance.choice([0, None, chance.randrange(50)]) for _ in range(9000)]
-    facts = frame(spark, key=keys, fact=[number % 7 for number in range(9000)])
-    entities = frame(spark, key=[0, None, *range(40)], entity=list(range(42)))
-    entities = entities.withColumn("key", F.col("key").cast("int"))
+    keys = [0] * 3000 + [None] * 3000 + [chance.randrange(50) for _ in range(500)]
+    facts = frame(spark, key=keys, fact=[number % 7 for number in range(len(keys))])
+    keys = [0, None, *range(40), *[1] * 3000]
+    entities = frame(spark, key=pa.array(keys, "int32"), entity=list(range(len(keys))))
     joined = join_skewed(facts, entities, ["key"], how)
     assert bag(joined) == bag(facts.join(entities, "key", how))
-    assert "_salt" in plan_of(joined)
+    assert "_fact_salt" in plan_of(joined)
+    assert ("_entity_salt" in plan_of(joined)) == (how == "inner")
 
 
-def test_a_salted_join_spreads_even_exact_copies(spark, no_broadcast, configure):
+def test_a_key_that_is_hot_on_both_sides_gives_each_pair_once(spark, no_broadcast):
+    facts, entities = (spark.range(2000).select(F.lit("hot"), "id").toDF("key", name) for name in "ab")
+    joined = join_skewed(facts, entities, ["key"])
+    assert "_fact_salt" in plan_of(joined) and "_entity_salt" in plan_of(joined)
+    assert tuple(joined.agg(F.count("*"), F.sum(F.col("a") * F.col("b"))).first()) == (2000**2, 1999000**2)
+
+
+@pytest.mark.parametrize("order", [1, -1], ids=["facts", "entities"])
+def test_a_salted_join_spreads_even_exact_copies(spark, no_broadcast, configure, order):
     configure("spark.sql.adaptive.enabled", "false")
     configure("spark.sql.shuffle.partitions", "16")
-    facts = spark.range(0, 60_000, numPartitions=40).select((F.col("id") * (F.col("id") % 2)).alias("id"))
-    joined = join_skewed(facts, spark.range(60_000), ["id"])
+    copies = spark.range(0, 60_000, numPartitions=40).select((F.col("id") * (F.col("id") % 2)).alias("id"))
+    joined = join_skewed(*[copies, spark.range(60_000)][::order], ["id"])
     rows_per_task = bag(joined, F.spark_partition_id())
     assert rows_per_task.total() == 60_000 and max(rows_per_task.values()) < 60_000 / 5
 
@@ -67,7 +78,8 @@ def test_rows_that_only_look_small_are_not_broadcast(spark, configure):
     configure("spark.sql.autoBroadcastJoinThreshold", "20k")
     copies = materialize(spark.range(100_000).select(F.lit(1).alias("id"), F.lit("copy").alias("text")))
     assert not fits_broadcast(copies) and fits_broadcast(copies.limit(10))
-    assert "Broadcast" not in plan_of(join_skewed(spark.range(10), copies, ["id"]))
+    plan = plan_of(join_skewed(spark.range(10), copies, ["id"]))
+    assert "SortMergeJoin" in plan and not re.search("BroadcastHashJoin.*Inner", plan)
 
 
 def test_all_rows_of_the_latest_version_stay(spark, no_broadcast, chance):
