@@ -11,6 +11,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
 from labstrata.hospital import TABLES, exams_by_patient
+from labstrata.lake.compact import compact
 from labstrata.lake.config import ConfigError, LakeConfig
 from labstrata.lake.ingest import ingest_archives, ingest_stage
 from labstrata.lake.normalize import UndeclaredTableError, normalize
@@ -78,6 +79,14 @@ def _publish(options: argparse.Namespace) -> None:
     publish(_session(options), lake, exams_by_patient(options.date.year))
 
 
+def _compact(options: argparse.Namespace) -> None:
+    """Merge the small files that appends have left in the service table and its extract."""
+    lake, spark, spec = _lake(options), _session(options), exams_by_patient(date.today().year)
+    compact(spark, lake.service_table(spec.name), spec.partition_by)
+    for extract in spec.extracts:
+        compact(spark, lake.service_table(extract.name), [])
+
+
 def _check(options: argparse.Namespace) -> None:
     """Show how the stage folder's files would be routed, and their header and line problems."""
     lake, spark = _lake(options), _session(options)
@@ -135,6 +144,7 @@ def _parser() -> argparse.ArgumentParser:
     add("append", _append, lake, dated)
     add("normalize", _normalize, lake)
     add("publish", _publish, lake, dated)
+    add("compact", _compact, lake)
     add("check", _check, lake, dated, shown)
     add("report", _report, lake, shown).add_argument("--service-path", help="the service folder alone")
     add("queries", _queries)

@@ -7,7 +7,7 @@ from labstrata.clinical.observations import DAY, SERIES, dated, measured
 from labstrata.functions.numbers import exact_mean, signed_log
 from labstrata.hospital import PATIENT_ID
 from labstrata.operators.joins import join_groups
-from labstrata.operators.ranking import magnitude_slice, with_positions
+from labstrata.operators.ranking import with_rank
 from labstrata.sources.scratch import materialize
 
 # Degrees of freedom of the Student distributions: their heavy tails cap what one result can say.
@@ -21,7 +21,7 @@ QUARTILE_DEVIATIONS = 0.6745
 
 
 def rank_collections(exams: DataFrame, min_analytes: int = 3, min_series_days: int = 30) -> DataFrame:
-    """The collections that can be compared with their patient's other days, most suspect first.
+    """The collections that can be compared with their patient's other days, ranked by suspicion.
 
     Each result gives a log-likelihood ratio: how likely it is for anyone, against how likely it is
     given the patient's other days. Analytes that are personal and stable thus weigh most. `score`
@@ -44,10 +44,7 @@ def rank_collections(exams: DataFrame, min_analytes: int = 3, min_series_days: i
         )
         .where(F.col("analytes") >= min_analytes)
     )
-    falling = -F.col("score")
-    order = [falling, F.col(PATIENT_ID), F.col(DAY)]
-    ranked = with_positions(collections, [], order, magnitude_slice(falling), F.lit(1))
-    return ranked.select(F.col("position").alias("suspicion_rank"), *collections.columns)
+    return with_rank(collections, "score", "suspicion_rank").select("suspicion_rank", *collections.columns)
 
 
 def _with_own_history(exams: DataFrame) -> DataFrame:

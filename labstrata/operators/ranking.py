@@ -69,3 +69,11 @@ def quantile(share: Fraction) -> Column:
     """Aggregate of ranked values: the one at position n * share, rounded up and counted from 1."""
     reached = F.col("position") * share.denominator >= F.col("total") * share.numerator
     return F.min(F.when(reached & (F.col("weight") > 0), F.col("value")))
+
+
+def with_rank(rows: DataFrame, score: str, name: str) -> DataFrame:
+    """Add each row's rank among all rows by falling score; equal scores share their rank."""
+    rows = rows.withColumn("value", -F.col(score))
+    rank = F.col("position") - F.col("weight") + 1
+    ranks = ranked_values(value_counts(rows, []), []).select("value", rank.alias(name))
+    return join_groups(rows, ranks, ["value"]).drop("value")

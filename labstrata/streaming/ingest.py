@@ -1,7 +1,8 @@
 """Loading stage files as they arrive, each exactly once.
 
 Senders deliver into one subfolder per day, `STAGE/yyyy-MM-dd/`, so a name that comes again on a
-later day is a new file. A file must appear there complete, for instance by being renamed into it.
+later day is a new file, while one that comes again on the same day stays there unloaded. A file
+must appear complete, for instance by being renamed into the folder.
 """
 
 import posixpath

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from labstrata.operators.components import connected_components, links_by_shared_key
 from labstrata.operators.joins import fits_broadcast, join_skewed
 from labstrata.operators.moments import correlation_matrix, describe_values
-from labstrata.operators.ranking import quantile, ranked_values, value_counts
+from labstrata.operators.ranking import quantile, ranked_values, value_counts, with_rank
 from labstrata.operators.sampling import mark_sample
 from labstrata.operators.spelling import one_edit_links
 from labstrata.operators.trimming import trim_outliers
@@ -105,6 +105,12 @@ def test_quantiles_are_exact_at_any_scale(spark, chance):
     }
 
 
+def test_equal_scores_share_their_rank(spark, chance):
+    scores = [chance.choice([0.0, round(chance.gauss(0, 50), 1)]) for _ in range(600)]
+    expected = Counter((score, 1 + sum(other > score for other in scores)) for score in scores)
+    assert bag(with_rank(frame(spark, score=scores), "score", "rank")) == expected
+
+
 def test_the_spread_of_large_close_values_is_not_lost(spark):
     values = [999_999_999.25, 999_999_999.5, 999_999_999.5, 999_999_999.75]
     described = describe_values(value_counts(frame(spark, key=[0] * 4, value=values), ["key"]), ["key"])

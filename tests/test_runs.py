@@ -14,8 +14,9 @@ from labstrata.plans.catalog import QUERIES
 from labstrata.sources.tables import read_table
 from tests.builders import EXAM_HEADER, LOADED, PATIENT_HEADER, bag, fail, file_names, put_files, zipped
 
+EXAM_LINES = [EXAM_HEADER, "p1|01/03/2024|WARD|Urina|Cor|Amarelo  CLARO||", "p1|short"]
 DELIVERY = {
-    "A_Exames_1.csv": [EXAM_HEADER, "p1|01/03/2024|WARD|Urina|Cor|Amarelo  CLARO||", "p1|short"],
+    "A_Exames_1.csv": EXAM_LINES,
     "A_Pacientes_1.csv": [PATIENT_HEADER, "p1|F|1980|BR|SP|MMMM|CCCC"],
 }
 STEPS = ["load", "archive", "normalize exames", "normalize pacientes", "publish"]
@@ -44,7 +45,7 @@ def test_each_missing_path_is_named():
 def test_a_run_resumes_after_every_step_with_its_own_files_and_date(spark, lake):
     put_files(lake.stage, DELIVERY)
     ran = run_from_stage(spark, lake, LOADED, stop_after="load")
-    put_files(lake.stage, {"B_Exames_2.csv": DELIVERY["A_Exames_1.csv"]})
+    put_files(lake.stage, {"B_Exames_2.csv": EXAM_LINES})
     for step in STEPS[1:]:
         ran += run_from_stage(spark, lake, date(2030, 1, 1), stop_after=step)
     assert ran == STEPS
@@ -101,6 +102,17 @@ def test_command_line_runs_the_jobs_one_by_one(spark, lake, tmp_path, capsys):
     assert reason["missing_fields"] == "de_origem,de_exame,de_resultado"
 
 
+def test_command_line_appends_deliveries_and_compacts_them(spark, lake):
+    where = ["--lake", str(Path(lake.stage).parent)]
+    for day, files in {"2024-03-04": DELIVERY, "2024-03-11": {"A_Exames.csv": EXAM_LINES}}.items():
+        put_files(f"{lake.stage}/{day}", files)
+        assert main(["append", *where]) == 0
+    assert main(["compact", *where]) == 0
+    for table in ("exames_por_pacientes", "exames_por_pacientes_sp"):
+        rows = read_table(spark, lake.service_table(table))
+        assert (rows.count(), len(rows.inputFiles())) == (2, 1)
+
+
 def test_command_line_fails_with_an_exit_code(spark, tmp_path, caplog):
     assert main(["run"]) == 1
     assert "STAGE_PATH, RAW_PATH" in caplog.text
