@@ -20,6 +20,7 @@ from labstrata.lake.report import bar_chart, report
 from labstrata.lake.run import JobFailedError, run_from_archives, run_from_stage
 from labstrata.plans.catalog import QUERIES
 from labstrata.quality import deliveries
+from labstrata.session import with_small_splits
 from labstrata.sources.archives import read_archives
 from labstrata.sources.stage import claim_files, read_lines
 from labstrata.streaming.run import run_incrementally
@@ -161,7 +162,7 @@ def _lake(options: argparse.Namespace) -> LakeConfig:
 
 def _session(options: argparse.Namespace) -> SparkSession:
     builder = SparkSession.builder.appName("labstrata")
-    return (builder.master(options.master) if options.master else builder).getOrCreate()
+    return with_small_splits((builder.master(options.master) if options.master else builder).getOrCreate())
 
 
 def _show(rows: DataFrame, options: argparse.Namespace) -> None:

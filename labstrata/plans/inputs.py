@@ -18,6 +18,7 @@ from labstrata.lake.config import LakeConfig
 from labstrata.lake.normalize import curate
 from labstrata.operators.curation import is_valid, valid_rows
 from labstrata.quality.deliveries import latest_deliveries
+from labstrata.session import with_small_splits
 from labstrata.sources.replay import restore_files
 from labstrata.sources.scratch import new_folder
 from labstrata.sources.storage import Storage
@@ -33,9 +34,10 @@ BATCHES = 3
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One table of a data folder."""
+    """One table of a data folder. Also gives the session small splits, if it hasn't chosen a size."""
     path = f"{data_dir}/{name}"
-    return spark.read.parquet(f"{path}.parquet" if Storage(spark).exists(f"{path}.parquet") else path)
+    reader = with_small_splits(spark).read
+    return reader.parquet(f"{path}.parquet" if Storage(spark).exists(f"{path}.parquet") else path)
 
 
 def raw_patients(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,6 +17,7 @@ from labstrata.functions.lines import (
     without_byte_order_mark,
 )
 from labstrata.operators.joins import join_groups, join_skewed
+from labstrata.operators.shapes import where_parsed
 from labstrata.sources.archives import summarize_archives
 from labstrata.sources.scratch import materialize
 from labstrata.specs import TableSpec
@@ -80,17 +81,13 @@ def header_drift(lines: DataFrame, specs: Mapping[str, TableSpec]) -> DataFrame:
     table = table_of(F.col("file_name"))
     expected = F.coalesce(*(F.when(table == name, F.lit(list(specs[name].columns))) for name in specs))
     names = F.transform(split_fields(F.col("header")), lambda field: F.lower(unquote(field)))
-    headers = file_headers(lines.where(is_csv(F.col("file_name")))).select(
-        *FILE,
-        table.alias("table_name"),
-        expected.alias("expected"),
-        F.coalesce(names, F.array()).alias("found"),
-    )
+    headers = file_headers(lines.where(is_csv(F.col("file_name"))))
+    headers = where_parsed(headers, expected=expected).withColumn("found", F.coalesce(names, F.array()))
     extra = F.filter("found", lambda name: ~F.array_contains("expected", name))
     reordered = F.array_intersect("found", "expected") != F.array_intersect("expected", "found")
-    return headers.where(F.col("table_name").isin(*specs)).select(
+    return headers.select(
         *FILE,
-        "table_name",
+        table.alias("table_name"),
         F.array_join(F.array_except("expected", "found"), ",").alias("missing_columns"),
         F.array_join(extra, ",").alias("extra_columns"),
         reordered.alias("reordered"),

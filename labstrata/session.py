@@ -1,9 +1,22 @@
-"""A session for running the lake on one machine. On a cluster, bring your own."""
+"""Session settings that suit lab data, and a session for running the lake on one machine."""
 
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+MIN_SPLIT_SETTING = "spark.sql.files.openCostInBytes"
+
+
+def with_small_splits(spark: SparkSession) -> SparkSession:
+    """Let file splits be as small as half a megabyte, unless the session has its own setting.
+
+    Spark's smallest split of 4 MB holds over half a million lab rows, so a weekly load would keep
+    only a few cores busy. Tables that fill all cores anyway are split as before.
+    """
+    if spark.conf.get(MIN_SPLIT_SETTING, None) is None:
+        spark.conf.set(MIN_SPLIT_SETTING, "512k")
+    return spark
+
 
 def local_session(cores: int = 8, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A quiet local session whose shuffles and file splits fit so many cores."""
@@ -11,11 +24,9 @@ def local_session(cores: int = 8, settings: Mapping[str, str] | None = None) ->
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.shuffle.partitions": str(cores),
-        # These let a few megabytes of lab rows be read, and written, by several tasks.
-        "spark.sql.files.openCostInBytes": "512k",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8m",
     }
     builder = SparkSession.builder.master(f"local[{cores}]").appName("labstrata")
     spark = builder.config(map=defaults | dict(settings or {})).getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
-    return spark
+    return with_small_splits(spark)

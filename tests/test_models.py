@@ -180,6 +180,19 @@ def test_swapped_samples_rank_above_typing_errors(spark):
     assert suspects == {("0", date(2024, 1, 4)), ("1", date(2024, 1, 4))}
 
 
+def test_swaps_planted_in_realistic_results_rank_high(spark, medium_dir):
+    exams = dated(inputs.exams(spark, medium_dir)).toArrow().to_pandas()
+    one_day_each = exams[PATIENT_DAY].sort_values(PATIENT_DAY).drop_duplicates("id_paciente")
+    swaps = one_day_each.sample(150, random_state=0)
+    swaps = swaps.assign(new_id=np.roll(swaps.id_paciente, 1), new_day=np.roll(swaps[DAY], 1))
+    exams = exams.merge(swaps, how="left")
+    exams["id_paciente"] = exams.new_id.fillna(exams.id_paciente)
+    exams["dt_coleta"] = exams.new_day.fillna(exams[DAY]).astype(str)
+    ranked = rank_collections(exams_frame(spark, exams.to_dict("records"))).toArrow().to_pandas()
+    swapped = ranked.merge(swaps, how="left").new_id.notna()
+    assert swapped.sum() > 20 and roc_auc(swapped, ranked.score) > 0.8
+
+
 def test_mixup_scores_are_finite_and_fall_with_the_rank(spark, data_dir):
     scores = [row.score for row in sorted(queries.detect_sample_mixups(spark, data_dir).collect())]
     assert scores and np.isfinite(scores).all() and scores == sorted(scores, reverse=True)

@@ -5,6 +5,7 @@ import re
 import pytest
 
 from labstrata.plans.catalog import QUERIES
+from labstrata.session import MIN_SPLIT_SETTING, with_small_splits
 from tests.builders import plan_of
 
 ONE_SHUFFLE = [
@@ -53,3 +54,10 @@ def test_scans_read_only_the_rows_and_columns_that_are_needed(spark, small_dir,
     plan = plan_of(QUERIES["days_to_negative"](spark, small_dir))
     assert "EqualTo(de_analito,COVID-19 PCR)" in plan
     assert not re.search("de_unidade|de_valor_referencia|dt_carga", plan)
+
+
+def test_a_session_keeps_its_own_split_size(spark):
+    session = spark.newSession()
+    assert with_small_splits(session).conf.get(MIN_SPLIT_SETTING) == "512k"
+    session.conf.set(MIN_SPLIT_SETTING, "4m")
+    assert with_small_splits(session).conf.get(MIN_SPLIT_SETTING) == "4m"

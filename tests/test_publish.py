@@ -7,10 +7,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from labstrata.hospital import EXAMS, PATIENTS, STATE_EXTRACT, exams_by_patient
-from labstrata.lake.normalize import curate
+from labstrata.lake.normalize import curate, normalize
 from labstrata.lake.publish import publish, service_rows
 from labstrata.lake.report import bar_chart, report
 from labstrata.sources.tables import read_table, write_table
+from labstrata.specs import CleanText, ServiceSpec, TableSpec
 from tests.builders import bag, exam, exams_frame, frame, patient, patients_frame, plan_of
 
 SERVICE = exams_by_patient(2024)
@@ -66,6 +67,16 @@ def test_a_dominant_partition_is_written_by_several_tasks(spark, lake, configure
     assert files[:2] == [1, 1] and files[2] >= 4
 
 
+def test_other_tables_need_only_their_declarations(spark, lake):
+    stays = TableSpec("stays", required=("ward_id", "outcome"), cleaning={"outcome": CleanText()})
+    wards = TableSpec("wards", required=("id", "site"))
+    write_table(frame(spark, ward_id=[0, 0, 1], outcome=[" Went  HOME", " ", "x"]), lake.raw_table("stays"))
+    write_table(frame(spark, id=[0, 1], site=[7, None]), lake.raw_table("wards"))
+    normalize(spark, lake, {"stays": stays, "wards": wards})
+    publish(spark, lake, ServiceSpec("stays_by_ward", stays, "ward_id", wards, "id", partition_by=("site",)))
+    assert bag(read_table(spark, lake.service_table("stays_by_ward"))) == {(0, "went home", 7): 1}
+
+
 def test_a_column_that_both_sides_have_is_kept_twice(spark):
     exams = exams_frame(spark, [exam()]).withColumn("nu_lote", F.lit("e"))
     patients = patients_frame(spark, [patient()]).withColumn("nu_lote", F.lit("p"))
