@@ -47,10 +47,11 @@ class Ftrl:
 
     def fit(self, sample: DataFrame, featurize: Featurizer, n_features: int) -> np.ndarray:
         """A weight per feature and then the intercept, learned from rows of `text` and `label`."""
-        train = partial(self._train, featurize=featurize, n_features=n_features)
+        train = partial(self.train, featurize=featurize, n_features=n_features)
         return mix_parameters(sample, train, n_features + 1, SHARD_ROWS)
 
-    def _train(self, shard: pa.Table, featurize: Featurizer, n_features: int) -> np.ndarray:
+    def train(self, shard: pa.Table, featurize: Featurizer, n_features: int) -> np.ndarray:
+        """The weights that one task learns from its shard, updating after every text."""
         examples = []
         for part in chunks(shard["text"]):
             rows = featurize(shard["text"][part])

@@ -15,35 +15,42 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from labstrata.llm.frames import settle
-from labstrata.llm.logistic import Ftrl, SparseRows, count_features, probability
+from labstrata.llm.logistic import Featurizer, Ftrl, SparseRows, count_features, probability
 from labstrata.llm.training import ArrayModel, labelled_sample
-from labstrata.llm.words import VERBATIM, buckets, chunks, code_points, ngram_hashes, utf8
+from labstrata.llm.words import buckets, chunks, code_points, ngram_hashes, utf8
 
 MAX_ROWS = 20_000
 NGRAM_LENGTHS = range(3, 7)
 FEATURE_BITS = 22
 THRESHOLD = 0.3
-OPTIMIZER = Ftrl(alpha=0.1, beta=1.0, l1=0.5, l2=1.0, epochs=10)
+OPTIMIZER = Ftrl(alpha=0.3, beta=1.0, l1=1.0, l2=1.0, epochs=20)
+
+# An n-gram's effect in one text levels off at this many occurrences, so that spam can't outvote a class.
+SATURATION = 8
 
 # Imagined sightings of every n-gram, shared between the classes like all real ones.
-SMOOTHING = 2.0
+SMOOTHING = 16.0
 
-# An n-gram's ratio is used if its G statistic reaches this; chance alone does so once in a thousand.
-MIN_EVIDENCE = 10.83
+# An n-gram's ratio is used if its G statistic reaches this; chance alone does so once in a hundred.
+MIN_EVIDENCE = 6.63
 
 
 @dataclass(frozen=True, eq=False)
 class ToxicityClassifier(ArrayModel):
-    """Scores a text by which character n-grams it holds at all, so clean text can't dilute an insult.
+    """Scores a text by how much more often it holds telling n-grams than a clean text of its length would.
+
+    Insults hardly occur in clean text, so no amount of it dilutes one, while common n-grams don't pile up.
 
     Attributes:
         ngrams: the hash buckets of the n-grams that tell the classes apart, in order.
-        ratios: their log-count ratios, which are the values of the features.
+        ratios: their log-count ratios, by which their features are scaled.
+        clean_rates: their occurrences per character of clean text.
         weights: one per n-gram, and then the intercept.
     """
 
     ngrams: np.ndarray
     ratios: np.ndarray
+    clean_rates: np.ndarray
     weights: np.ndarray
 
     @classmethod
@@ -63,9 +70,8 @@ class ToxicityClassifier(ArrayModel):
         from, every text scores 0.5.
         """
         sample = labelled_sample(documents, labels, id_column, text, label, max_rows)
-        table = log_count_ratios(sample).toArrow().sort_by("ngram")
-        ngrams, ratios = table["ngram"].to_numpy(), table["ratio"].to_numpy()
-        return cls(ngrams, ratios, optimizer.fit(sample, _featurizer(ngrams, ratios), len(ngrams)))
+        columns = [column.to_numpy() for column in log_count_ratios(sample).toArrow().sort_by("ngram").columns]
+        return cls(*columns, optimizer.fit(sample, _featurizer(*columns), len(columns[0])))
 
     def score(self, documents: DataFrame, text: str = "text", threshold: float = THRESHOLD) -> DataFrame:
         """Add `score`, the probability of being toxic, and `predicted`: 1 from the threshold on, else 0.
@@ -73,39 +79,41 @@ class ToxicityClassifier(ArrayModel):
         Every row is returned, and equal texts score alike. Null and empty texts have no features
         and get the intercept's score.
         """
-        featurize = _featurizer(self.ngrams, self.ratios)
+        featurize = _featurizer(self.ngrams, self.ratios, self.clean_rates)
         scored = documents.withColumn("score", probability(text, featurize, self.weights))
         return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
 
 
 def log_count_ratios(sample: DataFrame) -> DataFrame:
-    """Per telling `ngram`, the `ratio`: the logarithm of its share in toxic texts over that in others.
+    """Per telling `ngram`: the log `ratio` of its shares in toxic and clean texts, and its `clean_rate`.
 
     There are at most 2 ** FEATURE_BITS rows, and none unless the sample has texts of both classes.
     """
     counts = settle(
-        sample.mapInArrow(_count_texts, "ngram long, clean long, toxic long")
+        sample.mapInArrow(_count_texts, "ngram long, clean long, toxic long, squares long")
         .groupBy("ngram")
-        .agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
+        .agg(*(F.sum(name).alias(name) for name in ("clean", "toxic", "squares")))
     )
     clean, toxic = F.col("clean"), F.col("toxic")
     all_clean, all_toxic = counts.agg(F.sum(clean), F.sum(toxic)).first()
     if not (all_clean and all_toxic):
-        return counts.select("ngram", F.lit(0.0).alias("ratio")).limit(0)
+        return counts.select("ngram", F.lit(0.0).alias("ratio"), F.lit(0.0).alias("clean_rate")).limit(0)
     prior = all_toxic / (all_clean + all_toxic)
 
     def surprise(count: Column, share: float) -> Column:
         return F.when(count > 0, 2 * count * F.log(count / (share * (clean + toxic)))).otherwise(0.0)
 
     ratio = F.log((toxic / prior + SMOOTHING) / (clean / (1 - prior) + SMOOTHING))
-    is_telling = surprise(toxic, prior) + surprise(clean, 1 - prior) >= MIN_EVIDENCE
-    return counts.where(is_telling).select("ngram", ratio.alias("ratio"))
+    # Occurrences within one text aren't independent, so a bursty n-gram needs more of them.
+    burstiness = F.col("squares") / (clean + toxic)
+    is_telling = surprise(toxic, prior) + surprise(clean, 1 - prior) >= MIN_EVIDENCE * burstiness
+    characters = sample.where(F.col("label") == 0).agg(F.sum(F.length("text"))).first()[0]
+    return counts.where(is_telling).select("ngram", ratio.alias("ratio"), (clean / characters).alias("clean_rate"))
 
 
 def _ngrams(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """For each length, the text and bucket of every n-gram. Texts are lower-cased and put between spaces."""
-    padded = [b" " + b" ".join(text.split()) + b" " for text in utf8(pc.utf8_lower(texts))]
-    characters = [code_points(text.translate(VERBATIM)) for text in padded]
+    characters = [code_points(b" ".join([b"", *text.split(), b""])) for text in utf8(pc.utf8_lower(texts))]
     owners = np.repeat(np.arange(len(texts)), [len(text) for text in characters])
     for length, hashes in ngram_hashes(np.concatenate(characters), max(NGRAM_LENGTHS)):
         if length in NGRAM_LENGTHS:
@@ -114,28 +122,31 @@ def _ngrams(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
 
 
 def _count_texts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """In how many of a partition's clean and toxic texts each n-gram occurs."""
-    counts = np.zeros((2, 1 << FEATURE_BITS), np.int64)
+    """Each n-gram's counts in a partition's clean and toxic texts, and the sum of their squares."""
+    sums = np.zeros((3, 1 << FEATURE_BITS), np.int64)
     for batch in batches:
         for part in chunks(batch["text"]):
             rows = count_features(*map(np.concatenate, zip(*_ngrams(batch["text"][part]))))
-            labels = batch["label"][part].to_numpy().astype(np.int64)
-            np.add.at(counts.reshape(-1), labels[rows.owners] << FEATURE_BITS | rows.features, 1)
-    seen = np.flatnonzero(counts[0] | counts[1])
-    yield pa.record_batch({"ngram": seen, "clean": counts[0, seen], "toxic": counts[1, seen]})
+            labels, counts = batch["label"][part].to_numpy().astype(np.int64), np.minimum(rows.values, SATURATION)
+            np.add.at(sums.reshape(-1), labels[rows.owners] << FEATURE_BITS | rows.features, counts)
+            np.add.at(sums[2], rows.features, counts**2)
+    seen = np.flatnonzero(sums[2])
+    yield from pa.table([seen, *sums[:, seen]], ["ngram", "clean", "toxic", "squares"]).to_batches(1 << 16)
 
 
-def _featurizer(ngrams: np.ndarray, ratios: np.ndarray) -> partial[SparseRows]:
+def _featurizer(ngrams: np.ndarray, ratios: np.ndarray, clean_rates: np.ndarray) -> Featurizer:
     is_telling = np.zeros(1 << FEATURE_BITS, bool)
     is_telling[ngrams] = True
-    return partial(_features, is_telling=is_telling, ngrams=ngrams, ratios=ratios)
-
 
-def _features(texts: pa.Array, is_telling: np.ndarray, ngrams: np.ndarray, ratios: np.ndarray) -> SparseRows:
-    found = []
-    for owners, hashed in _ngrams(texts):
-        telling = np.flatnonzero(is_telling[hashed])
-        found.append((owners[telling], hashed[telling]))
-    rows = count_features(*map(np.concatenate, zip(*found)))
-    features = np.searchsorted(ngrams, rows.features)
-    return SparseRows(rows.owners, features, ratios[features])
+    def featurize(texts: pa.Array) -> SparseRows:
+        found = []
+        for owners, hashed in _ngrams(texts):
+            telling = np.flatnonzero(is_telling[hashed])
+            found.append((owners[telling], hashed[telling]))
+        owners, hashed, counts = count_features(*map(np.concatenate, zip(*found)))
+        features = np.searchsorted(ngrams, hashed)
+        expected = clean_rates[features] * pc.utf8_length(texts).fill_null(0).to_numpy()[owners]
+        excess = np.log(np.clip((1 + counts) / (1 + expected), 1, 1 + SATURATION))
+        return SparseRows(owners, features, ratios[features] * excess)
+
+    return featurize
