@@ -32,6 +32,7 @@ PARAGRAPH_BREAK = r"\n(?:\s*\n|(?<=[.!?]\r?\n))"
 MAX_ROWS = 400
 VARIANTS = 24
 MAX_DROPOUT = 0.15
+STRAY_WORDS = 6
 HELD_OUT_SHARE = 0.2
 REGULARIZATION = 1e-4
 MAX_ITERATIONS = 25
@@ -150,7 +151,7 @@ class LicenseScanner(StoredModel):
         """Rows of `label`, `features` and `is_held_out`.
 
         Every template and lookalike is varied: put between common phrases, robbed of a few words,
-        and, half of the time, set into an ordinary paragraph.
+        mixed with stray words of other templates and, half of the time, set into an ordinary paragraph.
         """
         background = settle(
             bounded_sample(texts.dropna(), max_rows)
@@ -169,7 +170,9 @@ class LicenseScanner(StoredModel):
         dropout = MAX_DROPOUT * variant / VARIANTS
         words = _words(F.concat_ws(" ", opening, "wording", closing))
         words = F.filter(words, lambda _, place: uniform(seed, F.lit("dropout"), place) >= dropout)
-        features = F.array_union(self._features(_ngrams(words)), F.coalesce("context", F.array()))
+        unigrams = _literal([ngram for ngram in self.vocabulary if " " not in ngram], "array<string>")
+        strays = F.transform(F.array_repeat(seed, variant % STRAY_WORDS), lambda draw, i: _pick(unigrams, i, draw))
+        features = F.array_union(self._features(F.concat(_ngrams(words), strays)), F.coalesce("context", F.array()))
         varied = (
             wordings.unionByName(lookalikes)
             .withColumn("variant", F.explode(F.sequence(F.lit(0), F.lit(VARIANTS - 1))))
@@ -189,6 +192,7 @@ class LicenseScanner(StoredModel):
             featuresCol="vector",
             family="multinomial",
             regParam=REGULARIZATION,
+            standardization=False,
             maxIter=MAX_ITERATIONS,
         ).fit(vectors.coalesce(TRAINING_TASKS))
         weights = model.coefficientMatrix.toArray().T.tolist()
