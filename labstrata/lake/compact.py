@@ -4,7 +4,6 @@ import posixpath
 import uuid
 from collections.abc import Sequence
 from math import ceil
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -13,7 +12,7 @@ from labstrata.operators.joins import join_groups
 from labstrata.sources.changes import apply_once, finish_changes
 from labstrata.sources.scratch import materialize
 from labstrata.sources.storage import Storage
-from labstrata.sources.tables import read_table, write_as_laid_out
+from labstrata.sources.tables import files_of, read_table, write_as_laid_out
 
 MAX_FILE_ROWS = 1_000_000
 
@@ -44,12 +43,12 @@ def compact(
 
     def write(staging: str) -> list[str]:
         plan = materialize(_files_to_rewrite(files, partition_by, max_file_rows))
-        replaced = [unquote(row[0]).split("/") for row in plan.select("_file").collect()]
+        replaced = files_of(plan.select(F.col("_file").alias("file")), partition_by)
         if replaced:
             slot = F.pmod(F.xxhash64("_file", "_run"), "_slots")
             packed = join_groups(rows, plan, ["_file"]).repartition(*partition_by, slot).to(stored.schema)
             write_as_laid_out(packed, f"{staging}/{table}", partition_by, maxRecordsPerFile=max_file_rows)
-        return ["/".join([table, *file[-len(partition_by) - 1 :]]) for file in replaced]
+        return [f"{table}/{file}" for file in replaced]
 
     apply_once(spark, folder, f"compact-{uuid.uuid4().hex}", write)
     return files.groupBy(*partition_by).agg(F.count("*").alias("files_before"))

@@ -20,11 +20,12 @@ from labstrata.specs import LOAD_DATE
 RESULT_IDENTITY = (PATIENT_ID, "dt_coleta", "de_origem", "de_exame", "de_analito")
 
 FIRST_SHARD, LAST_SHARD = date(2000, 1, 1), date(2100, 1, 1)
+PATIENT_SHARDS = 8
 
 
 def current_patients(lake: LakeConfig) -> StoredTable:
     """The table that `merge_patients` keeps."""
-    return StoredTable(lake.curated_table(PATIENTS.name, "current"))
+    return StoredTable(lake.curated_table(PATIENTS.name, "current"), shard=patient_shard)
 
 
 def current_results(lake: LakeConfig) -> StoredTable:
@@ -32,6 +33,11 @@ def current_results(lake: LakeConfig) -> StoredTable:
     return StoredTable(lake.curated_table(EXAMS.name, "current"), shard=collection_month)
 
 
+def patient_shard() -> Column:
+    """The shard of a patient. Even a small table then has several files, and few change for few patients."""
+    return F.pmod(F.xxhash64(PATIENT_ID), PATIENT_SHARDS)
+
+
 def collection_month() -> Column:
     """The shard of an exam. Corrections keep their date, so a load touches only recent months.
 
@@ -53,7 +59,7 @@ def merge_patients(patients: DataFrame, lake: LakeConfig) -> None:
         )
         return winners.select(*batch.columns)
 
-    current_patients(lake).merge(patients.select(*PATIENTS.columns, LOAD_DATE), latest)
+    current_patients(lake).merge(patients.select(*PATIENTS.columns, LOAD_DATE), latest, key=[PATIENT_ID])
 
 
 def merge_results(exams: DataFrame, lake: LakeConfig) -> None:

@@ -1,10 +1,12 @@
 """The publish job: hot facts meet their hot entities in a partitioned table and its extracts."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from labstrata.lake.config import LakeConfig
-from labstrata.operators.joins import join_skewed
+from labstrata.operators.joins import Entities
 from labstrata.sources.tables import read_table, write_table
 from labstrata.specs import Extract, ServiceSpec
 
@@ -17,17 +19,21 @@ def publish(spark: SparkSession, lake: LakeConfig, spec: ServiceSpec) -> None:
 
 
 def service_rows(facts: DataFrame, entities: DataFrame, spec: ServiceSpec) -> DataFrame:
-    """Every pair of a valid fact and a valid entity with equal keys.
+    """Every pair of a valid fact and a valid entity with equal keys."""
+    return service_entities(entities, facts.columns, spec).join(facts.drop(*spec.dropped))
+
+
+def service_entities(entities: DataFrame, fact_columns: Sequence[str], spec: ServiceSpec) -> Entities:
+    """Valid entities in their published columns, ready to be joined with facts.
 
     Where both sides have a column of one name, the entity's gets its table's name as a prefix.
     """
-    facts = facts.drop(*spec.dropped)
     entities = entities.withColumns({name: build() for name, build in spec.derived.items()})
     entities = entities.drop(*spec.dropped)
-    taken = {name.lower() for name in facts.columns} - {spec.entity_key.lower()}
+    taken = {name.lower() for name in fact_columns} - {spec.entity_key.lower()}
     prefixed = {name: f"{spec.entities.name}_{name}" for name in entities.columns if name.lower() in taken}
     entities = entities.withColumnsRenamed(prefixed).withColumnRenamed(spec.entity_key, spec.fact_key)
-    return join_skewed(facts, entities, [spec.fact_key])
+    return Entities(entities, [spec.fact_key])
 
 
 def write_service(rows: DataFrame, spec: ServiceSpec, folder: str) -> None:

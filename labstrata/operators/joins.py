@@ -1,7 +1,8 @@
 """Joins that stay parallel when one key holds a large share of the rows."""
 
 from collections.abc import Sequence
-from functools import reduce
+from dataclasses import dataclass
+from functools import cached_property, reduce
 from operator import and_
 
 from pyspark.sql import Column, DataFrame
@@ -15,6 +16,45 @@ MAX_UNPACKING_FACTOR = 16
 BYTES_PER_FIELD = 16
 
 
+@dataclass(frozen=True)
+class Entities:
+    """The looked-up side of joins on text or integer keys, of which a few may own much of a side.
+
+    Entities that are measured to be small enough are broadcast, and the facts don't move.
+    Otherwise the rows of a side's hot keys are spread over salts, and only those keys' partners are
+    copied to each salt. However many joins follow, the entities are measured only once.
+
+    Finding the hot keys reads each side once more, so pass scans rather than results of shuffles.
+    """
+
+    rows: DataFrame
+    on: Sequence[str]
+
+    def join(self, facts: DataFrame, how: str = "inner", condition: Column | None = None) -> DataFrame:
+        """Inner or left join. A left join spreads only the facts, as copies of them would stay unmatched."""
+        if how not in ("inner", "left"):
+            raise ValueError(f"Copied entities would repeat in a {how} join")
+        if self._are_few:
+            return _join(facts, F.broadcast(self.rows), self.on, how, condition)
+        hot_facts = HotKeys.of(facts, self.on)
+        entities, salts = self.rows, []
+        if hot_facts.salts:
+            salts.append("_fact_salt")
+            facts, entities = hot_facts.spread(facts, salts[-1]), hot_facts.copy(entities, salts[-1])
+        if how == "inner" and self._hot_keys.salts:
+            salts.append("_entity_salt")
+            facts, entities = self._hot_keys.copy(facts, salts[-1]), self._hot_keys.spread(entities, salts[-1])
+        return _join(facts, entities.hint("merge"), [*self.on, *salts], how, condition).drop(*salts)
+
+    @cached_property
+    def _are_few(self) -> bool:
+        return fits_broadcast(self.rows)
+
+    @cached_property
+    def _hot_keys(self) -> HotKeys:
+        return HotKeys.of(self.rows, self.on)
+
+
 def join_skewed(
     facts: DataFrame,
     entities: DataFrame,
@@ -22,28 +62,8 @@ def join_skewed(
     how: str = "inner",
     condition: Column | None = None,
 ) -> DataFrame:
-    """Inner or left equi-join, on text or integer keys of which a few may own much of a side.
-
-    Entities that are measured to be small enough are broadcast, and the facts don't move.
-    Otherwise the rows of a side's hot keys are spread over salts, and only those keys' partners are
-    copied to each salt. A left join spreads only the facts, as copies of them would stay unmatched.
-
-    Finding the hot keys reads each side once more, so pass scans rather than results of shuffles.
-    """
-    if how not in ("inner", "left"):
-        raise ValueError(f"Copied entities would repeat in a {how} join")
-    if fits_broadcast(entities):
-        return _join(facts, F.broadcast(entities), on, how, condition)
-    hot_facts = HotKeys.of(facts, on)
-    hot_entities = HotKeys.of(entities, on) if how == "inner" else HotKeys(on, {})
-    salts = []
-    if hot_facts.salts:
-        salts.append("_fact_salt")
-        facts, entities = hot_facts.spread(facts, salts[-1]), hot_facts.copy(entities, salts[-1])
-    if hot_entities.salts:
-        salts.append("_entity_salt")
-        facts, entities = hot_entities.copy(facts, salts[-1]), hot_entities.spread(entities, salts[-1])
-    return _join(facts, entities.hint("merge"), [*on, *salts], how, condition).drop(*salts)
+    """A single join with `Entities`."""
+    return Entities(entities, on).join(facts, how, condition)
 
 
 def join_groups(

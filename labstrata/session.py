@@ -4,17 +4,22 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+from labstrata.sources.tables import ROW_GROUP_SETTING
+
 MIN_SPLIT_SETTING = "spark.sql.files.openCostInBytes"
 
+SMALL_SPLITS = {MIN_SPLIT_SETTING: "512k", ROW_GROUP_SETTING: "250000"}
+
 
 def with_small_splits(spark: SparkSession) -> SparkSession:
-    """Let file splits be as small as half a megabyte, unless the session has its own setting.
+    """Let file splits and row groups be small, unless the session has its own settings.
 
     Spark's smallest split of 4 MB holds over half a million lab rows, so a weekly load would keep
     only a few cores busy. Tables that fill all cores anyway are split as before.
     """
-    if spark.conf.get(MIN_SPLIT_SETTING, None) is None:
-        spark.conf.set(MIN_SPLIT_SETTING, "512k")
+    for setting, value in SMALL_SPLITS.items():
+        if spark.conf.get(setting, None) is None:
+            spark.conf.set(setting, value)
     return spark
 
 

@@ -1,19 +1,24 @@
 """Changing plain Parquet tables exactly once, even if the job stops halfway.
 
-A change is first written in full to a staging folder. A note then commits it, and its files are
-renamed into the tables. A stop before the note leaves the tables as they were; after it, the next
-reader or writer completes the renames. The tables stay ordinary folders that any tool can read.
+A change is first written in full to a staging folder and described by a note. Its files are then put
+beside those that they replace, one rename of the note switches from the old files to the new, and only
+then do the old ones leave. At any moment the note tells a reader which files to pass over, so reading
+changes nothing; the next writer completes what a stop left undone. Between changes, the tables are
+ordinary folders that any tool can read, and only then do they have their `_SUCCESS` marker.
 
     FOLDER/TABLE/...                        the tables that change together
     FOLDER/_changes/staged/NAME/TABLE/...   new files, until they are moved in
-    FOLDER/_changes/pending/NAME            the note of a committed change
-    FOLDER/_changes/applied/NAME            the same note, once all files are in place
+    FOLDER/_changes/pending/NAME            the note, while the old files count
+    FOLDER/_changes/switched/NAME           the same note, once the new files count
+    FOLDER/_changes/applied/NAME            the same note, once the old files have left
     FOLDER/_changes/retired/NAME/TABLE/...  replaced files; expire them by a retention policy
 
 One job at a time may change a table.
 """
 
-from collections.abc import Callable, Iterable
+import posixpath
+from collections.abc import Callable, Iterable, Iterator
+from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
@@ -22,6 +27,13 @@ from labstrata.sources.storage import Storage, for_each, is_hidden
 COMPLETE_MARKER = "_SUCCESS"
 
 
+class Version(NamedTuple):
+    """How to read a table in mid-change: the files that don't count, and where to look for its notes."""
+
+    skipped_files: list[str]
+    note_folders: list[str]
+
+
 def apply_once(
     spark: SparkSession, folder: str, name: str, write: Callable[[str], Iterable[str] | None]
 ) -> None:
@@ -38,37 +50,56 @@ def apply_once(
     retired = list(write(staging) or ())
     tables = storage.listing(staging).folders
     added = [
-        f"{table}/{file}" for table in tables for file in _table_files(storage, f"{staging}/{table}")
+        f"{table}/{file}" for table in tables for file in storage.data_files(f"{staging}/{table}")
     ]
-    note = {"tables": tables, "added": added, "retired": retired}
+    existing = [table for table in tables if storage.exists(f"{folder}/{table}/{COMPLETE_MARKER}")]
+    note = {"tables": tables, "existing": existing, "added": added, "retired": retired}
     storage.write_note(f"{folder}/_changes/pending/{name}", note)
     finish_changes(storage, folder)
 
 
 def finish_changes(storage: Storage, folder: str) -> None:
-    """Complete the renames of a committed change. Every step here can be repeated."""
+    """Complete the renames of a noted change. Every step here can be repeated."""
     changes = f"{folder}/_changes"
-    for name in storage.listing(f"{changes}/pending").files:
-        note = None if is_hidden(name) else storage.read_note(f"{changes}/pending/{name}")
-        if note is None:
-            continue
+    for name, note in _notes(storage, f"{changes}/pending"):
         markers = [f"{table}/{COMPLETE_MARKER}" for table in note["tables"]]
         _move_remaining(storage, markers, folder, f"{changes}/retired/{name}")
-        _move_remaining(storage, note["retired"], folder, f"{changes}/retired/{name}")
         _move_remaining(storage, note["added"], f"{changes}/staged/{name}", folder)
-        for marker in markers:
-            storage.touch(f"{folder}/{marker}")
-        _move_remaining(storage, [name], f"{changes}/pending", f"{changes}/applied")
+        _move_remaining(storage, [name], f"{changes}/pending", f"{changes}/switched")
+    for name, note in _notes(storage, f"{changes}/switched"):
+        _move_remaining(storage, note["retired"], folder, f"{changes}/retired/{name}")
+        for table in note["tables"]:
+            staged = f"{changes}/staged/{name}/{table}"
+            descriptions = [file for file in storage.listing(staged).files if file.endswith(".json")]
+            _move_remaining(storage, descriptions, staged, f"{folder}/{table}")
+            storage.touch(f"{folder}/{table}/{COMPLETE_MARKER}")
+        _move_remaining(storage, [name], f"{changes}/switched", f"{changes}/applied")
+
+
+def version_in_change(storage: Storage, path: str) -> Version | None:
+    """The whole old or whole new table, if a change of it is under way and there is such a table."""
+    folder, table = posixpath.split(path)
+
+    def own(files: list[str]) -> list[str]:
+        return [file.removeprefix(f"{table}/") for file in files if file.startswith(f"{table}/")]
+
+    for _, note in _notes(storage, f"{folder}/_changes/pending"):
+        if table in note["existing"]:
+            return Version(own(note["added"]), [path])
+    for name, note in _notes(storage, f"{folder}/_changes/switched"):
+        if table in note["tables"]:
+            return Version(own(note["retired"]), [f"{folder}/_changes/staged/{name}/{table}", path])
+    return None
 
 
-def _table_files(storage: Storage, table: str) -> list[str]:
-    """A staged table's data files and the notes that describe it."""
-    notes = [name for name in storage.listing(table).files if name.endswith(".json")]
-    return storage.data_files(table) + notes
+def _notes(storage: Storage, folder: str) -> Iterator[tuple[str, dict]]:
+    for name in storage.listing(folder).files:
+        if not is_hidden(name) and (note := storage.read_note(f"{folder}/{name}")):
+            yield name, note
 
 
 def _move_remaining(storage: Storage, files: list[str], source: str, target: str) -> None:
-    """Move the files that an earlier attempt, or a reader helping out, hasn't moved yet."""
+    """Move the files that an earlier attempt, or the writer of a neighbouring table, hasn't moved yet."""
 
     def move(file: str) -> None:
         path = f"{source}/{file}"

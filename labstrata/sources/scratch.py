@@ -3,14 +3,18 @@
 import re
 import tempfile
 import uuid
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
 from labstrata.sources.storage import Storage
-from labstrata.sources.tables import PARQUET_OPTIONS
+from labstrata.sources.tables import parquet_options
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# The folder that `materialize` made for each of its results.
+_own_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The cluster's checkpoint folder. Only a single-machine session may do without one."""
@@ -36,13 +40,21 @@ def scratch_folder(spark: SparkSession) -> str:
     return folder
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, row_group_rows: int | None = None) -> DataFrame:
     """Compute the rows once and continue from a written copy.
 
     Unlike a cache, the copy survives the loss of executors, cuts the lineage, and tells the
     optimizer its true size, so that a broadcast is chosen on a measurement and not on a guess.
     """
     spark = rows.sparkSession
-    path = f"{scratch_folder(spark)}/rows"
-    rows.write.options(**PARQUET_OPTIONS).parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    folder = scratch_folder(spark)
+    rows.write.options(**parquet_options(rows, row_group_rows)).parquet(f"{folder}/rows")
+    copy = spark.read.schema(rows.schema).parquet(f"{folder}/rows")
+    _own_folders[copy] = folder
+    return copy
+
+
+def discard(rows: DataFrame) -> None:
+    """Free a result of `materialize` that nothing will read again. Any other DataFrame is left alone."""
+    if folder := _own_folders.pop(rows, None):
+        Storage(rows.sparkSession).remove_temporary_folder(folder)

@@ -1,6 +1,6 @@
 """Listing, moving and marking files on any file system that Spark can reach.
 
-Only names, headers and small notes pass through here; table contents never do.
+Only names and small notes pass through here; table contents never do.
 """
 
 import json
@@ -76,11 +76,6 @@ class Storage:
         system, location = self._resolve(path)
         return system.exists(location)
 
-    def size(self, path: str) -> int:
-        """The bytes in all files at or below the path."""
-        system, location = self._resolve(path)
-        return system.getContentSummary(location).getLength()
-
     def make_folder(self, path: str) -> None:
         """Create the folder and its parents unless they exist."""
         system, location = self._resolve(path)
@@ -106,6 +101,31 @@ class Storage:
                 level += [f"{prefix}{name}/" for name in folders if not is_hidden(name)]
         return found
 
+    def file_sizes(self, folder: str) -> dict[str, int]:
+        """The bytes of every file at any depth of the folder, by relative path; only checksums are left out."""
+        system, location = self._resolve(folder)
+        sizes = {}
+        for status in system.listStatus(location) if system.exists(location) else ():
+            name = status.getPath().getName()
+            if status.isDirectory():
+                sizes |= {f"{name}/{file}": size for file, size in self.file_sizes(f"{folder}/{name}").items()}
+            elif not (name.startswith(".") and name.endswith(".crc")):
+                sizes[name] = status.getLen()
+        return sizes
+
+    def replace(self, source: str, target: str) -> None:
+        """Rename a file over another in one step.
+
+        On a local disk, Hadoop keeps a checksum beside each file that it wrote. That of the old file is
+        emptied first, so that a stop never leaves a file with the wrong one.
+        """
+        old, new = ("{}/.{}.crc".format(*posixpath.split(path)) for path in (target, source))
+        if self.exists(old):
+            self.touch(old)
+        self.move(source, target)
+        if self.exists(new):
+            self.move(new, old)
+
     def move(self, source: str, target: str) -> None:
         """Rename a file or folder, creating the target's parents and replacing a file there."""
         system, old = self._resolve(source)
@@ -123,7 +143,7 @@ class Storage:
             raise OSError(f"Could not move {source} to {target}") from error
 
     def can_concatenate(self, path: str) -> bool:
-        """Whether the path's file system can join files by itself, as HDFS and local disks can."""
+        """Whether the path's file system can join files by itself, as HDFS can."""
         system, location = self._resolve(path)
         return system.hasPathCapability(location, "fs.capability.paths.concat")
 
@@ -180,3 +200,10 @@ class Storage:
             raise FileExistsError(path)
         system.mkdirs(location)
         system.deleteOnExit(location)
+
+    def remove_temporary_folder(self, path: str) -> None:
+        """Remove a folder early, but only if this application made it with `make_temporary_folder`."""
+        location = self._path(path)
+        system = location.getFileSystem(self._settings)
+        if system.cancelDeleteOnExit(location):
+            system.delete(location, True)

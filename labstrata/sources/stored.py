@@ -8,10 +8,11 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from labstrata.functions.hashing import fingerprint
 from labstrata.operators.winners import without_known
 from labstrata.sources.changes import apply_once
 from labstrata.sources.storage import Storage
-from labstrata.sources.tables import has_table, read_table, write_table
+from labstrata.sources.tables import files_of, has_table, read_table, write_table
 
 SHARD = "shard"
 
@@ -39,41 +40,63 @@ class StoredTable:
         """The current rows."""
         return read_table(spark, self.path).drop(SHARD)
 
-    def merge(self, batch: DataFrame, resolve: Combine, name: str | None = None) -> None:
-        """Replace the stored rows that the batch could affect by `resolve(stored, batch)`."""
-        self._update(batch, resolve, name, replace=True)
+    def merge(
+        self, batch: DataFrame, resolve: Combine, name: str | None = None, key: Sequence[str] = ()
+    ) -> None:
+        """Replace the stored rows that the batch could affect by `resolve(stored, batch)`.
+
+        Given a `key` that is unique in the table, only the files that hold one of the batch's keys
+        are read in full and rewritten.
+        """
+
+        def write(staged: str) -> list[str]:
+            files = self._files_in_shards_of(batch)
+            if key and files:
+                digest = fingerprint(*key)
+                stored = self._rows_in(files, batch).withColumns(digest | {"file": F.col("_metadata.file_path")})
+                changed = batch.withColumns(digest).select(*digest).distinct().hint("merge")
+                files = files_of(stored.join(changed, list(digest), "left_semi"), self._partition_by)
+            self._write(resolve(self._rows_in(files, batch), batch), staged)
+            return files
+
+        self._apply(batch.sparkSession, name, write)
 
     def upsert(self, batch: DataFrame, key: Sequence[str], name: str | None = None) -> None:
         """Add the batch's rows, one per key, in place of the stored rows with the same key."""
-        self.merge(batch, lambda stored, new: without_known(stored, new, key).unionByName(new), name)
+        self.merge(batch, lambda stored, new: without_known(stored, new, key).unionByName(new), name, key)
 
     def append_new(self, batch: DataFrame, key: Sequence[str], name: str | None = None) -> None:
         """Add the batch's rows, one per key, whose key isn't stored yet. Nothing is rewritten."""
-        self._update(batch, lambda stored, new: without_known(new, stored, key), name, replace=False)
 
-    def _update(self, batch: DataFrame, combine: Combine, name: str | None, replace: bool) -> None:
-        spark = batch.sparkSession
+        def write(staged: str) -> list[str]:
+            self._write(without_known(batch, self._rows_in(self._files_in_shards_of(batch), batch), key), staged)
+            return []
+
+        self._apply(batch.sparkSession, name, write)
+
+    @property
+    def _partition_by(self) -> list[str]:
+        return [SHARD] if self.shard else []
+
+    def _apply(self, spark: SparkSession, name: str | None, write: Callable[[str], list[str]]) -> None:
         folder, table = posixpath.split(self.path)
 
-        def write(staging: str) -> list[str]:
-            stored, prefixes = self._affected(batch)
-            rows = combine(stored, batch)
-            if self.shard is None:
-                write_table(rows, f"{staging}/{table}")
-            else:
-                write_table(rows.withColumn(SHARD, self.shard()), f"{staging}/{table}", [SHARD])
-            files = Storage(spark).data_files(self.path) if replace else []
-            return [f"{table}/{file}" for file in files if file.startswith(prefixes)]
-
-        apply_once(spark, folder, f"{table}-{name or uuid.uuid4().hex}", write)
-
-    def _affected(self, batch: DataFrame) -> tuple[DataFrame, tuple[str, ...]]:
-        """The stored rows that may share keys with the batch, and how their files' paths start."""
-        if not has_table(batch.sparkSession, self.path):
-            return batch.where(F.lit(False)), ()
-        stored = read_table(batch.sparkSession, self.path)
-        if self.shard is None:
-            return stored, ("",)
-        shards = [row[0] for row in batch.select(self.shard()).distinct().collect()]
-        folders = tuple(f"{SHARD}={shard}/" for shard in shards)
-        return stored.where(F.col(SHARD).isin(shards)).drop(SHARD), folders
+        def write_below(staging: str) -> list[str]:
+            return [f"{table}/{file}" for file in write(f"{staging}/{table}")]
+
+        apply_once(spark, folder, f"{table}-{name or uuid.uuid4().hex}", write_below)
+
+    def _write(self, rows: DataFrame, path: str) -> None:
+        write_table(rows.withColumn(SHARD, self.shard()) if self.shard else rows, path, self._partition_by)
+
+    def _files_in_shards_of(self, batch: DataFrame) -> list[str]:
+        spark = batch.sparkSession
+        files = Storage(spark).data_files(self.path) if has_table(spark, self.path) else []
+        if not files or self.shard is None:
+            return files
+        folders = {f"{SHARD}={shard}" for (shard,) in batch.select(self.shard()).distinct().collect()}
+        return [file for file in files if posixpath.dirname(file) in folders]
+
+    def _rows_in(self, files: list[str], batch: DataFrame) -> DataFrame:
+        """The rows of some of the table's files; none, in the batch's columns, of no files."""
+        return read_table(batch.sparkSession, self.path, files).drop(SHARD) if files else batch.where(F.lit(False))

@@ -1,28 +1,22 @@
 """Parquet tables: one folder each, which is never read as complete while it is half-written."""
 
 import posixpath
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import partial
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from labstrata.concurrency import concurrently
-from labstrata.sources.changes import COMPLETE_MARKER, apply_once, finish_changes
+from labstrata.sources.changes import COMPLETE_MARKER, apply_once, finish_changes, version_in_change
 from labstrata.sources.storage import Storage, is_hidden
 
 SCHEMA_NOTE = "_schema.json"
 
-PARQUET_OPTIONS = {
-    "compression": "snappy",
-    "partitionOverwriteMode": "static",
-    "mapreduce.fileoutputcommitter.marksuccessfuljobs": True,
-    # Lab rows compress to a few bytes, so a row group of the default size would hold over ten
-    # million of them, all of which one task would have to read.
-    "parquet.block.row.count.limit": 250_000,
-    # A row may also be a whole archive, so the writer mustn't wait for a hundred to check its size.
-    "parquet.page.size.row.check.min": 1,
-}
+# Lab rows compress to a few bytes, so a row group of Parquet's default size would hold over ten
+# million of them, all of which one task would have to read. This session setting caps their number.
+ROW_GROUP_SETTING = "spark.labstrata.rowGroupRows"
 
 # Spark's streaming sink lists its finished files here, and readers see only those.
 STREAM_LOG = "_spark_metadata"
@@ -32,13 +26,30 @@ class IncompleteTableError(OSError):
     """The folder exists, but the job that wrote it didn't finish."""
 
 
-def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
-    """Replace a table by Snappy Parquet files, written in parallel.
+def parquet_options(rows: DataFrame, row_group_rows: int | None = None) -> dict[str, object]:
+    """The options with which the rows are written. The completion marker is left to the caller."""
+    options: dict[str, object] = {
+        "compression": "snappy",
+        "partitionOverwriteMode": "static",
+        "mapreduce.fileoutputcommitter.marksuccessfuljobs": False,
+    }
+    if limit := row_group_rows or rows.sparkSession.conf.get(ROW_GROUP_SETTING, None):
+        options["parquet.block.row.count.limit"] = limit
+    if "binary" in dict(rows.dtypes).values():
+        # Such a row may be a whole archive, so the writer mustn't wait for a hundred to check its size.
+        options["parquet.page.size.row.check.min"] = 1
+    return options
+
+
+def write_table(
+    rows: DataFrame, path: str, partition_by: Sequence[str] = (), notes: Mapping[str, object] | None = None
+) -> None:
+    """Replace a table by Snappy Parquet files, written in parallel, and any JSON notes beside them.
 
     Partitioned rows are rebalanced first: a small partition becomes one file instead of one per
     task, and a dominant partition is split over many tasks.
     """
-    write_as_laid_out(rows.hint("rebalance", *partition_by) if partition_by else rows, path, partition_by)
+    write_as_laid_out(rows.hint("rebalance", *partition_by) if partition_by else rows, path, partition_by, notes)
 
 
 def write_tables(tables: Mapping[str, DataFrame]) -> None:
@@ -59,40 +70,61 @@ def append_table(rows: DataFrame, path: str, name: str, partition_by: Sequence[s
 
 
 def write_as_laid_out(
-    rows: DataFrame, path: str, partition_by: Sequence[str] = (), **options: object
+    rows: DataFrame,
+    path: str,
+    partition_by: Sequence[str] = (),
+    notes: Mapping[str, object] | None = None,
+    **options: object,
 ) -> None:
     """Replace a table without moving rows between tasks. The options go to Spark's writer."""
     storage = Storage(rows.sparkSession)
     # A change that was left unfinished must not add its files to the new table later.
     finish_changes(storage, posixpath.dirname(path))
-    rows.write.partitionBy(*partition_by).options(**PARQUET_OPTIONS, **options).parquet(path, "overwrite")
-    storage.write_note(f"{path}/{SCHEMA_NOTE}", rows.schema.jsonValue())
+    rows.write.partitionBy(*partition_by).options(**parquet_options(rows), **options).parquet(path, "overwrite")
+    for name, note in {SCHEMA_NOTE: rows.schema.jsonValue(), **(notes or {})}.items():
+        storage.write_note(f"{path}/{name}", note)
+    storage.touch(f"{path}/{COMPLETE_MARKER}")
 
 
 def has_table(spark: SparkSession, path: str) -> bool:
-    """Whether a complete table lies at the path."""
+    """Whether a complete table can be read at the path."""
     storage = Storage(spark)
-    marker = f"{path}/{COMPLETE_MARKER}"
-    if not storage.exists(marker):
-        finish_changes(storage, posixpath.dirname(path))
-    return storage.exists(marker) or storage.exists(f"{path}/{STREAM_LOG}")
+    return _is_at_rest(storage, path) or version_in_change(storage, path) is not None
 
 
-def read_table(spark: SparkSession, path: str) -> DataFrame:
-    """A complete table, with the column order and types that it was written with.
+def read_table(spark: SparkSession, path: str, files: Iterable[str] | None = None) -> DataFrame:
+    """A complete table, or just some of its files, with the column order and types that it was written with.
 
     Folder names alone would turn the state `07` into the number 7 and move partition columns
-    last, so the schema is taken from the note beside the data where there is one.
+    last, so the schema is taken from the note beside the data where there is one. A table whose
+    change was stopped halfway is read as it was before or as it will be after. Nothing is written.
     """
     storage = Storage(spark)
-    if not has_table(spark, path):
-        if storage.exists(path):
-            raise IncompleteTableError(f"The table at {path} was not written completely")
+    if _is_at_rest(storage, path):
+        schema = noted_schema(storage, path)
+    elif version := version_in_change(storage, path):
+        files = set(storage.data_files(path) if files is None else files) - set(version.skipped_files)
+        schema = next(filter(None, (noted_schema(storage, folder) for folder in version.note_folders)), None)
+    elif storage.exists(path):
+        raise IncompleteTableError(f"The table at {path} was not written completely")
+    else:
         raise FileNotFoundError(f"There is no table at {path}")
-    schema = noted_schema(storage, path)
-    if schema is None:
-        return spark.read.parquet(path)
-    return spark.read.schema(schema).parquet(path).to(schema)
+    reader = spark.read if schema is None else spark.read.schema(schema)
+    if files is None:
+        rows = reader.parquet(path)
+    else:
+        rows = reader.option("basePath", path).parquet(*(f"{path}/{file}" for file in sorted(files)))
+    return rows if schema is None else rows.to(schema)
+
+
+def files_of(rows: DataFrame, partition_by: Sequence[str] = ()) -> list[str]:
+    """The files, relative to their table, that the `file` column of rows names by their URIs."""
+    uris = rows.select("file").distinct().collect()
+    return ["/".join(unquote(uri).split("/")[-len(partition_by) - 1 :]) for (uri,) in uris]
+
+
+def _is_at_rest(storage: Storage, path: str) -> bool:
+    return storage.exists(f"{path}/{COMPLETE_MARKER}") or storage.exists(f"{path}/{STREAM_LOG}")
 
 
 def noted_schema(storage: Storage, path: str) -> StructType | None:

@@ -23,23 +23,33 @@ class Inbox:
     """One subfolder per raw table, to which loads are added as Parquet files, and a clock.
 
     A raw layer that is only ever appended to, as by `ingest_arrivals`, is such a folder.
+
+    Attributes:
+        max_batch_bytes: a larger backlog of a table's files is worked off in several batches.
     """
 
     root: str
+    max_batch_bytes: int = 64 << 30
 
     def folder(self, spec: TableSpec) -> str:
         """Where a table's loads arrive."""
         return f"{self.root}/{spec.name}"
 
-    def stream(self, spark: SparkSession, spec: TableSpec) -> DataFrame:
-        """A table's arriving rows: its declared columns and load date, and any others it has gained."""
+    def stream(self, spark: SparkSession, spec: TableSpec, in_load_order: bool = False) -> DataFrame:
+        """A table's arriving rows: its declared columns and load date, and any others it has gained.
+
+        Args:
+            in_load_order: take all that has arrived as one batch. Spark cuts a backlog by the age of
+                its files, which could put a later load before an earlier one, or the clock before both.
+        """
         declared = StructType([StructField(name, StringType()) for name in spec.columns])
         schema = noted_schema(Storage(spark), self.folder(spec)) or declared.add(LOAD_DATE, DateType())
-        return _watch(spark, self.folder(spec), schema)
+        limit = {} if in_load_order else {"maxBytesPerTrigger": self.max_batch_bytes}
+        return _watch(spark, self.folder(spec), schema, **limit)
 
-    def valid_rows(self, spark: SparkSession, spec: TableSpec) -> DataFrame:
+    def valid_rows(self, spark: SparkSession, spec: TableSpec, in_load_order: bool = False) -> DataFrame:
         """A table's arriving rows that pass its rules, cleaned."""
-        return curation.valid_rows(self.stream(spark, spec), spec)
+        return curation.valid_rows(self.stream(spark, spec, in_load_order), spec)
 
     def advance_clock(self, spark: SparkSession, day: date) -> None:
         """Declare that all loads up to a day have arrived.
@@ -73,6 +83,6 @@ class Inbox:
         return f"{self.root}/_control/load_clock"
 
 
-def _watch(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
+def _watch(spark: SparkSession, folder: str, schema: StructType, **options: int) -> DataFrame:
     Storage(spark).make_folder(folder)
-    return spark.readStream.schema(schema).option("maxFileAge", ANY_FILE_AGE).parquet(folder)
+    return spark.readStream.schema(schema).options(maxFileAge=ANY_FILE_AGE, **options).parquet(folder)

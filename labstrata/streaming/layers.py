@@ -13,7 +13,7 @@ from labstrata.concurrency import concurrently
 from labstrata.hospital import EXAMS
 from labstrata.lake.config import HOT, REJECTED, LakeConfig
 from labstrata.lake.merge import collection_month
-from labstrata.lake.publish import service_rows, write_service
+from labstrata.lake.publish import service_entities, write_service
 from labstrata.lake.refresh import added_service_rows
 from labstrata.operators.curation import rejected_rows, valid_rows
 from labstrata.operators.shapes import conform, quoted, stack
@@ -37,15 +37,16 @@ def curate_arrivals(spark: SparkSession, inbox: Inbox, lake: LakeConfig, spec: T
 
 def publish_arrivals(spark: SparkSession, inbox: Inbox, lake: LakeConfig, spec: ServiceSpec) -> None:
     """Join arriving facts with the curated entities, and append to the table and its extracts."""
+    facts = inbox.stream(spark, spec.facts)
+    entities = service_entities(read_table(spark, lake.curated_table(spec.entities.name)), facts.columns, spec)
 
     def store(batch: DataFrame, name: str) -> None:
         def write(staging: str) -> None:
-            entities = read_table(batch.sparkSession, lake.curated_table(spec.entities.name))
-            write_service(service_rows(valid_rows(batch, spec.facts), entities, spec), spec, staging)
+            write_service(entities.join(valid_rows(batch, spec.facts).drop(*spec.dropped)), spec, staging)
 
         apply_once(batch.sparkSession, lake.service, name, write)
 
-    handle_batches(inbox.stream(spark, spec.facts), lake, f"publish-{spec.name}", store)
+    handle_batches(facts, lake, f"publish-{spec.name}", store)
 
 
 def curate_and_publish_arrivals(
@@ -89,15 +90,19 @@ def deduplicate_exams(spark: SparkSession, inbox: Inbox, lake: LakeConfig) -> No
         firsts = valid_rows(batch, EXAMS).groupBy(*EXAMS.columns).agg(F.min(LOAD_DATE).alias(LOAD_DATE))
         first_arrivals(lake).append_new(firsts, EXAMS.columns, name)
 
-    handle_batches(inbox.stream(spark, EXAMS), lake, "deduplicate", store)
+    handle_batches(inbox.stream(spark, EXAMS, in_load_order=True), lake, "deduplicate", store)
 
 
 def _append_curated(batch: DataFrame, name: str, lake: LakeConfig, spec: TableSpec) -> None:
     def write(staging: str) -> None:
         rejected = rejected_rows(batch, spec)
-        known = _stored_like(rejected, lake.curated_table(spec.name, REJECTED))
-        unseen = without_known(rejected, known, [quoted(column) for column in rejected.columns])
-        write_tables({f"{staging}/{HOT}": valid_rows(batch, spec), f"{staging}/{REJECTED}": unseen})
+        path = lake.curated_table(spec.name, REJECTED)
+        if has_table(batch.sparkSession, path):
+            # The load date is part of a row, so only the stored rows of the batch's loads can equal any.
+            loads = batch.agg(F.min(LOAD_DATE), F.max(LOAD_DATE)).first()
+            known = _stored_like(rejected, path).where(F.col(LOAD_DATE).between(*loads))
+            rejected = without_known(rejected, known, [quoted(column) for column in rejected.columns])
+        write_tables({f"{staging}/{HOT}": valid_rows(batch, spec), f"{staging}/{REJECTED}": rejected})
 
     apply_once(batch.sparkSession, lake.curated_folder(spec.name), name, write)
 

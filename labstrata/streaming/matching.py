@@ -56,8 +56,10 @@ def match_exams(spark: SparkSession, inbox: Inbox, lake: LakeConfig, max_days_ap
     patient columns once no match can come any more. Both tables must arrive in load order, though
     neither need keep pace with the other, and a load may be split over batches.
     """
-    exams = inbox.valid_rows(spark, EXAMS).withColumnRenamed(LOAD_DATE, "exam_load")
-    patients = inbox.valid_rows(spark, PATIENTS).withColumnRenamed(LOAD_DATE, "patient_load")
+    exams, patients = (
+        inbox.valid_rows(spark, spec, in_load_order=True).withColumnRenamed(LOAD_DATE, load)
+        for spec, load in ((EXAMS, "exam_load"), (PATIENTS, "patient_load"))
+    )
     arrivals = stack([exams.select(*EXAM_COLUMNS), patients.select(*PATIENT_COLUMNS), inbox.ticks(spark)])
 
     def store(batch: DataFrame, name: str) -> None:

@@ -7,6 +7,7 @@ from labstrata.clinical.observations import DAY, dated, qualitative, virus_tests
 from labstrata.functions.dates import parse_day, utc_day, utc_midnight
 from labstrata.hospital import EXAMS, PATIENT_ID, PATIENTS, STATE_EXTRACT
 from labstrata.lake.config import LakeConfig
+from labstrata.lake.merge import patient_shard
 from labstrata.sources.stored import StoredTable
 from labstrata.sources.tables import read_table
 from labstrata.specs import LOAD_DATE
@@ -56,7 +57,7 @@ def count_weekly_volume(
     are set aside before the watermark, so a date in the far future can't close weeks early and no
     timely row is ever dropped. Counting per patient first makes the distinct count exact.
     """
-    exams = inbox.valid_rows(spark, EXAMS)
+    exams = inbox.valid_rows(spark, EXAMS, in_load_order=True)
     day = parse_day(F.col("dt_coleta"))
     on_time = F.coalesce(F.datediff(LOAD_DATE, day).between(0, max_lag_days), F.lit(False))
     timely = exams.where(on_time).select("de_origem", PATIENT_ID, utc_midnight(day).alias("collected"))
@@ -69,7 +70,12 @@ def count_weekly_volume(
         .agg(F.sum("count").alias("results"), F.count("*").alias("patients"))
         .select("de_origem", utc_day(F.col("window.start")).alias("week_start"), "results", "patients")
     )
-    append_to_service({WEEKLY_VOLUME: weeks, UNTIMELY_EXAMS: exams.where(~on_time)}, inbox, lake)
+    append_to_service({WEEKLY_VOLUME: weeks, UNTIMELY_EXAMS: exams.where(~on_time)}, lake)
+
+
+def patient_statuses(lake: LakeConfig) -> StoredTable:
+    """The table that `track_test_status` keeps."""
+    return StoredTable(lake.service_table(TEST_STATUS), shard=patient_shard)
 
 
 def track_test_status(spark: SparkSession, inbox: Inbox, lake: LakeConfig) -> None:
@@ -88,9 +94,9 @@ def track_test_status(spark: SparkSession, inbox: Inbox, lake: LakeConfig) -> No
     )
 
     def store(changed: DataFrame, name: str) -> None:
-        StoredTable(lake.service_table(TEST_STATUS)).upsert(_status(changed), [PATIENT_ID], name)
+        patient_statuses(lake).upsert(_status(changed), [PATIENT_ID], name)
 
-    handle_updates(days, inbox, lake, TEST_STATUS, store)
+    handle_updates(days, lake, TEST_STATUS, store)
 
 
 def _status(patients: DataFrame) -> DataFrame:

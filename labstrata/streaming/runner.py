@@ -9,9 +9,6 @@ from pyspark.sql.streaming import DataStreamWriter
 from labstrata.lake.config import LakeConfig
 from labstrata.sources.scratch import materialize
 from labstrata.sources.storage import Storage
-from labstrata.streaming.inbox import Inbox
-
-BACKLOG_BYTES_PER_STATE_PARTITION = 32 << 20
 
 # State is kept off the heap and saved as changes, unless the session says otherwise.
 STATE_STORE_DEFAULTS = {
@@ -32,7 +29,7 @@ def handle_batches(rows: DataFrame, lake: LakeConfig, job: str, handle: BatchHan
     _drain(rows.sparkSession, lake, {job: _for_each_batch(rows, lake, job, handle)}, {})
 
 
-def handle_updates(rows: DataFrame, inbox: Inbox, lake: LakeConfig, job: str, handle: BatchHandler) -> None:
+def handle_updates(rows: DataFrame, lake: LakeConfig, job: str, handle: BatchHandler) -> None:
     """Like `handle_batches`, for the changed groups of a streaming aggregate.
 
     State is saved only as a batch is computed, so each is computed in full, even if `handle`
@@ -40,17 +37,17 @@ def handle_updates(rows: DataFrame, inbox: Inbox, lake: LakeConfig, job: str, ha
     """
     writer = _for_each_batch(rows, lake, job, lambda batch, name: handle(materialize(batch), name))
     spark = rows.sparkSession
-    _drain(spark, lake, {job: writer.outputMode("update")}, _state_settings(spark, inbox))
+    _drain(spark, lake, {job: writer.outputMode("update")}, _state_settings(spark))
 
 
-def append_to_service(streams: Mapping[str, DataFrame], inbox: Inbox, lake: LakeConfig) -> None:
+def append_to_service(streams: Mapping[str, DataFrame], lake: LakeConfig) -> None:
     """Append each stream's final rows to the service table of its name, each exactly once."""
     spark = next(iter(streams.values())).sparkSession
     writers = {
         table: rows.writeStream.format("parquet").option("path", lake.service_table(table))
         for table, rows in streams.items()
     }
-    _drain(spark, lake, writers, _state_settings(spark, inbox))
+    _drain(spark, lake, writers, _state_settings(spark))
 
 
 def progress_folder(lake: LakeConfig, job: str) -> str:
@@ -81,15 +78,9 @@ def _drain(
             query.awaitTermination()
 
 
-def _state_settings(spark: SparkSession, inbox: Inbox) -> dict[str, str]:
-    """The state store, and a number of state partitions that fits the cluster and the backlog.
-
-    That number is fixed when a job first starts, and each partition costs files in every batch.
-    """
-    for_backlog = Storage(spark).size(inbox.root) // BACKLOG_BYTES_PER_STATE_PARTITION
-    partitions = max(spark.sparkContext.defaultParallelism, for_backlog)
-    settings = {name: spark.conf.get(name, value) for name, value in STATE_STORE_DEFAULTS.items()}
-    return settings | {"spark.sql.shuffle.partitions": str(partitions)}
+def _state_settings(spark: SparkSession) -> dict[str, str]:
+    """The state store. It has as many partitions as the session's shuffles had when the job first ran."""
+    return {name: spark.conf.get(name, value) for name, value in STATE_STORE_DEFAULTS.items()}
 
 
 @contextmanager

@@ -101,6 +101,11 @@ def plan_of(rows):
     return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def contents(folder):
+    """The bytes of every file below a folder, by relative path."""
+    return {str(path.relative_to(folder)): path.read_bytes() for path in Path(folder).rglob("*") if path.is_file()}
+
+
 def fail(*arguments, **options):
     """Stands in for a step at which the job is stopped."""
     raise InterruptedError("stopped by the test")

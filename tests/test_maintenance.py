@@ -31,6 +31,18 @@ def test_patient_merges_ignore_order_and_repeats(spark, lake, order):
     assert bag(current_patients(lake).read(spark)) == bag(expected)
 
 
+def test_a_merge_of_one_patient_rewrites_one_file_and_of_a_new_one_none(spark, lake):
+    def files_after(rows):
+        merge_patients(patients_frame(spark, rows), lake)
+        return set(Storage(spark).data_files(current_patients(lake).path))
+
+    first = files_after([patient(str(number)) for number in range(100)])
+    grown = files_after([patient("new")])
+    assert len(first) > 4 and first < grown
+    assert len(grown - files_after([patient("new", cd_uf="RJ", dt_carga=LATER)])) == 1
+    assert bag(current_patients(lake).read(spark), "cd_uf") == {("SP",): 100, ("RJ",): 1}
+
+
 @pytest.mark.parametrize("order", [(0, 1), (1, 0, 1)])
 def test_result_merges_ignore_order_and_repeats(spark, lake, order):
     corrected = [exam(de_analito=None, de_resultado=value, dt_carga=LATER) for value in "12"]

@@ -8,11 +8,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from labstrata.concurrency import concurrently
-from labstrata.sources.scratch import materialize, shared_folder
+from labstrata.sources.scratch import discard, materialize, shared_folder
 from labstrata.sources.storage import Storage
 from labstrata.sources.stored import StoredTable
 from labstrata.sources.tables import IncompleteTableError, append_table, read_table, write_table
-from tests.builders import bag, fail, frame
+from tests.builders import bag, contents, fail, frame
 
 
 @pytest.fixture
@@ -28,6 +28,14 @@ def test_a_table_whose_write_failed_is_not_read_as_complete(spark, path):
         read_table(spark, path)
 
 
+def test_a_table_without_its_schema_note_is_not_read_as_complete(spark, path, monkeypatch):
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(Storage, "write_note", fail)
+        write_table(frame(spark, state=["07"], n=[1]), path, ["state"])
+    with pytest.raises(IncompleteTableError):
+        read_table(spark, path)
+
+
 def test_a_partitioned_table_is_replaced_wholly_whatever_the_session_prefers(spark, path, configure):
     configure("spark.sql.sources.partitionOverwriteMode", "dynamic")
     write_table(frame(spark, state=["old"], n=[1]), path, ["state"])
@@ -55,7 +63,11 @@ def test_an_update_that_stops_at_any_rename_is_all_or_nothing(spark, lake, monke
                 break
             except InterruptedError:
                 pass
+        files = contents(lake.service)
         outcomes.append(bag(table.read(spark)))
+        assert contents(lake.service) == files
+        plainly_read = set(bag(spark.read.parquet(table.path)))
+        assert plainly_read >= set(before) or plainly_read >= set(after)
         table.upsert(new, ["key"], "update")
         assert bag(table.read(spark)) == after
     committed = outcomes.index(after)
@@ -84,6 +96,15 @@ def test_intermediate_rows_are_written_to_the_shared_folder(spark):
     assert files and all(urlparse(file).path.startswith(folder) for file in files)
 
 
+def test_only_a_scratch_copy_can_be_discarded(spark, path):
+    write_table(spark.range(3), path)
+    table = read_table(spark, path)
+    copy = materialize(table)
+    discard(table)
+    discard(copy)
+    assert table.count() == 3 and not any(map(Storage(spark).exists, copy.inputFiles()))
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     session = SimpleNamespace(conf={}, sparkContext=context)
