@@ -1,106 +1,71 @@
 """Removing outliers from each group again and again until none is left."""
 
-from bisect import bisect_left, bisect_right
 from collections.abc import Sequence
-from itertools import accumulate
+from decimal import Decimal
 from math import isqrt
 
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from labstrata.functions.numbers import MILLION
+from labstrata.functions.numbers import millionths
 from labstrata.operators.joins import join_groups
-from labstrata.operators.moments import describe_values
 from labstrata.operators.shapes import stack
 from labstrata.sources.scratch import materialize
 
-MAX_VALUES_PER_TASK = 500_000
+# A value in millionths is split into two digits of this base, so that even trillions of their squares
+# add up within Spark's 38 decimal places.
+BASE = 10**8
 
 
-def trim_outliers(
-    counts: DataFrame,
-    by: Sequence[str],
-    deviations: int = 3,
-    max_values_per_task: int = MAX_VALUES_PER_TASK,
-) -> DataFrame:
+def trim_outliers(counts: DataFrame, by: Sequence[str], deviations: int = 3) -> DataFrame:
     """The value counts that survive, each with the number of `passes` that cut its group.
 
     A pass removes all values more than so many sample standard deviations from the mean of those
-    still left. Values have at most six decimals. A group with few distinct values, however many
-    rows they stand for, runs all its passes in one task; wider groups take a Spark job per pass.
-    `counts` is read many times and should be materialized.
+    still left. It is one aggregation, over the groups that the pass before has cut. Values have at
+    most six decimals, and the arithmetic is in whole millionths, which decides exactly about a value
+    right on a limit. `counts` is read in every pass and should be materialized.
     """
-    sizes = materialize(counts.groupBy(*by).count())
-    narrow = sizes.where(F.col("count") <= max_values_per_task)
-    wide = sizes.where(F.col("count") > max_values_per_task)
-    bounds = stack(
-        [
-            _bounds_per_task(join_groups(counts, narrow, by, "left_semi"), by, deviations),
-            *_bounds_per_job(counts, wide, by, deviations),
-        ]
-    )
-    return _within(counts, materialize(bounds), by)
+    counts = counts.withColumn("scaled", millionths(F.col("value")).cast("long"))
+    settled, left = [], counts
+    while True:
+        least, most, cut, progress = F.min("scaled"), F.max("scaled"), F.col("cut"), Observation()
+        step = materialize(
+            left.groupBy(*by)
+            .agg(least.alias("least"), most.alias("most"), _limits(deviations).alias("limits"))
+            .select(
+                *by,
+                F.greatest("least", "limits.low").alias("low"),
+                F.least("most", "limits.high").alias("high"),
+                ((F.col("least") < F.col("limits.low")) | (F.col("most") > F.col("limits.high"))).alias("cut"),
+            )
+            .observe(progress, F.count_if(cut).alias("cut"))
+        )
+        settled.append(step.where(~cut).withColumn("passes", F.lit(len(settled))))
+        if not progress.get.get("cut"):
+            return _within(counts, stack(settled), by).drop("scaled")
+        left = _within(counts, step.where(cut), by)
 
 
 def _within(counts: DataFrame, bounds: DataFrame, by: Sequence[str]) -> DataFrame:
-    inside = F.col("value").between(F.col("low"), F.col("high"))
-    return join_groups(counts, bounds, by, condition=inside).drop("low", "high")
+    inside = F.col("scaled").between(F.col("low"), F.col("high"))
+    return join_groups(counts, bounds, by, condition=inside).drop("low", "high", "cut")
 
 
-def _bounds_per_task(counts: DataFrame, by: Sequence[str], deviations: int) -> DataFrame:
-    """What is left is always a run of the sorted values, so a pass only moves its two ends.
+def _limits(deviations: int) -> Column:
+    """Aggregate: the least and the greatest whole number that is no outlier.
 
-    The arithmetic is in whole millionths, which decides exactly about a value right on a limit.
+    Spark adds up the sums. Only the last step, once per group, needs integers of any length.
     """
 
-    def bounds(group: pa.Table) -> pa.Table:
-        group = group.sort_by("value")
-        values, weights = group["value"].to_pylist(), group["weight"].to_pylist()
-        scaled = [round(value * MILLION) for value in values]
-        running_sums = [
-            list(accumulate((weight * value**power for value, weight in zip(scaled, weights)), initial=0))
-            for power in range(3)
-        ]
-        start, end, passes = 0, len(values), 0
-        while True:
-            n, total, squares = (sums[end] - sums[start] for sums in running_sums)
-            # Like the total, this is n times what it stands for: the allowed distance from the mean.
-            reach = isqrt(deviations**2 * n * (n * squares - total**2) // max(n - 1, 1))
-            least, greatest = -((reach - total) // n), (total + reach) // n
-            kept = bisect_left(scaled, least, start, end), bisect_right(scaled, greatest, start, end)
-            if kept == (start, end):
-                break
-            (start, end), passes = kept, passes + 1
-        outcome = {"low": [values[start]], "high": [values[end - 1]], "passes": pa.array([passes], "int32")}
-        return pa.table({name: group[name][:1] for name in by} | outcome)
-
-    return counts.groupBy(*by).applyInArrow(bounds, _unbounded(counts, by).schema.toNullable())
-
-
-def _bounds_per_job(
-    counts: DataFrame, groups: DataFrame, by: Sequence[str], deviations: int
-) -> list[DataFrame]:
-    reach = deviations * F.col("sd_value")
-    low = F.greatest("min_value", F.col("mean_value") - reach)
-    high = F.least("max_value", F.col("mean_value") + reach)
-    cut = (low > F.col("min_value")) | (high < F.col("max_value"))
-    settled, moving = [], _unbounded(groups, by)
-    while not moving.isEmpty():
-        step = materialize(
-            describe_values(_within(counts, moving, by), [*by, "passes"]).select(
-                *by,
-                low.alias("low"),
-                high.alias("high"),
-                (F.col("passes") + cut.cast("int")).alias("passes"),
-                cut.alias("cut"),
-            )
-        )
-        settled.append(step.where(~F.col("cut")).drop("cut"))
-        moving = step.where("cut").drop("cut")
-    return settled
-
-
-def _unbounded(groups: DataFrame, by: Sequence[str]) -> DataFrame:
-    infinity = F.lit(float("inf"))
-    return groups.select(*by, (-infinity).alias("low"), infinity.alias("high"), F.lit(0).alias("passes"))
+    def limits(sums: list[Decimal]) -> tuple[int, int]:
+        n, total, *products = map(int, sums)
+        squares = sum(product * BASE**power for power, product in enumerate(products))
+        # Like the total, this is n times what it stands for: the allowed distance from the mean.
+        reach = isqrt(deviations**2 * n * (n * squares - total**2) // max(n - 1, 1))
+        return -((reach - total) // n), (total + reach) // n
+
+    scaled = F.col("scaled")
+    low, high = scaled % BASE, F.call_function("div", scaled, F.lit(BASE))
+    terms = [F.lit(1), scaled, low * low, 2 * low * high, high * high]
+    sums = (F.sum(F.col("weight").cast("decimal(19, 0)") * term.cast("decimal(18, 0)")) for term in terms)
+    return F.udf(limits, "low long, high long", useArrow=True)(F.array(*sums))

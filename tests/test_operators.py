@@ -5,6 +5,7 @@ import re
 import statistics
 from collections import Counter, defaultdict
 from fractions import Fraction
+from fractions import Fraction
 from itertools import combinations, product
 from math import ceil
 
@@ -128,26 +129,28 @@ def test_correlations_use_just_the_subjects_that_have_both_levels(spark, chance)
     assert {(a, b): (count, correlation) for a, b, count, correlation in bag(matrix)} == expected
 
 
-@pytest.mark.parametrize("max_values_per_task", [1000, 2])
-def test_outliers_are_trimmed_alike_in_one_task_and_in_many(spark, chance, max_values_per_task):
+def test_outliers_are_trimmed_as_exact_fractions_would(spark, chance):
     groups = {
         "tailed": [round(chance.gauss(10, 1), 1) for _ in range(200)] + [18.0, -40.0, 900.0],
         "equal": [0.1] * 50,
         "on the limit": [-3.0, 3.0] + [0.0] * 17,
+        "on a limit that binary can't hold": [26.9] * 7 + [27.1] * 113 + [27.3] * 7,
+        "on the limit far out": [-999999999.999997, -999999999.999991] + [-999999999.999994] * 17,
         None: [1.0] * 30 + [2.0],
     }
     expected = Counter()
     for key, values in groups.items():
         passes = 0
         while True:
-            mean, reach = statistics.mean(values), 3 * statistics.stdev(values)
-            kept = [value for value in values if abs(value - mean) <= reach]
+            exact = [Fraction(f"{value:.6f}") for value in values]
+            mean, variance = statistics.mean(exact), statistics.variance(exact)
+            kept = [value for value, fraction in zip(values, exact) if (fraction - mean) ** 2 <= 9 * variance]
             if kept == values:
                 break
             values, passes = kept, passes + 1
         expected.update((key, value, weight, passes) for value, weight in Counter(values).items())
     rows = rows_frame(spark, [(key, value) for key in groups for value in groups[key]], "key value")
-    trimmed = trim_outliers(materialize(value_counts(rows, ["key"])), ["key"], 3, max_values_per_task)
+    trimmed = trim_outliers(materialize(value_counts(rows, ["key"])), ["key"])
     assert bag(trimmed, "key", "value", "weight", "passes") == expected
 
 
