@@ -8,6 +8,7 @@ from labstrata.functions.numbers import exact_mean, signed_log
 from labstrata.hospital import PATIENT_ID
 from labstrata.operators.joins import join_groups
 from labstrata.operators.ranking import with_rank
+from labstrata.operators.shapes import stack
 from labstrata.sources.scratch import materialize
 
 # Degrees of freedom of the Student distributions: their heavy tails cap what one result can say.
@@ -19,6 +20,9 @@ PRIOR_DAYS = 4
 # Half of a normal distribution lies within this many standard deviations of its centre.
 QUARTILE_DEVIATIONS = 0.6745
 
+# An id under which one analyte was measured on more days than this is taken to stand for many people.
+MAX_DAYS_OF_ONE_PERSON = 60
+
 
 def rank_collections(exams: DataFrame, min_analytes: int = 3, min_series_days: int = 30) -> DataFrame:
     """The collections that can be compared with their patient's other days, ranked by suspicion.
@@ -28,9 +32,12 @@ def rank_collections(exams: DataFrame, min_analytes: int = 3, min_series_days: i
     sums these but leaves out the largest, that of `strongest_analyte`, because one wild result is
     a typing error or a real change, whereas a swapped sample is off in many. Above 0, a stranger
     explains the collection better than its patient does.
+
+    Under a catch-all id every sample is a stranger's. Its collections are marked `shared_id` and
+    get no rank.
     """
     results = materialize(_with_own_history(exams))
-    evidence = F.col("evidence")
+    evidence, longest_history = F.col("evidence"), F.max("history_days").over(Window.partitionBy(PATIENT_ID))
     collections = materialize(
         join_groups(results, materialize(_population(results, min_series_days)), SERIES)
         .withColumn("evidence", _stranger_log_odds())
@@ -42,9 +49,11 @@ def rank_collections(exams: DataFrame, min_analytes: int = 3, min_series_days: i
             F.max(F.struct(evidence, "de_analito"))["de_analito"].alias("strongest_analyte"),
             F.max("other_days").alias("history_days"),
         )
+        .withColumn("shared_id", longest_history >= MAX_DAYS_OF_ONE_PERSON)
         .where(F.col("analytes") >= min_analytes)
     )
-    return with_rank(collections, "score", "suspicion_rank").select("suspicion_rank", *collections.columns)
+    ranked = with_rank(collections.where(~F.col("shared_id")), "score", "suspicion_rank")
+    return stack([ranked, collections.where("shared_id")]).select("suspicion_rank", *collections.columns)
 
 
 def _with_own_history(exams: DataFrame) -> DataFrame:

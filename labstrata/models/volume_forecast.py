@@ -14,20 +14,19 @@ from labstrata.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
 
-HISTORY_WEEKS = 26
 ACTIVE_WEEKS = 4
-LEVEL_WEEKS = 8
-BACKTEST_WEEKS = 12
 
-# How much a week counts against the one after it; 0 trusts the last week alone.
-DECAYS = (0.0, 0.25, 0.5, 0.75)
+# How much a week counts against the one after it: for the level, whichever of these did best, and for
+# the weekday shares and that contest, which need a longer memory. No week is ever left out.
+DECAYS = (0.05, 0.25, 0.5, 0.75)
+MEMORY = 0.95
 
 
 def forecast_volumes(exams: DataFrame, start: date, folder: str, days: int = 14) -> DataFrame:
     """The `forecast` and `actual` patients of each recently active origin on the days from `start`.
 
     A forecast is the origin's smoothed weekly level times its usual share of that weekday. The
-    smoothing is the one that would have done best in the preceding weeks, and nothing from `start`
+    smoothing is the one that would have done best in all earlier weeks, and nothing from `start`
     on is learned from. The total error is logged and stored in the folder, beside that of simply
     repeating the last week.
     """
@@ -58,34 +57,36 @@ def forecast_volumes(exams: DataFrame, start: date, folder: str, days: int = 14)
 
 
 def _histories(volumes: DataFrame, start: date) -> DataFrame:
-    """Per active origin: its volume `by_week`, latest first, `by_weekday`, and in the `last_week`."""
-    weeks_back = F.floor((F.datediff(F.lit(start), DAY) - 1) / 7)
-    weekday = F.weekday(DAY)
+    """Per active origin: its volume `by_week` before the start, `by_weekday`, and in the `last_week`."""
+    week, weekdays = F.col("week"), range(7)
+    on_weekday = (F.sum(F.when(F.weekday(DAY) == day, F.col("patients")).otherwise(0)) for day in weekdays)
 
-    def volume(condition: Column) -> Column:
-        return F.sum(F.when(condition, F.col("patients")).otherwise(0))
+    def weighted_days(weight: Column) -> Column:
+        return F.array(*(F.round(F.sum(F.col("days")[day] * weight), 9) for day in weekdays))
 
     return (
-        volumes.where(weeks_back.between(0, HISTORY_WEEKS - 1))
+        volumes.where(F.col(DAY) < start)
+        .groupBy("de_origem", F.floor((F.datediff(F.lit(start), DAY) - 1) / 7).alias("week"))
+        .agg(F.sum("patients").alias("volume"), F.array(*on_weekday).alias("days"))
         .groupBy("de_origem")
         .agg(
-            F.array(*(volume(weeks_back == week) for week in range(HISTORY_WEEKS))).alias("by_week"),
-            F.array(*(volume(weekday == day) for day in range(7))).alias("by_weekday"),
-            F.array(*(volume((weekday == day) & (weeks_back == 0)) for day in range(7))).alias("last_week"),
+            F.map_from_entries(F.sort_array(F.collect_list(F.struct(week, "volume")))).alias("by_week"),
+            weighted_days(F.pow(MEMORY, week)).alias("by_weekday"),
+            weighted_days((week == 0).cast("int")).alias("last_week"),
         )
-        .where(_sum(F.slice("by_week", 1, ACTIVE_WEEKS)) > 0)
+        .where(F.array_min(F.map_keys("by_week")) < ACTIVE_WEEKS)
     )
 
 
 def _best_decay(histories: DataFrame, decays: Sequence[float]) -> float:
-    """The decay whose levels came nearest to the two weeks that followed them."""
+    """The decay whose level after each week with patients came nearest to the two weeks that followed."""
 
     def error(decay: float) -> Column:
-        def miss(weeks_back: Column) -> Column:
-            following = F.slice("by_week", weeks_back - 1, 2)
-            return _sum(F.transform(following, lambda week: F.abs(week - _level(weeks_back, decay))))
+        def miss(week: Column) -> Column:
+            following = (F.zeroifnull(F.try_element_at("by_week", week - ahead)) for ahead in (1, 2))
+            return F.pow(MEMORY, week) * sum(F.abs(volume - _level(week, decay)) for volume in following)
 
-        return F.sum(_sum(F.transform(F.sequence(F.lit(2), F.lit(BACKTEST_WEEKS + 1)), miss)))
+        return F.sum(_sum(F.transform(F.filter(F.map_keys("by_week"), lambda week: week >= 2), miss)))
 
     errors = histories.agg(*map(error, decays)).first()
     return min(zip((total or 0.0 for total in errors), decays))[1]
@@ -93,9 +94,8 @@ def _best_decay(histories: DataFrame, decays: Sequence[float]) -> float:
 
 def _level(weeks_back: Column, decay: float) -> Column:
     """The weekly level as it looked so many weeks before the start."""
-    weights = [decay**week for week in range(LEVEL_WEEKS)]
-    weeks = F.slice("by_week", weeks_back + 1, LEVEL_WEEKS)
-    return _sum(F.zip_with(weeks, F.lit(weights), lambda week, weight: week * weight)) / sum(weights)
+    known = F.filter(F.map_entries("by_week"), lambda week: week["key"] >= weeks_back)
+    return (1 - decay) * _sum(F.transform(known, lambda week: week["value"] * F.pow(decay, week["key"] - weeks_back)))
 
 
 def _sum(numbers: Column) -> Column:

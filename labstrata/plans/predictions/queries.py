@@ -65,6 +65,6 @@ def detect_sample_mixups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank collections by how much better a stranger explains them than their patient does.
 
     One row per patient and day that has a history to compare with. The top ranks are worth checking
-    for a swapped tube, though an acute illness can look the same.
+    for a swapped tube, though an acute illness can look the same. Catch-all ids are flagged, not ranked.
     """
     return rank_collections(uncleaned_exams(spark, data_dir))

@@ -162,6 +162,18 @@ def test_forecasts_beat_repeating_the_last_week_without_seeing_the_future(spark,
     assert error < baseline
 
 
+def test_a_week_in_january_still_bears_on_a_forecast_in_october(spark, tmp_path):
+    recent = [exam(dt_coleta=str(FORECAST_FROM - timedelta(back))) for back in range(1, 15)]
+    january = [exam(str(number), dt_coleta="2024-01-08") for number in range(50)]
+
+    def monday_forecast(rows):
+        forecasts = forecast_volumes(exams_frame(spark, rows), FORECAST_FROM, str(tmp_path))
+        return forecasts.where(forecasts[DAY] == FORECAST_FROM).first().forecast
+
+    assert monday_forecast(recent) == pytest.approx(1, abs=0.01)
+    assert monday_forecast(recent + january) > 1.5
+
+
 def test_swapped_samples_rank_above_typing_errors(spark):
     """Each made-up patient has levels of their own. Two get each other's sample on one day."""
     chance, first_day = random.Random(3), date(2024, 1, 1)
@@ -194,5 +206,12 @@ def test_swaps_planted_in_realistic_results_rank_high(spark, medium_dir):
 
 
 def test_mixup_scores_are_finite_and_fall_with_the_rank(spark, data_dir):
-    scores = [row.score for row in sorted(queries.detect_sample_mixups(spark, data_dir).collect())]
+    ranked = queries.detect_sample_mixups(spark, data_dir).where("NOT shared_id")
+    scores = [row.score for row in sorted(ranked.collect())]
     assert scores and np.isfinite(scores).all() and scores == sorted(scores, reverse=True)
+
+
+def test_only_the_catch_all_id_is_flagged_and_left_unranked(spark, medium_dir):
+    [(catch_all,)] = select(medium_dir, "SELECT mode(id_paciente) FROM valid_exams")
+    flagged = queries.detect_sample_mixups(spark, medium_dir).where("shared_id OR suspicion_rank IS NULL")
+    assert set(bag(flagged, "id_paciente", "shared_id", "suspicion_rank")) == {(catch_all, True, None)}
