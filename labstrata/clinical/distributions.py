@@ -10,7 +10,7 @@ from labstrata.functions.numbers import exact_mean, parse_range
 from labstrata.hospital import PATIENT_ID
 from labstrata.operators.joins import join_groups
 from labstrata.operators.moments import correlation_matrix, describe_values
-from labstrata.operators.ranking import quantile, ranked_values, value_counts
+from labstrata.operators.ranking import magnitude_slice, quantile, ranked_values, value_counts
 from labstrata.operators.trimming import trim_outliers
 from labstrata.sources.scratch import materialize
 from labstrata.specs import LOAD_DATE
@@ -20,6 +20,13 @@ PERCENTILE_ACCURACY = 1000
 
 # By the usual rule of thumb, a population stability index above this marks a major shift.
 MAX_STABILITY_INDEX = 0.25
+QUANTILE_BINS = 5
+
+# A bin counts as holding at least this share of the values, so that an empty one has a logarithm.
+MIN_BIN_SHARE = 0.005
+
+# By chance, the index of n against m values over nine bins exceeds this times (1/n + 1/m) once in a thousand.
+CHANCE_FACTOR = 26.1
 
 
 def series_statistics(exams: DataFrame) -> DataFrame:
@@ -47,35 +54,57 @@ def percentiles_per_load(exams: DataFrame) -> DataFrame:
     )
 
 
-def drift_per_load(exams: DataFrame, bins: int = 5, min_values: int = 100) -> DataFrame:
-    """How far each load's values of a series are distributed unlike those of all its loads.
+def drift_per_load(exams: DataFrame, min_values: int = 100) -> DataFrame:
+    """How far each load's values of a series are distributed unlike those of all earlier loads.
 
-    `stability_index` is the population stability index over the series' quantile bins. Chance alone
-    gives about (bins - 1) / n, so only loads with at least `min_values` can raise an `alert`.
+    `stability_index` is the population stability index over the quintiles of the earlier values, and
+    null for a series' first load. The values on each edge form a bin of their own, so a series that
+    was constant shows a fall as well as a rise. An `alert` needs `min_values` on both sides, and an
+    index that is major and beyond chance. Later loads never change a row.
     """
-    counts = materialize(value_counts(measured(exams), [LOAD_DATE, *SERIES]))
-    overall = counts.groupBy(*SERIES, "value").agg(F.sum("weight").alias("weight"))
-    cuts = F.array(*(quantile(Fraction(cut, bins)) for cut in range(1, bins)))
-    edges = materialize(ranked_values(overall, SERIES).groupBy(*SERIES).agg(cuts.alias("edges")))
-    binned = join_groups(counts, edges, SERIES).withColumn(
-        "bin", F.size(F.filter("edges", lambda edge: edge < F.col("value")))
+    load = [LOAD_DATE, *SERIES]
+    of_load, earlier = Window.partitionBy(*load), F.col("earlier")
+    earlier_so_far = F.sum(earlier).over(of_load.orderBy("cell"))
+
+    def edges_within(values: Column) -> Column:
+        return F.least(F.floor(F.try_divide(values * QUANTILE_BINS, "earlier_count")), F.lit(QUANTILE_BINS - 1))
+
+    def share(part: str, whole: str) -> Column:
+        return F.greatest(F.try_divide(F.sum(part), whole), F.lit(MIN_BIN_SHARE))
+
+    found, usual, index = F.col("found"), F.col("usual"), F.col("stability_index")
+    values, earlier_values = F.col("value_count"), F.col("earlier_count")
+    are_enough = F.least(values, earlier_values) >= min_values
+    chance = CHANCE_FACTOR * (1 / values + F.try_divide(F.lit(1), earlier_values))
+    return (
+        _cells_beside_earlier_loads(exams)
+        .withColumns({"value_count": F.sum("weight").over(of_load), "earlier_count": F.sum(earlier).over(of_load)})
+        .withColumn("bin", edges_within(earlier_so_far - earlier) + edges_within(earlier_so_far))
+        .groupBy(*load, values, earlier_values, "bin")
+        .agg(share("weight", "value_count").alias("found"), share("earlier", "earlier_count").alias("usual"))
+        .groupBy(*load, values, earlier_values)
+        .agg(F.when(earlier_values > 0, F.sum((found - usual) * F.log(found / usual))).alias("stability_index"))
+        .withColumn("alert", are_enough & (index > MAX_STABILITY_INDEX) & (index > chance))
     )
-    sizes = [F.sum(F.when(F.col("bin") == number, F.col("weight")).otherwise(0)) for number in range(bins)]
-    series = Window.partitionBy(*SERIES)
 
-    def term(number: int) -> Column:
-        """Half a value is added to each bin, so that an empty one has a logarithm."""
-        size = F.col("sizes")[number]
-        found = (size + 0.5) / (F.col("value_count") + bins / 2)
-        usual = (F.sum(size).over(series) + 0.5) / (F.sum("value_count").over(series) + bins / 2)
-        return (found - usual) * F.log(found / usual)
 
-    drifted = (F.col("stability_index") > MAX_STABILITY_INDEX) & (F.col("value_count") >= min_values)
+def _cells_beside_earlier_loads(exams: DataFrame) -> DataFrame:
+    """Per load of a series and `cell` of its number line: the `weight` of the load, and of all `earlier`.
+
+    Cells are 0.4% wide, so a series has at most some ten thousand of them, however many values it has.
+    """
+    cell = magnitude_slice(F.col("value")).alias("cell")
+    counts = materialize(measured(exams).groupBy(LOAD_DATE, *SERIES, cell).count())
+    loads = counts.groupBy(*SERIES).agg(F.collect_set(LOAD_DATE).alias("loads"))
+    cells = counts.groupBy(*SERIES, "cell").agg(
+        F.map_from_entries(F.collect_list(F.struct(LOAD_DATE, "count"))).alias("by_load")
+    )
+    so_far = Window.partitionBy(*SERIES, "cell").orderBy(LOAD_DATE)
     return (
-        binned.groupBy(LOAD_DATE, *SERIES)
-        .agg(F.sum("weight").alias("value_count"), F.array(*sizes).alias("sizes"))
-        .select(LOAD_DATE, *SERIES, "value_count", sum(map(term, range(bins))).alias("stability_index"))
-        .withColumn("alert", drifted)
+        join_groups(cells, loads, SERIES)
+        .withColumn(LOAD_DATE, F.explode("loads"))
+        .select(LOAD_DATE, *SERIES, "cell", F.zeroifnull(F.try_element_at("by_load", LOAD_DATE)).alias("weight"))
+        .withColumn("earlier", F.sum("weight").over(so_far) - F.col("weight"))
     )
 
 

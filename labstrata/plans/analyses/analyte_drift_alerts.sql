@@ -1,35 +1,47 @@
-WITH edges AS (
-    SELECT
-        de_analito,
-        de_unidade,
-        [sorted[(len(sorted) * cut + 4) // 5] FOR cut IN [1, 2, 3, 4]] AS cuts
-    FROM (SELECT de_analito, de_unidade, list(value ORDER BY value) AS sorted FROM measurements GROUP BY ALL)
+WITH gridded AS (
+    SELECT dt_carga, de_analito, de_unidade, floor(sign(value) * ln(1 + abs(value)) * 256) AS cell
+    FROM measurements
+),
+loads AS (SELECT dt_carga, de_analito, de_unidade, count(*) AS value_count FROM gridded GROUP BY ALL),
+compared AS (
+    SELECT loads.*, cell, gridded.dt_carga < loads.dt_carga AS is_earlier
+    FROM loads JOIN gridded USING (de_analito, de_unidade)
+    WHERE gridded.dt_carga <= loads.dt_carga
+),
+edges AS (
+    SELECT * EXCLUDE (sorted), [sorted[(len(sorted) * cut + 4) // 5] FOR cut IN [1, 2, 3, 4]] AS cuts
+    FROM (
+        SELECT
+            dt_carga,
+            de_analito,
+            de_unidade,
+            count(*) FILTER (is_earlier) AS earlier_count,
+            list(cell ORDER BY cell) FILTER (is_earlier) AS sorted
+        FROM compared
+        GROUP BY ALL
+    )
 ),
-sizes AS (
+shares AS (
     SELECT
         dt_carga,
         de_analito,
         de_unidade,
-        bin,
-        count(*) AS value_count,
-        count(*) FILTER (len([cut FOR cut IN cuts IF cut < value]) = bin) AS size
-    FROM measurements JOIN edges USING (de_analito, de_unidade), range(5) AS bins (bin)
-    GROUP BY ALL
-),
-shares AS (
-    SELECT
-        *,
-        (size + 0.5)::DOUBLE / (value_count + 2.5) AS found,
-        (sum(size) OVER loads + 0.5)::DOUBLE / (sum(value_count) OVER loads + 2.5) AS usual
-    FROM sizes
-    WINDOW loads AS (PARTITION BY de_analito, de_unidade, bin)
+        value_count,
+        earlier_count,
+        len([cut FOR cut IN cuts IF cut < cell]) + len([cut FOR cut IN cuts IF cut <= cell]) AS bin,
+        greatest(count(*) FILTER (NOT is_earlier) / value_count, 0.005) AS found,
+        greatest(count(*) FILTER (is_earlier) / nullif(earlier_count, 0), 0.005) AS usual
+    FROM compared JOIN edges USING (dt_carga, de_analito, de_unidade)
+    GROUP BY dt_carga, de_analito, de_unidade, value_count, earlier_count, bin
 )
 SELECT
     dt_carga,
     de_analito,
     de_unidade,
     value_count,
-    sum((found - usual) * ln(found / usual)) AS stability_index,
-    stability_index > 0.25 AND value_count >= 100 AS alert
+    earlier_count,
+    if(earlier_count > 0, sum((found - usual) * ln(found / usual)), NULL) AS stability_index,
+    least(value_count, earlier_count) >= 100
+        AND stability_index > greatest(0.25, 26.1 * (1 / value_count + 1 / earlier_count)) AS alert
 FROM shares
-GROUP BY dt_carga, de_analito, de_unidade, value_count
+GROUP BY dt_carga, de_analito, de_unidade, value_count, earlier_count
