@@ -1,24 +1,26 @@
 """Mapping the words that senders use for results to a few standard meanings."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from labstrata.functions.numbers import NUMBER
-from labstrata.functions.text import captured, fold_accents, matches
+from labstrata.functions.text import fold_accents, matches
 
 # Known results by meaning, in lower case and without accents or punctuation.
 LEXICON = {
     "positive": (
-        "detectado", "detectavel", "positivo", "positiva", "reagente", "reativo", "presente",
-        "presentes", "presenca", "tracos", "raras", "raros", "moderadas", "numerosas", "numerosos",
+        "detectado", "detectada", "detectados", "detectadas", "detectavel", "positivo", "positiva",
+        "reagente", "reativo", "reativa", "presente", "presentes", "presenca", "tracos", "raras", "raros",
+        "moderadas", "numerosas", "numerosos",
     ),
     "negative": ("negativo", "negativa", "indetectavel", "ausente", "ausentes", "ausencia"),
     "inconclusive": ("inconclusivo", "indeterminado", "duvidoso", "contaminacao provavel"),
     "not_done": (
-        "nao realizado", "cancelado", "nova coleta", "repetir amostra", "material insuficiente",
-        "amostra insuficiente", "amostra inadequada", "amostra hemolisada", "amostra coagulada",
+        "nao realizado", "nao realizada", "cancelado", "nova coleta", "repetir amostra",
+        "material insuficiente", "amostra insuficiente", "amostra inadequada", "amostra hemolisada",
+        "amostra coagulada",
     ),
     "specimen": ("swab nasal", "swab naso oral", "saliva", "lavado bronquico", "sangue", "urina"),
     "appearance": (
@@ -35,12 +37,16 @@ NOTATIONS = {
     "malformed_number": r"nan|-?infinity|[-+<>=., ]*\p{Nd}[-+.,\p{Nd}de ]*",
 }
 
-NEGATIONS = "nao|sem"
-DEGREES = "fracamente|levemente|fortemente"
+# The meanings that state an outcome. In a phrase, one of them outweighs a specimen or an appearance.
+OUTCOMES = ("positive", "negative", "inconclusive", "not_done")
+
+NEGATIONS = "nao|sem|nem|nunca|nenhum|nenhuma|n"
+NEGATING_PREFIXES = "nao|n|in|ir|a|ar"
+AUXILIARIES = "foi|foram|sendo|ser|pode|esta"
 
 # Shorter words are too easily one edit away from a term with another meaning.
 MIN_LENGTH_FOR_TYPO = 7
-MIN_WORDS_OF_REPORT = 3
+MAX_WORDS_OF_PHRASE = 8
 
 
 def with_meaning(
@@ -48,8 +54,9 @@ def with_meaning(
 ) -> DataFrame:
     """Add the `meaning` of a cleaned text column, and the kind of rule that it was `matched_by`.
 
-    Only a whole text is ever matched: a report that mentions `presença` is no positive result.
-    What no rule knows stays `unmapped`, so that someone can extend the lexicon.
+    A short phrase means what the terms in it mean, if they agree; a negation before a positive term
+    makes it negative. A longer text is a `report`, whatever it mentions. What no rule knows, and
+    what is negated in any other way, stays `unmapped`, so that someone can extend the lexicon.
     """
     terms = [term for known in lexicon.values() for term in known]
     meanings = F.map_from_arrays(
@@ -60,19 +67,17 @@ def with_meaning(
     def meaning_of(term: Column) -> Column:
         return F.try_element_at(meanings, term)
 
-    def positive_after(prefixes: str) -> Column:
-        return meaning_of(captured(words, f"(?:{prefixes}) ?(.+)")) == "positive"
+    def is_misspelt(term: Column) -> Column:
+        """The edit must not be at the start, where one letter can negate."""
+        return (F.levenshtein(words, term, 1) == 1) & words.startswith(F.left(term, F.lit(1)))
 
-    near = F.filter(F.lit(terms), lambda term: F.levenshtein(words, term, 1) == 1)
-    near_meanings = F.array_distinct(F.transform(near, meaning_of))
-    is_typo = (F.length(words) >= MIN_LENGTH_FOR_TYPO) & (F.size(near_meanings) == 1)
+    near_meanings = F.array_distinct(F.transform(F.filter(F.lit(terms), is_misspelt), meaning_of))
     rules = {
         "notation": F.coalesce(*(F.when(matches(folded, NOTATIONS[name]), name) for name in NOTATIONS)),
         "term": meaning_of(words),
-        "negation": F.when(positive_after(NEGATIONS), "negative"),
-        "degree": F.when(positive_after(DEGREES), "positive"),
-        "typo": F.when(is_typo, F.get(near_meanings, 0)),
-        "length": F.when(F.size(F.split(words, " ")) >= MIN_WORDS_OF_REPORT, "report"),
+        "length": F.when(F.size(F.split(folded, " ")) > MAX_WORDS_OF_PHRASE, "report"),
+        "phrase": _phrase_meaning(words, lexicon),
+        "typo": F.when(F.length(words) >= MIN_LENGTH_FOR_TYPO, _only(near_meanings)),
         "none": F.lit("unmapped"),
     }
     first_match = F.coalesce(
@@ -83,11 +88,29 @@ def with_meaning(
     )
     return (
         rows.withColumn("_folded", F.btrim(fold_accents(F.col(text)), F.lit(". ")))
-        .withColumn("_words", F.trim(F.regexp_replace(folded, "[^a-z0-9]+", " ")))
+        .withColumn("_words", F.trim(F.regexp_replace(folded, rf"(?:[^a-z0-9]|\b(?:{AUXILIARIES})\b)++", " ")))
         .select(*rows.columns, F.inline(F.array(first_match)))
     )
 
 
+def _phrase_meaning(words: Column, lexicon: Mapping[str, Sequence[str]]) -> Column:
+    any_term = {meaning: "|".join(known) for meaning, known in lexicon.items()}
+    positive = any_term.get("positive", "(?!)")
+    denied = rf"\b(?:(?:{NEGATIONS}) (?:\w+ ){{0,2}}?|{NEGATING_PREFIXES})(?:{positive})\b"
+    rest = F.regexp_replace(words, denied, "")
+    has_other_negation = F.regexp_replace(rest, "|".join(any_term.values()), "").rlike(rf"\b(?:{NEGATIONS})\b")
+
+    def mentioned(names: Iterable[str]) -> Column:
+        found = (F.when(rest.rlike(rf"\b(?:{any_term[name]})\b"), name) for name in names if name in any_term)
+        return F.array_distinct(F.array_compact(F.array(F.when(words.rlike(denied), "negative"), *found)))
+
+    return F.when(~has_other_negation, F.coalesce(_only(mentioned(OUTCOMES)), _only(mentioned(lexicon))))
+
+
+def _only(values: Column) -> Column:
+    return F.when(F.size(values) == 1, F.get(values, 0))
+
+
 def term_mapping(exams: DataFrame) -> DataFrame:
     """Each analyte's non-numeric results with their meaning, rows and number of origins.
 
