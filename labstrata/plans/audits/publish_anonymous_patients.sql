@@ -29,12 +29,14 @@ by_country AS (
     WINDOW alike AS (PARTITION BY step, ic_sexo, cd_pais, decade)
 )
 SELECT
-    id_paciente,
     if(step < 5, ic_sexo, NULL) AS ic_sexo,
     CASE WHEN step < 3 THEN aa_nascimento WHEN step < 5 THEN decade END AS aa_nascimento,
     if(step < 5, cd_pais, NULL) AS cd_pais,
     if(step < 4, cd_uf, NULL) AS cd_uf,
     if(step < 2, cd_municipio, NULL) AS cd_municipio,
     if(step < 1, cd_cepreduzido, NULL) AS cd_cepreduzido,
+    count(*) AS patients,
     ['nothing', 'postcode', 'town', 'exact_year', 'state', 'everything'][step + 1] AS withheld
 FROM by_country
+GROUP BY ALL
+HAVING patients >= 5

@@ -3,10 +3,9 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from labstrata.functions.hashing import fingerprint
 from labstrata.functions.text import captured, empty_to_null
 from labstrata.hospital import HIDDEN, PATIENT_ATTRIBUTES, PATIENT_ID, WITHHELD_YEAR
-from labstrata.operators.joins import join_groups, join_skewed
+from labstrata.operators.joins import join_groups
 from labstrata.operators.shapes import stack
 from labstrata.operators.winners import greatest_per_key
 from labstrata.sources.scratch import materialize
@@ -49,34 +48,20 @@ def small_groups(patients: DataFrame, min_patients: int = 5) -> DataFrame:
 
 
 def anonymous_patients(patients: DataFrame, min_patients: int = 5) -> DataFrame:
-    """Each patient's latest row, coarsened just until at least so many patients share it.
+    """How many `patients` share each description, coarsened just until at least so many do.
 
-    `withheld` names the last of the WITHHOLDING_STEPS that was needed. Only patients who are still
-    too rare take the next step, so everyone in a group shows exactly the same values. The steps
-    work on the groups' counts, and patients are joined to the outcome once.
+    A patient is described by their latest row. `withheld` names the last of the WITHHOLDING_STEPS
+    that was needed; only patients who are still too rare take the next step, and those too rare even
+    for the last are left out. No id is published, so nothing can be joined back to other tables.
     """
-    latest = materialize(greatest_per_key(patients, [PATIENT_ID], [LOAD_DATE, *PATIENT_ATTRIBUTES]))
-    group, size, last = ["step", *PATIENT_ATTRIBUTES], F.col("size"), len(WITHHOLDING_STEPS) - 1
-    too_rare, large_enough = latest.withColumn("size", F.lit(1)), []
-    for step in range(last):
-        sizes = _coarsened(too_rare, F.lit(step)).groupBy(*group).agg(F.sum(size).alias("size"))
-        large_enough.append(sizes.where(size >= min_patients))
+    size, large_enough = F.col("patients"), []
+    latest = greatest_per_key(patients, [PATIENT_ID], [LOAD_DATE, *PATIENT_ATTRIBUTES])
+    too_rare = materialize(latest.groupBy(*PATIENT_ATTRIBUTES).agg(F.count("*").alias("patients")))
+    for step, withheld in enumerate(WITHHOLDING_STEPS):
+        sizes = _coarsened(too_rare, F.lit(step)).groupBy(*PATIENT_ATTRIBUTES).agg(F.sum(size).alias("patients"))
+        large_enough.append(sizes.where(size >= min_patients).withColumn("withheld", F.lit(withheld)))
         too_rare = sizes.where(size < min_patients)
-    digest = fingerprint(*group)
-    choices = join_skewed(
-        _coarsened(latest, F.explode(F.sequence(F.lit(0), F.lit(last)))).withColumns(digest),
-        materialize(stack(large_enough).withColumns(digest).select(*digest, "size")),
-        list(digest),
-        "left",
-    )
-    return (
-        choices.where(size.isNotNull() | (F.col("step") == last))
-        .groupBy(PATIENT_ID)
-        .agg(F.min(F.struct(*group)).alias("finest"))
-        .select(PATIENT_ID, "finest.*")
-        .withColumn("withheld", F.lit(list(WITHHOLDING_STEPS))[F.col("step")])
-        .drop("step")
-    )
+    return stack(large_enough)
 
 
 def _coarsened(rows: DataFrame, step: Column) -> DataFrame:
