@@ -29,6 +29,11 @@ def without_byte_order_mark(line: Column) -> Column:
     return F.regexp_replace(line, rf"\A{dialect.BYTE_ORDER_MARK}", "")
 
 
+def without_carriage_return(line: Column) -> Column:
+    """The line less what is left of a CRLF line end."""
+    return F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
+
+
 def split_fields(line: Column) -> Column:
     """The line's fields, still in their quotes. Lines without quotes skip the pattern matcher."""
     closed = F.concat(line, F.lit(dialect.SEPARATOR))

@@ -7,7 +7,7 @@ no records, and leaves the other tables alone.
 import logging
 from collections import Counter, defaultdict
 from collections.abc import Iterable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from datetime import date
 from functools import partial
 from urllib.parse import unquote
@@ -19,12 +19,11 @@ from labstrata import dialect
 from labstrata.concurrency import concurrently
 from labstrata.hospital import TABLES
 from labstrata.lake.config import LakeConfig
-from labstrata.operators.shapes import conform, stack
-from labstrata.sources.archives import parse_blocks, unpack_archives
+from labstrata.operators.shapes import stack
+from labstrata.sources.archives import keep_archives, parse_blocks, unpack_archives
 from labstrata.sources.scratch import materialize
-from labstrata.sources.stage import StageFile, claim_files, move_to_history, read_files
+from labstrata.sources.stage import CsvFiles, StageFile, claim_files, move_to_history
 from labstrata.sources.storage import Storage
-from labstrata.sources.stored import StoredTable
 from labstrata.sources.tables import list_tables, read_table, write_table
 from labstrata.specs import LOAD_DATE, TableSpec
 
@@ -32,6 +31,9 @@ log = logging.getLogger(__name__)
 
 LOAD_NOTE = "_load.json"
 
+# Inflated text is stored in row groups of about a megabyte, so one member is parsed by many tasks.
+BLOCKS_PER_ROW_GROUP = 64
+
 
 class NoInputError(FileNotFoundError):
     """There is no CSV file to load."""
@@ -46,36 +48,72 @@ class IngestReport:
     broken_archives: int = 0
 
 
+@dataclass
+class _Members:
+    """The CSV members of complete archives: their blocks, and per table their number and columns."""
+
+    blocks: DataFrame | None = None
+    counts: Counter[str | None] = field(default_factory=Counter)
+    columns: Mapping[str, set[str]] = field(default_factory=lambda: defaultdict(set))
+    broken_archives: int = 0
+
+
 def ingest_stage(
-    spark: SparkSession, lake: LakeConfig, load_date: date, specs: Mapping[str, TableSpec] = TABLES
+    spark: SparkSession,
+    lake: LakeConfig,
+    load_date: date,
+    specs: Mapping[str, TableSpec] = TABLES,
+    archives: DataFrame | None = None,
 ) -> IngestReport:
-    """Load the stage folder's CSV files, and only then move all its files to history."""
+    """Load the stage folder's CSV files and any archives, and only then move all its files to history."""
     files = claim_files(spark, lake.stage)
-    report = load_files(spark, files, lake, load_date, specs)
+    report = load_files(spark, files, lake, load_date, specs, archives)
     move_to_history(spark, files, lake.history_folder(load_date))
     return report
 
 
+def ingest_archives(
+    archives: DataFrame, lake: LakeConfig, load_date: date, specs: Mapping[str, TableSpec] = TABLES
+) -> IngestReport:
+    """Load archives alone, whatever the stage folder holds."""
+    return load_files(archives.sparkSession, [], lake, load_date, specs, archives)
+
+
 def load_files(
     spark: SparkSession,
     files: Sequence[StageFile],
     lake: LakeConfig,
     load_date: date,
     specs: Mapping[str, TableSpec] = TABLES,
+    archives: DataFrame | None = None,
 ) -> IngestReport:
-    """Replace the raw tables that the CSV files among these are named for."""
-    csv_count = sum(dialect.is_csv(file.name) for file in files)
-    if not csv_count:
-        raise NoInputError(f"There is no CSV file in {lake.stage}")
-    routed = route_files(files)
+    """Replace the raw tables that these CSV files, and those in all complete archives, are named for.
+
+    A member takes the place of a loose file of its name, as if it had been unpacked over it. The
+    archives are kept in history; broken ones and members that give no table are listed under
+    `problems` in the control folder.
+    """
+    members = _Members() if archives is None else _unpack(archives, lake, load_date)
+    files = _not_replaced([file for file in files if dialect.is_csv(file.name)], members)
+    counts = members.counts + Counter(dialect.table_of(file.name) for file in files)
+    if not counts:
+        raise NoInputError(f"There is no CSV file in {lake.stage} or in any complete archive")
+    unroutable, routed = counts.pop(None, 0), route_files(files)
 
     def load(table: str) -> None:
-        rows = raw_rows(spark, routed[table], F.lit(load_date), specs.get(table))
-        _write_snapshot(rows, lake, table, load_date, len(routed[table]))
+        loose = CsvFiles(spark, routed[table]) if table in routed else None
+        names = _text_columns(specs.get(table), members.columns[table] | (loose.columns() if loose else set()))
+        parts = [loose.records(names)] if loose else []
+        if members.counts[table]:
+            parts.append(parse_blocks(members.blocks.where(F.col("table_name") == table), names))
+        rows = stack(parts).withColumn(LOAD_DATE, F.lit(load_date))
+        note = {"table": table, "loaded_on": load_date.isoformat(), "file_count": counts[table]}
+        write_table(rows, lake.raw_table(table), notes={LOAD_NOTE: note})
+        log.info("Loaded %d files into %s", counts[table], lake.raw_table(table))
 
-    concurrently(spark, [partial(load, table) for table in routed])
-    counts = {table: len(members) for table, members in routed.items()}
-    return IngestReport(counts, unroutable_files=csv_count - sum(counts.values()))
+    keep = [] if archives is None else [partial(keep_archives, archives, lake.history_folder(load_date))]
+    concurrently(spark, [*keep, *(partial(load, table) for table in counts)])
+    return IngestReport(dict(counts), unroutable, members.broken_archives)
 
 
 def route_files(files: Iterable[StageFile]) -> dict[str, list[StageFile]]:
@@ -90,45 +128,11 @@ def route_files(files: Iterable[StageFile]) -> dict[str, list[StageFile]]:
 
 
 def raw_rows(
-    spark: SparkSession, files: Sequence[StageFile], load_date: Column, spec: TableSpec | None
+    spark: SparkSession, files: Sequence[StageFile], spec: TableSpec | None, **stamps: Column
 ) -> DataFrame:
-    """The records of one table's files, in the shape of its raw table."""
-    rows = read_files(spark, files, load_date)
-    return conform(rows, [*_text_columns(spec, rows.columns), LOAD_DATE])
-
-
-def ingest_archives(
-    archives: DataFrame, lake: LakeConfig, load_date: date, specs: Mapping[str, TableSpec] = TABLES
-) -> IngestReport:
-    """Load the CSV members of all complete archives, and keep the uploads in history.
-
-    The archives are inflated into blocks of lines on shared storage, from which the tables
-    are parsed in parallel. Broken archives and members that give no table are listed under
-    `problems` in the control folder. History holds the uploads byte for byte as a table, because
-    their names repeat and there may be millions of them.
-    """
-    blocks = materialize(unpack_archives(archives).hint("rebalance"))
-    report, columns = _take_stock(blocks)
-    if report.broken_archives or report.unroutable_files:
-        log.warning(
-            "%d broken archives and %d CSV names without a table: see %s",
-            report.broken_archives,
-            report.unroutable_files,
-            _write_problems(blocks, lake, load_date),
-        )
-    if not report.file_counts and not report.unroutable_files:
-        raise NoInputError("There is no CSV file in any complete archive")
-
-    def load(table: str) -> None:
-        names = _text_columns(specs.get(table), columns[table])
-        records = parse_blocks(blocks.where(F.col("table_name") == table), names)
-        rows = records.withColumn(LOAD_DATE, F.lit(load_date))
-        _write_snapshot(rows, lake, table, load_date, report.file_counts[table])
-
-    history = StoredTable(f"{lake.history_folder(load_date)}/archives")
-    keep = partial(history.append_new, archives, ["archive_id"])
-    concurrently(archives.sparkSession, [keep, *(partial(load, table) for table in report.file_counts)])
-    return report
+    """The records of one table's files in the shape of its raw table, stamped by their `file`."""
+    loose = CsvFiles(spark, files)
+    return loose.records(_text_columns(spec, loose.columns() - set(stamps)), **stamps)
 
 
 def raw_status(spark: SparkSession, lake: LakeConfig) -> DataFrame:
@@ -151,41 +155,48 @@ def raw_status(spark: SparkSession, lake: LakeConfig) -> DataFrame:
     return stack(statuses)
 
 
-def _take_stock(blocks: DataFrame) -> tuple[IngestReport, Mapping[str, set[str]]]:
-    """What the archives hold, and each table's delivered columns, from one row per distinct header."""
-    layouts = blocks.groupBy("table_name", "columns", F.col("problem").isNotNull().alias("broken")).agg(
-        F.count_distinct(F.struct("archive_id", "file_name")).alias("files")
-    )
-    files, columns, broken = Counter(), defaultdict(set), 0
-    for layout in layouts.collect():
-        if layout.broken:
-            broken += layout.files
+def _unpack(archives: DataFrame, lake: LakeConfig, load_date: date) -> _Members:
+    """Inflate the archives, once and without a shuffle, into blocks of lines on shared storage."""
+    blocks = materialize(unpack_archives(archives), row_group_rows=BLOCKS_PER_ROW_GROUP)
+    problems = blocks.dropna(subset="problem")
+    members, any_failed_halfway = _take_stock(blocks)
+    if any_failed_halfway:
+        complete = blocks.join(materialize(problems.select("archive_id")), "archive_id", "left_anti")
+        members, _ = _take_stock(complete.unionByName(problems))
+    if members.broken_archives or members.counts[None]:
+        path = f"{lake.control}/problems/{load_date:%Y%m%d}"
+        problem = F.coalesce("problem", F.lit("The name gives no table")).alias("problem")
+        skipped = members.blocks.where(F.col("table_name").isNull())
+        write_table(skipped.select("archive_id", "archive_name", "file_name", problem).distinct(), path)
+        message = "%d broken archives and %d CSV names without a table: see %s"
+        log.warning(message, members.broken_archives, members.counts[None], path)
+    return members
+
+
+def _take_stock(blocks: DataFrame) -> tuple[_Members, bool]:
+    """What the blocks hold, from one row per distinct header, and whether an opened archive broke."""
+    files = F.count_distinct(F.struct("archive_id", "file_name")).alias("files")
+    layouts = blocks.groupBy("table_name", "columns", "was_opened").agg(files).collect()
+    members = _Members(blocks)
+    for layout in layouts:
+        if layout.columns is None:
+            members.broken_archives += layout.files
         else:
-            files[layout.table_name] += layout.files
-            columns[layout.table_name].update(layout.columns)
-    unroutable = files.pop(None, 0)
-    return IngestReport(dict(files), unroutable, broken), columns
+            members.counts[layout.table_name] += layout.files
+            members.columns[layout.table_name].update(layout.columns)
+    return members, any(layout.was_opened for layout in layouts)
+
+
+def _not_replaced(files: list[StageFile], members: _Members) -> list[StageFile]:
+    if not files or not members.counts:
+        return files
+    loose_names = members.blocks.sparkSession.createDataFrame([(file.name,) for file in files], ["file_name"])
+    namesakes = loose_names.join(members.blocks.select("file_name").distinct(), "file_name", "left_semi")
+    replaced = {row.file_name for row in namesakes.collect()}
+    return [file for file in files if file.name not in replaced]
 
 
 def _text_columns(spec: TableSpec | None, delivered: Iterable[str]) -> list[str]:
     """The declared columns, then any others that were delivered."""
     declared = spec.columns if spec else ()
     return [*declared, *sorted(set(delivered) - {*declared, LOAD_DATE})]
-
-
-def _write_snapshot(
-    rows: DataFrame, lake: LakeConfig, table: str, load_date: date, file_count: int
-) -> None:
-    path = lake.raw_table(table)
-    write_table(rows, path)
-    note = {"table": table, "loaded_on": load_date.isoformat(), "file_count": file_count}
-    Storage(rows.sparkSession).write_note(f"{path}/{LOAD_NOTE}", note)
-    log.info("Loaded %d files into %s", file_count, path)
-
-
-def _write_problems(blocks: DataFrame, lake: LakeConfig, load_date: date) -> str:
-    path = f"{lake.control}/problems/{load_date:%Y%m%d}"
-    problem = F.coalesce("problem", F.lit("The name gives no table")).alias("problem")
-    skipped = blocks.where(F.col("table_name").isNull())
-    write_table(skipped.select("archive_id", "archive_name", "file_name", problem).distinct(), path)
-    return path

@@ -33,9 +33,9 @@ def ranked_counts(rows: DataFrame, category: str) -> DataFrame:
     return join_groups(counts, ranks, ["record_count"]).orderBy(falling, category)
 
 
-def bar_chart(counts: DataFrame, bars: int, width: int = 60) -> str:
-    """The first so many of the ranked counts as a chart for the terminal."""
-    top = counts.take(bars)
+def bar_chart(counts: DataFrame, bars: int | None = None, width: int = 60) -> str:
+    """The ranked counts, or only the first so many, as a chart for the terminal."""
+    top = counts.collect() if bars is None else counts.take(bars)
     labels = max((len(label) for label, *_ in top), default=0)
     return "\n".join(
         f"{label:<{labels}} {'#' * ceil(width * count / top[0].record_count)} {count}"

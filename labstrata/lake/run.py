@@ -48,8 +48,9 @@ def run_from_stage(
     strict: bool = True,
     resume: bool = True,
     stop_after: str | None = None,
+    archives: DataFrame | None = None,
 ) -> list[str]:
-    """Take the stage folder's files to the service layer, and return the steps that were run.
+    """Take the stage folder's files and any archives to the service layer; return the steps that ran.
 
     The steps are `load`, `archive`, `normalize TABLE` for each table, and `publish`. Because the
     files leave the stage on the way, a journal records them and each finished step. If the last
@@ -64,7 +65,7 @@ def run_from_stage(
         journal = {"load_date": load_date.isoformat(), "files": files, "done": []}
     files = [StageFile(file) for file in journal["files"]]
     ran = []
-    for name, step in _steps(spark, lake, files, date.fromisoformat(journal["load_date"]), strict):
+    for name, step in _steps(spark, lake, files, archives, date.fromisoformat(journal["load_date"]), strict):
         if name not in journal["done"]:
             with reported_job(name):
                 step()
@@ -77,13 +78,18 @@ def run_from_stage(
 
 
 def _steps(
-    spark: SparkSession, lake: LakeConfig, files: list[StageFile], load_date: date, strict: bool
+    spark: SparkSession,
+    lake: LakeConfig,
+    files: list[StageFile],
+    archives: DataFrame | None,
+    load_date: date,
+    strict: bool,
 ) -> Iterator[tuple[str, Callable[[], object]]]:
     def archive() -> None:
         remaining = set(files) & set(claim_files(spark, lake.stage))
         move_to_history(spark, remaining, lake.history_folder(load_date))
 
-    yield "load", partial(load_files, spark, files, lake, load_date)
+    yield "load", partial(load_files, spark, files, lake, load_date, archives=archives)
     yield "archive", archive
     with reported_job("find tables"):
         specs = find_raw_tables(spark, lake, TABLES, strict)

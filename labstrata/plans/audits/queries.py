@@ -9,18 +9,21 @@ from labstrata.operators.sketches import frequent_values
 from labstrata.plans import inputs, outputs
 from labstrata.quality import deliveries, identity, keys, privacy, results, rows, sample
 from labstrata.quality.formats import expected_formats
-from labstrata.sources.stage import claim_files, read_lines
+from labstrata.sources.replay import daily_path, restore_files
+from labstrata.sources.stage import read_deliveries
 from labstrata.sources.tables import read_table, write_table
 from labstrata.specs import TableSpec
 
 
 def stage_files_as_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read the files of a stage folder as numbered lines, the form that the delivery audits take.
+    """Read all files in a stage's daily folders as dated, numbered lines, for the delivery audits.
 
-    The folder holds the last delivery of each recorded file, so the lines of its top-level files
-    come back as they went in, less a leading byte-order mark.
+    This is how `labstrata check` gets its input, and it lets the redelivery audit compare real
+    folders. The stage holds every recorded delivery, so every line comes back with its day.
     """
-    return read_lines(spark, claim_files(spark, inputs.staged_lake(spark, data_dir).stage), inputs.AS_OF)
+    stage = inputs.new_lake(spark).stage
+    restore_files(inputs.stage_lines(spark, data_dir), daily_path(), stage)
+    return read_deliveries(spark, stage, inputs.AS_OF)
 
 
 def stage_file_routing(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -232,10 +235,10 @@ def small_anonymity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def publish_anonymous_patients(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish each patient with just so much withheld that at least five patients look the same.
+    """Publish the patients as groups of at least five, with no id and as little withheld as that takes.
 
-    Postcode, town, exact birth year and state are given up in that order; a patient who is still
-    too rare shows no attribute at all.
+    Postcode, town, exact birth year and state are given up in that order; patients who are still
+    too rare show no attribute at all.
     """
     path = inputs.new_lake(spark).service_table("anonymous_patients")
     write_table(privacy.anonymous_patients(inputs.patients(spark, data_dir)), path)

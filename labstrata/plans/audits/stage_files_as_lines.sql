@@ -1,11 +1,6 @@
 SELECT
     file_name,
-    DATE '2024-10-22' AS delivered_on,
-    place AS line_no,
-    if(place = 1, regexp_replace(line_text, '^\x{feff}', ''), line_text) AS line_text
-FROM (
-    SELECT *, row_number() OVER (PARTITION BY file_name, delivered_on ORDER BY line_no) AS place
-    FROM stage_lines
-    WHERE file_name NOT LIKE '%/%'
-    QUALIFY delivered_on = max(delivered_on) OVER (PARTITION BY file_name)
-)
+    delivered_on,
+    row_number() OVER (PARTITION BY file_name, delivered_on ORDER BY line_no) AS line_no,
+    line_text
+FROM stage_lines

@@ -5,6 +5,7 @@ A data folder holds each table as `NAME.parquet` or, like a lake's raw layer, as
     pacientes, exames   the raw tables, with their load dates
     stage_lines         delivered files: file_name, delivered_on, line_no, line_text
     source_zips         uploads: archive_id, archive_name, delivered_on, zip_bytes
+    erasure_requests    withdrawals of consent: id_paciente
 """
 
 import logging
@@ -13,15 +14,15 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from labstrata.hospital import EXAMS, PATIENTS, exams_by_patient
+from labstrata.hospital import EXAMS, PATIENTS, TABLES, exams_by_patient
 from labstrata.lake.config import LakeConfig
-from labstrata.lake.normalize import curate
+from labstrata.lake.normalize import curate, normalize
 from labstrata.operators.curation import is_valid, valid_rows
 from labstrata.quality.deliveries import latest_deliveries
-from labstrata.session import with_small_splits
 from labstrata.sources.replay import restore_files
 from labstrata.sources.scratch import new_folder
 from labstrata.sources.storage import Storage
+from labstrata.sources.tables import write_tables
 from labstrata.specs import TableSpec
 
 log = logging.getLogger(__name__)
@@ -34,10 +35,9 @@ BATCHES = 3
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One table of a data folder. Also gives the session small splits, if it hasn't chosen a size."""
+    """One table of a data folder."""
     path = f"{data_dir}/{name}"
-    reader = with_small_splits(spark).read
-    return reader.parquet(f"{path}.parquet" if Storage(spark).exists(f"{path}.parquet") else path)
+    return spark.read.parquet(f"{path}.parquet" if Storage(spark).exists(f"{path}.parquet") else path)
 
 
 def raw_patients(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,3 +100,11 @@ def curated_lake(spark: SparkSession, data_dir: str, *specs: TableSpec) -> LakeC
     lake = new_lake(spark)
     curate([(table(spark, data_dir, spec.name), spec) for spec in specs], lake)
     return lake
+
+
+def normalized_lake(spark: SparkSession, data_dir: str) -> LakeConfig:
+    """A new lake whose raw layer holds the patients and exams, and has been curated."""
+    lake = new_lake(spark)
+    write_tables({lake.raw_table(name): table(spark, data_dir, name) for name in TABLES})
+    normalize(spark, lake)
+    return lake

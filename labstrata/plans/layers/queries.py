@@ -8,17 +8,20 @@ from pyspark.sql import functions as F
 from labstrata.hospital import EXAMS, PATIENT_ID, PATIENTS, STATE_EXTRACT, TABLES
 from labstrata.lake.config import HOT, REJECTED, LakeConfig
 from labstrata.lake.ingest import NoInputError, ingest_archives, ingest_stage, raw_status
-from labstrata.lake.normalize import normalize, read_zones
+from labstrata.lake.normalize import read_zones
 from labstrata.lake.publish import publish, service_rows, write_extract
 from labstrata.lake.report import report
 from labstrata.lake.run import run_from_archives, run_from_stage
 from labstrata.operators.shapes import stack
 from labstrata.plans import inputs, outputs
 from labstrata.plans.inputs import AS_OF, SERVICE
+from labstrata.sources.archives import read_archives
+from labstrata.sources.files import write_whole
 from labstrata.sources.replay import deliver_files
-from labstrata.sources.scratch import materialize
+from labstrata.sources.scratch import materialize, scratch_folder
 from labstrata.sources.stage import claim_files, move_to_history
-from labstrata.sources.tables import read_table, write_tables
+from labstrata.sources.storage import Storage
+from labstrata.sources.tables import read_table
 from labstrata.specs import LOAD_DATE, CleanText, ServiceSpec, TableSpec
 
 log = logging.getLogger(__name__)
@@ -84,6 +87,20 @@ def ingest_stage_to_raw(spark: SparkSession, data_dir: str) -> DataFrame:
     return outputs.raw_layer(spark, lake)
 
 
+def ingest_archives_with_stage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load zip files and the loose files of the stage in one run, and return the raw tables.
+
+    The uploads are first laid out as real zip files and then streamed by their paths, so they may be
+    of any size. A member takes the place of a loose file of its name.
+    """
+    lake, storage = inputs.staged_lake(spark, data_dir), Storage(spark)
+    exports = storage.qualified(scratch_folder(spark))
+    path = F.format_string("%s/%d.zip", F.lit(exports), "archive_id")
+    write_whole(inputs.source_zips(spark, data_dir).select(path.alias("path"), "zip_bytes"))
+    ingest_stage(spark, lake, AS_OF, archives=read_archives(spark, exports))
+    return outputs.raw_layer(spark, lake)
+
+
 def raw_snapshot_reload(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load each delivery on its own day, and return what the raw layer holds after each.
 
@@ -108,9 +125,7 @@ def normalize_raw_layer(spark: SparkSession, data_dir: str) -> DataFrame:
     One row per table and zone gives its rows, distinct patient ids and latest load, as a receipt
     for the job.
     """
-    lake = inputs.new_lake(spark)
-    write_tables({lake.raw_table(name): inputs.table(spark, data_dir, name) for name in TABLES})
-    normalize(spark, lake)
+    lake = inputs.normalized_lake(spark, data_dir)
     return stack(
         read_table(spark, lake.curated_table(name, zone)).select(
             F.lit(name).alias("table_name"),
@@ -180,8 +195,8 @@ def report_qualitative_by_analyte(spark: SparkSession, data_dir: str) -> DataFra
 
 def _lake_with_extract(spark: SparkSession, data_dir: str) -> LakeConfig:
     lake = inputs.new_lake(spark)
-    rows = service_rows(inputs.exams(spark, data_dir), inputs.patients(spark, data_dir), SERVICE)
-    write_extract(rows, STATE_EXTRACT, lake.service)
+    patients = inputs.patients(spark, data_dir).where(F.col(STATE_EXTRACT.column) == STATE_EXTRACT.value)
+    write_extract(service_rows(inputs.exams(spark, data_dir), patients, SERVICE), STATE_EXTRACT, lake.service)
     return lake
 
 

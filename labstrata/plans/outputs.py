@@ -1,14 +1,18 @@
 """The fixed shapes in which the ready-made queries return written tables."""
 
 from collections.abc import Mapping
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from labstrata.functions.lines import table_of
 from labstrata.hospital import PATIENT_ID, PATIENTS, TABLES
 from labstrata.lake.config import LakeConfig
 from labstrata.operators.shapes import conform, stack
 from labstrata.plans.inputs import SERVICE
+from labstrata.sources.files import raw_lines
+from labstrata.sources.storage import Storage
 from labstrata.sources.tables import list_tables, read_table
 from labstrata.specs import LOAD_DATE
 
@@ -48,3 +52,28 @@ def delivered_service(spark: SparkSession, lake: LakeConfig) -> DataFrame:
     patient_columns = ["ic_sexo", "cd_pais", "cd_uf", "cd_municipio", "cd_cepreduzido", "vl_idade"]
     published = read_table(spark, lake.service_table(SERVICE.name))
     return conform(published, [PATIENT_ID, *DELIVERED_EXAM_COLUMNS, *patient_columns])
+
+
+def file_accounts(delivered: DataFrame, lake: LakeConfig, day: date, file_column: str) -> DataFrame:
+    """Per top-level name among delivered lines: its deliveries, raw rows, and copy in a day's history."""
+    spark, name = delivered.sparkSession, F.col("file_name")
+    storage = Storage(spark)
+    history = storage.qualified(lake.history_folder(day))
+    kept = raw_lines(spark, {f"{history}/{file}": size for file, size in storage.file_sizes(history).items()})
+    tables = (read_table(spark, f"{lake.raw}/{folder}") for folder in list_tables(spark, lake.raw))
+    entries = [
+        delivered.where(~name.contains("/")).select(name, "delivered_on"),
+        kept.select(F.substring_index("path", "/", -1).alias("file_name"), F.octet_length("line").alias("bytes")),
+        *(rows.select(F.col(file_column).alias("file_name"), LOAD_DATE) for rows in tables),
+    ]
+    return (
+        stack(entries)
+        .groupBy(name)
+        .agg(
+            table_of(name).alias("table_name"),
+            F.size(F.collect_set("delivered_on")).cast("long").alias("deliveries"),
+            F.count(LOAD_DATE).alias("loaded_rows"),
+            F.count("bytes").alias("history_lines"),
+            F.sum(F.col("bytes") + 1).alias("history_bytes"),
+        )
+    )

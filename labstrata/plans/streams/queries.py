@@ -18,6 +18,7 @@ from labstrata.plans import inputs, outputs
 from labstrata.plans.inputs import AS_OF, BATCHES, SERVICE
 from labstrata.sources.replay import deliver_files, deliver_loads
 from labstrata.sources.scratch import scratch_folder
+from labstrata.sources.storage import Storage
 from labstrata.sources.tables import read_table
 from labstrata.specs import TableSpec
 from labstrata.streaming import layers, matching, monitors
@@ -30,6 +31,9 @@ QUIET_PERIOD = timedelta(days=60)
 
 DELIVERIES_BEFORE_STOP = 3
 
+# Where raw rows name the file that they came from, if they are asked to.
+FILE_COLUMN = "nm_arquivo"
+
 Job = Callable[[SparkSession, Inbox, LakeConfig], None]
 
 
@@ -44,6 +48,20 @@ def stream_ingest_stage(spark: SparkSession, data_dir: str) -> DataFrame:
     return outputs.raw_layer(spark, lake)
 
 
+def ingest_same_day_redelivery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load all deliveries one after the other on one day, and account for each file name.
+
+    A name that comes again is loaded once more and replaces its copy in that day's history. One row
+    per name gives its table, its deliveries, the raw rows from all of them, and the size of the copy.
+    """
+    lake, storage, lines = inputs.new_lake(spark), Storage(spark), inputs.stage_lines(spark, data_dir)
+    for _, delivery in deliver_files(lines, scratch_folder(spark)):
+        for name in storage.listing(delivery).files:
+            storage.move(f"{delivery}/{name}", f"{lake.stage}/{AS_OF}/{name}")
+        ingest_arrivals(spark, lake, file_column=FILE_COLUMN)
+    return outputs.file_accounts(lines, lake, AS_OF, FILE_COLUMN)
+
+
 def stream_lake_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take the delivered files through all layers as they arrive, and return the service table.
 
@@ -128,7 +146,7 @@ def stream_patient_test_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     lake = inputs.new_lake(spark)
     _replay(spark, data_dir, lake, monitors.track_test_status, EXAMS)
-    return read_table(spark, lake.service_table(monitors.TEST_STATUS))
+    return monitors.patient_statuses(lake).read(spark)
 
 
 def _replay(spark: SparkSession, data_dir: str, lake: LakeConfig, job: Job, *specs: TableSpec) -> None:

@@ -1,6 +1,6 @@
 """Zipped exports, unpacked on the executors.
 
-Archives are rows of `archive_id`, `archive_name` and `zip_bytes`.
+Archives are rows of `archive_id`, `archive_name`, and either `zip_bytes` or a `path` and its `length`.
 """
 
 from collections.abc import Sequence
@@ -12,58 +12,79 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from labstrata import dialect
 from labstrata.functions import lines
-from labstrata.functions.text import empty_to_null
 from labstrata.sources import unzip
+from labstrata.sources.files import write_whole
+from labstrata.sources.records import parse_lines, positions_in
+from labstrata.sources.storage import Storage
+from labstrata.sources.stored import StoredTable
 
 # The two small modules travel with the tasks, so executors need no copy of this package.
 cloudpickle.register_pickle_by_value(dialect)
 cloudpickle.register_pickle_by_value(unzip)
 
+# The members of a zip file are shared among one task per so many of its bytes.
+BYTES_PER_SHARE = 32 << 20
+
+# The subfolders of a day's history that keep uploaded bytes, and copies of zip files.
+UPLOADS, ZIP_FILES = "archives", "zip_files"
+
 
 def read_archives(spark: SparkSession, path: str) -> DataFrame:
-    """The zip file at a path, or all of those in a folder or glob. Each may be up to 2 GB."""
+    """The zip file at a path, or all of those in a folder or glob. They are only listed, not read."""
     return (
         spark.read.format("binaryFile")
         .load(path)
         .select(
-            F.xxhash64("path", "content").alias("archive_id"),
+            F.xxhash64("path", "modificationTime", "length").alias("archive_id"),
             F.substring_index("path", "/", -1).alias("archive_name"),
-            F.col("content").alias("zip_bytes"),
+            "path",
+            "length",
         )
     )
 
 
 def summarize_archives(archives: DataFrame) -> DataFrame:
-    """Per archive: its SHA-256 `digest`, and its member counts or the `problem` that breaks it."""
-    labelled = archives.select("archive_id", F.sha2("zip_bytes", 256).alias("digest"), "zip_bytes")
+    """Per upload: its SHA-256 `digest`, and its member counts or the `problem` that breaks it."""
+    content = F.col("zip_bytes")
+    labelled = archives.select("archive_id", F.sha2(content, 256).alias("digest"), content.alias("source"))
     return labelled.mapInArrow(unzip.summarize, from_arrow_schema(unzip.SUMMARY))
 
 
-def unpack_archives(archives: DataFrame) -> DataFrame:
+def unpack_archives(archives: DataFrame, bytes_per_share: int = BYTES_PER_SHARE) -> DataFrame:
     """The CSV members as blocks of lines, each with its file's `columns` and `table_name`.
 
-    A broken archive gives one row with its `problem` and none of its members. Because every block
-    carries its header, the blocks of one huge member can be parsed by many tasks.
+    Zip files are streamed by their path, so neither they nor their members have a size limit. Because
+    every block carries its header, the blocks of one huge member can be parsed by many tasks.
+
+    A broken archive gives a row with its `problem`; if it `was_opened`, it may give blocks too.
     """
-    return (
-        archives.select("archive_id", "archive_name", "zip_bytes")
-        .mapInArrow(unzip.unpack, from_arrow_schema(unzip.BLOCK))
-        .withColumn("table_name", lines.table_of(F.col("file_name")))
-    )
+    labels = ["archive_id", "archive_name"]
+    if "path" in archives.columns:
+        shares = (F.floor(F.col("length") / bytes_per_share) + 1).alias("shares")
+        sources = archives.select(*labels, F.col("path").alias("source"), shares)
+        sources = sources.withColumn("share", F.explode(F.sequence(F.lit(0), F.col("shares") - 1)))
+        sources = sources.repartition(int(archives.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    else:
+        sources = archives.select(*labels, F.col("zip_bytes").alias("source"))
+        sources = sources.withColumns({"share": F.lit(0), "shares": F.lit(1)})
+    blocks = sources.mapInArrow(unzip.unpack, from_arrow_schema(unzip.BLOCK))
+    return blocks.withColumn("table_name", lines.table_of(F.col("file_name")))
 
 
 def parse_blocks(blocks: DataFrame, columns: Sequence[str]) -> DataFrame:
     """One record per non-blank line, with the given text columns; null where a file lacks one."""
-    positions = F.array(*((F.array_position("columns", name) - 1).cast("int") for name in columns))
-    fields = (
-        blocks.select(positions.alias("positions"), "text")
-        .select("positions", F.explode(F.split("text", "\n")).alias("line"))
-        .where(~lines.is_blank(F.col("line")))
-        .select("positions", lines.split_fields(F.col("line")).alias("fields"))
-    )
-    return fields.select(
-        *(
-            empty_to_null(lines.unquote(F.get("fields", F.col("positions")[index]))).alias(name)
-            for index, name in enumerate(columns)
-        )
-    )
+    located = blocks.select(positions_in("columns", columns).alias("positions"), "text")
+    return parse_lines(located.select("positions", F.explode(F.split("text", "\n")).alias("line")), columns)
+
+
+def keep_archives(archives: DataFrame, history: str) -> None:
+    """Keep the archives byte for byte in a day's history folder; doing so again changes nothing.
+
+    Zip files are copied. Uploads are kept as a table, because there may be millions of them.
+    """
+    if "path" in archives.columns:
+        folder = Storage(archives.sparkSession).qualified(f"{history}/{ZIP_FILES}")
+        copy = F.format_string("%s/%016x-%s", F.lit(folder), "archive_id", "archive_name")
+        write_whole(archives.select(copy.alias("copy"), "path"))
+    else:
+        StoredTable(f"{history}/{UPLOADS}").append_new(archives, ["archive_id"])

@@ -5,41 +5,60 @@ from collections.abc import Iterator, Mapping, Sequence
 from datetime import date
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from labstrata.concurrency import concurrently
 from labstrata.operators.shapes import stack
+from labstrata.sources.files import write_in_ranges
 from labstrata.sources.scratch import scratch_folder
 from labstrata.sources.storage import Storage, for_each, is_hidden
 from labstrata.sources.tables import write_as_laid_out
 from labstrata.specs import LOAD_DATE
 
+# The lines of a file are written in slices of this many line numbers.
+SLICE_LINES = 20_000
 
-def restore_files(lines: DataFrame, path: Column, folder: str) -> None:
-    """Write recorded lines (`line_no`, `line_text`) as UTF-8 files at `path` below the folder.
 
-    Where the file system can join files, the lines are sorted and written in even slices, so one
-    dominant file keeps all tasks busy. Elsewhere a file can have only one writer.
+def restore_files(lines: DataFrame, path: Column, folder: str, slice_lines: int = SLICE_LINES) -> None:
+    """Let executors write recorded lines (`line_no`, `line_text`) as files at `path` below the folder.
+
+    One dominant file keeps many tasks busy: on a mounted disk they write their slices at known
+    offsets, and HDFS joins their slices by itself. On an object store a file can have only one writer.
     """
+    root = Storage(lines.sparkSession).qualified(folder)
+    outside = F.raise_error(F.concat(path, F.lit(f" would lie outside {folder}")))
+    inside = F.when(F.array_contains(F.split(path, "/"), ".."), outside).otherwise(path)
+    lines = lines.select(inside.alias("path"), "line_no", "line_text")
+    if root.startswith("file:"):
+        write_in_ranges(file_slices(lines, slice_lines).withColumn("path", F.concat(F.lit(f"{root}/"), "path")))
+    else:
+        _write_and_join(lines, folder)
+
+
+def file_slices(lines: DataFrame, slice_lines: int) -> DataFrame:
+    """The `content` of each slice of a `path`, with its `start` in the file and the file's `size`."""
+    ordered = F.sort_array(F.collect_list(F.struct("line_no", "line_text")))["line_text"]
+    sliced = lines.withColumn("slice", F.floor(F.col("line_no") / slice_lines)).groupBy("path", "slice")
+    file, length = Window.partitionBy("path"), F.col("length")
+    places = sliced.agg(F.sum(F.octet_length("line_text") + 1).alias("length")).withColumns(
+        {"start": F.sum(length).over(file.orderBy("slice")) - length, "size": F.sum(length).over(file)}
+    )
+    contents = sliced.agg(F.concat(F.array_join(ordered, "\n"), F.lit("\n")).cast("binary").alias("content"))
+    return contents.join(places.hint("shuffle_hash"), ["path", "slice"])
+
+
+def _write_and_join(lines: DataFrame, folder: str) -> None:
     spark = lines.sparkSession
     storage = Storage(spark)
     slices = f"{scratch_folder(spark)}/slices"
-    lines = lines.select(path.alias("path"), F.xxhash64(path).alias("file"), "line_no", "line_text")
+    lines = lines.withColumn("file", F.xxhash64("path"))
     if storage.can_concatenate(slices):
         spread = lines.repartitionByRange("file", "line_no")
     else:
         spread = lines.repartition("file")
     writer = spread.sortWithinPartitions("file", "line_no").select("file", "line_text").write
-    files, _ = concurrently(
-        spark,
-        [
-            lines.select("file", "path").distinct().collect,
-            partial(writer.partitionBy("file").text, slices, compression="none"),
-        ],
-    )
-    if outside := [file.path for file in files if ".." in file.path.split("/")]:
-        raise ValueError(f"These files would lie outside {folder}: {outside}")
+    writer.partitionBy("file").text(slices, compression="none")
 
     def assemble(file) -> None:
         source = f"{slices}/file={file.file}"
@@ -47,14 +66,19 @@ def restore_files(lines: DataFrame, path: Column, folder: str) -> None:
         parts.sort(key=lambda name: [int(number) for number in re.findall(r"[0-9]+", name)])
         storage.concatenate([f"{source}/{name}" for name in parts], f"{folder}/{file.path}")
 
-    for_each(assemble, files)
+    for_each(assemble, lines.select("file", "path").distinct().toLocalIterator())
+
+
+def daily_path() -> Column:
+    """Where a recorded line's file lies below a stage that has a folder for each day."""
+    return F.concat_ws("/", F.col("delivered_on").cast("string"), "file_name")
 
 
 def deliver_files(lines: DataFrame, stage: str) -> Iterator[tuple[date, str]]:
     """Put recorded files into `STAGE/yyyy-MM-dd/`, one day per step; yields the day and folder."""
     storage = Storage(lines.sparkSession)
     waiting = scratch_folder(lines.sparkSession)
-    restore_files(lines, F.concat_ws("/", F.col("delivered_on").cast("string"), "file_name"), waiting)
+    restore_files(lines, daily_path(), waiting)
     for day in storage.listing(waiting).folders:
         storage.move(f"{waiting}/{day}", f"{stage}/{day}")
         yield date.fromisoformat(day), f"{stage}/{day}"

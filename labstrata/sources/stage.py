@@ -2,38 +2,41 @@
 
 import posixpath
 import re
+import time
 from collections import defaultdict
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from datetime import date
-from urllib.parse import quote, unquote
+from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark import cloudpickle
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
 from labstrata import dialect
+from labstrata.functions.lines import is_blank, without_carriage_return
 from labstrata.functions.text import captured
-from labstrata.operators.joins import join_groups
-from labstrata.operators.shapes import stack
+from labstrata.operators.joins import Entities
+from labstrata.sources.files import numbered_lines
+from labstrata.sources.records import parse_lines, positions_in
 from labstrata.sources.scratch import materialize
 from labstrata.sources.storage import Storage, for_each
-from labstrata.specs import LOAD_DATE
 
-# A backslash escapes a quote and nothing else, not even another backslash.
-CSV_OPTIONS = {
-    "header": True,
-    "sep": dialect.SEPARATOR,
-    "encoding": "UTF-8",
-    "charToEscapeQuoteEscaping": "\0",
-}
+cloudpickle.register_pickle_by_value(dialect)
+
+# The name of a stage subfolder that holds one day's delivery.
+DAY_FOLDER = "[0-9]{4}-[0-9]{2}-[0-9]{2}"
+
+# A claimed file is called `claimed~SERIAL~NAME`, with the awkward characters of its name escaped.
+CLAIM_PREFIX = "claimed~"
+_CLAIMED_NAME = re.compile(rf"{CLAIM_PREFIX}[0-9]+~(.+)", re.DOTALL)
 
 # Spark skips names that start with _ or . and takes these characters for globs or schemes.
-_UNREADABLE_NAME = re.compile(r"\A[_.]|[*?\[\]{}\\:]")
-_ALIAS_PREFIX = "escaped~"
+_SPECIAL_CHARACTERS = r"*?\[\]{}\\:"
+_UNREADABLE_NAME = re.compile(rf"\A[_.]|[{_SPECIAL_CHARACTERS}]")
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, order=True)
 class StageFile:
     """A file that lies directly in a stage folder."""
 
@@ -43,78 +46,111 @@ class StageFile:
     def name(self) -> str:
         """The name under which the file was delivered."""
         stored = posixpath.basename(self.path)
-        if stored.startswith(_ALIAS_PREFIX):
-            return unquote(stored.removeprefix(_ALIAS_PREFIX))
-        return stored
+        claimed = _CLAIMED_NAME.fullmatch(stored)
+        return unquote(claimed[1]) if claimed else stored
 
 
-def claim_files(spark: SparkSession, folder: str) -> list[StageFile]:
+def claim_files(spark: SparkSession, folder: str, free_names: bool = False) -> list[StageFile]:
     """The folder's top-level files, ready to be read.
 
-    A file whose name Spark would silently skip or misread is renamed in place. It keeps its
-    delivered name for routing and gets it back in history.
+    A file whose name Spark would silently skip or misread is renamed in place, to a path that no
+    other file ever had. With `free_names` every file is, so that its name can be delivered again
+    without the two being taken for one. A file keeps its delivered name for routing and gets it back
+    in history.
     """
-    storage = Storage(spark)
-    files = []
-    for name in storage.listing(folder).files:
-        path = f"{folder}/{name}"
-        if _UNREADABLE_NAME.search(name):
-            path = f"{folder}/{_ALIAS_PREFIX}{quote(name)}"
-            storage.move(f"{folder}/{name}", path)
-        files.append(StageFile(path))
-    return files
+    storage, serial = Storage(spark), time.time_ns()
+
+    def claim(name: str) -> StageFile:
+        if _CLAIMED_NAME.fullmatch(name) or not (free_names or _UNREADABLE_NAME.search(name)):
+            return StageFile(f"{folder}/{name}")
+        escaped = re.sub(f"[%{_SPECIAL_CHARACTERS}]", lambda found: f"%{ord(found[0]):02X}", name)
+        path = f"{folder}/{CLAIM_PREFIX}{serial}~{escaped}"
+        storage.move(f"{folder}/{name}", path)
+        return StageFile(path)
+
+    return for_each(claim, storage.listing(folder).files)
 
 
-def read_files(spark: SparkSession, files: Sequence[StageFile], load_date: Column) -> DataFrame:
-    """The records of the files as text columns, matched by name and stamped with the load date.
+class CsvFiles:
+    """Files with headers of their own, all read in one splittable scan.
 
-    One scan over files with different headers would silently swap their columns, so the files are
-    grouped by header, which costs the first bytes of each, and every group gets a splittable scan.
+    Spark's CSV reader would swap the columns of files whose headers differ, drop lines of tabs, and
+    fail on very many fields. So the files are read as text, and each line meets its header in a join.
     """
-    storage = Storage(spark)
-    paths_by_layout = defaultdict(list)
-    for file, names in zip(files, for_each(lambda file: _header(storage, file), files)):
-        paths_by_layout[names].append(file.path)
-    return stack(
-        spark.read.options(**CSV_OPTIONS)
-        .csv(paths, StructType([StructField(name, StringType()) for name in names]))
-        .withColumn(LOAD_DATE, load_date)
-        for names, paths in paths_by_layout.items()
-    )
 
+    def __init__(self, spark: SparkSession, files: Sequence[StageFile]):
+        line = without_carriage_return(F.col("value"))
+        order = F.struct("_metadata.file_block_start", F.monotonically_increasing_id())
+        text = spark.read.text([file.path for file in files], lineSep="\n").where(~is_blank(line))
+        self._lines = text.select(F.col("_metadata.file_path").alias("file"), line.alias("line"))
+        names = F.udf(lambda header: list(dialect.take_header([header])), "array<string>", useArrow=True)
+        self._headers = materialize(
+            text.select(F.col("_metadata.file_path").alias("file"), F.struct(order, line.alias("line")).alias("at"))
+            .groupBy("file")
+            .agg(F.min("at")["line"].alias("header"))
+            .withColumn("names", names(F.make_valid_utf8("header")))
+        )
+
+    def columns(self) -> set[str]:
+        """The column names that any of the headers has."""
+        return {row[0] for row in self._headers.select(F.explode("names")).distinct().collect()}
+
+    def records(self, columns: Sequence[str], **stamps: Column) -> DataFrame:
+        """The given text columns of every line after a header, and stamps that may depend on its `file`.
+
+        Of the lines that equal their file's header, all but one are records too.
+        """
+        headers = self._headers.select("file", "header", positions_in("names", columns).alias("positions"))
+        lines = Entities(headers.withColumns(stamps), ["file"]).join(self._lines)
+        is_header = F.col("line") == F.col("header")
+        carried = ["line", "positions", *stamps]
+        repeats = (
+            lines.where(is_header)
+            .groupBy("file", *carried)
+            .count()
+            .withColumn("line", F.explode(F.array_repeat("line", (F.col("count") - 1).cast("int"))))
+        )
+        body = lines.where(~is_header).select(*carried).unionByName(repeats.select(*carried))
+        return parse_lines(body.withColumn("line", F.make_valid_utf8("line")), columns, *stamps)
 
-def read_lines(spark: SparkSession, files: Sequence[StageFile], delivered_on: date) -> DataFrame:
-    """Every line of the files: `file_name`, `delivered_on`, `line_no` from 1, and `line_text`.
 
-    This is the form that the delivery audits take. A large file is read in many splits; each
-    numbers its own lines, and only the splits' line counts are added up per file.
+def delivered_name(file: Column) -> Column:
+    """The name under which a claimed file was delivered, from the URI by which Spark reads it."""
+
+    def unescaped(text: Column) -> Column:
+        return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
+
+    return unescaped(captured(unescaped(F.substring_index(file, "/", -1)), f"(?s){_CLAIMED_NAME.pattern}"))
+
+
+def read_deliveries(spark: SparkSession, stage: str, today: date) -> DataFrame:
+    """Every line of every file below a stage folder, in the form that the delivery audits take.
+
+    The columns are `file_name`, `delivered_on`, `line_no` from 1, and `line_text`. A file below a
+    `yyyy-MM-dd` subfolder was delivered on that day, and any other today. Nothing is changed.
     """
-    stored_name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
-    lines = materialize(
-        spark.read.text([file.path for file in files]).select(
-            stored_name.alias("stored_name"),
-            F.col("_metadata.file_block_start").alias("split"),
-            F.monotonically_increasing_id().alias("serial"),
-            F.col("value").alias("line_text"),
-        )
-    )
-    lines_so_far = F.sum(F.count("*")).over(Window.partitionBy("stored_name").orderBy("split"))
-    shifts = lines.groupBy("stored_name", "split").agg((lines_so_far - F.max("serial")).alias("shift"))
-    alias = captured(F.col("stored_name"), f"{_ALIAS_PREFIX}(.+)")
-    return join_groups(lines, materialize(shifts), ["stored_name", "split"]).select(
-        F.coalesce(F.try_url_decode(alias), "stored_name").alias("file_name"),
-        F.lit(delivered_on).alias("delivered_on"),
-        (F.col("serial") + F.col("shift")).alias("line_no"),
-        "line_text",
+    storage = Storage(spark)
+    root = storage.qualified(stage)
+    lines = numbered_lines(spark, {f"{root}/{name}": size for name, size in storage.file_sizes(stage).items()})
+    below = F.substring("path", len(root) + 2, F.length("path"))
+    below = F.regexp_replace(below, f"(?<![^/]){CLAIM_PREFIX}[0-9]+~", "")
+    day = captured(below, f"(?s)({DAY_FOLDER})/.+").try_cast("date")
+    return lines.select(
+        F.when(day.isNull(), below).otherwise(captured(below, "(?s)[^/]+/(.+)")).alias("file_name"),
+        F.coalesce(day, F.lit(today)).alias("delivered_on"),
+        "line_no",
+        without_carriage_return(F.col("line_text")).alias("line_text"),
     )
 
 
 def move_to_history(spark: SparkSession, files: Iterable[StageFile], folder: str) -> None:
-    """Move files into a history folder, replacing those of the same name."""
-    storage = Storage(spark)
-    for_each(lambda file: storage.move(file.path, f"{folder}/{file.name}"), files)
+    """Move files into a history folder, replacing those of the same name. The one claimed last wins."""
+    storage, by_name = Storage(spark), defaultdict(list)
+    for file in sorted(files):
+        by_name[file.name].append(file)
 
+    def move(name: str) -> None:
+        for file in by_name[name]:
+            storage.move(file.path, f"{folder}/{name}")
 
-def _header(storage: Storage, file: StageFile) -> tuple[str, ...]:
-    with storage.open_lines(file.path) as lines:
-        return dialect.take_header(lines)
+    for_each(move, by_name)

@@ -2,16 +2,16 @@
 
 import io
 import zipfile
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
 
 from labstrata import dialect
+from labstrata.sources.by_path import BATCH_BYTES, open_source
 
 # Members are handed on in blocks of whole lines, so none is ever held in memory unpacked. The blocks
 # are small because Spark reads rows back by the thousand, whatever their size.
 BLOCK_SIZE = 16 << 10
-BATCH_SIZE = 1 << 20
 
 SUMMARY = pa.schema(
     {
@@ -29,6 +29,7 @@ BLOCK = pa.schema(
         "archive_id": pa.int64(),
         "archive_name": pa.string(),
         "problem": pa.string(),
+        "was_opened": pa.bool_(),
         "file_name": pa.string(),
         "columns": pa.list_(pa.string()),
         "text": pa.string(),
@@ -39,61 +40,66 @@ BLOCK = pa.schema(
 def summarize(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """One SUMMARY row per archive."""
     for batch in batches:
-        rows = [
-            labels | (_counts(archive) if archive else {}) for labels, archive in _archives(batch)
-        ]
-        yield pa.RecordBatch.from_pylist(rows, SUMMARY)
+        yield pa.RecordBatch.from_pylist(list(_read(batch, _counts)), SUMMARY)
 
 
 def unpack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """At least one BLOCK row per CSV member of a complete archive, and one per broken archive."""
+    """At least one BLOCK row per CSV member in a `share` of an archive's members.
+
+    Every member is inflated once. So the blocks that precede a damaged member have been handed on
+    by the time that the archive's `problem` is, and are the caller's to drop.
+    """
     rows, held = [], 0
     for batch in batches:
-        for labels, archive in _archives(batch):
-            for block in _blocks(archive) if archive else [{"text": ""}]:
-                rows.append(labels | block)
-                held += len(block["text"]) + 1
-                if held >= BATCH_SIZE:
-                    yield pa.RecordBatch.from_pylist(rows, BLOCK)
-                    rows, held = [], 0
+        for row in _read(batch, _blocks):
+            rows.append(row)
+            held += len(row.get("text", "")) + 1
+            if held >= BATCH_BYTES:
+                yield pa.RecordBatch.from_pylist(rows, BLOCK)
+                rows, held = [], 0
     yield pa.RecordBatch.from_pylist(rows, BLOCK)
 
 
-def _archives(batch: pa.RecordBatch) -> Iterator[tuple[dict, zipfile.ZipFile | None]]:
-    """Each row's other columns with its archive, or with the problem that keeps it shut."""
+def _read(batch: pa.RecordBatch, rows_of: Callable[[zipfile.ZipFile, dict], Iterator[dict]]) -> Iterator[dict]:
+    """What is found in each row's archive, or the problem that breaks it, with the row's other columns."""
     for labels in batch.to_pylist():
-        try:
-            archive = _verified(labels.pop("zip_bytes"))
-        except MemoryError:
-            raise
-        # Each decompressor has errors of its own, and damaged headers raise still others.
-        except Exception as error:
-            archive, labels["problem"] = None, f"{type(error).__name__}: {error}"
-        yield labels, archive
-
-
-def _verified(content: bytes) -> zipfile.ZipFile:
-    """The archive, once every member has been unpacked against its checksum."""
-    archive = zipfile.ZipFile(io.BytesIO(content))
-    for member in archive.infolist():
-        with archive.open(member) as stream:
-            while stream.read(BATCH_SIZE):
-                pass
-    return archive
-
-
-def _counts(archive: zipfile.ZipFile) -> dict:
+        source, was_opened = labels.pop("source"), False
+        with open_source(source) as file:
+            try:
+                archive, was_opened = zipfile.ZipFile(file), True
+                yield from (labels | row for row in rows_of(archive, labels))
+            except MemoryError:
+                raise
+            # Each decompressor has errors of its own, and damaged headers raise still others.
+            except Exception as error:
+                # A failure of the storage must fail the task, so that it is tried again.
+                if isinstance(error, OSError) and isinstance(source, str):
+                    raise
+                yield labels | {"problem": f"{type(error).__name__}: {error}", "was_opened": was_opened}
+
+
+def _verify(archive: zipfile.ZipFile, member: zipfile.ZipInfo) -> None:
+    """Reading a member to its end compares it with its checksum."""
+    with archive.open(member) as stream:
+        while stream.read(BATCH_BYTES):
+            pass
+
+
+def _counts(archive: zipfile.ZipFile, _: dict) -> Iterator[dict]:
     members = [member for member in archive.infolist() if not member.is_dir()]
-    return {
+    for member in archive.infolist():
+        _verify(archive, member)
+    yield {
         "member_count": len(members),
         "csv_count": sum(dialect.is_csv(member.filename) for member in members),
         "unpacked_bytes": sum(member.file_size for member in members),
     }
 
 
-def _blocks(archive: zipfile.ZipFile) -> Iterator[dict]:
-    for member in archive.infolist():
+def _blocks(archive: zipfile.ZipFile, labels: dict) -> Iterator[dict]:
+    for member in archive.infolist()[labels["share"] :: labels["shares"]]:
         if not dialect.is_csv(member.filename):
+            _verify(archive, member)
             continue
         with io.TextIOWrapper(archive.open(member), "utf-8", "replace", newline="\n") as stream:
             file = {"file_name": member.filename, "columns": dialect.take_header(stream)}

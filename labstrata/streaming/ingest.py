@@ -1,8 +1,7 @@
 """Loading stage files as they arrive, each exactly once.
 
-Senders deliver into one subfolder per day, `STAGE/yyyy-MM-dd/`, so a name that comes again on a
-later day is a new file, while one that comes again on the same day stays there unloaded. A file
-must appear complete, for instance by being renamed into the folder.
+Senders deliver into one subfolder per day, `STAGE/yyyy-MM-dd/`. A name that comes again is a new
+file, also on the same day. A file must appear complete, for instance by being renamed into the folder.
 """
 
 import posixpath
@@ -12,7 +11,7 @@ from collections.abc import Mapping
 from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from labstrata.concurrency import concurrently
@@ -21,30 +20,41 @@ from labstrata.lake.config import LakeConfig, folder_name
 from labstrata.lake.ingest import raw_rows, route_files
 from labstrata.operators.shapes import stack
 from labstrata.sources.changes import apply_once
-from labstrata.sources.stage import StageFile, claim_files, move_to_history
+from labstrata.sources.stage import (
+    CLAIM_PREFIX,
+    DAY_FOLDER,
+    StageFile,
+    claim_files,
+    delivered_name,
+    move_to_history,
+)
 from labstrata.sources.storage import Storage
 from labstrata.sources.tables import has_table, read_table, write_table
-from labstrata.specs import TableSpec
+from labstrata.specs import LOAD_DATE, TableSpec
 from labstrata.streaming.inbox import ANY_FILE_AGE
 from labstrata.streaming.runner import handle_batches
 
 MAX_FILES_PER_BATCH = 10_000
 
-_DAY = "[0-9]{4}-[0-9]{2}-[0-9]{2}"
 
-
-def ingest_arrivals(spark: SparkSession, lake: LakeConfig, specs: Mapping[str, TableSpec] = TABLES) -> None:
+def ingest_arrivals(
+    spark: SparkSession, lake: LakeConfig, specs: Mapping[str, TableSpec] = TABLES, file_column: str | None = None
+) -> None:
     """Append new files to their raw tables, dated by delivery, and then move them to history.
 
     The stream carries only the files' paths. One streaming CSV source has a single schema, whereas
-    each batch can read its files by their own headers.
+    each batch can read its files by their own headers. As a stream takes every path only once, each
+    file first gets a path of its own.
+
+    Args:
+        file_column: a column to add, in which each row names the file that it came from.
     """
     storage = Storage(spark)
     storage.make_folder(lake.stage)
     for folder in storage.listing(lake.stage).folders:
-        if re.fullmatch(_DAY, folder):
-            claim_files(spark, f"{lake.stage}/{folder}")
-    delivered = rf"\A\Q{storage.qualified(lake.stage)}\E/{_DAY}/[^/]+\z"
+        if re.fullmatch(DAY_FOLDER, folder):
+            claim_files(spark, f"{lake.stage}/{folder}", free_names=True)
+    delivered = rf"\A\Q{storage.qualified(lake.stage)}\E/{DAY_FOLDER}/{CLAIM_PREFIX}[^/]+\z"
     paths = (
         spark.readStream.format("binaryFile")
         .schema("path string, modificationTime timestamp, length bigint, content binary")
@@ -53,17 +63,21 @@ def ingest_arrivals(spark: SparkSession, lake: LakeConfig, specs: Mapping[str, T
         .select("path")
         .where(F.col("path").rlike(delivered))
     )
-    handle_batches(paths, lake, "ingest", partial(_load_batch, lake, specs))
+    stamps = {LOAD_DATE: F.regexp_extract("file", f"/({DAY_FOLDER})/[^/]+$", 1).cast("date")}
+    if file_column:
+        stamps[file_column] = delivered_name(F.col("file"))
+    handle_batches(paths, lake, "ingest", partial(_load_batch, lake, specs, stamps))
 
 
-def _load_batch(lake: LakeConfig, specs: Mapping[str, TableSpec], batch: DataFrame, name: str) -> None:
+def _load_batch(
+    lake: LakeConfig, specs: Mapping[str, TableSpec], stamps: Mapping[str, Column], batch: DataFrame, name: str
+) -> None:
     spark = batch.sparkSession
     files = [StageFile(row.path) for row in batch.collect()]
     routed = route_files(files)
-    delivery_day = F.regexp_extract("_metadata.file_path", f"/({_DAY})/[^/]+$", 1).cast("date")
 
     def write(staging: str, table: str) -> None:
-        rows = raw_rows(spark, routed[table], delivery_day, specs.get(table))
+        rows = raw_rows(spark, routed[table], specs.get(table), **stamps)
         if has_table(spark, lake.raw_table(table)):
             # The table's schema must keep the columns that only earlier files had.
             rows = stack([read_table(spark, lake.raw_table(table)).where(F.lit(False)), rows])

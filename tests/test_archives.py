@@ -8,17 +8,22 @@ from collections import Counter
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
-from labstrata.lake.ingest import IngestReport, NoInputError, ingest_archives
+from labstrata.lake.ingest import IngestReport, NoInputError, ingest_archives, ingest_stage
 from labstrata.plans.audits.queries import archive_inventory
 from labstrata.plans.inputs import AS_OF
-from labstrata.plans.layers.queries import ingest_archives_to_raw, lake_run_from_archives
+from labstrata.plans.layers.queries import (
+    ingest_archives_to_raw,
+    ingest_archives_with_stage,
+    lake_run_from_archives,
+)
 from labstrata.plans.sql import statements
 from labstrata.sources import unzip
 from labstrata.sources.archives import parse_blocks, read_archives, unpack_archives
 from labstrata.sources.tables import read_table
-from tests.builders import EXAM_SCHEMA, LOADED, PATIENT_SCHEMA, archives_frame, bag, zipped
-from tests.comparison import assert_matches_sql
+from tests.builders import EXAM_SCHEMA, LOADED, PATIENT_SCHEMA, archives_frame, bag, contents, put_files, zipped
+from tests.comparison import assert_matches_sql, select
 
 
 def uploads(data_dir):
@@ -50,19 +55,28 @@ def fields(line):
     return found
 
 
-def records(data_dir):
-    """Every delivered record as a dictionary of its filled fields."""
-    for upload in uploads(data_dir):
-        for name, content in members(upload["zip_bytes"]) or []:
-            if "/" in name or "_" not in name or not name.endswith(".csv"):
-                continue
-            lines = [line.removesuffix("\r") for line in content.decode().split("\n")]
-            header, *body = [line for line in lines if line.strip(" ")] or [""]
-            columns = fields(header.removeprefix("\ufeff").lower())
-            stamp = {"table_name": name[:-4].split("_")[1].lower(), "dt_carga": AS_OF}
-            for line in body:
-                first_wins = reversed(list(zip(columns, fields(line))))
-                yield {column: value or None for column, value in first_wins} | stamp
+def zipped_files(data_dir):
+    return [member for upload in uploads(data_dir) for member in members(upload["zip_bytes"]) or []]
+
+
+def records(files):
+    """Every record of the named contents, as a dictionary of its filled fields."""
+    for name, content in files:
+        if "/" in name or "_" not in name or not name.endswith(".csv"):
+            continue
+        lines = [line.removesuffix("\r") for line in content.decode().split("\n")]
+        header, *body = [line for line in lines if line.strip(" ")] or [""]
+        columns = fields(header.removeprefix("\ufeff").lower())
+        stamp = {"table_name": name[:-4].split("_")[1].lower(), "dt_carga": AS_OF}
+        for line in body:
+            first_wins = reversed(list(zip(columns, fields(line))))
+            yield {column: value or None for column, value in first_wins} | stamp
+
+
+def assert_holds_records(loaded, files):
+    known = (record for record in records(files) if record["table_name"] in ("pacientes", "exames"))
+    columns = loaded.columns
+    assert bag(loaded) == Counter(tuple(map(record.get, columns)) for record in known)
 
 
 def test_inventory_counts_members_and_finds_repeats(spark, data_dir):
@@ -80,14 +94,48 @@ def test_inventory_counts_members_and_finds_repeats(spark, data_dir):
 
 
 def test_raw_tables_hold_every_record_of_every_complete_archive(spark, data_dir):
-    loaded = ingest_archives_to_raw(spark, data_dir)
-    columns = loaded.columns
-    known = (record for record in records(data_dir) if record["table_name"] in ("pacientes", "exames"))
-    assert bag(loaded) == Counter(tuple(map(record.get, columns)) for record in known)
+    assert_holds_records(ingest_archives_to_raw(spark, data_dir), zipped_files(data_dir))
+
+
+def test_zip_files_and_the_loose_files_that_they_leave_load_in_one_run(spark, data_dir):
+    loose = select(
+        data_dir,
+        """SELECT file_name, encode(string_agg(line_text, chr(10) ORDER BY line_no)) FROM stage_lines
+        GROUP BY file_name, delivered_on QUALIFY delivered_on = max(delivered_on) OVER (PARTITION BY file_name)""",
+    )
+    unpacked = zipped_files(data_dir)
+    files = unpacked + [(name, content) for name, content in loose if name not in dict(unpacked)]
+    assert_holds_records(ingest_archives_with_stage(spark, data_dir), files)
+
+
+def test_only_a_complete_archive_replaces_a_loose_file_and_all_are_kept(spark, lake, tmp_path):
+    # The second member of this archive is deliberately corrupted.
+    damaged = zipped([("B_t.csv", "x\nlost"), ("z.txt", "intact")], zipfile.ZIP_STORED).replace(b"intact", b"broken")
+    exports = {"good.zip": zipped([("A_t.csv", "y\nzipped")]), "damaged.zip": damaged}
+    for name, content in exports.items():
+        (tmp_path / name).write_bytes(content)
+    put_files(lake.stage, {"A_t.csv": ["x", "replaced"], "B_t.csv": ["x", "loose"]})
+    report = ingest_stage(spark, lake, LOADED, archives=read_archives(spark, f"{tmp_path}/*.zip"))
+    assert report == IngestReport({"t": 2}, unroutable_files=0, broken_archives=1)
+    assert set(bag(read_table(spark, lake.raw_table("t")), "x", "y")) == {(None, "zipped"), ("loose", None)}
+    kept = sorted(contents(lake.history_folder(LOADED)).values())
+    assert kept == sorted([*exports.values(), b"x\nreplaced\n", b"x\nloose\n"]) and contents(lake.stage) == {}
+
+
+def test_a_zip_file_beyond_two_gigabytes_is_streamed_and_its_members_shared_out(spark, tmp_path):
+    """The archive begins after a hole, as a self-extracting one begins after its program."""
+    with open(tmp_path / "export.zip", "wb") as file:
+        file.seek(3 << 30)
+        with zipfile.ZipFile(file, "w") as archive:
+            for number in range(6):
+                archive.writestr(f"A_t_{number}.csv", f"n\n{number}")
+    blocks = unpack_archives(read_archives(spark, str(tmp_path)), bytes_per_share=1 << 30)
+    assert bag(parse_blocks(blocks, ["n"])) == {(str(number),): 1 for number in range(6)}
+    assert len(bag(blocks.select(F.spark_partition_id()))) > 1
 
 
 def test_a_whole_run_publishes_the_join_of_those_records(spark, data_dir, tmp_path):
-    delivered = list(records(data_dir))
+    delivered = list(records(zipped_files(data_dir)))
     schemas = {"pacientes": PATIENT_SCHEMA, "exames": EXAM_SCHEMA.insert(7, pa.field("cd_unidade", "string"))}
     for table, schema in schemas.items():
         rows = [record for record in delivered if record["table_name"] == table]

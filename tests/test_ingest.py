@@ -4,15 +4,28 @@ from datetime import date
 from pathlib import Path
 
 import pytest
+from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from labstrata.lake import ingest
-from labstrata.lake.ingest import IngestReport, NoInputError, ingest_stage, raw_status
-from labstrata.sources.replay import restore_files
-from labstrata.sources.stage import claim_files, read_lines
+from labstrata.lake.ingest import IngestReport, NoInputError, ingest_archives, ingest_stage, raw_status
+from labstrata.quality.deliveries import file_routing, redelivery_changes
+from labstrata.sources.replay import daily_path, file_slices, restore_files
+from labstrata.sources.stage import read_deliveries
 from labstrata.sources.storage import Storage
 from labstrata.sources.tables import list_tables, read_table
-from tests.builders import LOADED, bag, fail, file_names, frame, put_files, rows_frame
+from tests.builders import (
+    LOADED,
+    archives_frame,
+    bag,
+    contents,
+    fail,
+    file_names,
+    frame,
+    put_files,
+    rows_frame,
+    zipped,
+)
 
 
 def raw(spark, lake, table, *columns):
@@ -85,19 +98,69 @@ def test_one_large_file_is_loaded_by_many_tasks(spark, lake, configure):
     assert raw(spark, lake, "t", "x") == {(text,): 1 for text in [*numbers, "x"]}
 
 
-@pytest.mark.parametrize("can_concatenate", [True, False])
-def test_lines_survive_the_round_trip_through_files(spark, lake, configure, monkeypatch, can_concatenate):
-    monkeypatch.setattr(Storage, "can_concatenate", lambda storage, path: can_concatenate)
-    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    sizes = {"big.csv": 2000, "_a+b 100%25:*.csv": 3, "blank.txt": 1}
-    rows = [(name, at + 1, f"ã|{at}" * (at % 3)) for name, size in sizes.items() for at in range(size)]
-    lines = rows_frame(spark, reversed(rows), "file_name line_no line_text")
-    restore_files(lines, F.col("file_name"), lake.stage)
-    configure("spark.sql.files.maxPartitionBytes", "2048")
-    assert bag(read_lines(spark, claim_files(spark, lake.stage), LOADED), *lines.columns) == bag(lines)
+@pytest.mark.parametrize("line_end", ["", "\r"])
+def test_odd_lines_load_alike_zipped_and_loose_and_as_the_audit_counts_them(spark, lake, line_end):
+    files = {
+        "A_t.csv": ["  ", "x|y", "\t", "\x01", "wide|1" + "|" * 21_000, "  ", "x|y", "x|y"],
+        "B_t.csv": ["\t", "x|y"],
+    }
+    files = {name: [line + line_end for line in lines] for name, lines in files.items()}
+    expected = {("\t", None, None): 1, ("\x01", None, None): 1, ("wide", "1", None): 1, ("x", "y", None): 2}
+    expected[None, None, "x"] = 1
+    put_files(lake.stage, files)
+    audit = file_routing(read_deliveries(spark, lake.stage, LOADED))
+    assert bag(audit, "file_name", "data_lines") == {("A_t.csv", 5): 1, ("B_t.csv", 1): 1}
+    ingest_stage(spark, lake, LOADED)
+    assert raw(spark, lake, "t", "x", "y", "\t") == expected
+    archive = zipped((name, "".join(f"{line}\n" for line in lines)) for name, lines in files.items())
+    ingest_archives(archives_frame(spark, [archive]), lake, LOADED)
+    assert raw(spark, lake, "t", "x", "y", "\t") == expected
+
+
+def test_no_delivered_file_is_opened_by_the_submitting_process(spark, lake, monkeypatch):
+    monkeypatch.setattr(Storage, "open_lines", fail)
+    monkeypatch.setattr(Storage, "concatenate", fail)
+    lines = frame(spark, file_name=["A_t.csv"] * 2, line_no=[1, 2], line_text=["x", "1"])
+    restore_files(lines, F.col("file_name"), lake.stage, slice_lines=1)
+    ingest_stage(spark, lake, LOADED)
+    monkeypatch.undo()
+    assert raw(spark, lake, "t", "x") == {("1",): 1}
+
+
+def test_the_slices_of_a_file_know_their_offsets(spark):
+    lines = frame(spark, path=["f"] * 4, line_no=[7, 1, 2, 3], line_text=["end", "ã", "", "xy"])
+    slices = bag(file_slices(lines, 2), "start", "size", "content")
+    assert set(slices) == {(0, 11, "ã\n".encode()), (3, 11, b"\nxy\n"), (7, 11, b"end\n")}
+
+
+@pytest.mark.parametrize("mounted", [True, False])
+def test_lines_survive_the_round_trip_through_files(spark, tmp_path, mounted):
+    session = spark.newSession()
+    session.conf.set("fs.viewfs.mounttable.replay.link./data", tmp_path.as_uri())
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    session.conf.set("spark.sql.files.maxPartitionBytes", "2048")
+    root = str(tmp_path) if mounted else "viewfs://replay/data"
+    sizes = {"big.csv": 2000, "_a+b 100%25*.csv": 3, "sub/blank.txt": 1}
+    rows = [(name, at + 1, f"\ufeff|{at}" * (at % 3 - 1) ** 2) for name, size in sizes.items() for at in range(size)]
+    lines = rows_frame(session, reversed(rows), "file_name line_no line_text")
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr("labstrata.sources.replay.scratch_folder", lambda _: f"{root}/scratch")
+        restore_files(lines, F.col("file_name"), f"{root}/stage", slice_lines=100)
+    assert bag(read_deliveries(session, str(tmp_path / "stage"), LOADED), *lines.columns) == bag(lines)
+
+
+def test_redeliveries_are_audited_on_real_daily_folders_without_touching_them(spark, lake):
+    later = date(2024, 3, 11)
+    rows = [(LOADED, 1, "x"), (LOADED, 2, "old"), (later, 1, "x"), (later, 2, "new"), (later, 3, "newer")]
+    lines = rows_frame(spark, rows, "delivered_on line_no line_text").withColumn("file_name", F.lit("_A_t.csv"))
+    restore_files(lines, daily_path(), lake.stage)
+    files = contents(lake.stage)
+    changes = bag(redelivery_changes(read_deliveries(spark, lake.stage, date(2030, 1, 1))))
+    assert len(changes) == 1 and changes == bag(redelivery_changes(lines))
+    assert contents(lake.stage) == files
 
 
 def test_recorded_files_cannot_be_restored_outside_their_folder(spark, lake):
     lines = frame(spark, file_name=["../escape.csv"], line_no=[1], line_text=["x"])
-    with pytest.raises(ValueError, match="outside"):
+    with pytest.raises(SparkRuntimeException, match="outside"):
         restore_files(lines, F.col("file_name"), lake.stage)

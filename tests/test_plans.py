@@ -61,3 +61,10 @@ def test_a_session_keeps_its_own_split_size(spark):
     assert with_small_splits(session).conf.get(MIN_SPLIT_SETTING) == "512k"
     session.conf.set(MIN_SPLIT_SETTING, "4m")
     assert with_small_splits(session).conf.get(MIN_SPLIT_SETTING) == "4m"
+
+
+def test_a_query_leaves_the_session_as_it_found_it(spark, small_dir):
+    session = spark.newSession()
+    settings = session.conf.getAll
+    QUERIES["masking_coverage"](session, small_dir)
+    assert session.conf.getAll == settings

@@ -12,10 +12,11 @@ from labstrata.hospital import EXAMS, PATIENTS, STATE_EXTRACT, exams_by_patient
 from labstrata.lake.normalize import curate, read_zones
 from labstrata.lake.run import JobFailedError
 from labstrata.sources.tables import read_table
-from labstrata.streaming import layers, matching, monitors
+from labstrata.streaming import ingest, layers, matching, monitors
 from labstrata.streaming.inbox import Inbox
 from labstrata.streaming.ingest import ingest_arrivals
 from labstrata.streaming.run import run_incrementally
+from labstrata.streaming.runner import handle_batches, progress_folder
 from tests.builders import (
     EXAM_HEADER,
     EXAM_SCHEMA,
@@ -81,6 +82,28 @@ def test_each_delivered_file_is_loaded_once_and_archived_by_its_day(spark, lake)
     assert file_names(lake.history_folder(day(7))) == ["A_t.csv"]
 
 
+def test_a_name_delivered_again_on_its_day_loads_once_more_even_after_a_stop(spark, lake, monkeypatch):
+    folder, name = f"{lake.stage}/2024-03-04", "A_t_50%+[1].csv"
+    put_files(folder, {name: ["x", "first"]})
+    with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped by the test"):
+        patch.setattr(ingest, "move_to_history", fail)
+        ingest_arrivals(spark, lake, file_column="file_name")
+    for _ in range(2):
+        put_files(folder, {name: ["x", "again"]})
+        ingest_arrivals(spark, lake, file_column="file_name")
+    assert bag(read_table(spark, lake.raw_table("t")), "x", "file_name") == {("first", name): 1, ("again", name): 2}
+    assert Path(lake.history_folder(LOADED), name).read_text() == "x\nagain\n" and file_names(folder) == []
+
+
+def test_a_backlog_is_worked_off_in_batches_of_bounded_bytes(spark, inbox, lake, deliver):
+    sizes = []
+    for _ in range(3):
+        deliver([exam()])
+    arrivals = Inbox(inbox.root, max_batch_bytes=1).stream(spark, EXAMS)
+    handle_batches(arrivals, lake, "count", lambda batch, _: sizes.append(batch.count()))
+    assert sizes == [1, 1, 1]
+
+
 def test_an_incremental_run_meets_late_patients_and_new_columns_after_a_stop(spark, lake, monkeypatch):
     def result(patient_id):
         return f"{patient_id}|01/03/2024|WARD|Urina|Cor|Turvo||"
@@ -179,7 +202,7 @@ def test_a_late_test_splits_an_earlier_run_of_days(spark, inbox, lake, deliver):
 
     def statuses():
         monitors.track_test_status(spark, inbox, lake)
-        return served(spark, lake, monitors.TEST_STATUS)
+        return bag(monitors.patient_statuses(lake).read(spark))
 
     deliver([virus_test(name, offset, "Não detectado") for name in "ab" for offset in (0, 9)])
     unchanged = ("negative", day(0), day(9), 2, 0)
@@ -187,3 +210,5 @@ def test_a_late_test_splits_an_earlier_run_of_days(spark, inbox, lake, deliver):
     forget_last_commit(lake)
     deliver([virus_test("a", 4, "Detectado"), virus_test("a", 4, "Não detectado")])
     assert statuses() == {("a", "negative", day(9), day(9), 3, 2): 1, ("b", *unchanged): 1}
+    stores = Path(progress_folder(lake, monitors.TEST_STATUS), "state", "0").glob("[0-9]*")
+    assert len(list(stores)) == int(spark.conf.get("spark.sql.shuffle.partitions"))
