@@ -13,16 +13,19 @@ from pyspark.sql import DataFrame, SparkSession
 from labstrata.hospital import TABLES, exams_by_patient
 from labstrata.lake.compact import compact
 from labstrata.lake.config import ConfigError, LakeConfig
-from labstrata.lake.ingest import ingest_archives, ingest_stage
+from labstrata.lake.erase import erase
+from labstrata.lake.ingest import ingest_stage
 from labstrata.lake.normalize import UndeclaredTableError, normalize
 from labstrata.lake.publish import publish
+from labstrata.lake.repair import REPAIRED, repair_exams
 from labstrata.lake.report import bar_chart, report
-from labstrata.lake.run import JobFailedError, run_from_archives, run_from_stage
+from labstrata.lake.retract import retract_load
+from labstrata.lake.run import JobFailedError, run_from_stage
 from labstrata.plans.catalog import QUERIES
 from labstrata.quality import deliveries
 from labstrata.session import with_small_splits
 from labstrata.sources.archives import read_archives
-from labstrata.sources.stage import claim_files, read_lines
+from labstrata.sources.stage import read_deliveries
 from labstrata.streaming.run import run_incrementally
 
 log = logging.getLogger(__name__)
@@ -44,22 +47,16 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
 
 def _run(options: argparse.Namespace) -> None:
-    """Ingest, normalize and publish. A run from the stage folder resumes where it stopped."""
+    """Ingest, normalize and publish. A run resumes where it stopped."""
     lake, spark = _lake(options), _session(options)
-    if options.archives:
-        run_from_archives(read_archives(spark, options.archives), lake, options.date)
-    else:
-        resume = not options.start_over
-        run_from_stage(spark, lake, options.date, resume=resume, stop_after=options.stop_after)
+    steps = {"resume": not options.start_over, "stop_after": options.stop_after}
+    run_from_stage(spark, lake, options.date, archives=_archives(spark, options), **steps)
 
 
 def _ingest(options: argparse.Namespace) -> None:
-    """Replace the raw tables from zip archives, or else from the stage folder."""
+    """Replace the raw tables from the stage folder's files and any zip archives."""
     lake, spark = _lake(options), _session(options)
-    if options.archives:
-        ingest_archives(read_archives(spark, options.archives), lake, options.date)
-    else:
-        ingest_stage(spark, lake, options.date)
+    ingest_stage(spark, lake, options.date, archives=_archives(spark, options))
 
 
 def _append(options: argparse.Namespace) -> None:
@@ -88,13 +85,39 @@ def _compact(options: argparse.Namespace) -> None:
         compact(spark, lake.service_table(extract.name), [])
 
 
+def _repair(options: argparse.Namespace) -> None:
+    """Complete the rejected exams whose origin or exam name is evident, into a zone of their own."""
+    lake = _lake(options)
+    _show(repair_exams(_session(options), lake).groupBy(REPAIRED).count(), options)
+
+
+def _retract(options: argparse.Namespace) -> None:
+    """Take one load back out of the raw, curated and service layers."""
+    lake = _lake(options)
+    retract_load(_session(options), lake, exams_by_patient(options.year), options.load)
+
+
+def _erase(options: argparse.Namespace) -> None:
+    """Remove the patients of a Parquet table of requests from all layers and from history."""
+    lake, spark = _lake(options), _session(options)
+    _show(erase(spark.read.parquet(options.requests), lake), options)
+
+
 def _check(options: argparse.Namespace) -> None:
-    """Show how the stage folder's files would be routed, and their header and line problems."""
+    """Audit the files in the stage and its daily folders: routing, headers, lines and redeliveries."""
     lake, spark = _lake(options), _session(options)
-    lines = read_lines(spark, claim_files(spark, lake.stage), options.date)
-    _show(deliveries.file_routing(lines).orderBy("file_name"), options)
-    _show(deliveries.header_drift(lines, TABLES).orderBy("file_name"), options)
-    _show(deliveries.malformed_lines(lines).orderBy("file_name", "line_no"), options)
+    lines = read_deliveries(spark, lake.stage, options.date)
+    audits = {
+        "routing": deliveries.file_routing(lines),
+        "headers": deliveries.header_drift(lines, TABLES),
+        "lines": deliveries.malformed_lines(lines),
+        "redeliveries": deliveries.redelivery_changes(lines),
+    }
+    for name, rows in audits.items():
+        if options.output:
+            rows.write.parquet(f"{options.output}/{name}")
+        else:
+            _show(rows.orderBy(*rows.columns), options)
 
 
 def _report(options: argparse.Namespace) -> None:
@@ -127,7 +150,7 @@ def _parser() -> argparse.ArgumentParser:
         default=os.environ.get("ZIP_FILE_PATH"),
         help="a zip file, or a folder or glob of them (default: $ZIP_FILE_PATH)",
     )
-    shown.add_argument("--rows", type=int, default=50, help="how many rows to print")
+    shown.add_argument("--rows", type=int, help="print only so many rows (default: all)")
 
     parser = argparse.ArgumentParser(prog="labstrata", description=__doc__)
     parser.add_argument("--master", default=os.environ.get("SPARK_MASTER"), help="default: $SPARK_MASTER")
@@ -146,7 +169,13 @@ def _parser() -> argparse.ArgumentParser:
     add("normalize", _normalize, lake)
     add("publish", _publish, lake, dated)
     add("compact", _compact, lake)
-    add("check", _check, lake, dated, shown)
+    add("repair", _repair, lake, shown)
+    retract = add("retract", _retract, lake)
+    retract.add_argument("load", type=date.fromisoformat, metavar="LOAD_DATE")
+    retract.add_argument("--year", type=int, required=True, help="the year that ages were published for")
+    add("erase", _erase, lake, shown).add_argument("requests", metavar="REQUESTS")
+    check = add("check", _check, lake, dated, shown)
+    check.add_argument("--output", help="a new folder for the findings, as Parquet tables")
     add("report", _report, lake, shown).add_argument("--service-path", help="the service folder alone")
     add("queries", _queries)
     query = add("query", _query, shown)
@@ -165,5 +194,13 @@ def _session(options: argparse.Namespace) -> SparkSession:
     return with_small_splits((builder.master(options.master) if options.master else builder).getOrCreate())
 
 
+def _archives(spark: SparkSession, options: argparse.Namespace) -> DataFrame | None:
+    return read_archives(spark, options.archives) if options.archives else None
+
+
 def _show(rows: DataFrame, options: argparse.Namespace) -> None:
-    rows.show(options.rows, truncate=80)
+    """Print tab-separated rows under their header, fetching one partition at a time."""
+    print(*rows.columns, sep="\t")
+    for row in (rows if options.rows is None else rows.limit(options.rows)).toLocalIterator():
+        print(*("" if value is None else value for value in row), sep="\t")
+    print()

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from labstrata.clinical import (
+    cohorts,
     distributions,
     observations,
     positivity,
@@ -89,6 +90,17 @@ def days_to_negative(spark: SparkSession, data_dir: str) -> DataFrame:
     return positivity.days_to_negative(exams(spark, data_dir))
 
 
+def match_cases_to_controls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write and return a study cohort: each positive patient with a never-positive one like them.
+
+    Partners share sex, birth decade, country and state, and were tested at most two weeks apart.
+    Nobody is used twice, as many cases as possible get a partner, and the others have nulls.
+    """
+    path = new_lake(spark).service_table("cohort")
+    write_table(cohorts.match_cases(exams(spark, data_dir), patients(spark, data_dir)), path)
+    return read_table(spark, path)
+
+
 def clearance_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of patients still positive on each day after their first positive test.
 
@@ -171,7 +183,7 @@ def approx_result_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def analyte_drift_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flag the loads in which an analyte's values are distributed unlike its usual ones.
+    """Flag the loads in which an analyte's values are distributed unlike those of earlier loads.
 
     A recalibrated instrument or a wrong unit shifts a whole load. One row per load, analyte and
     unit gives the size of the shift and whether it calls for a look.

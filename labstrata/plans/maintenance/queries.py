@@ -1,5 +1,6 @@
-"""Merges, refreshes, compaction and history, run over the loads of the input tables."""
+"""Merges, refreshes, compaction, history, repairs and removals, run over the loads of the input tables."""
 
+import posixpath
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,17 +8,22 @@ from pyspark.sql import functions as F
 
 from labstrata.hospital import EXAMS, PATIENT_ID, PATIENTS, TABLES
 from labstrata.lake.compact import compact, file_counts
+from labstrata.lake.config import LakeConfig
+from labstrata.lake.erase import erase
 from labstrata.lake.history import patient_versions, with_patient_as_of
 from labstrata.lake.merge import current_patients, current_results, merge_patients, merge_results
-from labstrata.lake.publish import service_rows
+from labstrata.lake.publish import publish, service_rows
 from labstrata.lake.refresh import refresh_service
+from labstrata.lake.repair import repair_exams
+from labstrata.lake.retract import retract_load
+from labstrata.lake.star import DIMENSIONS, load_star, read_star
 from labstrata.operators.curation import valid_rows
 from labstrata.operators.joins import join_groups
 from labstrata.plans import inputs
 from labstrata.plans.inputs import BATCHES, SERVICE
-from labstrata.sources.replay import load_cutoffs, split_loads
+from labstrata.sources.replay import load_cutoffs, restore_files, split_loads
 from labstrata.sources.tables import append_table, read_table, write_table
-from labstrata.specs import TableSpec
+from labstrata.specs import LOAD_DATE, TableSpec
 
 # The first batch of a merge creates its table, and the second both inserts and updates.
 MERGE_BATCHES = 2
@@ -25,6 +31,8 @@ MERGE_BATCHES = 2
 # The service table is first published up to the first date, and then refreshed to each other.
 REFRESH_DATES = (date(2024, 10, 7), date(2024, 10, 14))
 
+FAULTY_LOADS = (date(2024, 4, 29), date(2024, 8, 19))
+
 
 def upsert_patients(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the patient loads batch by batch, and return the one current row of each patient.
@@ -103,6 +111,61 @@ def exams_with_patient_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_patient_as_of(inputs.exams(spark, data_dir), inputs.patients(spark, data_dir))
 
 
+def publish_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load a star schema batch by batch, and return its facts joined with its dimensions.
+
+    There is exactly one row per valid exam. Its keys for patient, origin and test never change, so
+    reports can keep them. The patient's attributes are their latest, or null while they are unknown.
+    """
+    lake = inputs.new_lake(spark)
+    cutoffs = load_cutoffs([inputs.table(spark, data_dir, name) for name in TABLES], MERGE_BATCHES)
+    exams, patients = (split_loads(valid(spark, data_dir), cutoffs) for valid in (inputs.exams, inputs.patients))
+    for number, batch in enumerate(zip(exams, patients)):
+        load_star(*batch, lake, f"batch-{number}")
+    keys, attributes = [dimension.key for dimension in DIMENSIONS], ["ic_sexo", "aa_nascimento", "cd_pais", "cd_uf"]
+    return read_star(spark, lake).select(*keys, *EXAMS.columns, LOAD_DATE, *attributes)
+
+
+def repair_rejected_exams(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Work off the quarantine: every rejected exam, completed where that makes it valid.
+
+    A missing origin is taken from the patient's valid exams of that day, and a missing exam name from
+    those of the analyte, if nine tenths of them agree. `repaired` rows are also stored on their own.
+    """
+    return repair_exams(spark, inputs.curated_lake(spark, data_dir, EXAMS))
+
+
+def retract_faulty_loads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the lake from all loads, take two faulty ones back out, and return the service table.
+
+    Every layer then equals a rebuild without those loads, but only files that held them were
+    rewritten. An exam that was sent again in a good load stays.
+    """
+    lake = _published_lake(spark, data_dir)
+    for load_date in FAULTY_LOADS:
+        retract_load(spark, lake, SERVICE, load_date)
+    return read_table(spark, lake.service_table(SERVICE.name))
+
+
+def erase_patients(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the lake and its history, erase all who withdrew their consent, and return the receipt.
+
+    One row per dataset gives its rows before and after, the ids that are left, and how many of its
+    files had to be rewritten.
+    """
+    lake = _published_lake(spark, data_dir)
+    root, prefix = posixpath.split(lake.history)
+    path = F.format_string(f"{prefix}-%s/%s", F.date_format("delivered_on", "yyyyMMdd"), "file_name")
+    restore_files(inputs.stage_lines(spark, data_dir), path, root)
+    return erase(inputs.table(spark, data_dir, "erasure_requests"), lake)
+
+
+def _published_lake(spark: SparkSession, data_dir: str) -> LakeConfig:
+    lake = inputs.normalized_lake(spark, data_dir)
+    publish(spark, lake, SERVICE)
+    return lake
+
+
 def _valid_batches(spark: SparkSession, data_dir: str, spec: TableSpec, batches: int) -> list[DataFrame]:
     raw = inputs.table(spark, data_dir, spec.name)
     return split_loads(valid_rows(raw, spec), load_cutoffs([raw], batches))

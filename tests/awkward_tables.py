@@ -114,6 +114,7 @@ def write(folder, empty=False):
         "exames": pa.Table.from_pylist(_exams(chance), EXAM_SCHEMA),
         "stage_lines": _stage_lines(chance),
         "source_zips": _source_zips(),
+        "erasure_requests": pa.table({"id_paciente": [None, "", *ODD_IDS, CATCH_ALL, CATCH_ALL, "P1"]}),
         **_typed_tables(),
     }
     for name, table in tables.items():

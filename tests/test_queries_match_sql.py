@@ -23,11 +23,12 @@ AWKWARD_SETTINGS = {
     "spark.sql.session.timeZone": "America/Santiago",
 }
 
-ROWS_WITHOUT_INPUT = {"normalize_raw_layer": 4, "raw_column_profile": 15}
+ROWS_WITHOUT_INPUT = {"normalize_raw_layer": 4, "raw_column_profile": 15, "erase_patients": 9}
 ERRORS_WITHOUT_INPUT = {
     "lake_run_from_archives": (JobFailedError, "no CSV file"),
     "lake_run_restart": (JobFailedError, "no CSV file"),
     "ingest_archives_to_raw": (NoInputError, "no CSV file"),
+    "ingest_archives_with_stage": (NoInputError, "no CSV file"),
     "ingest_stage_to_raw": (NoInputError, "no CSV file"),
     "stream_lake_run": (FileNotFoundError, "no table"),
 }

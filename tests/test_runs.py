@@ -11,8 +11,19 @@ from labstrata.lake import run
 from labstrata.lake.config import ConfigError, LakeConfig
 from labstrata.lake.run import JobFailedError, run_from_stage
 from labstrata.plans.catalog import QUERIES
-from labstrata.sources.tables import read_table
-from tests.builders import EXAM_HEADER, LOADED, PATIENT_HEADER, bag, fail, file_names, put_files, zipped
+from labstrata.sources.tables import read_table, write_table
+from tests.builders import (
+    EXAM_HEADER,
+    LOADED,
+    PATIENT_HEADER,
+    bag,
+    exam,
+    exams_frame,
+    fail,
+    file_names,
+    put_files,
+    zipped,
+)
 
 EXAM_LINES = [EXAM_HEADER, "p1|01/03/2024|WARD|Urina|Cor|Amarelo  CLARO||", "p1|short"]
 DELIVERY = {
@@ -76,9 +87,10 @@ def test_a_failed_job_is_reported_stops_the_later_ones_and_is_run_again(spark, l
     assert_delivery_is_published(spark, lake)
 
 
-def test_command_line_takes_a_zip_file_to_the_report(spark, lake, tmp_path, monkeypatch, capsys):
+def test_command_line_takes_a_zip_and_loose_files_to_the_report(spark, lake, tmp_path, monkeypatch, capsys):
     export = tmp_path / "export.zip"
-    export.write_bytes(zipped((name, "\n".join(lines)) for name, lines in DELIVERY.items()))
+    export.write_bytes(zipped([("A_Exames_1.csv", "\n".join(EXAM_LINES))]))
+    put_files(lake.stage, DELIVERY)
     monkeypatch.setenv("ZIP_FILE_PATH", str(export))
     for variable, path in zip(VARIABLES, vars(lake).values()):
         monkeypatch.setenv(variable, path)
@@ -88,6 +100,27 @@ def test_command_line_takes_a_zip_file_to_the_report(spark, lake, tmp_path, monk
     assert capsys.readouterr().out == f"Cor {'#' * 60} 1\n"
 
 
+def test_command_line_reports_every_analyte_unless_told_otherwise(spark, lake, capsys):
+    rows = [exam(de_analito=f"Analyte {number}", de_resultado="turvo") for number in range(70)]
+    write_table(exams_frame(spark, rows), lake.service_table("exames_por_pacientes_sp"))
+    for limit, bars in (([], 70), (["--rows", "3"], 3)):
+        assert main(["report", "--service-path", lake.service, *limit]) == 0
+        assert len(capsys.readouterr().out.splitlines()) == bars
+
+
+def test_command_line_repairs_erases_and_retracts(spark, lake, tmp_path, capsys):
+    put_files(lake.stage, DELIVERY)
+    where, requests = ["--lake", str(Path(lake.stage).parent)], str(tmp_path / "requests")
+    assert main(["check", "--output", str(tmp_path / "findings"), *where]) == 0
+    assert pq.read_table(tmp_path / "findings" / "lines")["problem"].to_pylist() == ["too_few_fields"]
+    run_from_stage(spark, lake, LOADED)
+    write_table(exams_frame(spark, [exam("stranger")]), requests)
+    assert main(["repair", *where]) == main(["erase", requests, *where]) == 0
+    assert "history\t5\t5\t\t2\t0" in capsys.readouterr().out
+    assert main(["retract", "2024-03-04", "--year", "2024", *where]) == 0
+    assert read_table(spark, lake.service_table("exames_por_pacientes")).isEmpty()
+
+
 def test_command_line_runs_the_jobs_one_by_one(spark, lake, tmp_path, capsys):
     put_files(lake.stage, DELIVERY)
     where, when = ["--lake", str(Path(lake.stage).parent)], ["--date", "2024-03-04"]
