@@ -1,12 +1,14 @@
 """Shared fixtures. TEST_DATA_DIR names the folder that holds sf0.001, sf0.01 and sf0.1."""
 
 import os
+from functools import partial
 
 import pytest
 
 from labstrata.lake.config import LakeConfig
 from labstrata.session import local_session
 from tests import awkward_tables
+from tests.worked_examples import run_query
 
 pytest.register_assert_rewrite("tests.comparison")
 
@@ -22,6 +24,12 @@ SMALL_JOB_SETTINGS = {
 }
 
 
+def sample_folder(name):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"Set TEST_DATA_DIR to the folder that holds {name}", pytrace=False)
+    return f"{os.environ['TEST_DATA_DIR']}/{name}"
+
+
 @pytest.fixture(scope="session")
 def spark():
     return local_session(settings=SMALL_JOB_SETTINGS)
@@ -29,17 +37,17 @@ def spark():
 
 @pytest.fixture(scope="session")
 def small_dir():
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.001"
+    return sample_folder("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_dir():
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+    return sample_folder("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_dir():
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.1"
+    return sample_folder("sf0.1")
 
 
 @pytest.fixture(scope="session")
@@ -81,3 +89,9 @@ def configure(spark):
 def no_broadcast(configure):
     """Makes small tables take the paths that large ones would."""
     configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+
+
+@pytest.fixture
+def run(spark, tmp_path):
+    """Runs a ready-made query on rows that the test gives."""
+    return partial(run_query, spark, tmp_path)
