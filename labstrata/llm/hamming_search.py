@@ -22,6 +22,10 @@ from labstrata.operators.shapes import stack
 
 WORD_BITS = 64
 
+# A lookup may have to cross the network, whereas verifying a code takes a few instructions. So segments
+# are narrow enough for a lookup to find at least this many codes on average.
+CODES_PER_LOOKUP = 4
+
 
 class _Segment(NamedTuple):
     """The bits from `low` up to `high` of one word of a code."""
@@ -95,7 +99,10 @@ def _search_at(radius: int, searching: DataFrame, index: DataFrame, segments: li
     """Improve each query's `best` by the codes whose closest segment is exactly `radius` bits away."""
     bits = sum(segment.width for segment in segments)
     probes = _by_segment(searching.select("query", _kth_distance(k, bits).alias("bound")), "query", segments)
-    probes = probes.withColumn("flipped", F.lit(-1)).where(F.col("width") >= radius)
+    # A code that is first met in this segment is at least so far away, which may already be too far.
+    least_distance = radius * len(segments) + F.col("segment")
+    probes = probes.where((F.col("width") >= radius) & (least_distance <= F.col("bound")))
+    probes = probes.withColumn("flipped", F.lit(-1))
     for left in range(radius, 0, -1):
         probes = probes.withColumn("flipped", F.explode(F.sequence(F.col("flipped") + 1, F.col("width") - left)))
         probes = probes.withColumn("value", F.col("value").bitwiseXOR(single_bit(F.col("flipped"))))
@@ -104,7 +111,7 @@ def _search_at(radius: int, searching: DataFrame, index: DataFrame, segments: li
     distance = reduce(add, gaps)
     # A code is met once per segment. It counts only in the first of its closest ones.
     places = [gap * len(segments) + number for number, gap in enumerate(gaps)]
-    is_first_meeting = reduce(F.least, places) == radius * len(segments) + F.col("segment")
+    is_first_meeting = reduce(F.least, places) == least_distance
     found = (
         probes.join(index, ["segment", "value"])
         .where(is_first_meeting & (distance <= F.col("bound")))
@@ -133,11 +140,10 @@ def _kth_distance(k: int, bits: int) -> Column:
 
 
 def _segments(bits: int, n_codes: int) -> list[_Segment]:
-    """Segments of about log2(n) bits, at which a lookup finds about one code."""
-    segments = []
+    widest, segments = log2(max(n_codes / CODES_PER_LOOKUP, 4)), []
     for word, start in enumerate(range(0, bits, WORD_BITS)):
         width = min(WORD_BITS, bits - start)
-        parts = ceil(width / (log2(max(n_codes, 2)) + 1))
+        parts = ceil(width / widest)
         segments += [_Segment(word, width * part // parts, width * (part + 1) // parts) for part in range(parts)]
     return segments
 
