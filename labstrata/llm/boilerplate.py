@@ -40,11 +40,12 @@ def boilerplate_lines(
         .where(sites >= min_sites - margin)
     )
     is_clear = sites >= min_sites + margin
-    doubtful = settle(estimated.where(~is_clear).select(*KEY))
+    doubtful = estimated.where(~is_clear).select(*KEY)
+    # However often a doubtful line occurs, its set of sites is about as small as the threshold.
     counted = (
         sightings.join(as_lookup(doubtful), list(KEY), "left_semi")
         .groupBy(*KEY)
-        .agg(F.count_distinct("site").alias("sites"))
+        .agg(F.size(F.collect_set("site")).cast("long").alias("sites"))
         .where(sites >= min_sites)
     )
     clear = estimated.where(is_clear).withColumn("is_exact", F.lit(False))
