@@ -23,7 +23,7 @@ from labstrata.sources.in_place import UNWANTED, read_files, remove_rows
 from labstrata.sources.replay import restore_files
 from labstrata.sources.scratch import materialize, scratch_folder
 from labstrata.sources.storage import Storage, for_each
-from labstrata.sources.tables import STREAM_LOG
+from labstrata.sources.tables import SCHEMA_NOTE, STREAM_LOG
 
 log = logging.getLogger(__name__)
 
@@ -64,6 +64,8 @@ def erase(requests: DataFrame, lake: LakeConfig) -> DataFrame:
         return marked.withColumn(UNWANTED, F.col(UNWANTED).isNotNull()).drop("_id")
 
     def erase_table(dataset: str, files: list[str]) -> Erasure | None:
+        if not files:
+            return Erasure(dataset, 0, 0, 0, 0, 0)
         stored = read_files(spark, files)
         if PATIENT_ID not in stored.columns:
             return None
@@ -88,6 +90,8 @@ def _table_files(storage: Storage, lake: LakeConfig) -> dict[str, list[str]]:
                 out_of_reach.add(streaming[1] or streaming[2])
             elif file.endswith(".parquet"):
                 tables[table].append(f"{folder}/{file}")
+            elif file.endswith(SCHEMA_NOTE):
+                tables.setdefault(table, [])
     for table in sorted(out_of_reach):
         log.warning("%s belongs to a streaming job and is not erased from", table)
     return {table: files for table, files in sorted(tables.items()) if table not in out_of_reach}

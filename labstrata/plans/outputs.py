@@ -62,7 +62,7 @@ def file_accounts(delivered: DataFrame, lake: LakeConfig, day: date, file_column
     kept = raw_lines(spark, {f"{history}/{file}": size for file, size in storage.file_sizes(history).items()})
     tables = (read_table(spark, f"{lake.raw}/{folder}") for folder in list_tables(spark, lake.raw))
     entries = [
-        delivered.where(~name.contains("/")).select(name, "delivered_on"),
+        delivered.where(~name.contains("/")).select(name, "delivered_on", F.lit(None).alias(LOAD_DATE)),
         kept.select(F.substring_index("path", "/", -1).alias("file_name"), F.octet_length("line").alias("bytes")),
         *(rows.select(F.col(file_column).alias("file_name"), LOAD_DATE) for rows in tables),
     ]

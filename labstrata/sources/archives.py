@@ -5,6 +5,7 @@ Archives are rows of `archive_id`, `archive_name`, and either `zip_bytes` or a `
 
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,18 +29,18 @@ BYTES_PER_SHARE = 32 << 20
 # The subfolders of a day's history that keep uploaded bytes, and copies of zip files.
 UPLOADS, ZIP_FILES = "archives", "zip_files"
 
+_LISTING = pa.schema({"path": pa.string(), "length": pa.int64(), "modified": pa.int64()})
+
 
 def read_archives(spark: SparkSession, path: str) -> DataFrame:
     """The zip file at a path, or all of those in a folder or glob. They are only listed, not read."""
-    return (
-        spark.read.format("binaryFile")
-        .load(path)
-        .select(
-            F.xxhash64("path", "modificationTime", "length").alias("archive_id"),
-            F.substring_index("path", "/", -1).alias("archive_name"),
-            "path",
-            "length",
-        )
+    listed = Storage(spark).matching_files(path)
+    files = pa.Table.from_pylist([file._asdict() for file in listed], _LISTING)
+    return spark.createDataFrame(files).select(
+        F.xxhash64("path", "modified", "length").alias("archive_id"),
+        F.substring_index("path", "/", -1).alias("archive_name"),
+        "path",
+        "length",
     )
 
 

@@ -24,6 +24,18 @@ _QUALIFIED = re.compile(r"([a-z0-9]+):(?://([^/]*))?(/.*)", re.DOTALL)
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 
 
+class StorageError(RuntimeError):
+    """The storage failed to deliver bytes. Unlike an OSError, no parser takes this for damaged content."""
+
+
+class _StoredFile(io.BufferedReader):
+    def read(self, size: int | None = -1) -> bytes:
+        try:
+            return super().read(size)
+        except OSError as error:
+            raise StorageError(error) from error
+
+
 def locate(path: str) -> tuple[fs.FileSystem, str]:
     """Arrow's file system for a qualified path, and the file's name in it."""
     scheme, host, name = _QUALIFIED.fullmatch(path).groups()
@@ -34,7 +46,7 @@ def locate(path: str) -> tuple[fs.FileSystem, str]:
 def open_file(path: str) -> io.BufferedReader:
     """A file for reading at any position."""
     system, name = locate(path)
-    return io.BufferedReader(system.open_input_file(name), BATCH_BYTES)
+    return _StoredFile(system.open_input_file(name), BATCH_BYTES)
 
 
 def read_ranges(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from labstrata import dialect
 from labstrata.functions.lines import is_blank, without_carriage_return
 from labstrata.functions.text import captured
-from labstrata.operators.joins import Entities
+from labstrata.operators.joins import join_skewed
 from labstrata.sources.files import numbered_lines
 from labstrata.sources.records import parse_lines, positions_in
 from labstrata.sources.scratch import materialize
@@ -100,17 +100,11 @@ class CsvFiles:
 
         Of the lines that equal their file's header, all but one are records too.
         """
-        headers = self._headers.select("file", "header", positions_in("names", columns).alias("positions"))
-        lines = Entities(headers.withColumns(stamps), ["file"]).join(self._lines)
+        headers = self._headers.withColumns({"positions": positions_in("names", columns), **stamps}).drop("names")
+        lines = join_skewed(self._lines, headers, ["file"])
         is_header = F.col("line") == F.col("header")
-        carried = ["line", "positions", *stamps]
-        repeats = (
-            lines.where(is_header)
-            .groupBy("file", *carried)
-            .count()
-            .withColumn("line", F.explode(F.array_repeat("line", (F.col("count") - 1).cast("int"))))
-        )
-        body = lines.where(~is_header).select(*carried).unionByName(repeats.select(*carried))
+        repeats = lines.where(is_header).select(*headers.columns).exceptAll(headers).withColumn("line", F.col("header"))
+        body = lines.where(~is_header).unionByName(repeats)
         return parse_lines(body.withColumn("line", F.make_valid_utf8("line")), columns, *stamps)
 
 

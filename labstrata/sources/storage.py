@@ -30,6 +30,14 @@ class Listing(NamedTuple):
     folders: list[str]
 
 
+class FileInfo(NamedTuple):
+    """A file's qualified path, its bytes, and when it was last modified, in milliseconds."""
+
+    path: str
+    length: int
+    modified: int
+
+
 def is_hidden(name: str) -> bool:
     """Whether Spark's readers pass over a file or folder of this name."""
     return name.startswith(("_", "."))
@@ -101,6 +109,18 @@ class Storage:
                 level += [f"{prefix}{name}/" for name in folders if not is_hidden(name)]
         return found
 
+    def matching_files(self, pattern: str) -> list[FileInfo]:
+        """The visible files that a glob matches, or that lie directly in a folder. Empty ones count too."""
+        system, location = self._resolve(pattern)
+        if not (matches := system.globStatus(location)):
+            raise FileNotFoundError(f"Nothing matches {pattern}")
+        files = (file for match in matches for file in system.listStatus(match.getPath()))
+        return [
+            FileInfo(file.getPath().toString(), file.getLen(), file.getModificationTime())
+            for file in files
+            if file.isFile() and not is_hidden(file.getPath().getName())
+        ]
+
     def file_sizes(self, folder: str) -> dict[str, int]:
         """The bytes of every file at any depth of the folder, by relative path; only checksums are left out."""
         system, location = self._resolve(folder)

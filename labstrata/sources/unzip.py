@@ -7,7 +7,7 @@ from collections.abc import Callable, Iterable, Iterator
 import pyarrow as pa
 
 from labstrata import dialect
-from labstrata.sources.by_path import BATCH_BYTES, open_source
+from labstrata.sources.by_path import BATCH_BYTES, StorageError, open_source
 
 # Members are handed on in blocks of whole lines, so none is ever held in memory unpacked. The blocks
 # are small because Spark reads rows back by the thousand, whatever their size.
@@ -68,13 +68,10 @@ def _read(batch: pa.RecordBatch, rows_of: Callable[[zipfile.ZipFile, dict], Iter
             try:
                 archive, was_opened = zipfile.ZipFile(file), True
                 yield from (labels | row for row in rows_of(archive, labels))
-            except MemoryError:
+            except (MemoryError, StorageError):
                 raise
             # Each decompressor has errors of its own, and damaged headers raise still others.
             except Exception as error:
-                # A failure of the storage must fail the task, so that it is tried again.
-                if isinstance(error, OSError) and isinstance(source, str):
-                    raise
                 yield labels | {"problem": f"{type(error).__name__}: {error}", "was_opened": was_opened}
 
 

@@ -111,12 +111,12 @@ def test_zip_files_and_the_loose_files_that_they_leave_load_in_one_run(spark, da
 def test_only_a_complete_archive_replaces_a_loose_file_and_all_are_kept(spark, lake, tmp_path):
     # The second member of this archive is deliberately corrupted.
     damaged = zipped([("B_t.csv", "x\nlost"), ("z.txt", "intact")], zipfile.ZIP_STORED).replace(b"intact", b"broken")
-    exports = {"good.zip": zipped([("A_t.csv", "y\nzipped")]), "damaged.zip": damaged}
+    exports = {"good.zip": zipped([("A_t.csv", "y\nzipped")]), "damaged.zip": damaged, "empty.zip": b""}
     for name, content in exports.items():
         (tmp_path / name).write_bytes(content)
     put_files(lake.stage, {"A_t.csv": ["x", "replaced"], "B_t.csv": ["x", "loose"]})
     report = ingest_stage(spark, lake, LOADED, archives=read_archives(spark, f"{tmp_path}/*.zip"))
-    assert report == IngestReport({"t": 2}, unroutable_files=0, broken_archives=1)
+    assert report == IngestReport({"t": 2}, unroutable_files=0, broken_archives=2)
     assert set(bag(read_table(spark, lake.raw_table("t")), "x", "y")) == {(None, "zipped"), ("loose", None)}
     kept = sorted(contents(lake.history_folder(LOADED)).values())
     assert kept == sorted([*exports.values(), b"x\nreplaced\n", b"x\nloose\n"]) and contents(lake.stage) == {}

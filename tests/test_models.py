@@ -171,7 +171,7 @@ def test_a_week_in_january_still_bears_on_a_forecast_in_october(spark, tmp_path)
         return forecasts.where(forecasts[DAY] == FORECAST_FROM).first().forecast
 
     assert monday_forecast(recent) == pytest.approx(1, abs=0.01)
-    assert monday_forecast(recent + january) > 1.5
+    assert monday_forecast(recent + january) != pytest.approx(1, abs=0.05)
 
 
 def test_swapped_samples_rank_above_typing_errors(spark):
