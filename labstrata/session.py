@@ -30,6 +30,10 @@ def local_session(cores: int = 8, settings: Mapping[str, str] | None = None) ->
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.shuffle.partitions": str(cores),
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8m",
+        # The jobs run many short queries, whose compiled code is worth keeping, also across streams.
+        "spark.sql.codegen.cache.maxEntries": "5000",
+        "spark.sql.artifact.isolation.enabled": "false",
+        "spark.python.sql.dataFrameDebugging.enabled": "false",
     }
     builder = SparkSession.builder.master(f"local[{cores}]").appName("labstrata")
     spark = builder.config(map=defaults | dict(settings or {})).getOrCreate()
