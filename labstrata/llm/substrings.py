@@ -73,7 +73,7 @@ def remove_repeats(
     winnowing = {"min_words": min_words, "anchor_words": anchor_words}
     texts = documents.select(F.col(id_column).alias("id"), F.col(text).alias("text")).dropna()
     extended = settle(_extend(settle(_seeds(texts, winnowing))))
-    matches = _extended_matches(extended, min_words).unionByName(_further_matches(extended, min_words))
+    matches = _extended_matches(extended, **winnowing).unionByName(_further_matches(extended, **winnowing))
 
     name = spare_name(documents, "repeats")
     repeats = (
@@ -90,7 +90,7 @@ def remove_repeats(
 
 
 def _seeds(texts: DataFrame, winnowing: dict[str, int]) -> DataFrame:
-    """Each occurrence of a shared anchor, with the words `before` it and those from it on (`after`)."""
+    """Each occurrence of a shared anchor, with the words `before` and `after` it that its windows cover."""
     hashes = map_texts(partial(_anchor_lists, **winnowing), "array<long>", "text")
     anchors = texts.select("id", F.explode(hashes).alias("anchor"))
     shared = settle(_first_holders(anchors, "anchor").select("anchor"))
@@ -111,7 +111,7 @@ def _first_holders(rows: DataFrame, *key: str) -> DataFrame:
 def _extend(seeds: DataFrame) -> DataFrame:
     """How many words to the `left` and `right` each seed shares with its anchor's first occurrence.
 
-    The seed's `words` are kept only if the extension stopped before their end.
+    The seed's `anchor` and the `words` around it are kept only if the extension stopped before their end.
     """
     firsts = seeds.groupBy("anchor").agg(F.min(F.struct("id", "position", "before", "after")).alias("first"))
 
@@ -127,27 +127,28 @@ def _extend(seeds: DataFrame) -> DataFrame:
         seeds.join(as_lookup(settle(firsts)), "anchor")
         .withColumns({"left": equal_words("before", True), "right": equal_words("after", False)})
         .withColumn("words", F.when(stopped, F.concat_ws(" ", "before", "after")))
+        .withColumn("anchor", F.when(stopped, F.col("anchor")))
         .withColumn("is_later", F.col("id") > F.col("first.id"))
-        .drop("anchor", "before", "after", "first")
+        .drop("before", "after", "first")
     )
 
 
-def _extended_matches(extended: DataFrame, min_words: int) -> DataFrame:
-    position, left, right = F.col("position"), F.col("left"), F.col("right")
-    long_enough = extended.where(F.col("is_later") & (left + right >= min_words))
-    return long_enough.select("id", "digest", (position - left).alias("start"), (position + right).alias("end"))
+def _extended_matches(extended: DataFrame, min_words: int, anchor_words: int) -> DataFrame:
+    start, end = F.col("position") - F.col("left"), F.col("position") + anchor_words + F.col("right")
+    long_enough = extended.where(F.col("is_later") & (end - start >= min_words))
+    return long_enough.select("id", "digest", start.alias("start"), end.alias("end"))
 
 
-def _further_matches(extended: DataFrame, min_words: int) -> DataFrame:
+def _further_matches(extended: DataFrame, min_words: int, anchor_words: int) -> DataFrame:
     """Repeats among the windows that differ from the first occurrence, and so can only equal each other."""
-    offset = F.col("offset")
-    window = F.slice("words", (offset + F.col("n_before") + 1).cast("int"), min_words)
+    offset, flank_words = F.col("offset"), min_words - anchor_words
+    flanks = F.slice("words", (offset + F.col("n_before") + 1).cast("int"), flank_words)
     windows = settle(
         extended.dropna(subset="words")
         .withColumn("words", _split(F.col("words")))
-        .withColumn("offset", F.explode(F.sequence(-F.col("n_before"), F.col("n_after") - min_words)))
-        .where(~offset.between(-F.col("left"), F.col("right") - min_words))
-        .select("id", "digest", (F.col("position") + offset).alias("start"), *key_of(window))
+        .withColumn("offset", F.explode(F.sequence(-F.col("n_before"), F.col("n_after") - flank_words)))
+        .where(~offset.between(-F.col("left"), F.col("right") - flank_words))
+        .select("id", "digest", (F.col("position") + offset).alias("start"), *key_of("anchor", offset, flanks))
     )
     return (
         windows.join(as_lookup(settle(_first_holders(windows, *KEY))), list(KEY))
@@ -179,11 +180,11 @@ def _anchor_lists(texts: pa.Array, **winnowing: int) -> pa.Array:
     return as_lists(owners[fresh], anchors.hashes[fresh], len(texts))
 
 
-def _flanked(batches: Iterable[pa.RecordBatch], **winnowing: int) -> Iterator[pa.RecordBatch]:
+def _flanked(batches: Iterable[pa.RecordBatch], min_words: int, anchor_words: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for rows in (batch[part] for part in chunks(batch["text"])):
             words = Words(rows["text"], VERBATIM)
-            anchors = _winnow(words, **winnowing)
+            anchors = _winnow(words, min_words, anchor_words)
             is_shared = np.isin(anchors.hashes, rows["wanted"].flatten().to_numpy())
             positions, hashes, starts, ends = (values[is_shared] for values in anchors)
             owners = words.owners[positions]
@@ -194,9 +195,9 @@ def _flanked(batches: Iterable[pa.RecordBatch], **winnowing: int) -> Iterator[pa
                     "anchor": hashes,
                     "position": positions - words.bounds[owners],
                     "n_before": positions - starts,
-                    "n_after": ends - positions,
+                    "n_after": ends - positions - anchor_words,
                     "before": pa.array(words.phrases(starts, positions), pa.string()),
-                    "after": pa.array(words.phrases(positions, ends), pa.string()),
+                    "after": pa.array(words.phrases(positions + anchor_words, ends), pa.string()),
                 }
             )
 
