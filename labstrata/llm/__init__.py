@@ -7,9 +7,9 @@ read whole, however long. An empty table gives an empty result with the usual co
 Nothing else in the library imports this package.
 """
 
-from pyspark import cloudpickle
+import sys
 
-import labstrata
+from pyspark import cloudpickle
 
 # The functions that run in tasks travel with them, so executors need no copy of the library.
-cloudpickle.register_pickle_by_value(labstrata)
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

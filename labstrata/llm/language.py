@@ -3,85 +3,33 @@
 King and Abney, "Labeling the languages of words in mixed-language documents using weakly supervised
 methods", NAACL 2013.
 
-A word's features are its prefixes, suffixes and character n-grams, and the language whose lexicon holds
-it. Training needs only documents that are labelled as a whole: runs of their words are spliced into
-mixed text, from which the transitions between languages are learned together with the features.
+Training needs only documents that are labelled as a whole: runs of their words are spliced into mixed
+text, from which the transitions between languages are learned together with the words' features.
 """
 
-from dataclasses import dataclass, replace
-from typing import NamedTuple, Self
+from typing import Self
 
 import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from labstrata.llm.crf import forward_backward
 from labstrata.llm.frames import bounded_sample, settle, with_fields
+from labstrata.llm.language_field import FEATURE_BITS, LETTERS, Field
 from labstrata.llm.training import ArrayModel, mix_parameters
-from labstrata.llm.words import (
-    ALPHANUMERIC,
-    SPACE,
-    Words,
-    as_lists,
-    buckets,
-    code_points,
-    map_texts,
-    ngram_hashes,
-)
-
-UNDETERMINED = "und"
+from labstrata.llm.words import Words, map_texts
 
 MAX_ROWS = 4_000
+SHARD_ROWS = 400
 MAX_LANGUAGES = 256
-FEATURE_BITS = 17
-NGRAM_LETTERS = 3
-AFFIX_LETTERS = 4
 
 # The lexicon holds the most widespread words that several documents use, nearly all of one language.
 LEXICON_WORDS = 100_000
 LEXICON_MIN_DOCUMENTS = 3
 LEXICON_MIN_SHARE = 0.9
 
-SHARD_ROWS = 400
-MEAN_RUN_WORDS = 25
-BATCH_WORDS = 2048
-EPOCHS = 2
-MIN_UPDATES = 60
-FEATURE_LEARNING_RATE = 0.1
-TRANSITION_LEARNING_RATE = 0.5
-
-_LETTERS = ALPHANUMERIC.translate(bytes.maketrans(b"0123456789", b" " * 10))
-
-
-class _Features(NamedTuple):
-    """The features of some words, stated once per distinct word."""
-
-    kinds: np.ndarray
-    owners: np.ndarray
-    features: np.ndarray
-
-    def scores(self, weights: np.ndarray) -> np.ndarray:
-        return np.stack([np.bincount(self.owners, row[self.features]) for row in weights])[:, self.kinds]
-
-
-@dataclass(frozen=True, eq=False)
-class LanguageTagger(ArrayModel):
-    """A fitted field. A word is a run of letters and their marks, lower-cased.
-
-    Attributes:
-        languages: the labels, in order.
-        lexicon, lexicon_labels: sorted word hashes, and the label of each.
-        weights: labels by hash buckets.
-        transitions: the score of going from one label to another.
-    """
 
-    languages: np.ndarray
-    lexicon: np.ndarray
-    lexicon_labels: np.ndarray
-    weights: np.ndarray
-    transitions: np.ndarray
+class LanguageTagger(Field, ArrayModel):
+    """A fitted field, and its use on DataFrames. Tasks are sent the bare `Field`."""
 
     @classmethod
     def fit(
@@ -90,7 +38,7 @@ class LanguageTagger(ArrayModel):
         """Learn from at most `max_rows` documents, shared evenly between the languages.
 
         Rows with a null text or language are passed over, and copies count once. With nothing to
-        learn from, every text is undetermined.
+        learn from, every text is undetermined. More than MAX_LANGUAGES labels are an error.
         """
         rows = documents.select(F.col(text).alias("text"), F.col(language).cast("string").alias("lang")).dropna()
         sizes = dict(sorted(rows.groupBy("lang").count().take(MAX_LANGUAGES + 1)))
@@ -103,10 +51,10 @@ class LanguageTagger(ArrayModel):
         sample = settle(sample.withColumn("text", F.make_valid_utf8("text")).repartition("text"))
 
         count = len(sizes)
-        blank = cls(np.array(list(sizes), str), *_lexicon(sample), np.zeros((count, 0)), np.zeros((count, count)))
-        learned = mix_parameters(sample, blank._train, count * ((1 << FEATURE_BITS) + count), SHARD_ROWS)
+        blank = Field(np.array(list(sizes), str), *_lexicon(sample), np.zeros((count, 0)), np.zeros((count, count)))
+        learned = mix_parameters(sample, blank.train, count * ((1 << FEATURE_BITS) + count), SHARD_ROWS)
         weights, transitions = np.hsplit(learned.reshape(count, (1 << FEATURE_BITS) + count), [1 << FEATURE_BITS])
-        return replace(blank, weights=weights, transitions=transitions)
+        return cls(blank.languages, blank.lexicon, blank.lexicon_labels, weights, transitions)
 
     def identify(self, documents: DataFrame, text: str = "text") -> DataFrame:
         """Add `lang_pred`, the language of most words; their expected share as `score`; and `n_switches`.
@@ -115,104 +63,12 @@ class LanguageTagger(ArrayModel):
         in sorted order. A text that is null or has no letter is `und`, with a score of 0.
         """
         result_type = "lang_pred string, score double, n_switches long"
-        return with_fields(documents, map_texts(self._identify, result_type, text))
+        return with_fields(documents, map_texts(Field(**vars(self)).summarize, result_type, text))
 
     def tag_words(self, documents: DataFrame, text: str = "text") -> DataFrame:
         """Add `words`: each `word` in order, with its likeliest `lang` and that one's `probability`."""
         result_type = "array<struct<word: string, lang: string, probability: double>>"
-        return documents.withColumn("words", map_texts(self._tag, result_type, text))
-
-    def _identify(self, texts: pa.Array) -> pa.Array:
-        words, marginals, names = self._infer(texts)
-        expected = np.stack([np.bincount(words.owners, row, len(texts)) for row in marginals])
-        has_letter = pc.match_substring_regex(texts, r"\pL").fill_null(False).to_numpy(zero_copy_only=False)
-        shares = np.minimum(expected.max(axis=0) / np.maximum(words.counts, 1), 1.0)
-        switches = np.flatnonzero((np.diff(marginals.argmax(axis=0)) != 0) & (np.diff(words.owners) == 0))
-        fields = {
-            "lang_pred": np.where(has_letter, names[expected.argmax(axis=0)], UNDETERMINED),
-            "score": shares * has_letter,
-            "n_switches": np.bincount(words.owners[switches], minlength=len(texts)),
-        }
-        return pa.record_batch(fields).to_struct_array()
-
-    def _tag(self, texts: pa.Array) -> pa.Array:
-        words, marginals, names = self._infer(texts)
-        each = np.arange(len(words.owners))
-        fields = {
-            "word": pa.array(words.phrases(each, each + 1), pa.string()),
-            "lang": pa.array(names).take(marginals.argmax(axis=0)),
-            "probability": marginals.max(axis=0),
-        }
-        return as_lists(words.owners, pa.record_batch(fields).to_struct_array(), len(texts))
-
-    def _infer(self, texts: pa.Array) -> tuple[Words, np.ndarray, np.ndarray]:
-        """The words, the probability of each label at each of them, and the labels' names."""
-        words = _words(texts)
-        if not len(self.languages) or not len(words.owners):
-            return words, np.zeros((1, len(words.owners))), np.array([UNDETERMINED])
-        scores = self._features(words, words.hashes(), np.arange(len(words.owners))).scores(self.weights)
-        opens = np.diff(words.owners, prepend=-1) != 0
-        return words, forward_backward(scores, self.transitions, opens).marginals, self.languages
-
-    def _features(self, words: Words, hashes: np.ndarray, chosen: np.ndarray) -> _Features:
-        encoded = pa.array(hashes[chosen]).dictionary_encode()
-        kinds, distinct = encoded.indices.to_numpy(), encoded.dictionary.to_numpy()
-        examples = np.empty(len(distinct), np.int64)
-        examples[kinds] = chosen
-
-        # Labels are their own buckets for the lexicon feature, and the next stands for unlisted words.
-        place = np.searchsorted(self.lexicon, distinct)
-        is_listed = np.append(self.lexicon, np.uint64(0))[place] == distinct
-        listed_as = np.where(is_listed, np.append(self.lexicon_labels, 0)[place], len(self.languages))
-        owners, features = [np.arange(len(distinct))], [listed_as]
-
-        # With a space on either side of a word, the n-grams that hold one are its affixes.
-        letters = code_points(b" ".join([b"", *words.phrases(examples, examples + 1), b""]))
-        is_space = letters[:-1] == SPACE
-        owner = np.cumsum(is_space) - 1
-        room = np.flatnonzero(letters == SPACE)[owner + 1] + 1 - np.arange(len(owner))
-        for length, ngrams in ngram_hashes(letters, AFFIX_LETTERS + 1):
-            is_affix = is_space | (room == length)
-            taken = np.flatnonzero((room >= length) & (is_affix | (length <= NGRAM_LETTERS)))
-            owners.append(owner[taken])
-            features.append(buckets(ngrams[taken], FEATURE_BITS))
-        return _Features(kinds, np.concatenate(owners), np.concatenate(features))
-
-    def _train(self, shard: pa.Table) -> np.ndarray:
-        """Maximise the conditional likelihood of spliced text by AdaGrad; weights beside transitions."""
-        words, count = _words(shard["text"]), len(self.languages)
-        hashes, labels = words.hashes(), shard["label"].to_numpy()[words.owners]
-        weights, squares = np.zeros((2, count, 1 << FEATURE_BITS), np.float32)
-        transitions, transition_squares = np.zeros((2, count, count), np.float32)
-        for batch in _spliced_batches(words):
-            found = self._features(words, hashes, batch)
-            posterior = forward_backward(found.scores(weights), transitions, np.arange(len(batch)) == 0)
-            truth = np.eye(count)[:, labels[batch]]
-            used, slots = np.unique(found.features, return_inverse=True)
-            errors = (np.bincount(found.kinds, row)[found.owners] for row in truth - posterior.marginals)
-            gradient = np.stack([np.bincount(slots, row) for row in errors])
-            squares[:, used] += gradient**2
-            weights[:, used] += FEATURE_LEARNING_RATE * gradient / (1 + np.sqrt(squares[:, used]))
-            gradient = truth[:, :-1] @ truth[:, 1:].T - posterior.transitions
-            transition_squares += gradient**2
-            transitions += TRANSITION_LEARNING_RATE * gradient / (1 + np.sqrt(transition_squares))
-        return np.hstack([weights, transitions]).ravel()
-
-
-def _words(texts: pa.Array) -> Words:
-    return Words(pc.replace_substring_regex(pc.utf8_lower(texts), r"[^\pL\pM\x00-\x7F]+", " "), _LETTERS)
-
-
-def _spliced_batches(words: Words) -> list[np.ndarray]:
-    """Chains of word numbers, in which runs of random length from different documents follow each other."""
-    random, total = np.random.default_rng(0), len(words.owners)
-    batches, epochs = [], 0
-    while total and (epochs < EPOCHS or len(batches) < MIN_UPDATES):
-        runs = np.cumsum((random.random(total) < 1 / MEAN_RUN_WORDS) | (np.diff(words.owners, prepend=0) != 0))
-        order = np.argsort(random.permutation(runs[-1] + 1)[runs], kind="stable")
-        batches += np.array_split(order, max(1, total // BATCH_WORDS))
-        epochs += 1
-    return batches
+        return documents.withColumn("words", map_texts(Field(**vars(self)).label, result_type, text))
 
 
 def _lexicon(sample: DataFrame) -> tuple[np.ndarray, np.ndarray]:
@@ -230,6 +86,6 @@ def _lexicon(sample: DataFrame) -> tuple[np.ndarray, np.ndarray]:
         .limit(LEXICON_WORDS)
         .toArrow()
     )
-    hashes = Words(entries["word"], _LETTERS).hashes()
+    hashes = Words(entries["word"], LETTERS).hashes()
     order = np.argsort(hashes)
     return hashes[order], entries["label"].to_numpy()[order]

@@ -98,8 +98,9 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document repeat an earlier one, and a digest of the words that are left."""
     single_spaced = F.trim(F.regexp_replace("text", r"[\t-\r]\s*| \s+", " "))
+    digest = F.sha2(F.coalesce(single_spaced, F.lit("")), 256)
     cut = remove_repeats(table(spark, data_dir, "documents"))
-    return cut.select("doc_id", "n_words", "n_removed", F.sha2(F.concat_ws("", single_spaced), 256).alias("kept_sha256"))
+    return cut.select("doc_id", "n_words", "n_removed", digest.alias("kept_sha256"))
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,7 +21,7 @@ ODD_TEXTS = [
     " \t\r\n\x0b\x0c",
     "one",
     "Two  WORDS",
-    "no break wide \x1c\x00 controls",
+    "no\u00a0break\u2003wide \x1c\x00 controls",
     "ÀÉÎ İstanbul ẞ 😀 日本語",
     "x" * 5000,
     "again " * 200,

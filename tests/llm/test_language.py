@@ -27,8 +27,8 @@ def test_forward_backward_equals_summing_over_all_labellings():
     for start, stop in pairwise(np.cumsum([0, *lengths])):
         opens[start], places = True, np.arange(start, stop)
         paths = list(product(range(3), repeat=stop - start))
-        odds = [np.exp(scores[path, places].sum() + sum(transitions[step] for step in pairwise(path))) for path in paths]
-        for path, probability in zip(paths, odds / np.sum(odds)):
+        odds = np.exp([scores[path, places].sum() + transitions[path[:-1], path[1:]].sum() for path in paths])
+        for path, probability in zip(paths, odds / odds.sum()):
             marginals[path, places] += probability
             for step in pairwise(path):
                 steps[step] += probability
@@ -52,11 +52,11 @@ def test_unseen_texts_get_their_language_even_a_rare_one(spark, tagger, chance):
 
 
 def test_words_of_mixed_text_are_labelled_and_context_decides_a_shared_word(spark, tagger, chance):
-    runs = [("aa", 30), ("bb", 8), ("cc", 6), ("aa", 6)]
-    parts = [[*words(chance, count, name), "да" if name == "cc" else "ne", *words(chance, count, name)] for name, count in runs]
+    runs = [("aa", 30, "ne"), ("bb", 8, "ne"), ("cc", 6, "да"), ("aa", 6, "ne")]
+    parts = [[*words(chance, count, name), middle, *words(chance, count, name)] for name, count, middle in runs]
     mixed = documents(spark, ["; 42 «".join(map(" ".join, parts))])
     [tagged] = by_id(tagger.tag_words(mixed), "words")
-    truth = [(word, name) for part, (name, _) in zip(parts, runs) for word in part]
+    truth = [(word, name) for part, (name, *_) in zip(parts, runs) for word in part]
     assert [entry["word"] for entry in tagged] == [word for word, _ in truth]
     assert sum(entry["lang"] != name for entry, (_, name) in zip(tagged, truth)) <= 2
     assert tagged[len(parts[0]) + 8]["lang"] == "bb" and tagged[30]["lang"] == "aa"
@@ -70,7 +70,7 @@ def test_staying_in_a_language_is_learned_to_be_likelier_than_switching(tagger):
 
 
 def test_only_texts_without_a_letter_are_undetermined(spark, tagger):
-    found = tagger.identify(documents(spark, [None, "", "12 ?! 😀 ½", "́", "日本語", "q"]))
+    found = tagger.identify(documents(spark, [None, "", "12 ?! 😀 ½", "\u0301", "日本語", "q"]))
     assert [name == "und" for name in by_id(found, "lang_pred")] == [True] * 4 + [False] * 2
     assert by_id(found, "score")[:4] == [0] * 4
 

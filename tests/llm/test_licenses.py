@@ -20,7 +20,7 @@ STATEMENTS = {
     "Photos are shared under CC BY-NC 4.0.": ["CC-BY-NC"],
     "TEXT IS AVAILABLE UNDER CC BY-SA 3.0": ["CC-BY-SA"],
     "// SPDX-License-Identifier: BSD-3-Clause": ["BSD"],
-    "© 2021 Example Ltd. All Rights Reserved.\r\nThe code is under the Mozilla Public License.": ["MPL", "proprietary"],
+    "© Example Ltd. All Rights Reserved.\r\nThe code is under the Mozilla Public License.": ["MPL", "proprietary"],
     "He lost his driving license under the new rules.": [],
     "Licensed under the Frobnicator Source License.": [],
     "All of the reserved tables have the rights of way.": [],

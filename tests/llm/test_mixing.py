@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from labstrata.llm.frames import uniform
 from labstrata.llm.mixing import mix_sources, repetition_rates
-from tests.builders import bag
 from tests.llm.corpora import documents
 
 SOURCES = ["large"] * 3000 + ["small"] * 500 + [None] * 497 + ["unlisted", "tiny", "tiny"]

@@ -1,8 +1,11 @@
 """What every operator on documents promises about nulls, repeats, long texts, clashes and empty tables."""
 
 import random
+import subprocess
+import sys
 
 import pytest
+from pyspark.serializers import CloudPickleSerializer
 from pyspark.sql import functions as F
 
 from labstrata.llm.boilerplate import remove_boilerplate
@@ -60,6 +63,22 @@ def odd_rows(spark):
     return materialize(rows.union(rows).withColumns({"text": text} | dict.fromkeys(CLASHING, F.lit("mine"))))
 
 
+@pytest.fixture
+def executors_lack_the_library(monkeypatch):
+    """After the test, whatever was sent to tasks must load in a process that can't import the library."""
+    sent, dumps = [], CloudPickleSerializer.dumps
+
+    def recording(*arguments):
+        sent.append(dumps(*arguments))
+        return sent[-1]
+
+    monkeypatch.setattr(CloudPickleSerializer, "dumps", recording)
+    yield
+    load = "import pickle, sys; sys.modules['labstrata'] = None" + "; pickle.load(sys.stdin.buffer)" * len(sent)
+    subprocess.run([sys.executable, "-c", load], input=b"".join(sent), check=True)
+
+
+@pytest.mark.usefixtures("executors_lack_the_library")
 @pytest.mark.parametrize("name", OPERATORS)
 def test_odd_rows_pass_with_their_columns_and_an_empty_table_has_the_same(odd_rows, name):
     operator, added, keeps_rows = OPERATORS[name]

@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 
 from labstrata.llm.words import ALPHANUMERIC, LOWER_CASED, VERBATIM, Words, slices
 
-TEXTS = st.lists(st.none() | st.text("abAB1_.é日 \t\n\x0b\x1c ", max_size=40), max_size=6)
+TEXTS = st.lists(st.none() | st.text("abAB1_.é日 \t\n\x0b\x1c\u00a0", max_size=40), max_size=6)
 
 CUTS = [
     (VERBATIM, lambda text: text.split()),
