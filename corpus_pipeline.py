@@ -19,6 +19,7 @@ from labstrata.llm.mixing import mix_sources
 from labstrata.llm.quality import QualityClassifier
 from labstrata.llm.simhash import drop_near_duplicates
 from labstrata.plans.inputs import table
+from labstrata.sources.scratch import discard
 
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
@@ -67,7 +68,9 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     docs = table(spark, sf_dir, "documents")
     *earlier, last = (stage for _, stage in STAGES)
     for stage in earlier:
-        docs = settle(stage(spark, docs, sf_dir))
+        kept = settle(stage(spark, docs, sf_dir))
+        discard(docs)
+        docs = kept
     return last(spark, docs, sf_dir)
 
 
