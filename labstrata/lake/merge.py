@@ -20,7 +20,7 @@ from labstrata.specs import LOAD_DATE
 RESULT_IDENTITY = (PATIENT_ID, "dt_coleta", "de_origem", "de_exame", "de_analito")
 
 FIRST_SHARD, LAST_SHARD = date(2000, 1, 1), date(2100, 1, 1)
-PATIENT_SHARDS = 8
+PATIENT_SHARDS = 5
 
 
 def current_patients(lake: LakeConfig) -> StoredTable:

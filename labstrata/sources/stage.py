@@ -1,5 +1,6 @@
 """Delivered CSV files: finding them, reading them by their own headers, and moving them away."""
 
+import json
 import posixpath
 import re
 import time
@@ -9,7 +10,6 @@ from dataclasses import dataclass
 from datetime import date
 from urllib.parse import unquote
 
-from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,8 +22,6 @@ from labstrata.sources.records import parse_lines, positions_in
 from labstrata.sources.scratch import materialize
 from labstrata.sources.storage import Storage, for_each
 
-cloudpickle.register_pickle_by_value(dialect)
-
 # The name of a stage subfolder that holds one day's delivery.
 DAY_FOLDER = "[0-9]{4}-[0-9]{2}-[0-9]{2}"
 
@@ -79,33 +77,32 @@ class CsvFiles:
     """
 
     def __init__(self, spark: SparkSession, files: Sequence[StageFile]):
-        line = without_carriage_return(F.col("value"))
-        order = F.struct("_metadata.file_block_start", F.monotonically_increasing_id())
+        uri, line = F.col("_metadata.file_path"), without_carriage_return(F.col("value"))
+        place = F.struct("_metadata.file_block_start", F.monotonically_increasing_id())
         text = spark.read.text([file.path for file in files], lineSep="\n").where(~is_blank(line))
-        self._lines = text.select(F.col("_metadata.file_path").alias("file"), line.alias("line"))
-        names = F.udf(lambda header: list(dialect.take_header([header])), "array<string>", useArrow=True)
-        self._headers = materialize(
-            text.select(F.col("_metadata.file_path").alias("file"), F.struct(order, line.alias("line")).alias("at"))
-            .groupBy("file")
-            .agg(F.min("at")["line"].alias("header"))
-            .withColumn("names", names(F.make_valid_utf8("header")))
-        )
+        lines = text.select(uri.alias("file"), F.make_valid_utf8(line).alias("line"), place.alias("place"))
+        self._lines = lines.drop("place")
+        self._headers = materialize(lines.groupBy("file").agg(F.min_by("line", "place").alias("header")))
+        distinct_headers = self._headers.select("header").distinct().collect()
+        self._layouts = {header: dialect.take_header([header]) for (header,) in distinct_headers}
 
     def columns(self) -> set[str]:
         """The column names that any of the headers has."""
-        return {row[0] for row in self._headers.select(F.explode("names")).distinct().collect()}
+        return {name for names in self._layouts.values() for name in names}
 
     def records(self, columns: Sequence[str], **stamps: Column) -> DataFrame:
         """The given text columns of every line after a header, and stamps that may depend on its `file`.
 
         Of the lines that equal their file's header, all but one are records too.
         """
-        headers = self._headers.withColumns({"positions": positions_in("names", columns), **stamps}).drop("names")
+        layouts = json.dumps([{"header": header, "names": names} for header, names in self._layouts.items()])
+        names = F.map_from_entries(F.from_json(F.lit(layouts), "array<struct<header: string, names: array<string>>>"))
+        headers = self._headers.withColumns({"positions": positions_in(names[F.col("header")], columns), **stamps})
         lines = join_skewed(self._lines, headers, ["file"])
         is_header = F.col("line") == F.col("header")
         repeats = lines.where(is_header).select(*headers.columns).exceptAll(headers).withColumn("line", F.col("header"))
         body = lines.where(~is_header).unionByName(repeats)
-        return parse_lines(body.withColumn("line", F.make_valid_utf8("line")), columns, *stamps)
+        return parse_lines(body, columns, *stamps)
 
 
 def delivered_name(file: Column) -> Column:

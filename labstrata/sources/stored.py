@@ -50,12 +50,7 @@ class StoredTable:
         """
 
         def write(staged: str) -> list[str]:
-            files = self._files_in_shards_of(batch)
-            if key and files:
-                digest = fingerprint(*key)
-                stored = self._rows_in(files, batch).withColumns(digest | {"file": F.col("_metadata.file_path")})
-                changed = batch.withColumns(digest).select(*digest).distinct().hint("merge")
-                files = files_of(stored.join(changed, list(digest), "left_semi"), self._partition_by)
+            files = self._files_with_keys_of(batch, key) if key else self._files_in_shards_of(batch)
             self._write(resolve(self._rows_in(files, batch), batch), staged)
             return files
 
@@ -89,6 +84,15 @@ class StoredTable:
     def _write(self, rows: DataFrame, path: str) -> None:
         write_table(rows.withColumn(SHARD, self.shard()) if self.shard else rows, path, self._partition_by)
 
+    def _files_with_keys_of(self, batch: DataFrame, key: Sequence[str]) -> list[str]:
+        """Only the key columns are read for this, and only their fingerprints are shuffled."""
+        if not has_table(batch.sparkSession, self.path):
+            return []
+        digest = fingerprint(*key)
+        stored = read_table(batch.sparkSession, self.path).withColumns(digest | {"file": F.col("_metadata.file_path")})
+        changed = batch.withColumns(digest).select(*digest).distinct().hint("merge")
+        return files_of(stored.join(changed, list(digest), "left_semi"), self._partition_by)
+
     def _files_in_shards_of(self, batch: DataFrame) -> list[str]:
         spark = batch.sparkSession
         files = Storage(spark).data_files(self.path) if has_table(spark, self.path) else []
