@@ -1,10 +1,11 @@
 """Removing outliers from each group again and again until none is left."""
 
+from bisect import bisect_left, bisect_right
 from collections.abc import Sequence
 from decimal import Decimal
 from math import isqrt
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from labstrata.functions.numbers import millionths
@@ -16,56 +17,83 @@ from labstrata.sources.scratch import materialize
 # add up within Spark's 38 decimal places.
 BASE = 10**8
 
+TAIL_VALUES = 1000
 
-def trim_outliers(counts: DataFrame, by: Sequence[str], deviations: int = 3) -> DataFrame:
+
+def trim_outliers(
+    counts: DataFrame, by: Sequence[str], deviations: int = 3, tail_values: int = TAIL_VALUES
+) -> DataFrame:
     """The value counts that survive, each with the number of `passes` that cut its group.
 
     A pass removes all values more than so many sample standard deviations from the mean of those
-    still left. It is one aggregation, over the groups that the pass before has cut. Values have at
-    most six decimals, and the arithmetic is in whole millionths, which decides exactly about a value
-    right on a limit. `counts` is read in every pass and should be materialized.
+    still left. Values have at most six decimals, and the arithmetic is in whole millionths, which
+    decides exactly about a value right on a limit.
+
+    Each Spark job sums up what is left of the groups and fetches so many of their least and greatest
+    values. Passes then follow by subtraction, until one cuts deeper than those tails reach. So
+    `tail_values` changes the number of jobs, never the result. `counts` should be materialized.
     """
     counts = counts.withColumn("scaled", millionths(F.col("value")).cast("long"))
-    settled, left = [], counts
+    settled, left = [], counts.withColumn("passes", F.lit(0))
     while True:
-        least, most, cut, progress = F.min("scaled"), F.max("scaled"), F.col("cut"), Observation()
+        sums = left.groupBy(*by, "passes").agg(_exact_sums().alias("sums"))
         step = materialize(
-            left.groupBy(*by)
-            .agg(least.alias("least"), most.alias("most"), _limits(deviations).alias("limits"))
-            .select(
-                *by,
-                F.greatest("least", "limits.low").alias("low"),
-                F.least("most", "limits.high").alias("high"),
-                ((F.col("least") < F.col("limits.low")) | (F.col("most") > F.col("limits.high"))).alias("cut"),
-            )
-            .observe(progress, F.count_if(cut).alias("cut"))
+            join_groups(sums, _tails(left, by, tail_values), by)
+            .withColumn("outcome", _passes_within_tails(deviations))
+            .select(*by, "outcome.*")
         )
-        settled.append(step.where(~cut).withColumn("passes", F.lit(len(settled))))
-        if not progress.get.get("cut"):
+        settled.append(step.where("is_final"))
+        unfinished = step.where(~F.col("is_final"))
+        if unfinished.isEmpty():
             return _within(counts, stack(settled), by).drop("scaled")
-        left = _within(counts, step.where(cut), by)
+        left = _within(counts, unfinished, by)
 
 
 def _within(counts: DataFrame, bounds: DataFrame, by: Sequence[str]) -> DataFrame:
     inside = F.col("scaled").between(F.col("low"), F.col("high"))
-    return join_groups(counts, bounds, by, condition=inside).drop("low", "high", "cut")
-
-
-def _limits(deviations: int) -> Column:
-    """Aggregate: the least and the greatest whole number that is no outlier.
-
-    Spark adds up the sums. Only the last step, once per group, needs integers of any length.
-    """
+    return join_groups(counts, bounds, by, condition=inside).drop("low", "high", "is_final")
 
-    def limits(sums: list[Decimal]) -> tuple[int, int]:
-        n, total, *products = map(int, sums)
-        squares = sum(product * BASE**power for power, product in enumerate(products))
-        # Like the total, this is n times what it stands for: the allowed distance from the mean.
-        reach = isqrt(deviations**2 * n * (n * squares - total**2) // max(n - 1, 1))
-        return -((reach - total) // n), (total + reach) // n
 
+def _exact_sums() -> Column:
+    """Aggregate: the number of values, their sum, and the three digits of the sum of their squares."""
     scaled = F.col("scaled")
     low, high = scaled % BASE, F.call_function("div", scaled, F.lit(BASE))
     terms = [F.lit(1), scaled, low * low, 2 * low * high, high * high]
-    sums = (F.sum(F.col("weight").cast("decimal(19, 0)") * term.cast("decimal(18, 0)")) for term in terms)
-    return F.udf(limits, "low long, high long", useArrow=True)(F.array(*sums))
+    return F.array(*(F.sum(F.col("weight").cast("decimal(19, 0)") * term.cast("decimal(18, 0)")) for term in terms))
+
+
+def _tails(counts: DataFrame, by: Sequence[str], size: int) -> DataFrame:
+    """Each group's extreme values in order. Spark cuts every task's share to size before it shuffles."""
+    ends = (
+        counts.withColumn("place", F.row_number().over(Window.partitionBy(*by).orderBy(order)))
+        for order in (F.asc("scaled"), F.desc("scaled"))
+    )
+    extremes = stack(end.where(F.col("place") <= size) for end in ends)
+    return extremes.groupBy(*by).agg(F.sort_array(F.collect_set(F.struct("scaled", "weight"))).alias("tails"))
+
+
+def _passes_within_tails(deviations: int) -> Column:
+    """The bounds after further passes. This step, once per group, needs integers of any length."""
+
+    def run(sums: list[Decimal], tails: list[Row], passes: int) -> tuple[int, int, int, bool]:
+        n, total, *digits = map(int, sums)
+        squares = sum(digit * BASE**power for power, digit in enumerate(digits))
+        values, weights = zip(*tails)
+        has_gap, middle = sum(weights) < n, len(values) // 2
+        start, end = 0, len(values)
+        while True:
+            # Like the total, this is n times what it stands for: the allowed distance from the mean.
+            reach = isqrt(deviations**2 * n * (n * squares - total**2) // max(n - 1, 1))
+            low, high = max(values[start], -((reach - total) // n)), min(values[end - 1], (total + reach) // n)
+            if (low, high) == (values[start], values[end - 1]):
+                return low, high, passes, True
+            passes += 1
+            if has_gap and (low > values[middle - 1] or high < values[middle]):
+                return low, high, passes, False
+            first, last = bisect_left(values, low), bisect_right(values, high)
+            for value, weight in [*tails[start:first], *tails[last:end]]:
+                n, total, squares = n - weight, total - weight * value, squares - weight * value**2
+            start, end = first, last
+
+    outcome = F.udf(run, "low long, high long, passes int, is_final boolean", useArrow=True)
+    return outcome("sums", "tails", "passes")

@@ -129,7 +129,8 @@ def test_correlations_use_just_the_subjects_that_have_both_levels(spark, chance)
     assert {(a, b): (count, correlation) for a, b, count, correlation in bag(matrix)} == expected
 
 
-def test_outliers_are_trimmed_as_exact_fractions_would(spark, chance):
+@pytest.mark.parametrize("tail_values", [1, 2, 1000])
+def test_outliers_are_trimmed_as_exact_fractions_would(spark, chance, tail_values):
     groups = {
         "tailed": [round(chance.gauss(10, 1), 1) for _ in range(200)] + [18.0, -40.0, 900.0],
         "equal": [0.1] * 50,
@@ -150,7 +151,7 @@ def test_outliers_are_trimmed_as_exact_fractions_would(spark, chance):
             values, passes = kept, passes + 1
         expected.update((key, value, weight, passes) for value, weight in Counter(values).items())
     rows = rows_frame(spark, [(key, value) for key in groups for value in groups[key]], "key value")
-    trimmed = trim_outliers(materialize(value_counts(rows, ["key"])), ["key"])
+    trimmed = trim_outliers(materialize(value_counts(rows, ["key"])), ["key"], 3, tail_values)
     assert bag(trimmed, "key", "value", "weight", "passes") == expected
 
 
