@@ -24,7 +24,7 @@ WORD_BITS = 64
 
 # A lookup may have to cross the network, whereas verifying a code takes a few instructions. So segments
 # are narrow enough for a lookup to find at least this many codes on average.
-CODES_PER_LOOKUP = 4
+CODES_PER_LOOKUP = 16
 
 
 class _Segment(NamedTuple):
