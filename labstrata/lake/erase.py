@@ -59,7 +59,7 @@ def erase(requests: DataFrame, lake: LakeConfig) -> DataFrame:
     ids = requests.select(loose_form(F.col(PATIENT_ID)).alias("_id")).where(F.col("_id") != "").distinct()
     requested = Entities(materialize(ids.withColumn(UNWANTED, F.lit(True))), ["_id"])
 
-    def judge(rows: DataFrame) -> DataFrame:
+    def mark(rows: DataFrame) -> DataFrame:
         marked = requested.join(rows.withColumn("_id", loose_form(F.col(PATIENT_ID))), "left")
         return marked.withColumn(UNWANTED, F.col(UNWANTED).isNotNull()).drop("_id")
 
@@ -69,7 +69,7 @@ def erase(requests: DataFrame, lake: LakeConfig) -> DataFrame:
         stored = read_files(spark, files)
         if PATIENT_ID not in stored.columns:
             return None
-        rows_before, files_changed = stored.count(), remove_rows(stored, judge)
+        rows_before, files_changed = stored.count(), remove_rows(stored, mark)
         after = read_files(spark, files).agg(F.count("*"), F.count_distinct(PATIENT_ID)).first()
         return Erasure(dataset, rows_before, *after, len(files), files_changed)
 

@@ -21,7 +21,7 @@ from labstrata.hospital import TABLES
 from labstrata.lake.config import LakeConfig
 from labstrata.operators.shapes import stack
 from labstrata.sources.archives import keep_archives, parse_blocks, unpack_archives
-from labstrata.sources.scratch import materialize
+from labstrata.sources.scratch import discard, materialize
 from labstrata.sources.stage import CsvFiles, StageFile, claim_files, move_to_history
 from labstrata.sources.storage import Storage
 from labstrata.sources.tables import list_tables, read_table, write_table
@@ -113,6 +113,8 @@ def load_files(
 
     keep = [] if archives is None else [partial(keep_archives, archives, lake.history_folder(load_date))]
     concurrently(spark, [*keep, *(partial(load, table) for table in counts)])
+    if members.blocks is not None:
+        discard(members.blocks)
     return IngestReport(dict(counts), unroutable, members.broken_archives)
 
 

@@ -13,7 +13,7 @@ from labstrata.sources.tables import parquet_options
 UNWANTED = "_unwanted"
 
 # Takes rows, and returns each of them once, with whether it is UNWANTED.
-Judge = Callable[[DataFrame], DataFrame]
+Marker = Callable[[DataFrame], DataFrame]
 
 
 def read_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
@@ -21,7 +21,7 @@ def read_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     return spark.read.options(mergeSchema=True, recursiveFileLookup=True).parquet(*paths)
 
 
-def remove_rows(stored: DataFrame, judge: Judge) -> int:
+def remove_rows(stored: DataFrame, mark: Marker) -> int:
     """Rewrite those of the `read_files` that hold an unwanted row, and return how many that were.
 
     Each file is replaced under its own name in one step, if need be by one without rows. So every
@@ -30,13 +30,13 @@ def remove_rows(stored: DataFrame, judge: Judge) -> int:
     must be on the files' file system.
     """
     spark, uri = stored.sparkSession, F.col("_metadata.file_path")
-    holders = judge(stored.withColumn("_file", uri)).where(UNWANTED).select(F.md5("_file"), "_file").distinct()
+    holders = mark(stored.withColumn("_file", uri)).where(UNWANTED).select(F.md5("_file"), "_file").distinct()
     paths = {name: unquote(file) for name, file in holders.collect()}
     if not paths:
         return 0
     storage, rewritten = Storage(spark), f"{scratch_folder(spark)}/files"
     rows = spark.read.schema(stored.schema).option("recursiveFileLookup", True).parquet(*paths.values())
-    kept = judge(rows.withColumn("_file", F.md5(uri))).where(~F.col(UNWANTED)).drop(UNWANTED)
+    kept = mark(rows.withColumn("_file", F.md5(uri))).where(~F.col(UNWANTED)).drop(UNWANTED)
     options = parquet_options(kept) | {"maxRecordsPerFile": 0}
     kept.repartition("_file").write.partitionBy("_file").options(**options).parquet(rewritten)
 

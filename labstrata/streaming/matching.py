@@ -17,7 +17,7 @@ from labstrata.lake.config import LakeConfig
 from labstrata.operators.joins import join_skewed
 from labstrata.operators.shapes import stack
 from labstrata.sources.changes import apply_once
-from labstrata.sources.scratch import materialize
+from labstrata.sources.scratch import discard, materialize
 from labstrata.sources.storage import Storage
 from labstrata.sources.tables import has_table, read_table, write_tables
 from labstrata.specs import LOAD_DATE
@@ -84,6 +84,8 @@ def _stage_batch(batch: DataFrame, service: str, reach: timedelta, staging: str)
     tables = _settle(exams, patients, progress, reach)
     write_tables({f"{staging}/{table}": rows for table, rows in tables.items()})
     storage.write_note(f"{staging}/{_PROGRESS_NOTE}", [day.isoformat() for day in astuple(progress)])
+    discard(batch)
+    discard(patients)
     return [
         f"{table}/{file}"
         for table in (WAITING_EXAMS, WAITING_PATIENTS)

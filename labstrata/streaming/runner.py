@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from labstrata.lake.config import LakeConfig
-from labstrata.sources.scratch import materialize
+from labstrata.sources.scratch import discard, materialize
 from labstrata.sources.storage import Storage
 
 # State is kept off the heap and saved as changes, unless the session says otherwise.
@@ -35,8 +35,13 @@ def handle_updates(rows: DataFrame, lake: LakeConfig, job: str, handle: BatchHan
     State is saved only as a batch is computed, so each is computed in full, even if `handle`
     recognises a replay and skips it.
     """
-    writer = _for_each_batch(rows, lake, job, lambda batch, name: handle(materialize(batch), name))
-    spark = rows.sparkSession
+
+    def handle_computed(batch: DataFrame, name: str) -> None:
+        computed = materialize(batch)
+        handle(computed, name)
+        discard(computed)
+
+    spark, writer = rows.sparkSession, _for_each_batch(rows, lake, job, handle_computed)
     _drain(spark, lake, {job: writer.outputMode("update")}, _state_settings(spark))
 
 
