@@ -106,9 +106,9 @@ class LicenseScanner(StoredModel):
         """
 
         def finding(paragraph: Column, position: Column) -> Column:
-            return let(self._features(_ngrams(_words(paragraph))), lambda features: judge(features, position))
+            return let(self._features(_ngrams(_words(paragraph))), lambda features: classify(features, position))
 
-        def judge(features: Column, position: Column) -> Column:
+        def classify(features: Column, position: Column) -> Column:
             def describe(scores: Column) -> Column:
                 label = (F.array_position(scores, F.array_max(scores)) - 1).cast("int")
                 described = F.struct(
