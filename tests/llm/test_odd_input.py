@@ -5,6 +5,7 @@ import subprocess
 import sys
 
 import pytest
+from pyspark import Broadcast
 from pyspark.serializers import CloudPickleSerializer
 from pyspark.sql import functions as F
 
@@ -68,9 +69,12 @@ def executors_lack_the_library(monkeypatch):
     """After the test, whatever was sent to tasks must load in a process that can't import the library."""
     sent, dumps = [], CloudPickleSerializer.dumps
 
-    def recording(*arguments):
-        sent.append(dumps(*arguments))
-        return sent[-1]
+    def recording(serializer, value):
+        pickled = dumps(serializer, value)
+        # A large function is pickled and then broadcast; the handle to it loads only in a task.
+        if not isinstance(value, Broadcast):
+            sent.append(pickled)
+        return pickled
 
     monkeypatch.setattr(CloudPickleSerializer, "dumps", recording)
     yield
