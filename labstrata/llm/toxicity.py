@@ -5,7 +5,6 @@ Wang and Manning, "Baselines and bigrams: simple, good sentiment and topic class
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from functools import partial
 from typing import Self
 
 import numpy as np
@@ -90,7 +89,7 @@ def log_count_ratios(sample: DataFrame) -> DataFrame:
     There are at most 2 ** FEATURE_BITS rows, and none unless the sample has texts of both classes.
     """
     counts = settle(
-        sample.mapInArrow(_count_texts, "ngram long, clean long, toxic long, squares long")
+        sample.mapInArrow(_count_texts, "ngram long, clean int, toxic int, squares int")
         .groupBy("ngram")
         .agg(*(F.sum(name).alias(name) for name in ("clean", "toxic", "squares")))
     )
@@ -123,15 +122,16 @@ def _ngrams(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
 
 def _count_texts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Each n-gram's counts in a partition's clean and toxic texts, and the sum of their squares."""
-    sums = np.zeros((3, 1 << FEATURE_BITS), np.int64)
+    sums = np.zeros((3, 1 << FEATURE_BITS), np.int32)
     for batch in batches:
         for part in chunks(batch["text"]):
             rows = count_features(*map(np.concatenate, zip(*_ngrams(batch["text"][part]))))
-            labels, counts = batch["label"][part].to_numpy().astype(np.int64), np.minimum(rows.values, SATURATION)
+            labels = batch["label"][part].to_numpy().astype(np.int64)
+            counts = np.minimum(rows.values, SATURATION).astype(np.int32)
             np.add.at(sums.reshape(-1), labels[rows.owners] << FEATURE_BITS | rows.features, counts)
             np.add.at(sums[2], rows.features, counts**2)
-    seen = np.flatnonzero(sums[2])
-    yield from pa.table([seen, *sums[:, seen]], ["ngram", "clean", "toxic", "squares"]).to_batches(1 << 16)
+    for seen in np.array_split(np.flatnonzero(sums[2]), 64):
+        yield pa.record_batch([seen, *sums[:, seen]], ["ngram", "clean", "toxic", "squares"])
 
 
 def _featurizer(ngrams: np.ndarray, ratios: np.ndarray, clean_rates: np.ndarray) -> Featurizer:

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from labstrata.llm.frames import bounded_sample, settle
+from labstrata.llm.words import release_memory
 
 
 class ArrayModel:
@@ -60,6 +61,7 @@ def mix_parameters(
     def train_shard(shard: pa.Table) -> pa.Table:
         weights = train(shard.sort_by("draw").combine_chunks()).astype(np.float64) * len(shard) / rows
         used = np.flatnonzero(weights)
+        release_memory()
         return pa.table({"index": used, "weight": weights[used]})
 
     mixed = (

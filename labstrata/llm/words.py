@@ -10,8 +10,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Texts are worked on about a megabyte at a time, which bounds a task's memory and suits the caches.
-CHUNK_BYTES = 1 << 20
+# Texts are worked on about so many bytes at a time, which bounds a task's memory and suits the caches.
+CHUNK_BYTES = 512 << 10
 
 SPACE = ord(" ")
 
@@ -148,6 +148,12 @@ def chunks(texts: pa.Array | pa.ChunkedArray) -> list[slice]:
     return slices(pc.binary_length(texts).fill_null(0).to_numpy(), CHUNK_BYTES)
 
 
+def release_memory() -> None:
+    """Hand freed memory back to the system, as a Python worker outlives its tasks and would keep it."""
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
+
+
 def map_texts(function: Callable[..., pa.Array], result_type: str, text: Column | str, *more: Column) -> Column:
     """A column computed by a function of Arrow arrays, which gets the texts chunk by chunk.
 
@@ -155,6 +161,8 @@ def map_texts(function: Callable[..., pa.Array], result_type: str, text: Column
     """
 
     def by_chunk(*columns: pa.Array) -> pa.Array:
-        return pa.concat_arrays([function(*(column[part] for column in columns)) for part in chunks(columns[0])])
+        results = [function(*(column[part] for column in columns)) for part in chunks(columns[0])]
+        release_memory()
+        return pa.concat_arrays(results)
 
     return F.arrow_udf(by_chunk, result_type)(F.make_valid_utf8(text), *more)
