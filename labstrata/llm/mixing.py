@@ -11,7 +11,7 @@ from math import isfinite
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from labstrata.llm.frames import attach, key_of, settle, spare_name, uniform
+from labstrata.llm.frames import attach, key_of, let, settle, spare_name, uniform
 
 # Without given weights, a source's weight is its size to this power, which favours small sources.
 SIZE_EXPONENT = 0.5
@@ -56,21 +56,23 @@ def mix_sources(
     source: str = "source",
     size: Column | None = None,
     seed: int = 0,
+    text: str = "text",
 ) -> DataFrame:
     """The documents, repeated or left out so that sources get their `repetition_rates`, and shuffled.
 
     Adds `copy`, which numbers a document's copies from 0, and `shuffle_key`, by which the result is
-    sorted across all partitions. Both depend only on the seed, id and source. So rows that agree in
-    id and source, null or not, get equally many copies, and those of one number are adjacent. Texts
-    are only carried along.
+    sorted across all partitions. Both depend only on the seed, source and id, or the text where the id
+    is null. So rows that agree in these get equally many copies, and those of one number are adjacent.
+    A null source is a source like any other, and null and empty texts are drawn like the rest of theirs.
     """
     rates = repetition_rates(documents, weights, epochs, source, size).where(F.col("rate") > 0)
     table, copies, block = (spare_name(documents, name) for name in ("distribution", "copies", "block"))
-    draw = uniform(F.lit(seed), id_column, source)
-    inverse = F.col(table)["least"] + F.size(F.filter(F.col(table)["cumulative"], lambda level: level <= draw))
+    identity = [F.lit(seed), F.col(id_column), F.col(source), F.when(F.isnull(id_column), F.col(text))]
+    draw = uniform(*identity)
+    passed = let(draw, lambda drawn: F.size(F.filter(F.col(table)["cumulative"], lambda level: level <= drawn)))
     blocks = (
         attach(documents, [source], _poisson_tables(rates, table), "inner")
-        .withColumn(copies, inverse)
+        .withColumn(copies, F.col(table)["least"] + passed)
         .drop(table)
         .where(F.col(copies) > 0)
         .withColumn(block, F.explode(F.sequence(F.lit(0), F.col(copies) - 1, F.lit(COPIES_PER_BLOCK))))
@@ -78,12 +80,12 @@ def mix_sources(
     if not rates.where(F.col("rate") > COPIES_PER_BLOCK).isEmpty():
         # Given a number, Spark won't merge these partitions for being small before they are exploded.
         tasks = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        blocks = blocks.repartition(tasks, id_column, source, block)
+        blocks = blocks.repartition(tasks, *identity, block)
     last = F.least(F.col(block) + COPIES_PER_BLOCK, F.col(copies)) - 1
     return (
         blocks.withColumn("copy", F.explode(F.sequence(block, last)))
         .drop(copies, block)
-        .withColumn("shuffle_key", F.xxhash64(F.lit(seed), id_column, source, "copy"))
+        .withColumn("shuffle_key", F.xxhash64(*identity, "copy"))
         .orderBy("shuffle_key")
     )
 

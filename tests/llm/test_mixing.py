@@ -48,6 +48,13 @@ def test_the_order_is_a_global_shuffle_that_only_the_seed_changes(corpus):
     assert rising / len(shuffled) == pytest.approx(0.5, abs=0.03)
 
 
+def test_documents_without_an_id_are_drawn_and_shuffled_one_by_one(spark):
+    texts = [f"text {number}" for number in range(2000)]
+    mixed = mix_sources(documents(spark, texts, doc_id=[None] * len(texts))).collect()
+    assert len({row.shuffle_key for row in mixed}) == len(mixed) == pytest.approx(2000, rel=0.1)
+    assert len({row.text for row in mixed}) == pytest.approx(2000 * (1 - math.exp(-1)), rel=0.1)
+
+
 def test_default_shares_go_with_the_root_of_the_size(spark):
     rows = documents(spark, ["x" * 90, "x" * 10, None, ""], source=["a", "b", "b", "empty"])
     rates = {row.source: (row.share, row.rate) for row in repetition_rates(rows, size=F.length("text")).collect()}
