@@ -16,6 +16,9 @@ from pyspark.sql import functions as F
 from labstrata.llm.frames import bounded_sample, settle
 from labstrata.llm.words import release_memory
 
+# A task holds its whole shard and that one's features, so long texts are dealt over more shards.
+SHARD_BYTES = 16 << 20
+
 
 class ArrayModel:
     """Base of the dataclasses whose fields are arrays of a size that the corpus doesn't change."""
@@ -49,14 +52,19 @@ def labelled_sample(
 
 
 def mix_parameters(
-    sample: DataFrame, train: Callable[[pa.Table], np.ndarray], size: int, shard_rows: int
+    sample: DataFrame,
+    train: Callable[[pa.Table], np.ndarray],
+    size: int,
+    shard_rows: int,
+    shard_bytes: int = SHARD_BYTES,
 ) -> np.ndarray:
-    """Train on shards of about so many rows, one per task, and average their `size` weights.
+    """Train on shards of at most about so many rows and bytes of `text`, and average their `size` weights.
 
     Rows are dealt and ordered by their own hash, so the model doesn't depend on how the sample is
     partitioned. An empty sample gives zeros.
     """
-    rows = sample.count()
+    rows, text_bytes = sample.agg(F.count("*"), F.zeroifnull(F.sum(F.octet_length("text")))).first()
+    shards = max(1, ceil(rows / shard_rows), ceil(text_bytes / shard_bytes))
 
     def train_shard(shard: pa.Table) -> pa.Table:
         weights = train(shard.sort_by("draw").combine_chunks()).astype(np.float64) * len(shard) / rows
@@ -66,7 +74,7 @@ def mix_parameters(
 
     mixed = (
         sample.withColumn("draw", F.xxhash64(*sample.columns))
-        .withColumn("shard", F.pmod("draw", max(1, ceil(rows / shard_rows))))
+        .withColumn("shard", F.pmod("draw", shards))
         .groupBy("shard")
         .applyInArrow(train_shard, "index long, weight double")
         .groupBy("index")
