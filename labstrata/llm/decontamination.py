@@ -97,7 +97,9 @@ class WuManber:
             beyond such a block. It is 0 only for the last blocks of patterns.
         keys: per pattern, the hash of its last block and then that of its first. They are sorted,
             so the patterns of a suffix bucket are adjacent, and within it those of one prefix.
-        items, starts, stops: per pattern, its item and its place in `data`.
+        starts, stops: per pattern, its place in `data`. A window is one pattern however often the
+            items repeat it, as they do with a shared instruction, so it is compared only once.
+        items, bounds: pattern p occurs in `items[bounds[p]:bounds[p + 1]]`.
     """
 
     def __init__(self, words: Words, firsts: np.ndarray, length: int):
@@ -109,16 +111,18 @@ class WuManber:
         for shift in reversed(range(longest)):
             self.shifts[self._block_hashes(hashes, firsts + length - shift)] = shift
         keys = self._keys(hashes, firsts)
-        order = np.argsort(keys)
-        self.keys, firsts = keys[order], firsts[order]
-        self.data, self.items = words.data, words.owners[firsts]
+        digests = _run_hashes(hashes, firsts + length, length)
+        order = np.lexsort((digests, keys))
+        keys, firsts = keys[order], firsts[order]
+        is_new = _differs_from_previous(words, firsts, length, digests[order])
+        is_listed = is_new | (np.diff(words.owners[firsts], prepend=-1) != 0)
+        self.items = words.owners[firsts[is_listed]]
+        self.bounds = np.append(np.flatnonzero(is_new[is_listed]), len(self.items))
+        self.data, self.keys, firsts = words.data, keys[is_new], firsts[is_new]
         self.starts, self.stops = words.starts[firsts], words.starts[firsts + length] - 1
 
     def _block_hashes(self, hashes: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        combined = np.zeros(len(ends), np.uint64)
-        for back in range(self.block, 0, -1):
-            combined = mix(combined + hashes[ends - back])
-        return buckets(combined, self.bits)
+        return buckets(_run_hashes(hashes, ends, self.block), self.bits)
 
     def _keys(self, hashes: np.ndarray, firsts: np.ndarray) -> np.ndarray:
         suffixes = self._block_hashes(hashes, firsts + self.length)
@@ -143,16 +147,38 @@ class WuManber:
         keys = self._keys(hashes, firsts)
         lowest = np.searchsorted(self.keys, keys)
         sizes = np.searchsorted(self.keys, keys, "right") - lowest
-        confirmed, quoted = [], set()
+        confirmed, matched = [], set()
         for part in slices(sizes, COMPARISONS_AT_ONCE):
             candidate, step = expand(sizes[part])
             at, pattern = firsts[part][candidate], lowest[part][candidate] + step
             tests = zip(words.phrases(at, at + self.length), self.starts[pattern], self.stops[pattern])
             equal = np.array([phrase == self.data[start:stop] for phrase, start, stop in tests], bool)
-            confirmed.append(np.unique(at[equal]))
-            quoted.update(zip(words.owners[at[equal]].tolist(), self.items[pattern[equal]].tolist()))
+            confirmed.append(at[equal])
+            matched.update(zip(words.owners[at[equal]].tolist(), pattern[equal].tolist()))
+        quoted = {(text, item) for text, pattern in matched for item in self._items_with(pattern)}
         return np.concatenate(confirmed), quoted
 
+    def _items_with(self, pattern: int) -> list[int]:
+        return self.items[self.bounds[pattern] : self.bounds[pattern + 1]].tolist()
+
+
+def _run_hashes(hashes: np.ndarray, ends: np.ndarray, length: int) -> np.ndarray:
+    """A hash of the so many words before each end."""
+    combined = np.zeros(len(ends), np.uint64)
+    for back in range(length, 0, -1):
+        combined = mix(combined + hashes[ends - back])
+    return combined
+
+
+def _differs_from_previous(words: Words, firsts: np.ndarray, length: int, digests: np.ndarray) -> np.ndarray:
+    """Whether each window is unlike the one listed before it. Only those of equal digests are compared."""
+    differs = np.ones(len(firsts), bool)
+    suspects = np.flatnonzero(digests[1:] == digests[:-1]) + 1
+    for part in np.array_split(suspects, len(suspects) // COMPARISONS_AT_ONCE + 1):
+        own, previous = (words.phrases(at, at + length) for at in (firsts[part], firsts[part - 1]))
+        differs[part] = [window != other for window, other in zip(own, previous)]
+    return differs
+
 
 def _search(texts: pa.Array, tables: list[WuManber], item_ids: pa.Array) -> pa.Array:
     words = Words(texts, ALPHANUMERIC)

@@ -69,6 +69,15 @@ def test_shifts_pass_over_nearly_all_of_an_unrelated_text(chance):
     assert len(WuManber(item, np.arange(188), 13).candidates(text.hashes())) < 30
 
 
+def test_a_window_that_many_items_repeat_is_one_pattern():
+    items = Words(pa.array(["again " * 200] * 500), ALPHANUMERIC)
+    text = Words(pa.array(["again " * 1000]), ALPHANUMERIC)
+    table = WuManber(items, np.flatnonzero(items.room >= 13), 13)
+    assert len(table.keys) == 1 and len(table.items) == 500
+    firsts, quoted = table.occurrences(text, text.hashes())
+    assert sorted(firsts) == list(range(988)) and quoted == {(0, item) for item in range(500)}
+
+
 def test_the_corpus_is_searched_once_and_never_shuffled(spark, small_dir):
     corpus, items = (spark.read.parquet(f"{small_dir}/{name}.parquet") for name in ("documents", "benchmark"))
     plan = plan_of(find_contamination(corpus, items))
