@@ -79,17 +79,33 @@ def mix_sources(
     )
     if not rates.where(F.col("rate") > COPIES_PER_BLOCK).isEmpty():
         # Given a number, Spark won't merge these partitions for being small before they are exploded.
-        tasks = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        blocks = blocks.repartition(tasks, *identity, block)
+        blocks = blocks.repartition(_shuffle_partitions(blocks), *identity, block)
     last = F.least(F.col(block) + COPIES_PER_BLOCK, F.col(copies)) - 1
-    return (
+    return _shuffled(
         blocks.withColumn("copy", F.explode(F.sequence(block, last)))
         .drop(copies, block)
         .withColumn("shuffle_key", F.xxhash64(*identity, "copy"))
-        .orderBy("shuffle_key")
     )
 
 
+def _shuffled(rows: DataFrame) -> DataFrame:
+    """The rows sorted by `shuffle_key` across all partitions.
+
+    The keys are uniform, so equal ranges of them fill equal partitions. `orderBy` would read the whole
+    corpus once more to find that out.
+    """
+    partitions = _shuffle_partitions(rows)
+    leading_bits = F.shiftright("shuffle_key", 32) + (1 << 31)
+    partition = F.shiftright(leading_bits * partitions, 32).cast("int")
+    return rows.repartitionById(partitions, partition).sortWithinPartitions("shuffle_key")
+
+
+def _shuffle_partitions(rows: DataFrame) -> int:
+    settings = rows.sparkSession.conf
+    initial = settings.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(initial or settings.get("spark.sql.shuffle.partitions"))
+
+
 def _weight(weights: Mapping[str | None, float] | None) -> Column:
     if weights is None:
         return F.pow("size", SIZE_EXPONENT)

@@ -3,6 +3,7 @@
 import math
 from collections import Counter
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -48,6 +49,14 @@ def test_the_order_is_a_global_shuffle_that_only_the_seed_changes(corpus):
     assert rising / len(shuffled) == pytest.approx(0.5, abs=0.03)
 
 
+def test_written_files_are_even_and_in_the_order_of_the_shuffle_keys(corpus, tmp_path, configure):
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    mix_sources(corpus).write.parquet(str(tmp_path / "mixture"))
+    files = [pq.read_table(file)["shuffle_key"].to_pylist() for file in sorted(tmp_path.glob("mixture/*.parquet"))]
+    keys = [key for file in files for key in file]
+    assert keys == sorted(keys) and list(map(len, files)) == pytest.approx([1000] * 4, rel=0.15)
+
+
 def test_documents_without_an_id_are_drawn_and_shuffled_one_by_one(spark):
     texts = [f"text {number}" for number in range(2000)]
     mixed = mix_sources(documents(spark, texts, doc_id=[None] * len(texts))).collect()
