@@ -91,9 +91,9 @@ def load_cutoffs(tables: Sequence[DataFrame], batches: int) -> list[date]:
     return [days[max(len(days) * batch // batches, 1) - 1] for batch in range(1, batches + 1)]
 
 
-def split_loads(rows: DataFrame, cutoffs: Sequence[date]) -> list[DataFrame]:
+def split_loads(rows: DataFrame, cutoffs: Sequence[date], load_date: str = LOAD_DATE) -> list[DataFrame]:
     """The rows loaded up to the first cutoff, then those up to the second, and so on."""
-    load = F.col(LOAD_DATE)
+    load = F.col(load_date)
     starts = [F.lit(True), *(load > cutoff for cutoff in cutoffs)]
     return [rows.where(start & (load <= cutoff)) for start, cutoff in zip(starts, cutoffs)]
 

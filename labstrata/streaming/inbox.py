@@ -26,10 +26,12 @@ class Inbox:
 
     Attributes:
         max_batch_bytes: a larger backlog of a table's files is worked off in several batches.
+        max_batch_rows: jobs that need whole loads in order cut a larger backlog between its loads.
     """
 
     root: str
     max_batch_bytes: int = 64 << 30
+    max_batch_rows: int = 4_000_000_000
 
     def folder(self, spec: TableSpec) -> str:
         """Where a table's loads arrive."""

@@ -23,7 +23,7 @@ from labstrata.sources.stored import StoredTable
 from labstrata.sources.tables import has_table, read_table, write_tables
 from labstrata.specs import LOAD_DATE, ServiceSpec, TableSpec
 from labstrata.streaming.inbox import Inbox
-from labstrata.streaming.runner import handle_batches
+from labstrata.streaming.runner import handle_batches, handle_loads
 
 
 def curate_arrivals(spark: SparkSession, inbox: Inbox, lake: LakeConfig, spec: TableSpec) -> None:
@@ -87,10 +87,11 @@ def deduplicate_exams(spark: SparkSession, inbox: Inbox, lake: LakeConfig) -> No
     """Append each distinct valid exam once, with its first load. Loads must arrive in order."""
 
     def store(batch: DataFrame, name: str) -> None:
-        firsts = valid_rows(batch, EXAMS).groupBy(*EXAMS.columns).agg(F.min(LOAD_DATE).alias(LOAD_DATE))
+        firsts = batch.groupBy(*EXAMS.columns).agg(F.min(LOAD_DATE).alias(LOAD_DATE))
         first_arrivals(lake).append_new(firsts, EXAMS.columns, name)
 
-    handle_batches(inbox.stream(spark, EXAMS, in_load_order=True), lake, "deduplicate", store)
+    exams = inbox.valid_rows(spark, EXAMS, in_load_order=True).select(*EXAMS.columns, LOAD_DATE)
+    handle_loads(exams, F.col(LOAD_DATE), inbox.max_batch_rows, lake, "deduplicate", store)
 
 
 def _append_curated(batch: DataFrame, name: str, lake: LakeConfig, spec: TableSpec) -> None:

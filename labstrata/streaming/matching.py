@@ -22,7 +22,7 @@ from labstrata.sources.storage import Storage
 from labstrata.sources.tables import has_table, read_table, write_tables
 from labstrata.specs import LOAD_DATE
 from labstrata.streaming.inbox import Inbox
-from labstrata.streaming.runner import handle_batches
+from labstrata.streaming.runner import handle_loads
 
 MATCHES = "exam_patient_matches"
 WAITING_EXAMS = "exam_patient_matches_waiting_exams"
@@ -66,13 +66,13 @@ def match_exams(spark: SparkSession, inbox: Inbox, lake: LakeConfig, max_days_ap
         write = partial(_stage_batch, batch, lake.service, timedelta(max_days_apart))
         apply_once(batch.sparkSession, lake.service, name, write)
 
-    handle_batches(arrivals, lake, MATCHES, store)
+    load = F.coalesce("exam_load", "patient_load", "complete_through")
+    handle_loads(arrivals, load, inbox.max_batch_rows, lake, MATCHES, store)
 
 
 def _stage_batch(batch: DataFrame, service: str, reach: timedelta, staging: str) -> list[str]:
     """Write the batch's output and the rows that go on waiting; returns the files they replace."""
     storage = Storage(batch.sparkSession)
-    batch = materialize(batch)
     saved = storage.read_note(f"{service}/{_PROGRESS_NOTE}") or []
     progress = _Progress(*map(date.fromisoformat, saved)).after(batch)
 
@@ -84,7 +84,6 @@ def _stage_batch(batch: DataFrame, service: str, reach: timedelta, staging: str)
     tables = _settle(exams, patients, progress, reach)
     write_tables({f"{staging}/{table}": rows for table, rows in tables.items()})
     storage.write_note(f"{staging}/{_PROGRESS_NOTE}", [day.isoformat() for day in astuple(progress)])
-    discard(batch)
     discard(patients)
     return [
         f"{table}/{file}"

@@ -2,11 +2,14 @@
 
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import ExitStack, contextmanager
+from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from labstrata.lake.config import LakeConfig
+from labstrata.sources.replay import split_loads
 from labstrata.sources.scratch import discard, materialize
 from labstrata.sources.storage import Storage
 
@@ -29,6 +32,29 @@ def handle_batches(rows: DataFrame, lake: LakeConfig, job: str, handle: BatchHan
     _drain(rows.sparkSession, lake, {job: _for_each_batch(rows, lake, job, handle)}, {})
 
 
+def handle_loads(
+    rows: DataFrame, load: Column, max_rows: int, lake: LakeConfig, job: str, handle: BatchHandler
+) -> None:
+    """Like `handle_batches`, but a backlog is passed on in runs of whole loads, oldest first.
+
+    A run has at most `max_rows` rows unless it is a single load. The cuts are noted before the first
+    run, so a replay makes the same ones even if the limit has been changed since.
+    """
+
+    def handle_runs(batch: DataFrame, name: str) -> None:
+        storage, note = Storage(batch.sparkSession), f"{progress_folder(lake, job)}/cutoffs/{name}"
+        backlog = materialize(batch.withColumn("_load", F.coalesce(load, F.lit(date.max))))
+        if not storage.exists(note):
+            sizes = dict(backlog.groupBy("_load").count().collect())
+            storage.write_note(note, [day.isoformat() for day in _cutoffs(sizes, max_rows)])
+        cutoffs = [*map(date.fromisoformat, storage.read_note(note)), date.max]
+        for number, run in enumerate(split_loads(backlog, cutoffs, "_load")):
+            handle(run.drop("_load"), f"{name}-{number}" if number else name)
+        discard(backlog)
+
+    handle_batches(rows, lake, job, handle_runs)
+
+
 def handle_updates(rows: DataFrame, lake: LakeConfig, job: str, handle: BatchHandler) -> None:
     """Like `handle_batches`, for the changed groups of a streaming aggregate.
 
@@ -60,6 +86,17 @@ def progress_folder(lake: LakeConfig, job: str) -> str:
     return f"{lake.control}/progress/{job}"
 
 
+def _cutoffs(sizes: Mapping[date, int], max_rows: int) -> list[date]:
+    """The last load of each run but the last, from the number of rows in each load."""
+    cutoffs, rows, previous = [], 0, None
+    for load, size in sorted(sizes.items()):
+        if rows and rows + size > max_rows:
+            cutoffs.append(previous)
+            rows = 0
+        rows, previous = rows + size, load
+    return cutoffs
+
+
 def _for_each_batch(rows: DataFrame, lake: LakeConfig, job: str, handle: BatchHandler) -> DataStreamWriter:
     def named(batch: DataFrame, number: int) -> None:
         query = Storage(batch.sparkSession).read_note(f"{progress_folder(lake, job)}/metadata")

@@ -7,6 +7,7 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from labstrata.hospital import EXAMS, PATIENTS, STATE_EXTRACT, exams_by_patient
 from labstrata.lake.normalize import curate, read_zones
@@ -16,7 +17,7 @@ from labstrata.streaming import ingest, layers, matching, monitors
 from labstrata.streaming.inbox import Inbox
 from labstrata.streaming.ingest import ingest_arrivals
 from labstrata.streaming.run import run_incrementally
-from labstrata.streaming.runner import handle_batches, progress_folder
+from labstrata.streaming.runner import handle_batches, handle_loads, progress_folder
 from tests.builders import (
     EXAM_HEADER,
     EXAM_SCHEMA,
@@ -104,6 +105,36 @@ def test_a_backlog_is_worked_off_in_batches_of_bounded_bytes(spark, inbox, lake,
     assert sizes == [1, 1, 1]
 
 
+def test_a_backlog_is_cut_between_loads_oldest_first_and_alike_in_a_replay(spark, inbox, lake, deliver):
+    def runs(max_rows):
+        seen = {}
+
+        def note(run, name):
+            seen[name] = bag(run, "dt_carga")
+
+        handle_loads(inbox.stream(spark, EXAMS, in_load_order=True), F.col("dt_carga"), max_rows, lake, "note", note)
+        return seen
+
+    deliver([exam(dt_carga=load) for load in (None, day(14), day(14), day(14))])
+    deliver([exam(dt_carga=load) for load in (day(7), day(0))])
+    first = runs(max_rows=2)
+    assert list(first.values()) == [{(day(0),): 1, (day(7),): 1}, {(day(14),): 3}, {(None,): 1}]
+    forget_last_commit(lake)
+    assert runs(max_rows=100) == first
+
+
+def test_cutting_a_backlog_changes_neither_first_arrivals_nor_matches(spark, inbox, lake, deliver):
+    inbox.advance_clock(spark, day(99))
+    deliver([exam(dt_carga=day(40)), exam()])
+    deliver([patient(dt_carga=day(14))], PATIENTS)
+    load_by_load = Inbox(inbox.root, max_batch_rows=1)
+    layers.deduplicate_exams(spark, load_by_load, lake)
+    matching.match_exams(spark, load_by_load, lake)
+    assert bag(layers.first_arrivals(lake).read(spark), "dt_carga") == {(day(0),): 1}
+    matches = served(spark, lake, matching.MATCHES, "exam_load", "patient_load")
+    assert matches == {(day(0), day(14)): 1, (day(40), None): 1}
+
+
 def test_an_incremental_run_meets_late_patients_and_new_columns_after_a_stop(spark, lake, monkeypatch):
     def result(patient_id):
         return f"{patient_id}|01/03/2024|WARD|Urina|Cor|Turvo||"
