@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from labstrata.llm.boilerplate import remove_boilerplate
 from labstrata.llm.decontamination import find_contamination
-from labstrata.llm.frames import settle
+from labstrata.llm.frames import key_of, settle
 from labstrata.llm.mixing import mix_sources
 from labstrata.llm.quality import QualityClassifier
 from labstrata.llm.simhash import drop_near_duplicates
@@ -23,6 +23,9 @@ from labstrata.sources.scratch import discard
 
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
+# A text of so many words is a document in its own right, however many others embed it.
+FULL_LENGTH_WORDS = 50
+
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn quality from the labelled documents, and drop those that the classifier rejects."""
@@ -31,11 +34,25 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def strip_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut the lines that many sources share, and drop the documents that held nothing else."""
+    """Cut the lines that many sources share, without losing the texts that were copied whole.
+
+    Of each distinct text that the cut would blank, the document with the least id stays uncut,
+    unless it holds nothing but banners.
+    """
     cleaned = remove_boilerplate(_packed(docs, "doc_id", "source", "text"))
     row = F.col("row").withField("text", F.col("text")).withField("n_chars", F.length("text").cast("long"))
-    kept = cleaned.where((F.col("n_removed") == 0) | F.col("text").rlike(r"\S"))
-    return kept.select(row.alias("row")).select("row.*")
+    has_text = (F.col("n_removed") == 0) | F.col("text").rlike(r"\S")
+    cut_lines = F.array_except(F.split("row.text", "\n"), F.split("text", "\n"))
+    marked = settle(
+        cleaned.select(
+            F.when(has_text, row).otherwise(F.col("row")).alias("row"),
+            has_text.alias("has_text"),
+            F.when(has_text & (F.col("n_removed") > 0), F.array_join(cut_lines, "\n")).alias("cut"),
+        )
+    )
+    cuts = marked.where(F.isnotnull("cut")).select("row.doc_id", "row.source", F.col("cut").alias("text"))
+    originals = _originals(marked.where(~F.col("has_text")), cuts)
+    return marked.where("has_text").select("row").unionByName(originals).select("row.*")
 
 
 def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -79,6 +96,21 @@ def _packed(docs: DataFrame, *inputs: str) -> DataFrame:
     return docs.select(*inputs, F.struct("*").alias("row"))
 
 
+def _originals(blanked: DataFrame, cuts: DataFrame) -> DataFrame:
+    """The `row` with the least id, nulls last, of each blanked text that is more than banners.
+
+    A banner is a line that is boilerplate among the `cuts` alone, which are the lines that stood
+    beside other text. Copies of a whole document can't make one, so a short text survives them too.
+    """
+    order = F.struct(F.isnull("row.doc_id"), "row.doc_id", "row.source")
+    firsts = settle(blanked.groupBy(*key_of("row.text")).agg(F.min_by("row", order).alias("row")))
+    # Without a source, a text is cleaned but adds nothing to the spread of its lines.
+    sourceless = firsts.select("row.doc_id", "row.text", "row")
+    rest = remove_boilerplate(cuts.unionByName(sourceless, allowMissingColumns=True)).where(F.isnotnull("row"))
+    is_full_length = F.regexp_count("row.text", F.lit(r"\S+")) >= FULL_LENGTH_WORDS
+    return rest.where(is_full_length | F.col("text").rlike(r"\S")).select("row")
+
+
 def main() -> None:
     parser = argparse.ArgumentParser(description="Prepare a training mixture from raw documents.")
     parser.add_argument("data", help="the folder that holds documents, labels and benchmark")

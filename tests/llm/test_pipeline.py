@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from labstrata.sources.scratch import materialize
 from tests.builders import bag
-from tests.llm.corpora import documents_table, prose, words
+from tests.llm.corpora import documents, documents_table, prose, words
 
 BANNER = "Sika mitu lorane popo."
 CLEAN, JUNK = range(60), range(60, 80)
@@ -51,6 +51,28 @@ def test_each_stage_removes_just_its_own_cases_and_keeps_the_columns(spark, fold
     assert 40 < len(mixture) < 80 and corpus_pipeline.run(spark, str(folder)).collect() == mixture
 
 
+def on_twelve_sources(spark, texts, **columns):
+    return documents(spark, texts, source=[f"site {row % 12}" for row in range(len(texts))], **columns)
+
+
+def test_a_text_copied_to_twelve_sources_leaves_exactly_one_document(spark, chance):
+    long, short = f"{prose(chance)}\n\n{prose(chance)}", prose(chance, 5)
+    bodies = [prose(chance) for _ in range(12)]
+    texts = [long] * 12 + [short] * 12 + [BANNER] * 12 + [f"{BANNER}\n{body}" for body in bodies]
+    docs = on_twelve_sources(spark, texts, doc_id=[None, 2, 2, *range(3, 48)])
+    stripped = materialize(corpus_pipeline.strip_boilerplate(spark, docs, ""))
+    expected = {(doc_id, text, len(text)): 1 for doc_id, text in [(2, long), (12, short), *enumerate(bodies, 36)]}
+    assert bag(stripped, "doc_id", "text", "n_chars") == expected
+    assert bag(corpus_pipeline.keep_one_per_group(spark, stripped, ""), "doc_id", "text", "n_chars") == expected
+
+
+def test_an_original_stays_whole_when_all_its_copies_add_a_line(spark, chance, no_broadcast):
+    original, additions = prose(chance, 100), [prose(chance, 8) for _ in range(12)]
+    docs = on_twelve_sources(spark, [original, *(f"{original}\n{line}" for line in additions)])
+    stripped = corpus_pipeline.strip_boilerplate(spark, docs, "")
+    assert bag(stripped, "doc_id", "text") == dict.fromkeys(enumerate([original, *additions]), 1)
+
+
 def test_every_stage_takes_null_and_repeated_rows(spark, folder):
     write_tables(folder)
     table = documents_table([None, "", "Kalo mitu."] * 2, doc_id=[None, 1, 2] * 2, lang=[None] * 6, source=[None] * 6)
