@@ -3,7 +3,8 @@
 A multinomial logistic regression on sparse word unigrams and bigrams assigns each paragraph to a
 licence family or to `unknown`. Its probabilities are calibrated on held-out examples, by a temperature
 and an offset for the unknown class (Guo et al., "On calibration of modern neural networks", ICML 2017).
-A prediction counts only if the paragraph also holds most of one of that family's templates.
+A prediction counts only if the paragraph also holds most of one of that family's templates. Each family
+is judged without the wording that declares the others, so one paragraph can declare any number of them.
 
 The fitted model becomes a native Spark expression, so a scan needs no Python, join or shuffle.
 """
@@ -29,6 +30,9 @@ MIN_SIMILARITY = 0.8
 # A paragraph ends at a blank line, or at a line break after the end of a sentence.
 PARAGRAPH_BREAK = r"\n(?:\s*\n|(?<=[.!?]\r?\n))"
 
+# Bigrams that begin so tie a name to its lead-in, which a second name lacks: "under the MIT License or GPLv2".
+JOINTS = ("a ", "identifier ", "of ", "the ", "under ")
+
 MAX_ROWS = 400
 VARIANTS = 24
 MAX_DROPOUT = 0.15
@@ -99,38 +103,84 @@ class LicenseScanner(StoredModel):
     ) -> DataFrame:
         """Add `findings` and `licenses`, the sorted distinct families of the confirmed findings.
 
-        A finding is a `paragraph` (counted from 0) whose likeliest `family` isn't unknown, with its
+        A finding is a `paragraph` (counted from 0) and a `family` that outscores unknown in it, with its
         `probability`, the `similarity` (the share of the closest template's n-grams that it holds),
-        and whether both suffice (`confirmed`). A tie goes to unknown, then to the first family by
-        name. Every row is returned, repeated ones too; a null or empty text has no findings.
+        and whether both suffice (`confirmed`). A family that is named in full has its probability
+        against unknown alone; any other against all classes, as related licences read much alike. A tie
+        goes to unknown. Every row is returned, repeated ones too; a null or empty text has no findings.
         """
 
-        def finding(paragraph: Column, position: Column) -> Column:
-            return let(self._features(_ngrams(_words(paragraph))), lambda features: classify(features, position))
-
-        def classify(features: Column, position: Column) -> Column:
-            def describe(scores: Column) -> Column:
-                label = (F.array_position(scores, F.array_max(scores)) - 1).cast("int")
-                described = F.struct(
-                    position.alias("paragraph"),
-                    _literal(self.families, "array<string>")[label].alias("family"),
-                    F.exp(F.array_max(scores) - _log_sum_exp(scores)).alias("probability"),
-                    _similarity(features, self._templates()[label]).alias("similarity"),
-                )
-                return F.when(label > 0, described)
-
-            return let(self._scores(features), describe)
+        def find(paragraph: Column, position: Column) -> Column:
+            features = self._features(_ngrams(_words(paragraph)))
+            return let(features, lambda held: self._findings(held, position, min_similarity))
 
         def confirm(found: Column) -> Column:
             suffices = (found["probability"] >= min_probability) & (found["similarity"] >= min_similarity)
             return found.withField("confirmed", suffices)
 
-        findings = F.transform(F.array_compact(F.transform(_paragraphs(F.col(text)), finding)), confirm)
+        findings = F.transform(F.flatten(F.transform(_paragraphs(F.col(text)), find)), confirm)
         confirmed = F.filter("findings", lambda found: found["confirmed"])["family"]
         # Through a generator, the scan runs once even if the caller filters on its result.
         scanned = documents.withColumn("findings", F.explode(F.array(findings)))
         return scanned.withColumn("licenses", F.sort_array(F.array_distinct(confirmed)))
 
+    def _findings(self, features: Column, position: Column, min_similarity: float) -> Column:
+        """A paragraph's findings. Each family is scored on the features that it claims or that none does.
+
+        A family claims the templates whose name is there in full. The leader on what that leaves claims
+        all of its wording, so that a loosely worded declaration doesn't speak for related licences too.
+        """
+
+        def unclaimed(claims: Column) -> Column:
+            return F.array_except(features, F.flatten(claims))
+
+        def describe(label: Column, scores: Column, named: Column) -> Column:
+            is_named, templates = F.size(named[label]) > 0, self._templates()[label]
+            rivals = F.when(is_named, F.array(scores[0], scores[label])).otherwise(scores)
+            # A passing mention must not borrow its likeness from the declarations beside it.
+            unshared = F.transform(templates, lambda template: F.array_except(template, F.flatten(named)))
+            described = F.struct(
+                position.alias("paragraph"),
+                _literal(self.families, "array<string>")[label].alias("family"),
+                F.exp(scores[label] - _log_sum_exp(rivals)).alias("probability"),
+                _similarity(features, F.when(is_named, templates).otherwise(unshared)).alias("similarity"),
+            )
+            return F.when(scores[label] > scores[0], described)
+
+        def judge_all(named: Column, leader: Column) -> Column:
+            def claim(own: Column, label: Column) -> Column:
+                wording = F.array_intersect(features, F.flatten(self._templates()[label]))
+                return F.when(label == leader, wording).otherwise(own)
+
+            def judge(claims: Column, label: Column) -> Column:
+                scores = self._scores(F.array_union(unclaimed(claims), claims[label]))
+                return let(scores, lambda own: describe(label, own, named))
+
+            judged = let(F.transform(named, claim), lambda claims: F.transform(claims, lambda _, i: judge(claims, i)))
+            has_candidate = (leader > 0) | (F.size(F.flatten(named)) > 0)
+            return F.when(has_candidate, F.filter(judged, lambda found: found.isNotNull())).otherwise(F.array())
+
+        def with_leader(named: Column) -> Column:
+            leader = let(self._scores(unclaimed(named)), lambda left: F.array_position(left, F.array_max(left)) - 1)
+            return let(leader, lambda label: judge_all(named, label))
+
+        return let(self._named(features, min_similarity), with_leader)
+
+    def _named(self, features: Column, min_similarity: float) -> Column:
+        """Per class, the features of those similar templates of which nothing but JOINTS is missing."""
+
+        def essentials(template: list[int]) -> list[int]:
+            # Long n-grams are the rare ones, so starting with them rules a template out at once.
+            return [feature for feature in reversed(template) if not self.vocabulary[feature].startswith(JOINTS)]
+
+        def is_named(template: Column) -> Column:
+            is_whole = F.forall(template["essentials"], lambda feature: F.array_contains(features, feature))
+            return is_whole & (_similarity(features, F.array(template["features"])) >= min_similarity)
+
+        classes = [[{"features": one, "essentials": essentials(one)} for one in family] for family in self.templates]
+        data_type = "array<array<struct<features: array<int>, essentials: array<int>>>>"
+        return F.transform(_literal(classes, data_type), lambda own: F.flatten(F.filter(own, is_named)["features"]))
+
     def _features(self, ngrams: Column) -> Column:
         known = F.array_distinct(F.filter(ngrams, lambda ngram: ngram.isin(self.vocabulary)))
         vocabulary = _literal(self.vocabulary, "array<string>")
@@ -250,8 +300,10 @@ def _ngrams(words: Column) -> Column:
 
 
 def _similarity(features: Column, templates: Column) -> Column:
-    shares = F.transform(templates, lambda template: F.size(F.array_intersect(template, features)) / F.size(template))
-    return F.array_max(shares)
+    def share(template: Column) -> Column:
+        return F.size(F.array_intersect(template, features)) / F.greatest(F.size(template), F.lit(1))
+
+    return F.array_max(F.transform(templates, share))
 
 
 def _log_sum_exp(scores: Column) -> Column:

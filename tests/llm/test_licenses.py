@@ -40,6 +40,25 @@ def test_statements_get_their_family_and_other_sentences_none(spark, scanner):
     assert dict(zip(STATEMENTS, found)) == STATEMENTS
 
 
+def test_a_paragraph_gets_every_family_that_it_declares_and_no_related_one(spark, scanner):
+    notices = {
+        "All rights reserved. Licensed under the Apache License, Version 2.0.": ["Apache", "proprietary"],
+        "All rights reserved. Licensed under the Apache Software License, Version 2.0.": ["Apache", "proprietary"],
+        "Dual licensed under the MIT License and the GNU General Public License.": ["GPL", "MIT"],
+        "Licensed under the Apache License 2.0 or MIT License.": ["Apache", "MIT"],
+        "Released under the MIT License or GPLv2.": ["GPL", "MIT"],
+        "SPDX-License-Identifier: MIT OR Apache-2.0": ["Apache", "MIT"],
+        "Under the GNU General Public License or the GNU Lesser General Public License.": ["GPL", "LGPL"],
+        "Code under the MIT License, text under CC BY-SA 4.0, data under CC0 1.0": ["CC-BY-SA", "MIT", "public-domain"],
+        "Under a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License.": ["CC-BY-NC"],
+        "Under the terms of the Mozilla Public License, version 2.0.": ["MPL"],
+        "Released under the MIT License. The Apache server was updated.": ["MIT"],
+        "All rights reserved under the terms of the contract.": ["proprietary"],
+    }
+    found = by_id(scanner.scan(documents(spark, list(notices))), "licenses")
+    assert dict(zip(notices, found)) == notices
+
+
 def test_a_statement_is_found_at_the_end_of_a_long_text_and_inside_a_paragraph(spark, scanner, chance):
     text = "\n".join(prose(chance) for _ in range(2000)) + f" Released under the MIT License. {prose(chance)}"
     [[finding]] = by_id(scanner.scan(documents(spark, [text])), "findings")
