@@ -18,10 +18,10 @@ from labstrata.hospital import PATIENT_ID
 from labstrata.lake.config import LakeConfig
 from labstrata.operators.joins import Entities
 from labstrata.sources.archives import UPLOADS, ZIP_FILES
-from labstrata.sources.files import raw_lines
+from labstrata.sources.files import exact_lines, raw_lines
 from labstrata.sources.in_place import UNWANTED, read_files, remove_rows
 from labstrata.sources.replay import restore_files
-from labstrata.sources.scratch import materialize, scratch_folder
+from labstrata.sources.scratch import discard, materialize, scratch_folder
 from labstrata.sources.storage import Storage, for_each
 from labstrata.sources.tables import SCHEMA_NOTE, STREAM_LOG
 
@@ -29,7 +29,7 @@ log = logging.getLogger(__name__)
 
 HISTORY = "history"
 
-_LINE = ["path", "start", "place"]
+_LINE = ["path", "line_no"]
 
 
 class Erasure(NamedTuple):
@@ -118,21 +118,25 @@ def _erase_history(requested: Entities, sizes: dict[str, int], lake: LakeConfig)
     root = posixpath.dirname(storage.qualified(lake.history))
     below_root = F.substring("path", len(root) + 2, F.length("path"))
 
-    def lines_of(files: dict[str, int]) -> DataFrame:
-        lines = raw_lines(spark, {f"{root}/{file}": size for file, size in files.items()})
-        return lines.withColumns({"path": below_root, "line_text": F.col("line").cast("string")})
+    def qualified(files: dict[str, int]) -> dict[str, int]:
+        return {f"{root}/{file}": size for file, size in files.items()}
 
-    lines = lines_of(sizes)
+    def unwanted(lines: DataFrame, *columns: str) -> DataFrame:
+        pieces = lines.select(*columns, F.explode(_pieces(F.col("line").cast("string"))).alias("piece"))
+        found = requested.join(pieces.withColumn("_id", loose_form(unquote(F.col("piece")))))
+        return found.select(*columns).distinct()
+
+    lines = raw_lines(spark, qualified(sizes))
     lines_before = lines.count()
-    pieces = lines.select(*_LINE, F.explode(_pieces(F.col("line_text"))).alias("piece"))
-    unwanted = requested.join(pieces.withColumn("_id", loose_form(unquote(F.col("piece")))))
-    unwanted = materialize(unwanted.select(*_LINE).distinct())
-    changed = {file: sizes[file] for (file,) in unwanted.select("path").distinct().collect()}
+    changed = {file: sizes[file] for (file,) in unwanted(lines, "path").select(below_root).collect()}
 
     rewritten = scratch_folder(spark)
-    # A split has at most as many lines as bytes, so these numbers rise through the whole file.
-    kept = lines_of(changed).join(unwanted, _LINE, "left_anti").withColumn("line_no", F.col("start") + F.col("place"))
+    copy = materialize(raw_lines(spark, qualified(changed)))
+    numbered = exact_lines(copy, qualified(changed))
+    kept = numbered.join(materialize(unwanted(numbered, *_LINE)), _LINE, "left_anti")
+    kept = kept.withColumns({"path": below_root, "line_text": F.col("line").cast("string")})
     restore_files(kept, F.col("path"), rewritten)
+    discard(copy)
 
     def replace(file: str) -> None:
         if not storage.exists(f"{rewritten}/{file}"):
@@ -140,9 +144,10 @@ def _erase_history(requested: Entities, sizes: dict[str, int], lake: LakeConfig)
         storage.replace(f"{rewritten}/{file}", f"{root}/{file}")
 
     for_each(replace, changed)
-    lines_after = lines_of(_history_files(storage, lake)).count() if changed else lines_before
+    lines_after = raw_lines(spark, qualified(_history_files(storage, lake))).count() if changed else lines_before
     return Erasure(HISTORY, lines_before, lines_after, None, len(sizes), len(changed))
 
 
 def _pieces(line: Column) -> Column:
-    return F.split(without_carriage_return(F.make_valid_utf8(line)), re.escape(dialect.SEPARATOR))
+    unmarked = F.ltrim(F.make_valid_utf8(line), F.lit("\ufeff"))
+    return F.split(without_carriage_return(unmarked), re.escape(dialect.SEPARATOR))

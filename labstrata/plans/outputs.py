@@ -11,7 +11,8 @@ from labstrata.hospital import PATIENT_ID, PATIENTS, TABLES
 from labstrata.lake.config import LakeConfig
 from labstrata.operators.shapes import conform, stack
 from labstrata.plans.inputs import SERVICE
-from labstrata.sources.files import raw_lines
+from labstrata.sources.files import exact_lines, raw_lines
+from labstrata.sources.scratch import materialize
 from labstrata.sources.storage import Storage
 from labstrata.sources.tables import list_tables, read_table
 from labstrata.specs import LOAD_DATE
@@ -59,7 +60,8 @@ def file_accounts(delivered: DataFrame, lake: LakeConfig, day: date, file_column
     spark, name = delivered.sparkSession, F.col("file_name")
     storage = Storage(spark)
     history = storage.qualified(lake.history_folder(day))
-    kept = raw_lines(spark, {f"{history}/{file}": size for file, size in storage.file_sizes(history).items()})
+    sizes = {f"{history}/{file}": size for file, size in storage.file_sizes(history).items()}
+    kept = exact_lines(materialize(raw_lines(spark, sizes)), sizes)
     tables = (read_table(spark, f"{lake.raw}/{folder}") for folder in list_tables(spark, lake.raw))
     entries = [
         delivered.where(~name.contains("/")).select(name, "delivered_on", F.lit(None).alias(LOAD_DATE)),

@@ -4,6 +4,7 @@ Spark neither seeks in a file nor writes into one, and it passes over some names
 Arrow does the opening here, so the files may be on a shared mount, HDFS, S3, GCS or Azure.
 """
 
+import codecs
 import io
 import os
 import posixpath
@@ -49,18 +50,24 @@ def open_file(path: str) -> io.BufferedReader:
     return _StoredFile(system.open_input_file(name), BATCH_BYTES)
 
 
-def read_ranges(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A LINE row for each line that begins from `start` up to `stop` of a `path`, less its line feed."""
-    for path, start, stop in _rows(batches):
+def read_lines(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A LINE row for each line of the file at a `path`, less its line feed."""
+    for (path,) in _rows(batches):
         with open_file(path) as file:
-            file.seek(max(start - 1, 0))
-            position, place = start - 1 + len(file.readline()) if start else 0, 0
-            while position < stop and (block := file.read(min(BATCH_BYTES, stop - position))):
-                block += b"" if block.endswith(b"\n") else file.readline()
-                lines = block.removesuffix(b"\n").split(b"\n")
+            place = 0
+            while lines := [line.removesuffix(b"\n") for line in file.readlines(BATCH_BYTES)]:
                 count = len(lines)
-                yield pa.record_batch([[path] * count, [start] * count, range(place, place + count), lines], LINE)
-                position, place = position + len(block), place + count
+                yield pa.record_batch([[path] * count, [0] * count, range(place, place + count), lines], LINE)
+                place += count
+
+
+def find_marks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The `path` and `mark` of each file that begins with a byte-order mark."""
+    for (path,) in _rows(batches):
+        system, name = locate(path)
+        with system.open_input_file(name) as file:
+            if file.read(len(codecs.BOM_UTF8)) == codecs.BOM_UTF8:
+                yield pa.record_batch({"path": [path], "mark": [codecs.BOM_UTF8]})
 
 
 def write_ranges(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

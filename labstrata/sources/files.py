@@ -1,6 +1,8 @@
 """Spark jobs over files that must keep their names and their exact bytes."""
 
-from collections.abc import Callable, Iterable, Mapping
+import codecs
+import re
+from collections.abc import Callable, Iterable, Mapping, Sequence
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -15,40 +17,56 @@ from labstrata.sources.scratch import materialize
 # The small module travels with the tasks, so executors need no copy of this package.
 cloudpickle.register_pickle_by_value(by_path)
 
+# Spark passes over such files, takes their paths for globs or schemes, or inflates their content.
+_MISREAD_PATH = re.compile(
+    r"/[_.][^/]*\Z|[*?\[\]{}\\]|:[^/]*\Z|\.(_COPYING_|bz2|deflate|gz|gzip|lz4|lzo|snappy|zst|zstd)\Z", re.IGNORECASE
+)
+
 
 def raw_lines(spark: SparkSession, sizes: Mapping[str, int]) -> DataFrame:
     """The lines of files, given by their qualified paths and sizes, as bytes without the line feed.
 
-    A `line` is at a `place` within the split of its `path` that has a `start`. Large files are read
-    in as many splits as Spark would make of them.
+    The lines of the split of a `path` that has a `start` have consecutive numbers as their `place`.
+    These hold for one read only, and a file's first `line` may lack its byte-order mark. A file that
+    Spark's text source would misread is streamed by one task.
     """
-    split = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
-    files = pa.table({"path": pa.array(sizes, pa.string()), "size": pa.array(sizes.values(), pa.int64())})
-    tasks = max(spark.sparkContext.defaultParallelism, sum(sizes.values()) // split)
-    return (
-        spark.createDataFrame(files)
-        .select("path", F.explode(F.sequence(F.lit(0), "size", F.lit(split))).alias("start"))
-        .withColumn("stop", F.col("start") + split)
-        .repartition(tasks)
-        .mapInArrow(by_path.read_ranges, from_arrow_schema(by_path.LINE))
+    plain = [path for path, size in sizes.items() if _is_plain(path, size)]
+    others = _paths(spark, sorted(sizes.keys() - set(plain)))
+    streamed = others.mapInArrow(by_path.read_lines, from_arrow_schema(by_path.LINE))
+    if not plain:
+        return streamed
+    lines = spark.read.text(plain, lineSep="\n", recursiveFileLookup=True).select(
+        F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B"))).alias("path"),
+        F.col("_metadata.file_block_start").alias("start"),
+        F.monotonically_increasing_id().alias("place"),
+        F.col("value").cast("binary").alias("line"),
     )
+    return lines if len(plain) == len(sizes) else lines.unionByName(streamed)
 
 
-def numbered_lines(spark: SparkSession, sizes: Mapping[str, int]) -> DataFrame:
-    """The `path`, `line_no` from 1 and `line_text` of each line of UTF-8 files.
+def exact_lines(lines: DataFrame, sizes: Mapping[str, int]) -> DataFrame:
+    """The `path`, `line_no` from 1 and `line`, byte-order mark included, of materialized `raw_lines`.
 
     Each split numbers its own lines, and only the splits' line counts are added up per file.
     """
-    lines = materialize(raw_lines(spark, sizes))
+    plain = _paths(lines.sparkSession, [path for path, size in sizes.items() if _is_plain(path, size)])
+    marks = plain.mapInArrow(by_path.find_marks, "path string, mark binary")
     lines_before = F.sum(F.count("*")).over(Window.partitionBy("path").orderBy("start")) - F.count("*")
-    shifts = materialize(lines.groupBy("path", "start").agg(lines_before.alias("before")))
-    return join_groups(lines, shifts, ["path", "start"]).select(
+    shifts = lines.groupBy("path", "start").agg((lines_before - F.min("place") + 1).alias("shift"))
+    line_no = F.col("place") + F.col("shift")
+    return join_groups(lines, materialize(shifts.join(marks, "path", "left")), ["path", "start"]).select(
         "path",
-        (F.col("before") + F.col("place") + 1).alias("line_no"),
-        F.make_valid_utf8(F.col("line").cast("string")).alias("line_text"),
+        line_no.alias("line_no"),
+        F.coalesce(F.when(line_no == 1, F.concat("mark", "line")), "line").alias("line"),
     )
 
 
+def numbered_lines(spark: SparkSession, sizes: Mapping[str, int]) -> DataFrame:
+    """The `path`, `line_no` from 1 and `line_text` of each line of UTF-8 files."""
+    lines = exact_lines(materialize(raw_lines(spark, sizes)), sizes)
+    return lines.select("path", "line_no", F.make_valid_utf8(F.col("line").cast("string")).alias("line_text"))
+
+
 def write_whole(files: DataFrame) -> None:
     """Let executors write rows of a qualified path and either bytes or the path of a file to copy."""
     _run(files, by_path.write_files)
@@ -59,6 +77,16 @@ def write_in_ranges(ranges: DataFrame) -> None:
     _run(ranges.select("path", "start", "size", "content"), by_path.write_ranges)
 
 
+def _is_plain(path: str, size: int) -> bool:
+    """Whether Spark's text source finds all of a file's lines. It finds none in a lone byte-order mark."""
+    return size != len(codecs.BOM_UTF8) and not _MISREAD_PATH.search(path)
+
+
+def _paths(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    table = pa.table({"path": pa.array(paths, pa.string())})
+    return spark.createDataFrame(table).repartition(spark.sparkContext.defaultParallelism)
+
+
 def _run(rows: DataFrame, write: Callable[[Iterable[pa.RecordBatch]], Iterable[pa.RecordBatch]]) -> None:
     """A retried task writes the same bytes to the same places, so it does no harm."""
     rows.mapInArrow(write, "path string").write.format("noop").mode("append").save()
