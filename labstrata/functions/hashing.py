@@ -12,3 +12,8 @@ def fingerprint(*key: Column | str) -> dict[str, Column]:
     """
     nulls = [F.isnull(part) for part in key]
     return {f"_fingerprint_{seed}": F.xxhash64(F.lit(seed), *key, *nulls) for seed in range(2)}
+
+
+def bit_at(place: Column) -> Column:
+    """The 64-bit word with a single bit set, at the place modulo 64."""
+    return F.call_function("shiftleft", F.lit(1).cast("long"), place.bitwiseAND(63).cast("int"))

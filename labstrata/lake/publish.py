@@ -18,12 +18,14 @@ def publish(spark: SparkSession, lake: LakeConfig, spec: ServiceSpec) -> None:
     write_service(service_rows(facts, entities, spec), spec, lake.service)
 
 
-def service_rows(facts: DataFrame, entities: DataFrame, spec: ServiceSpec) -> DataFrame:
-    """Every pair of a valid fact and a valid entity with equal keys."""
-    return service_entities(entities, facts.columns, spec).join(facts.drop(*spec.dropped))
+def service_rows(facts: DataFrame, entities: DataFrame, spec: ServiceSpec, selective: bool = False) -> DataFrame:
+    """Every pair of a valid fact and a valid entity with equal keys; `selective` if many facts have none."""
+    return service_entities(entities, facts.columns, spec, selective).join(facts.drop(*spec.dropped))
 
 
-def service_entities(entities: DataFrame, fact_columns: Sequence[str], spec: ServiceSpec) -> Entities:
+def service_entities(
+    entities: DataFrame, fact_columns: Sequence[str], spec: ServiceSpec, selective: bool = False
+) -> Entities:
     """Valid entities in their published columns, ready to be joined with facts.
 
     Where both sides have a column of one name, the entity's gets its table's name as a prefix.
@@ -33,7 +35,7 @@ def service_entities(entities: DataFrame, fact_columns: Sequence[str], spec: Ser
     taken = {name.lower() for name in fact_columns} - {spec.entity_key.lower()}
     prefixed = {name: f"{spec.entities.name}_{name}" for name in entities.columns if name.lower() in taken}
     entities = entities.withColumnsRenamed(prefixed).withColumnRenamed(spec.entity_key, spec.fact_key)
-    return Entities(entities, [spec.fact_key])
+    return Entities(entities, [spec.fact_key], selective)
 
 
 def write_service(rows: DataFrame, spec: ServiceSpec, folder: str) -> None:

@@ -59,7 +59,7 @@ def added_service_rows(
     return stack(
         [
             service_rows(new_facts, stack([new_entities, old_entities]), spec),
-            service_rows(conform(old_facts, new_facts.columns), new_entities, spec),
+            service_rows(conform(old_facts, new_facts.columns), new_entities, spec, selective=True),
         ]
     )
 

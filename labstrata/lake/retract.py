@@ -12,12 +12,14 @@ from labstrata.functions.hashing import fingerprint
 from labstrata.functions.text import empty_to_null
 from labstrata.lake.config import HOT, REJECTED, LakeConfig
 from labstrata.lake.refresh import added_service_rows
+from labstrata.operators.screening import KeyFilter
 from labstrata.operators.shapes import conform, quoted
 from labstrata.sources.changes import apply_once, finish_changes
 from labstrata.sources.in_place import UNWANTED, read_files, remove_rows
 from labstrata.sources.scratch import materialize
+from labstrata.sources.settings import FILE_BY_FILE, session_with
 from labstrata.sources.storage import Storage
-from labstrata.sources.tables import files_of, read_table, write_table
+from labstrata.sources.tables import files_of, read_table, rebalanced, write_as_laid_out
 from labstrata.specs import LOAD_DATE, ServiceSpec
 
 
@@ -45,7 +47,10 @@ def retract_load(spark: SparkSession, lake: LakeConfig, spec: ServiceSpec, load_
 
 
 def _correct_service(spark: SparkSession, lake: LakeConfig, spec: ServiceSpec, day: date, staging: str) -> list[str]:
-    """Stage what is left of the files that hold a row of the load, and return those files."""
+    """Stage what is left of the files that hold a row of the load, and return those files.
+
+    Only rows that may equal one of the load's are shuffled. All others are copied file by file.
+    """
     sides, is_faulty = [], F.col(LOAD_DATE) == day
     for table in (spec.facts, spec.entities):
         hot = read_table(spark, lake.curated_table(table.name))
@@ -57,12 +62,16 @@ def _correct_service(spark: SparkSession, lake: LakeConfig, spec: ServiceSpec, d
     def subtract(table: str, rows: DataFrame, partition_by: tuple[str, ...]) -> list[str]:
         stored = read_table(spark, lake.service_table(table))
         rows, digest = conform(rows, stored.columns), fingerprint(*map(quoted, stored.columns))
-        held = stored.withColumns(digest | {"file": F.col("_metadata.file_path")}).select(*digest, "file")
+        faulty = KeyFilter.of(rows, list(map(quoted, stored.columns)))
+        held = faulty.passing(stored.withColumn("_file", F.col("_metadata.file_path")))
+        held = held.withColumns(digest).select(*digest, F.col("_file").alias("file"))
         sought = rows.withColumns(digest).select(*digest).distinct().hint("merge")
         files = files_of(held.join(sought, list(digest), "left_semi"), partition_by)
         if files:
-            left = read_table(spark, lake.service_table(table), files).exceptAll(rows)
-            write_table(left, f"{staging}/{table}", partition_by)
+            holders = read_table(session_with(spark, FILE_BY_FILE), lake.service_table(table), files)
+            suspects, others = faulty.split(holders)
+            left = others.unionByName(rebalanced(suspects.exceptAll(rows), partition_by))
+            write_as_laid_out(left, f"{staging}/{table}", partition_by)
         return [f"{table}/{file}" for file in files]
 
     corrections = [partial(subtract, spec.name, added, spec.partition_by)]

@@ -8,7 +8,9 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from labstrata.operators.shapes import quoted
+from labstrata.operators.packing import Packing
+from labstrata.operators.screening import KeyFilter
+from labstrata.operators.shapes import quoted, stack
 from labstrata.operators.skew import HotKeys
 
 # Unpacked, a broadcast may be this many times the threshold that applies to its files.
@@ -25,10 +27,17 @@ class Entities:
     copied to each salt. However many joins follow, the entities are measured only once.
 
     Finding the hot keys reads each side once more, so pass scans rather than results of shuffles.
+
+    Attributes:
+        selective: many facts have no entity, so these are screened out before any shuffle.
+        packed: the facts' texts are shuffled as one column. This pays if all of them are needed
+            afterwards, and a join's condition can't refer to them.
     """
 
     rows: DataFrame
     on: Sequence[str]
+    selective: bool = False
+    packed: bool = False
 
     def join(self, facts: DataFrame, how: str = "inner", condition: Column | None = None) -> DataFrame:
         """Inner or left join. A left join spreads only the facts, as copies of them would stay unmatched."""
@@ -36,15 +45,24 @@ class Entities:
             raise ValueError(f"Copied entities would repeat in a {how} join")
         if self._are_few:
             return _join(facts, F.broadcast(self.rows), self.on, how, condition)
+        # Keys of different types can be equal and yet hash differently.
+        if not self.selective or facts.select(*self.on).dtypes != self.rows.select(*self.on).dtypes:
+            return self._join_shuffled(facts, how, condition)
+        candidates, unmatched = self._key_filter.split(facts)
+        joined = self._join_shuffled(candidates, how, condition)
+        return joined if how == "inner" else stack([joined, unmatched])
+
+    def _join_shuffled(self, facts: DataFrame, how: str, condition: Column | None) -> DataFrame:
         hot_facts = HotKeys.of(facts, self.on)
-        entities, salts = self.rows, []
+        packing = Packing.of(facts, apart=self.on if self.packed else facts.columns)
+        facts, entities, salts = packing.pack(facts), self.rows, []
         if hot_facts.salts:
             salts.append("_fact_salt")
             facts, entities = hot_facts.spread(facts, salts[-1]), hot_facts.copy(entities, salts[-1])
         if how == "inner" and self._hot_keys.salts:
             salts.append("_entity_salt")
             facts, entities = self._hot_keys.copy(facts, salts[-1]), self._hot_keys.spread(entities, salts[-1])
-        return _join(facts, entities.hint("merge"), [*self.on, *salts], how, condition).drop(*salts)
+        return packing.unpack(_join(facts, entities.hint("merge"), [*self.on, *salts], how, condition).drop(*salts))
 
     @cached_property
     def _are_few(self) -> bool:
@@ -54,6 +72,10 @@ class Entities:
     def _hot_keys(self) -> HotKeys:
         return HotKeys.of(self.rows, self.on)
 
+    @cached_property
+    def _key_filter(self) -> KeyFilter:
+        return KeyFilter.of(self.rows, self.on)
+
 
 def join_skewed(
     facts: DataFrame,

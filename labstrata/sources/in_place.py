@@ -1,18 +1,24 @@
 """Taking rows out of Parquet files where they lie, so that no copy of them is left."""
 
-from collections.abc import Callable, Sequence
+from collections import defaultdict
+from collections.abc import Callable, Mapping, Sequence
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from labstrata.sources.scratch import scratch_folder
+from labstrata.functions.hashing import bit_at
+from labstrata.sources.scratch import discard, materialize, scratch_folder
+from labstrata.sources.settings import FILE_BY_FILE, session_with
 from labstrata.sources.storage import Storage, for_each
 from labstrata.sources.tables import parquet_options
 
 UNWANTED = "_unwanted"
 
-# Takes rows, and returns each of them once, with whether it is UNWANTED.
+# A mask tells which of 64 neighbouring rows go. One job rewrites files with about this many masks.
+MASKS_PER_JOB = 500_000
+
+# Takes rows, and returns them with whether they are UNWANTED. It may leave out those that aren't.
 Marker = Callable[[DataFrame], DataFrame]
 
 
@@ -28,19 +34,44 @@ def remove_rows(stored: DataFrame, mark: Marker) -> int:
     other row can be read exactly once at any moment, a stopped run is simply run again, and a stream
     that watches the folder doesn't take the rewritten files for new ones. The shared scratch folder
     must be on the files' file system.
+
+    The rows that stay are neither shuffled nor sorted: the places of the others are sent to them.
     """
-    spark, uri = stored.sparkSession, F.col("_metadata.file_path")
-    holders = mark(stored.withColumn("_file", uri)).where(UNWANTED).select(F.md5("_file"), "_file").distinct()
-    paths = {name: unquote(file) for name, file in holders.collect()}
-    if not paths:
-        return 0
+    uri, row = F.col("_metadata.file_path"), F.col("_metadata.row_index")
+    masks = materialize(
+        mark(stored.withColumns({"_uri": uri, "_row": row}))
+        .where(UNWANTED)
+        .groupBy("_uri", F.shiftright("_row", 6).alias("_word"))
+        .agg(F.bit_or(bit_at(F.col("_row"))).alias("_mask"))
+        .withColumn("_file", F.xxhash64("_uri"))
+    )
+    holders = masks.groupBy("_file", "_uri").count().collect()
+    jobs, total = defaultdict(dict), 0
+    for name, file, count in holders:
+        jobs[total // MASKS_PER_JOB][name] = unquote(file)
+        total += count
+    for paths in jobs.values():
+        _rewrite(stored, paths, masks.where(F.col("_file").isin(list(paths))).drop("_uri"))
+    discard(masks)
+    return len(holders)
+
+
+def _rewrite(stored: DataFrame, paths: Mapping[int, str], masks: DataFrame) -> None:
+    """Replace files, given by the hashes of their URIs, by copies without the masked rows."""
+    spark, row = stored.sparkSession, F.col("_metadata.row_index")
     storage, rewritten = Storage(spark), f"{scratch_folder(spark)}/files"
-    rows = spark.read.schema(stored.schema).option("recursiveFileLookup", True).parquet(*paths.values())
-    kept = mark(rows.withColumn("_file", F.md5(uri))).where(~F.col(UNWANTED)).drop(UNWANTED)
+    reader = session_with(spark, FILE_BY_FILE).read.schema(stored.schema).option("recursiveFileLookup", True)
+    kept = (
+        reader.parquet(*paths.values())
+        .withColumns({"_file": F.xxhash64("_metadata.file_path"), "_word": F.shiftright(row, 6), "_bit": bit_at(row)})
+        .join(F.broadcast(masks), ["_file", "_word"], "left")
+        .where(F.coalesce("_mask", F.lit(0)).bitwiseAND(F.col("_bit")) == 0)
+        .drop("_word", "_bit", "_mask")
+    )
     options = parquet_options(kept) | {"maxRecordsPerFile": 0}
-    kept.repartition("_file").write.partitionBy("_file").options(**options).parquet(rewritten)
+    kept.write.partitionBy("_file").options(**options).parquet(rewritten)
 
-    def replace(name: str) -> None:
+    def replace(name: int) -> None:
         folder = f"{rewritten}/_file={name}"
         if not storage.exists(folder):
             stored.limit(0).write.parquet(folder)
@@ -48,4 +79,3 @@ def remove_rows(stored: DataFrame, mark: Marker) -> int:
         storage.replace(f"{folder}/{file}", paths[name])
 
     for_each(replace, paths)
-    return len(paths)

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from labstrata.concurrency import concurrently
+from labstrata.operators.packing import Packing
 from labstrata.sources.changes import COMPLETE_MARKER, apply_once, finish_changes, version_in_change
 from labstrata.sources.storage import Storage, is_hidden
 
@@ -49,7 +50,15 @@ def write_table(
     Partitioned rows are rebalanced first: a small partition becomes one file instead of one per
     task, and a dominant partition is split over many tasks.
     """
-    write_as_laid_out(rows.hint("rebalance", *partition_by) if partition_by else rows, path, partition_by, notes)
+    write_as_laid_out(rebalanced(rows, partition_by), path, partition_by, notes)
+
+
+def rebalanced(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+    """The rows gathered by their partitions, if they have any, in tasks of even size."""
+    if not partition_by:
+        return rows
+    packing = Packing.of(rows, apart=partition_by)
+    return packing.unpack(packing.pack(rows).hint("rebalance", *partition_by))
 
 
 def write_tables(tables: Mapping[str, DataFrame]) -> None:
