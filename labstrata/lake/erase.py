@@ -57,11 +57,10 @@ def erase(requests: DataFrame, lake: LakeConfig) -> DataFrame:
     """
     spark, storage = requests.sparkSession, Storage(requests.sparkSession)
     ids = requests.select(loose_form(F.col(PATIENT_ID)).alias("_id")).where(F.col("_id") != "").distinct()
-    requested = Entities(materialize(ids.withColumn(UNWANTED, F.lit(True))), ["_id"])
+    requested = Entities(materialize(ids.withColumn(UNWANTED, F.lit(True))), ["_id"], selective=True)
 
     def mark(rows: DataFrame) -> DataFrame:
-        marked = requested.join(rows.withColumn("_id", loose_form(F.col(PATIENT_ID))), "left")
-        return marked.withColumn(UNWANTED, F.col(UNWANTED).isNotNull()).drop("_id")
+        return requested.join(rows.withColumn("_id", loose_form(F.col(PATIENT_ID))))
 
     def erase_table(dataset: str, files: list[str]) -> Erasure | None:
         if not files:

@@ -6,12 +6,14 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
+from labstrata.hospital import EXAMS
+from labstrata.lake.erase import erase
 from labstrata.lake.retract import retract_load
 from labstrata.operators import screening
 from labstrata.operators.packing import Packing
 from labstrata.sources import in_place
-from labstrata.sources.tables import read_table
-from tests.builders import LOADED, bag, exam, frame, patient
+from labstrata.sources.tables import read_table, write_table
+from tests.builders import LOADED, bag, exam, exams_frame, frame, patient
 from tests.test_removals import SERVICE, built
 
 LATER = LOADED + timedelta(7)
@@ -96,3 +98,9 @@ def test_a_retraction_does_not_shuffle_the_other_loads(spark, tmp_path, shuffled
     lake = built(spark, tmp_path, [*long_exams(), exam(dt_carga=LATER)], [patient(), patient("p2", dt_carga=LATER)])
     assert shuffled_by(retract_load, spark, lake, SERVICE, LATER) < ALL_ROWS_ONCE / 4
     assert bag(read_table(spark, lake.service_table(SERVICE.name)), "de_exame") == {(LONG_TEXT,): ROWS}
+
+
+def test_an_erasure_does_not_shuffle_the_other_patients(spark, lake, shuffled_by):
+    write_table(exams_frame(spark, [*long_exams(), exam("gone")]).coalesce(1), lake.raw_table(EXAMS.name))
+    assert shuffled_by(erase, frame(spark, id_paciente=["gone"]), lake) < ROWS * 20
+    assert bag(read_table(spark, lake.raw_table(EXAMS.name)), "id_paciente") == {("p1",): ROWS}
