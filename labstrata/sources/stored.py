@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from labstrata.functions.hashing import fingerprint
+from labstrata.operators.screening import KeyFilter
 from labstrata.operators.winners import without_known
 from labstrata.sources.changes import apply_once
 from labstrata.sources.storage import Storage
@@ -19,6 +20,9 @@ SHARD = "shard"
 # Takes the stored rows that a batch could affect, and the batch.
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
 
+# Takes rows, and keeps one of each key.
+Choose = Callable[[DataFrame], DataFrame]
+
 
 @dataclass(frozen=True)
 class StoredTable:
@@ -60,11 +64,24 @@ class StoredTable:
         """Add the batch's rows, one per key, in place of the stored rows with the same key."""
         self.merge(batch, lambda stored, new: without_known(stored, new, key).unionByName(new), name, key)
 
-    def append_new(self, batch: DataFrame, key: Sequence[str], name: str | None = None) -> None:
-        """Add the batch's rows, one per key, whose key isn't stored yet. Nothing is rewritten."""
+    def append_new(
+        self, batch: DataFrame, key: Sequence[str], name: str | None = None, choose: Choose | None = None
+    ) -> None:
+        """Add the batch's rows, one per key, whose key isn't stored yet. Nothing is rewritten.
+
+        Given `choose`, the batch may repeat keys. Those that come only once, stored rows included,
+        are then told by their hashes, and most of their rows go straight to the table.
+        """
+
+        def new_rows(stored: DataFrame) -> DataFrame:
+            if choose is None:
+                return without_known(batch, stored, key)
+            repeats = KeyFilter.of_repeats(batch.select(*key).union(stored.select(*key)), key)
+            repeated, single = repeats.split(batch)
+            return single.unionByName(without_known(choose(repeated), repeats.passing(stored), key))
 
         def write(staged: str) -> list[str]:
-            self._write(without_known(batch, self._rows_in(self._files_in_shards_of(batch), batch), key), staged)
+            self._write(new_rows(self._rows_in(self._files_in_shards_of(batch), batch)), staged)
             return []
 
         self._apply(batch.sparkSession, name, write)

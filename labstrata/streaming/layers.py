@@ -86,9 +86,11 @@ def first_arrivals(lake: LakeConfig) -> StoredTable:
 def deduplicate_exams(spark: SparkSession, inbox: Inbox, lake: LakeConfig) -> None:
     """Append each distinct valid exam once, with its first load. Loads must arrive in order."""
 
+    def firsts(copies: DataFrame) -> DataFrame:
+        return copies.groupBy(*EXAMS.columns).agg(F.min(LOAD_DATE).alias(LOAD_DATE))
+
     def store(batch: DataFrame, name: str) -> None:
-        firsts = batch.groupBy(*EXAMS.columns).agg(F.min(LOAD_DATE).alias(LOAD_DATE))
-        first_arrivals(lake).append_new(firsts, EXAMS.columns, name)
+        first_arrivals(lake).append_new(batch, EXAMS.columns, name, firsts)
 
     exams = inbox.valid_rows(spark, EXAMS, in_load_order=True).select(*EXAMS.columns, LOAD_DATE)
     handle_loads(exams, F.col(LOAD_DATE), inbox.max_batch_rows, lake, "deduplicate", store)

@@ -13,6 +13,8 @@ from labstrata.operators import screening
 from labstrata.operators.packing import Packing
 from labstrata.sources import in_place
 from labstrata.sources.tables import read_table, write_table
+from labstrata.streaming import layers
+from labstrata.streaming.inbox import Inbox
 from tests.builders import LOADED, bag, exam, exams_frame, frame, patient
 from tests.test_removals import SERVICE, built
 
@@ -104,3 +106,11 @@ def test_an_erasure_does_not_shuffle_the_other_patients(spark, lake, shuffled_by
     write_table(exams_frame(spark, [*long_exams(), exam("gone")]).coalesce(1), lake.raw_table(EXAMS.name))
     assert shuffled_by(erase, frame(spark, id_paciente=["gone"]), lake) < ROWS * 20
     assert bag(read_table(spark, lake.raw_table(EXAMS.name)), "id_paciente") == {("p1",): ROWS}
+
+
+def test_an_exam_that_arrives_once_is_shuffled_once(spark, lake, shuffled_by):
+    inbox = Inbox(lake.raw)
+    write_table(exams_frame(spark, [*long_exams(), exam(dt_carga=LATER), exam(), exam()]), inbox.folder(EXAMS))
+    assert shuffled_by(layers.deduplicate_exams, spark, inbox, lake) < 1.25 * ALL_ROWS_ONCE
+    stored = layers.first_arrivals(lake).read(spark)
+    assert bag(stored, "de_exame", "dt_carga") == {(LONG_TEXT, LOADED): ROWS, ("Panel", LOADED): 1}
