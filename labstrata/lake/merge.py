@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 from labstrata.functions.dates import parse_day
 from labstrata.hospital import EXAMS, PATIENT_ATTRIBUTES, PATIENT_ID, PATIENTS
 from labstrata.lake.config import LakeConfig
+from labstrata.operators.screening import KeyFilter
 from labstrata.operators.winners import greatest_per_key, latest_versions
+from labstrata.sources.scratch import materialize
 from labstrata.sources.stored import StoredTable
 from labstrata.specs import LOAD_DATE
 
@@ -65,10 +67,13 @@ def merge_patients(patients: DataFrame, lake: LakeConfig) -> None:
 def merge_results(exams: DataFrame, lake: LakeConfig) -> None:
     """Merge valid exams, keeping for each measurement the distinct rows of its latest load.
 
-    Different rows of one load all stay, since a patient may be measured twice a day.
+    Different rows of one load all stay, since a patient may be measured twice a day. Most
+    measurements come only once, and only the rows of the others are compared.
     """
 
     def latest(stored: DataFrame, batch: DataFrame) -> DataFrame:
-        return latest_versions(stored.unionByName(batch), RESULT_IDENTITY, LOAD_DATE).distinct()
+        rows = stored.unionByName(batch)
+        repeated, single = KeyFilter.of_repeats(rows, RESULT_IDENTITY).split(rows)
+        return single.unionByName(latest_versions(materialize(repeated), RESULT_IDENTITY, LOAD_DATE).distinct())
 
     current_results(lake).merge(exams.select(*EXAMS.columns, LOAD_DATE), latest)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from labstrata.hospital import EXAMS
 from labstrata.lake.erase import erase
+from labstrata.lake.merge import current_results, merge_results
 from labstrata.lake.retract import retract_load
 from labstrata.operators import screening
 from labstrata.operators.packing import Packing
@@ -114,3 +115,10 @@ def test_an_exam_that_arrives_once_is_shuffled_once(spark, lake, shuffled_by):
     assert shuffled_by(layers.deduplicate_exams, spark, inbox, lake) < 1.25 * ALL_ROWS_ONCE
     stored = layers.first_arrivals(lake).read(spark)
     assert bag(stored, "de_exame", "dt_carga") == {(LONG_TEXT, LOADED): ROWS, ("Panel", LOADED): 1}
+
+
+def test_a_result_that_is_never_corrected_is_shuffled_once(spark, lake, shuffled_by):
+    batch = exams_frame(spark, [*long_exams(), exam(), exam(dt_carga=LATER), exam(dt_carga=LATER)])
+    assert shuffled_by(merge_results, batch, lake) < 1.25 * ALL_ROWS_ONCE
+    stored = current_results(lake).read(spark)
+    assert bag(stored, "de_exame", "dt_carga") == {(LONG_TEXT, LOADED): ROWS, ("Panel", LATER): 1}
