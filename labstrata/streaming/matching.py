@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from labstrata.hospital import EXAMS, PATIENT_ID, PATIENTS
 from labstrata.lake.config import LakeConfig
-from labstrata.operators.joins import join_skewed
+from labstrata.operators.joins import Entities
 from labstrata.operators.shapes import stack
 from labstrata.sources.changes import apply_once
 from labstrata.sources.scratch import discard, materialize
@@ -103,7 +103,7 @@ def _settle(
     patient_waits = patient_load >= min(oldest_waiting_exam, progress.exams) - reach
 
     near = F.abs(F.datediff(exam_load, patient_load)) <= reach.days
-    pairs = join_skewed(exams, patients, [PATIENT_ID], "left", near)
+    pairs = Entities(patients, [PATIENT_ID], selective=True, packed=True).join(exams, "left", near)
     is_due = F.when(patient_load.isNull(), ~exam_waits).otherwise(F.col("new_exam") | F.col("new_patient"))
     return {
         MATCHES: pairs.where(is_due).drop("new_exam", "new_patient"),

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
-from labstrata.hospital import EXAMS
+from labstrata.hospital import EXAMS, PATIENTS
 from labstrata.lake.erase import erase
 from labstrata.lake.merge import current_results, merge_results
 from labstrata.lake.retract import retract_load
@@ -14,9 +14,9 @@ from labstrata.operators import screening
 from labstrata.operators.packing import Packing
 from labstrata.sources import in_place
 from labstrata.sources.tables import read_table, write_table
-from labstrata.streaming import layers
+from labstrata.streaming import layers, matching
 from labstrata.streaming.inbox import Inbox
-from tests.builders import LOADED, bag, exam, exams_frame, frame, patient
+from tests.builders import LOADED, bag, exam, exams_frame, frame, patient, patients_frame
 from tests.test_removals import SERVICE, built
 
 LATER = LOADED + timedelta(7)
@@ -122,3 +122,13 @@ def test_a_result_that_is_never_corrected_is_shuffled_once(spark, lake, shuffled
     assert shuffled_by(merge_results, batch, lake) < 1.25 * ALL_ROWS_ONCE
     stored = current_results(lake).read(spark)
     assert bag(stored, "de_exame", "dt_carga") == {(LONG_TEXT, LOADED): ROWS, ("Panel", LATER): 1}
+
+
+def test_exams_of_unknown_patients_are_reported_without_a_shuffle(spark, lake, shuffled_by):
+    inbox = Inbox(lake.raw)
+    write_table(exams_frame(spark, [*long_exams("unknown"), exam()]), inbox.folder(EXAMS))
+    write_table(patients_frame(spark, [patient()]), inbox.folder(PATIENTS))
+    inbox.advance_clock(spark, LOADED + timedelta(60))
+    assert shuffled_by(matching.match_exams, spark, inbox, lake) < ALL_ROWS_ONCE / 4
+    matches = read_table(spark, lake.service_table(matching.MATCHES))
+    assert bag(matches, "id_paciente", "patient_load") == {("unknown", None): ROWS, ("p1", LOADED): 1}
