@@ -35,7 +35,7 @@ def service_entities(
     taken = {name.lower() for name in fact_columns} - {spec.entity_key.lower()}
     prefixed = {name: f"{spec.entities.name}_{name}" for name in entities.columns if name.lower() in taken}
     entities = entities.withColumnsRenamed(prefixed).withColumnRenamed(spec.entity_key, spec.fact_key)
-    return Entities(entities, [spec.fact_key], selective)
+    return Entities(entities, [spec.fact_key], selective, packed=True)
 
 
 def write_service(rows: DataFrame, spec: ServiceSpec, folder: str) -> None:

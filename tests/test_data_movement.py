@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from labstrata.hospital import EXAMS, PATIENTS
 from labstrata.lake.erase import erase
 from labstrata.lake.merge import current_results, merge_results
+from labstrata.lake.normalize import curate
 from labstrata.lake.retract import retract_load
 from labstrata.operators import screening
 from labstrata.operators.packing import Packing
@@ -132,3 +133,11 @@ def test_exams_of_unknown_patients_are_reported_without_a_shuffle(spark, lake, s
     assert shuffled_by(matching.match_exams, spark, inbox, lake) < ALL_ROWS_ONCE / 4
     matches = read_table(spark, lake.service_table(matching.MATCHES))
     assert bag(matches, "id_paciente", "patient_load") == {("unknown", None): ROWS, ("p1", LOADED): 1}
+
+
+def test_arriving_exams_are_published_through_compact_shuffles(spark, lake, shuffled_by):
+    inbox = Inbox(lake.raw)
+    write_table(exams_frame(spark, [exam()] * ROWS), inbox.folder(EXAMS))
+    curate([(patients_frame(spark, [patient()]), PATIENTS)], lake)
+    assert shuffled_by(layers.publish_arrivals, spark, inbox, lake, SERVICE) < ROWS * 250
+    assert bag(read_table(spark, lake.service_table(SERVICE.name)), "de_unidade", "cd_uf") == {("mg/dL", "SP"): ROWS}
