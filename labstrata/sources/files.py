@@ -11,8 +11,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from labstrata.operators.joins import join_groups
+from labstrata.operators.shapes import stack
 from labstrata.sources import by_path
 from labstrata.sources.scratch import materialize
+from labstrata.sources.settings import session_with
 
 # The small module travels with the tasks, so executors need no copy of this package.
 cloudpickle.register_pickle_by_value(by_path)
@@ -88,5 +90,10 @@ def _paths(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
 
 
 def _run(rows: DataFrame, write: Callable[[Iterable[pa.RecordBatch]], Iterable[pa.RecordBatch]]) -> None:
-    """A retried task writes the same bytes to the same places, so it does no harm."""
+    """A retried task writes the same bytes to the same places, so it does no harm.
+
+    A row holds megabytes, so Python is handed one at a time, by a session that the rows are added to.
+    """
+    session = session_with(rows.sparkSession, {"spark.sql.execution.arrow.maxRecordsPerBatch": "1"})
+    rows = stack([session.range(0).where(F.lit(False)).select(), rows])
     rows.mapInArrow(write, "path string").write.format("noop").mode("append").save()

@@ -13,7 +13,8 @@ from labstrata.lake.normalize import curate
 from labstrata.lake.retract import retract_load
 from labstrata.operators import screening
 from labstrata.operators.packing import Packing
-from labstrata.sources import in_place
+from labstrata.sources import by_path, in_place
+from labstrata.sources.replay import restore_files
 from labstrata.sources.tables import read_table, write_table
 from labstrata.streaming import layers, matching
 from labstrata.streaming.inbox import Inbox
@@ -141,3 +142,18 @@ def test_arriving_exams_are_published_through_compact_shuffles(spark, lake, shuf
     curate([(patients_frame(spark, [patient()]), PATIENTS)], lake)
     assert shuffled_by(layers.publish_arrivals, spark, inbox, lake, SERVICE) < ROWS * 250
     assert bag(read_table(spark, lake.service_table(SERVICE.name)), "de_unidade", "cd_uf") == {("mg/dL", "SP"): ROWS}
+
+
+def test_python_holds_one_slice_of_a_file_at_a_time(spark, tmp_path, monkeypatch):
+    write = by_path.write_ranges
+
+    def write_single_slices(batches):
+        for batch in batches:
+            if batch.num_rows > 1:
+                raise MemoryError(f"{batch.num_rows} slices at once")
+            yield from write([batch])
+
+    monkeypatch.setattr(by_path, "write_ranges", write_single_slices)
+    lines = frame(spark, line_no=list(range(40)), line_text=list(map(str, range(40))))
+    restore_files(lines, F.lit("a.csv"), str(tmp_path), slice_lines=2)
+    assert (tmp_path / "a.csv").read_text() == "".join(f"{number}\n" for number in range(40))
