@@ -10,7 +10,7 @@ from labstrata.concurrency import concurrently
 from labstrata.functions.hashing import fingerprint
 from labstrata.hospital import EXAMS, PATIENT_ATTRIBUTES, PATIENT_ID
 from labstrata.lake.config import LakeConfig
-from labstrata.operators.joins import join_skewed
+from labstrata.operators.joins import Entities, join_skewed
 from labstrata.operators.ranking import with_positions
 from labstrata.operators.shapes import stack
 from labstrata.operators.winners import greatest_per_key, without_known
@@ -78,16 +78,23 @@ def load_star(exams: DataFrame, patients: DataFrame, lake: LakeConfig, batch: st
     for dimension in reversed(DIMENSIONS):
         digest = fingerprint(*dimension.identity)
         keys = dimension.table(lake).read(spark).withColumns(digest).select(*digest, dimension.key)
-        facts = join_skewed(facts.withColumns(digest).drop(*dimension.identity), keys, list(digest)).drop(*digest)
+        facts = facts.withColumns(digest).drop(*dimension.identity)
+        facts = Entities(keys, list(digest), packed=True).join(facts).drop(*digest)
     append_table(facts, lake.service_table(FACTS), batch)
 
 
 def read_star(spark: SparkSession, lake: LakeConfig) -> DataFrame:
-    """Each fact with the columns of its three dimensions."""
+    """Each fact with the columns of its three dimensions.
+
+    The patients are the first to outgrow a broadcast, so they are joined while the facts are still narrow.
+    """
     rows = read_table(spark, lake.service_table(FACTS))
-    for dimension in reversed(DIMENSIONS):
-        rows = join_skewed(rows, dimension.table(lake).read(spark).drop(LOAD_DATE), [dimension.key])
-    return rows
+    fact_columns, gained = rows.columns, []
+    for dimension in DIMENSIONS:
+        members = dimension.table(lake).read(spark).drop(LOAD_DATE)
+        rows = join_skewed(rows, members, [dimension.key])
+        gained = [*members.drop(dimension.key).columns, *gained]
+    return rows.select(*fact_columns, *gained)
 
 
 def _new_members(rows: DataFrame, dimension: Dimension, lake: LakeConfig) -> DataFrame:

@@ -11,6 +11,7 @@ from labstrata.lake.erase import erase
 from labstrata.lake.merge import current_results, merge_results
 from labstrata.lake.normalize import curate
 from labstrata.lake.retract import retract_load
+from labstrata.lake.star import load_star, read_star
 from labstrata.operators import screening
 from labstrata.operators.packing import Packing
 from labstrata.sources import by_path, in_place
@@ -157,3 +158,11 @@ def test_python_holds_one_slice_of_a_file_at_a_time(spark, tmp_path, monkeypatch
     lines = frame(spark, line_no=list(range(40)), line_text=list(map(str, range(40))))
     restore_files(lines, F.lit("a.csv"), str(tmp_path), slice_lines=2)
     assert (tmp_path / "a.csv").read_text() == "".join(f"{number}\n" for number in range(40))
+
+
+def test_facts_meet_their_patients_before_they_are_widened(spark, lake, configure):
+    load_star(exams_frame(spark, [exam(de_exame=LONG_TEXT)] * ROWS), patients_frame(spark, [patient()]), lake, "first")
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    rows = read_star(spark, lake)
+    assert shuffled_bytes(rows) < ALL_ROWS_ONCE / 4
+    assert bag(rows, "de_exame", "cd_uf") == {(LONG_TEXT, "SP"): ROWS}
