@@ -196,7 +196,8 @@ def report_qualitative_by_analyte(spark: SparkSession, data_dir: str) -> DataFra
 def _lake_with_extract(spark: SparkSession, data_dir: str) -> LakeConfig:
     lake = inputs.new_lake(spark)
     patients = inputs.patients(spark, data_dir).where(F.col(STATE_EXTRACT.column) == STATE_EXTRACT.value)
-    write_extract(service_rows(inputs.exams(spark, data_dir), patients, SERVICE), STATE_EXTRACT, lake.service)
+    rows = service_rows(inputs.exams(spark, data_dir), patients, SERVICE, selective=True)
+    write_extract(rows, STATE_EXTRACT, lake.service)
     return lake
 
 

@@ -14,6 +14,7 @@ from labstrata.lake.retract import retract_load
 from labstrata.lake.star import load_star, read_star
 from labstrata.operators import screening
 from labstrata.operators.packing import Packing
+from labstrata.plans.catalog import QUERIES
 from labstrata.sources import by_path, in_place
 from labstrata.sources.replay import restore_files
 from labstrata.sources.tables import read_table, write_table
@@ -166,3 +167,10 @@ def test_facts_meet_their_patients_before_they_are_widened(spark, lake, configur
     rows = read_star(spark, lake)
     assert shuffled_bytes(rows) < ALL_ROWS_ONCE / 4
     assert bag(rows, "de_exame", "cd_uf") == {(LONG_TEXT, "SP"): ROWS}
+
+
+def test_an_extract_does_not_shuffle_the_exams_of_other_states(spark, tmp_path, shuffled_by):
+    write_table(exams_frame(spark, [*long_exams("away"), exam()]), f"{tmp_path}/{EXAMS.name}")
+    write_table(patients_frame(spark, [patient("away", cd_uf="RJ"), patient()]), f"{tmp_path}/{PATIENTS.name}")
+    assert shuffled_by(QUERIES["publish_state_extract"], spark, str(tmp_path)) < ALL_ROWS_ONCE / 4
+    assert bag(QUERIES["publish_state_extract"](spark, str(tmp_path)), "id_paciente") == {("p1",): 1}
