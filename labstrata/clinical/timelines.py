@@ -9,19 +9,18 @@ from pyspark.sql import functions as F
 
 from labstrata.clinical.observations import DAY, SERIES, dated, measured
 from labstrata.hospital import PATIENT_ID
+from labstrata.operators.shapes import stack
+from labstrata.operators.skew import gathered
 from labstrata.operators.winners import greatest_per_key
 from labstrata.specs import LOAD_DATE
 
 
 def latest_results(exams: DataFrame) -> DataFrame:
     """Each patient's last result for each analyte; on one day, the one loaded last."""
-    return greatest_per_key(
-        dated(exams.dropna(subset="de_analito")),
-        [PATIENT_ID, "de_analito"],
-        [DAY, LOAD_DATE, "de_resultado", "de_unidade"],
-        F.min(DAY).alias("first_collected_on"),
-        F.count("*").alias("result_count"),
-    ).drop(LOAD_DATE)
+    key, order = [PATIENT_ID, "de_analito"], [DAY, LOAD_DATE, "de_resultado", "de_unidade"]
+    totals = F.min(DAY).alias("first_collected_on"), F.count("*").alias("result_count")
+    parts = gathered(dated(exams.dropna(subset="de_analito")).select(*key, *order), key)
+    return stack(greatest_per_key(part, key, order, *totals) for part in parts).drop(LOAD_DATE)
 
 
 def result_jumps(exams: DataFrame, factor: float = 2.0, within_days: int = 7) -> DataFrame:

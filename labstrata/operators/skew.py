@@ -14,6 +14,8 @@ MIN_SAMPLED_ROWS = 10
 # A key is hot if it would fill more than one of this many slots of an average shuffle partition.
 SLOTS_PER_PARTITION = 16
 
+ROWS_PER_SORT = 500_000
+
 
 @dataclass(frozen=True)
 class HotKeys:
@@ -45,6 +47,10 @@ class HotKeys:
         salts = {hashed: ceil(size / slot_size) for hashed, size in sizes.items() if size > slot_size}
         return cls(key, salts)
 
+    def is_hot(self) -> Column:
+        """Whether a row has one of the keys. Never null."""
+        return _key_hash(self.key).isin(list(self.salts))
+
     def spread(self, rows: DataFrame, name: str) -> DataFrame:
         """Give each row one of its key's salts, in a column of the given name.
 
@@ -66,6 +72,20 @@ class HotKeys:
         return marked.withColumn(name, salt).drop("_hash", "_salts")
 
 
+def gathered(rows: DataFrame, key: Sequence[str]) -> list[DataFrame]:
+    """Parts with no key in common, to be aggregated one by one where that takes a sort.
+
+    Spark sorts a whole file split to aggregate it before the shuffle, though keys of a few rows hardly
+    shrink. So their rows are shuffled first, to as many tasks as their number asks for. Only the rows
+    of hot keys stay where they are, to shrink there.
+    """
+    hot = HotKeys.of(rows, key)
+    tasks = max(ceil(rows.count() / ROWS_PER_SORT), rows.sparkSession.sparkContext.defaultParallelism)
+    if not hot.salts:
+        return [rows.repartition(tasks, *key)]
+    return [rows.where(~hot.is_hot()).repartition(tasks, *key), rows.where(hot.is_hot())]
+
+
 def _key_hash(key: Sequence[str]) -> Column:
     """As text, a key hashes alike in a table that holds it in a wider integer type."""
     return F.xxhash64(*(F.col(name).cast("string") for name in key))

@@ -1,11 +1,13 @@
 """How much the jobs shuffle, sort and hand to Python. All rows are made up for the tests."""
 
-from datetime import timedelta
+import re
+from datetime import date, timedelta
 
 import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
+from labstrata.clinical.timelines import latest_results
 from labstrata.hospital import EXAMS, PATIENTS
 from labstrata.lake.erase import erase
 from labstrata.lake.merge import current_results, merge_results
@@ -20,7 +22,7 @@ from labstrata.sources.replay import restore_files
 from labstrata.sources.tables import read_table, write_table
 from labstrata.streaming import layers, matching
 from labstrata.streaming.inbox import Inbox
-from tests.builders import LOADED, bag, exam, exams_frame, frame, patient, patients_frame
+from tests.builders import LOADED, bag, exam, exams_frame, frame, patient, patients_frame, plan_of
 from tests.test_removals import SERVICE, built
 
 LATER = LOADED + timedelta(7)
@@ -174,3 +176,18 @@ def test_an_extract_does_not_shuffle_the_exams_of_other_states(spark, tmp_path,
     write_table(patients_frame(spark, [patient("away", cd_uf="RJ"), patient()]), f"{tmp_path}/{PATIENTS.name}")
     assert shuffled_by(QUERIES["publish_state_extract"], spark, str(tmp_path)) < ALL_ROWS_ONCE / 4
     assert bag(QUERIES["publish_state_extract"](spark, str(tmp_path)), "id_paciente") == {("p1",): 1}
+
+
+def test_latest_results_sort_no_file_split(spark, small_dir):
+    plan = plan_of(QUERIES["latest_results"](spark, small_dir))
+    assert not re.search("Exchange.*Sort", plan, re.DOTALL)
+
+
+def test_latest_results_of_a_catch_all_id_shrink_before_the_shuffle(spark):
+    copies = spark.range(20_000).crossJoin(F.broadcast(exams_frame(spark, [exam("all")]))).drop("id")
+    rows = latest_results(copies.union(exams_frame(spark, [exam("all", dt_coleta="02/03/2024"), exam()])))
+    assert shuffled_bytes(rows) < 20_000
+    assert bag(rows, "id_paciente", "collected_on", "result_count") == {
+        ("all", date(2024, 3, 2), 20_001): 1,
+        ("p1", date(2024, 3, 1), 1): 1,
+    }
