@@ -107,15 +107,15 @@ def deliver_loads(inboxes: Mapping[str, DataFrame], batches: int) -> Iterator[da
     spark = tables[0].sparkSession
     storage, waiting = Storage(spark), scratch_folder(spark)
     cutoffs = load_cutoffs(tables, batches)
-    batch_of_row = sum((F.col(LOAD_DATE) > cutoff).cast("int") for cutoff in cutoffs)
+    # Each batch has a filtered write of its own, as a partitioned one would sort whole file splits.
+    parts = [split_loads(rows, cutoffs) for rows in tables]
 
-    def lay_out(table: int) -> None:
-        write_as_laid_out(tables[table].withColumn("batch", batch_of_row), f"{waiting}/{table}", ["batch"])
+    def lay_out(table: int, batch: int) -> None:
         # A table without rows arrives as one empty file, so that the jobs still create their outputs.
-        if not storage.listing(f"{waiting}/{table}").folders:
-            write_as_laid_out(tables[table], f"{waiting}/{table}/batch=0")
+        if not parts[table][batch].isEmpty() or (batch == 0 and tables[table].isEmpty()):
+            write_as_laid_out(parts[table][batch], f"{waiting}/{table}/batch={batch}")
 
-    concurrently(spark, [partial(lay_out, table) for table in range(len(tables))])
+    concurrently(spark, [partial(lay_out, table, batch) for table in range(len(tables)) for batch in range(batches)])
     for batch, cutoff in enumerate(cutoffs):
         for table, inbox in enumerate(inboxes):
             folder = f"{waiting}/{table}/batch={batch}"

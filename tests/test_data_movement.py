@@ -191,3 +191,18 @@ def test_latest_results_of_a_catch_all_id_shrink_before_the_shuffle(spark):
         ("all", date(2024, 3, 2), 20_001): 1,
         ("p1", date(2024, 3, 1), 1): 1,
     }
+
+
+@pytest.mark.parametrize("name", ["stream_curate_exams"])
+def test_loads_are_replayed_without_being_sorted_into_partitions(spark, tmp_path, monkeypatch, name):
+    exams = [exam(de_resultado="negativo", dt_carga=LOADED + timedelta(days)) for days in range(3)]
+    write_table(exams_frame(spark, exams), f"{tmp_path}/{EXAMS.name}")
+    write_table(patients_frame(spark, [patient()]), f"{tmp_path}/{PATIENTS.name}")
+    partition_by, sorted_by = DataFrameWriter.partitionBy, []
+
+    def noted_partition_by(writer, *columns):
+        sorted_by.extend(columns)
+        return partition_by(writer, *columns)
+
+    monkeypatch.setattr(DataFrameWriter, "partitionBy", noted_partition_by)
+    assert not QUERIES[name](spark, str(tmp_path)).isEmpty() and sorted_by == []
