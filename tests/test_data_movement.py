@@ -193,7 +193,7 @@ def test_latest_results_of_a_catch_all_id_shrink_before_the_shuffle(spark):
     }
 
 
-@pytest.mark.parametrize("name", ["stream_curate_exams", "stream_qualitative_counts"])
+@pytest.mark.parametrize("name", ["stream_curate_exams", "stream_qualitative_counts", "stream_weekly_volume"])
 def test_loads_are_replayed_without_being_sorted_into_partitions(spark, tmp_path, monkeypatch, name):
     exams = [exam(de_resultado="negativo", dt_carga=LOADED + timedelta(days)) for days in range(3)]
     write_table(exams_frame(spark, exams), f"{tmp_path}/{EXAMS.name}")
